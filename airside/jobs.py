@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from airside import plans, streaming
 
 _ENTRY_POINT_PREFIX = "run_"
-_INCLUDE = re.compile(r"\$\{(\w+)\}")
+_INCLUDE = re.compile(r"\$\{(\w+)(?:: ([^}]*))?\}")
 
 
 @cache
@@ -38,11 +38,20 @@ def _sql_files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def _expand_include(match: re.Match) -> str:
+    fragment = sql_definition(match[1])
+    if match[2]:
+        fragment = fragment.format(*match[2].split(", "))
+    return f"(\n{fragment})"
+
+
 def sql_definition(name: str) -> str | None:
-    """The DuckDB statement, kept beside a job's code, that says what it returns; ``None`` if SQL cannot say it.
+    """The DuckDB statement, kept beside a job's code, that says what it returns; ``None`` if it has none.
 
-    A statement reads the input tables under their own names, and ``${other}`` includes another file.
+    The statements favour plainness over speed, and exist to be read and to test the jobs against.
+    They take the input tables under their own names. ``${other}`` includes another file, and
+    ``${other: a, b}`` also fills in its ``{0}`` and ``{1}``.
     """
     if name not in _sql_files():
         return None
-    return _INCLUDE.sub(lambda match: f"(\n{sql_definition(match[1])})", _sql_files()[name].read_text("utf-8"))
+    return _INCLUDE.sub(_expand_include, _sql_files()[name].read_text("utf-8"))
