@@ -2,7 +2,7 @@
 
 Points are boxed by map cell. A site can be among a point's k nearest only if it is no further from
 the point's box than k sites are from that box's far corner. Applying this to ever finer cells
-leaves each cell a handful of candidates, at a cost that does not grow with the number of points.
+leaves each cell a handful of candidates, and the points then join their cell by equality.
 """
 
 import math
@@ -11,22 +11,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airside.functions.columns import is_true
 from airside.functions.exact import quotient
 from airside.functions.geo import clamped, is_finite, latitude_longitude
+from airside.operators.keyed import union_all
 from airside.operators.ranking import top_per_key
 from airside.sources.scratch import materialize
 
 Embedding = Callable[[str], Sequence[Column]]
 
-_CELL_DEGREES = (64, 8, 1)
-_CELLS_PER_ROW = 1000
+# Cells are 16 degrees wide at first and then 1; where sites crowd, they go on to 1/16 and 1/256 of a degree.
+_STEPS_PER_DEGREE = 256
+_ZOOM = 16
+_COARSEST = _ZOOM * _STEPS_PER_DEGREE
+_FINER = (256, 16, 1)
+_CELLS_PER_ROW = 360 * _STEPS_PER_DEGREE
+_SPARE_CANDIDATES = 16
 # Sites this close to the bound are kept, so that rounding never loses a tie.
 _TOLERANCE = 1e-9
 
 
-def with_nearest_candidates(
-    points: DataFrame, sites: DataFrame, site_id: str, k: int, embed: Embedding
-) -> DataFrame:
+def with_nearest_candidates(points: DataFrame, sites: DataFrame, site_id: str, k: int, embed: Embedding) -> DataFrame:
     """Add ``candidates``: an array of site rows that includes the point's ``k`` nearest, ties by lowest id.
 
     Both sides have a ``coordinates`` column. Sites that are not finite are never candidates, and
@@ -35,57 +40,60 @@ def with_nearest_candidates(
     Args:
         embed: Maps a point column to axes on which straight-line distance ranks like the wanted one.
     """
-    axes = range(len(embed("coordinates")))
-    finest = _finest_boxes(points, embed)
     contenders = top_per_key(sites.where(is_finite("coordinates")), ["coordinates"], [site_id], k, "_rank")
-    candidates = contenders.select(
-        F.struct(*sites.columns).alias("_site"), F.explode(F.lit(_all_cells(_CELL_DEGREES[0]))).alias("_cell")
-    )
-    for parent_degrees, degrees in zip((_CELL_DEGREES[0], *_CELL_DEGREES), _CELL_DEGREES, strict=False):
-        boxes = finest.groupBy(_cell(parent_degrees).alias("_parent"), _cell(degrees).alias("_cell")).agg(
-            *(F.min(f"_low{axis}").alias(f"_low{axis}") for axis in axes),
-            *(F.max(f"_high{axis}").alias(f"_high{axis}") for axis in axes),
-        )
-        inherited = boxes.join(candidates.withColumnRenamed("_cell", "_parent"), "_parent")
-        candidates = _within_reach(inherited, k, embed)
-
-    # Stored, so that Spark sees its true size and can join it without shuffling the points.
-    per_cell = materialize(candidates.groupBy("_cell").agg(F.collect_list("_site").alias("candidates")))
-    own_cell = F.when(is_finite("coordinates"), _cell(_CELL_DEGREES[-1]))
-    located = points.withColumns(_whole_degrees()).withColumn("_cell", own_cell)
-    return located.join(per_cell, "_cell", "left").select(*points.columns, "candidates")
-
-
-def _whole_degrees() -> dict[str, Column]:
-    """Degrees from the map's south-west corner. Points beyond the map fall into the cells on its edge."""
+    everywhere = contenders.select(F.struct(*sites.columns).alias("_site"), F.explode(_coarsest_cells()).alias("_cell"))
+    remaining = points.withColumns(_map_position())
+    boxes = _boxes(_as_boxes(remaining, embed), _FINER[0])
+    candidates = _narrowed(everywhere, _boxes(boxes, _COARSEST), _COARSEST, k, embed)
+
+    settled, crowded = [], is_true(F.array_size("candidates") > k + _SPARE_CANDIDATES)
+    for width in _FINER:
+        narrowed = _narrowed(candidates, _boxes(_as_boxes(remaining, embed), width), width, k, embed)
+        # Stored, so that Spark sees its true size and can join it without shuffling the points.
+        per_cell = materialize(narrowed.groupBy("_cell").agg(F.collect_list("_site").alias("candidates")))
+        located = remaining.withColumn("_cell", _cell(width)).join(per_cell, "_cell", "left")
+        if width == _FINER[-1] or per_cell.where(crowded).isEmpty():
+            break
+        settled.append(located.where(~crowded))
+        remaining = located.where(crowded).drop("candidates")
+        candidates = per_cell.where(crowded).select("_cell", F.explode("candidates").alias("_site"))
+    return union_all([*settled, located]).select(*points.columns, "candidates")
+
+
+def _map_position() -> dict[str, Column]:
+    """Steps from the map's south-west corner, or nulls. Points beyond the map fall into the cells on its edge."""
     latitude, longitude = latitude_longitude("coordinates")
-    return {
-        "_north": F.floor(clamped(latitude + 90, 0.0, 179.0)),
-        "_east": F.floor(clamped(longitude + 180, 0.0, 359.0)),
-    }
+    degrees = {"_north": clamped(latitude + 90, 0.0, 179.999), "_east": clamped(longitude + 180, 0.0, 359.999)}
+    finite = is_finite("coordinates")
+    return {name: F.when(finite, F.floor(value * _STEPS_PER_DEGREE)) for name, value in degrees.items()}
 
 
-def _cell(degrees: int) -> Column:
-    return quotient("_north", degrees) * _CELLS_PER_ROW + quotient("_east", degrees)
+def _cell(width: int) -> Column:
+    return quotient("_north", width) * _CELLS_PER_ROW + quotient("_east", width)
 
 
-def _all_cells(degrees: int) -> list[int]:
-    rows, columns = math.ceil(180 / degrees), math.ceil(360 / degrees)
-    return [row * _CELLS_PER_ROW + column for row in range(rows) for column in range(columns)]
+def _coarsest_cells() -> Column:
+    rows, columns = (F.sequence(F.lit(0), F.lit(degrees * _STEPS_PER_DEGREE // _COARSEST)) for degrees in (179, 359))
+    return F.flatten(F.transform(rows, lambda row: F.transform(columns, lambda column: row * _CELLS_PER_ROW + column)))
 
 
-def _finest_boxes(points: DataFrame, embed: Embedding) -> DataFrame:
-    """The extent of the points in each occupied square degree: at most 64,800 rows."""
+def _as_boxes(points: DataFrame, embed: Embedding) -> DataFrame:
+    """Each finite point as a box without extent."""
     position = embed("coordinates")
-    return (
-        points.where(is_finite("coordinates"))
-        .withColumns(_whole_degrees())
-        .groupBy("_north", "_east")
-        .agg(
-            *(F.min(value).alias(f"_low{axis}") for axis, value in enumerate(position)),
-            *(F.max(value).alias(f"_high{axis}") for axis, value in enumerate(position)),
-        )
-    )
+    sides = [value.alias(f"{side}{axis}") for side in ("_low", "_high") for axis, value in enumerate(position)]
+    return points.where(is_finite("coordinates")).select("_north", "_east", *sides)
+
+
+def _boxes(smaller: DataFrame, width: int) -> DataFrame:
+    """Per occupied cell, the box around the smaller ones in it. Square degrees give at most 64,800 rows."""
+    extent = [(F.max if name.startswith("_high") else F.min)(name).alias(name) for name in smaller.columns]
+    return smaller.groupBy(_cell(width)).agg(*extent).select(*smaller.columns)
+
+
+def _narrowed(candidates: DataFrame, boxes: DataFrame, width: int, k: int, embed: Embedding) -> DataFrame:
+    """The candidates of the cells of this width, taken from those of the cells around them."""
+    cells = boxes.withColumns({"_parent": _cell(min(width * _ZOOM, _COARSEST)), "_cell": _cell(width)})
+    return _within_reach(cells.join(candidates.withColumnRenamed("_cell", "_parent"), "_parent"), k, embed)
 
 
 def _within_reach(pairs: DataFrame, k: int, embed: Embedding) -> DataFrame:

@@ -8,39 +8,27 @@ speed: wherever they fall, every row is kept and the result is that of the plain
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from airside.functions.columns import is_true
+from airside.operators.hot_keys import HotKeys, find_hot_keys
 from airside.operators.running import Running
-
-# A key is hot when it has more rows than an average shuffle partition, and more than this setting.
-HOT_KEY_ROWS_SETTING = "spark.airside.hotKeyMinRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
-
-_BLOCKS_PER_PARTITION = 4
-_SAMPLES_PER_BLOCK = 32
-_block_column_numbers = count()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that a shuffle starts with in this session."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+from airside.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Timeline:
     """The rows of each key in ascending order, nulls first. Null keys form a key of their own.
 
-    This base class serves tables without hot keys. Get an instance from ``Timeline.of``. Successive
-    ``join`` and ``scan`` calls on one instance share one shuffle; they may leave a helper column
-    behind for that purpose, which ``tidy`` drops.
+    Get an instance from ``Timeline.of``. Successive calls on one instance share one shuffle; they
+    may leave a helper column behind for that purpose, which ``tidy`` drops.
     """
 
     by: Sequence[str]
     order: Sequence[str]
+    hot: HotKeys | None = None
 
     @staticmethod
     def of(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "Timeline":
@@ -50,120 +38,62 @@ class Timeline:
         pass something cheap to scan: it need only resemble the rows that are processed later.
         Rows that tie in ``order`` stay in one block, so end the order with a unique column.
         """
-        spark, size = rows.sparkSession, rows.count()
-        floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        hot_rows = max(floor, size // shuffle_partitions(spark))
-        if size <= hot_rows:
-            return Timeline(by, order)
-        # A few cuts per shuffle partition, whatever the size of the table. Holding them as
-        # literal rows makes every stage and every retried task cut at the same places.
-        sampled = _sample_cuts(rows, by, order, hot_rows)
-        cuts = sampled.toArrow()
-        if not cuts.num_rows:
-            return Timeline(by, order)
-        return _SplitTimeline(
-            by,
-            order,
-            cuts=F.broadcast(spark.createDataFrame(cuts, sampled.schema)),
-            most_cuts=max(len(key_cuts) for key_cuts in cuts["_cuts"]),
-            block=f"_block_{next(_block_column_numbers)}",
-        )
+        return Timeline(by, order, find_hot_keys(rows, by, order))
 
-    def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """Add or replace columns with running values over each key's rows."""
-        window = Window.partitionBy(*self.by).orderBy(*self.order)
-        return rows.withColumns(
-            {name: column.combine(column.within(window), F.lit(None)) for name, column in columns.items()}
-        )
-
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Inner or left join to a lookup with few rows per key, however many keys it has."""
-        return rows.join(lookup, list(self.by), how)
+    def drop_copies(self, rows: DataFrame, id_column: str) -> DataFrame:
+        """Keep one of each group of identical rows, recognized by their non-null id, which is part of the order.
 
-    def tidy(self, rows: DataFrame) -> DataFrame:
-        """Drop the helper column."""
-        return rows
-
-
-@dataclass(frozen=True)
-class _SplitTimeline(Timeline):
-    """A timeline with hot keys. ``cuts`` has, per hot key, the sort keys at which new blocks begin."""
+        Copies lie next to each other in the timeline, so this takes no shuffle of its own, unless a
+        row has so many copies that they must be merged before they are sent to one task.
+        """
+        if self.hot and self.hot.has_long_ties:
+            return rows.dropDuplicates([*self.by, *self.order])
+        rows, window = self._in_blocks(rows)
+        flagged = rows.withColumn("_is_copy", F.lag(id_column).over(window) == F.col(id_column))
+        return flagged.where(~is_true("_is_copy")).drop("_is_copy")
 
-    cuts: DataFrame
-    most_cuts: int
-    block: str
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Inner or left join to a lookup with few rows per key, which are repeated for each block of a hot key."""
+        if not self.hot:
+            return rows.join(lookup, list(self.by), how)
+        return self.hot.with_block(rows).join(self.hot.once_per_block(lookup), [*self.by, self.hot.block], how)
 
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        rows = self._with_block(rows)
-        window = Window.partitionBy(*self.by, self.block).orderBy(*self.order)
+        """Add or replace columns with running values over each key's rows.
+
+        If there are hot keys, their rows are read at once to summarize the blocks.
+        """
+        rows, window = self._in_blocks(rows)
+        if self.hot:
+            rows = self.hot.join_per_block(rows, self._carried(rows, columns))
         values = {
-            name: column.combine(column.within(window), F.col("_carried")[name])
+            name: column.combine(column.within(window), F.col(f"_carried_{name}") if self.hot else F.lit(None))
             for name, column in columns.items()
         }
-        # One row per block of a hot key, so bounded like the cuts.
-        carried = F.broadcast(self._carried(rows, columns))
-        return (
-            rows.join(carried, F.struct(*self.by, self.block) == F.col("_carried_to"), "left")
-            .withColumns(values)
-            .drop("_carried_to", "_carried")
-        )
-
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        blocks = F.sequence(F.lit(0), F.coalesce(F.array_size("_cuts"), F.lit(0)))
-        copies = self._with_cuts(lookup).withColumn(self.block, F.explode(blocks)).drop("_cuts")
-        return self._with_block(rows).join(copies, [*self.by, self.block], how)
+        return rows.withColumns(values).drop(*(f"_carried_{name}" for name in columns))
 
     def tidy(self, rows: DataFrame) -> DataFrame:
-        return rows.drop(self.block)
-
-    def _is_hot_key(self) -> Column:
-        return F.struct(*self.by) == F.col("_hot_key")
-
-    def _with_cuts(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.cuts, self._is_hot_key(), "left").drop("_hot_key")
-
-    def _with_block(self, rows: DataFrame) -> DataFrame:
-        """Number each row's block by a binary search of its key's cuts, unrolled to stay in generated code."""
-        if self.block in rows.columns:
-            return rows
-        block, place = F.col(self.block), F.struct(*self.order)
-        rows = self._with_cuts(rows).withColumn(self.block, F.lit(0))
-        for bit in reversed(range(self.most_cuts.bit_length())):
-            further = block + 2**bit
-            reached = F.try_element_at("_cuts", further) <= place
-            rows = rows.withColumn(self.block, F.when(reached, further).otherwise(block))
-        return rows.drop("_cuts")
+        """Drop the helper column."""
+        return rows.drop(self.hot.block) if self.hot else rows
+
+    def _in_blocks(self, rows: DataFrame) -> tuple[DataFrame, WindowSpec]:
+        if not self.hot:
+            return rows, Window.partitionBy(*self.by).orderBy(*self.order)
+        return self.hot.with_block(rows), Window.partitionBy(*self.by, self.hot.block).orderBy(*self.order)
 
     def _carried(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """What each block of a hot key takes over from the key's other blocks."""
         place = F.struct(*self.order)
         summaries = (
-            rows.join(self.cuts, self._is_hot_key(), "left_semi")
-            .groupBy(*self.by, self.block)
-            .agg(*(column.summary(place).alias(name) for name, column in columns.items()))
-        )
-        blocks = Window.partitionBy(*self.by).orderBy(self.block)
-        carried = [column.across(F.col(name), blocks).alias(name) for name, column in columns.items()]
-        return summaries.select(
-            F.struct(*self.by, self.block).alias("_carried_to"), F.struct(*carried).alias("_carried")
+            rows.where(self.hot.may_be_hot)
+            .groupBy(*self.by, self.hot.block)
+            .agg(*(column.summary(place).alias(f"_carried_{name}") for name, column in columns.items()))
         )
-
-
-def _sample_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str], hot_rows: int) -> DataFrame:
-    """Evenly spaced sort keys of each key that seems to have more than ``hot_rows`` rows."""
-    block_rows = max(1, hot_rows // _BLOCKS_PER_PARTITION)
-    spacing = min(_SAMPLES_PER_BLOCK, block_rows)
-    sample = rows.select(F.struct(*by).alias("_hot_key"), F.struct(*order).alias("place")).sample(
-        fraction=spacing / block_rows, seed=0
-    )
-    rank = F.row_number().over(Window.partitionBy("_hot_key").orderBy("place"))
-    return (
-        sample.withColumn("rank", rank)
-        .where(F.col("rank") % spacing == 0)
-        .groupBy("_hot_key")
-        .agg(F.sort_array(F.collect_list("place")).alias("_cuts"))
-        .where(F.array_size("_cuts") >= _BLOCKS_PER_PARTITION)
-    )
+        blocks = Window.partitionBy(*self.by).orderBy(self.hot.block)
+        carried = {
+            f"_carried_{name}": column.across(F.col(f"_carried_{name}"), blocks) for name, column in columns.items()
+        }
+        return materialize(self.hot.only_hot(summaries).withColumns(carried))
 
 
 def scan(rows: DataFrame, by: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
@@ -172,9 +102,14 @@ def scan(rows: DataFrame, by: Sequence[str], order: Sequence[str], **columns: Ru
     return timeline.tidy(timeline.scan(rows, **columns))
 
 
-def join_salted(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
+def scan_table(rows: DataFrame, order: Sequence[str], **columns: Running) -> DataFrame:
+    """Like ``scan`` over a whole table, which is treated as one hot key."""
+    # Always 0. Spark would fold a literal away and then find the cuts by a nested-loop join.
+    keyed = rows.withColumn("_table", F.pmod(F.hash(*order), F.lit(1)))
+    return scan(keyed, ["_table"], order, **columns).drop("_table")
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
     """Inner or left join that spreads hot keys over ranges of the unique column ``spread_by``.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Use
@@ -182,10 +117,3 @@ def join_salted(
     """
     timeline = Timeline.of(rows, on, [spread_by])
     return timeline.tidy(timeline.join(rows, lookup, how))
-
-
-def scan_table(rows: DataFrame, order: Sequence[str], **columns: Running) -> DataFrame:
-    """Like ``scan`` over a whole table, which is treated as one hot key."""
-    # Always 0. Spark would fold a literal away and then find the cuts by a nested-loop join.
-    keyed = rows.withColumn("_table", F.pmod(F.hash(*order), F.lit(1)))
-    return scan(keyed, ["_table"], order, **columns).drop("_table")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.columns import known
 from airside.functions.times import MINUTE, utc_date, utc_month
-from airside.plans.flights import departure_delay, departures
+from airside.plans.flights import at_known_airports, departure_delay, departures
 from airside.sources.warehouse import publishing, read_table, read_tables
 
 DAILY_SKETCH_TABLE = "daily_plane_sketch"
@@ -20,7 +20,7 @@ FLOOD_SHARE = 0.01
 
 def approx_airport_passengers(booking: DataFrame, flight: DataFrame, airport: DataFrame) -> DataFrame:
     """Per airport and planned UTC month, the booking rows with a passport and about how many passports differ."""
-    months = departures(flight.where(known("planed_take_off_time")), airport).select(
+    months = departures(flight.where(known("planed_take_off_time"))).select(
         "code_flight", "airport_id", utc_month("planed_take_off_time").alias("flight_month")
     )
     passports = F.hll_sketch_estimate(F.hll_sketch_agg("passport", SKETCH_PRECISION))
@@ -29,6 +29,7 @@ def approx_airport_passengers(booking: DataFrame, flight: DataFrame, airport: Da
         .join(months, "code_flight")
         .groupBy("airport_id", "flight_month")
         .agg(F.count("*").alias("booking_rows"), passports.alias("passengers"))
+        .transform(at_known_airports, airport)
     )
 
 
@@ -36,10 +37,11 @@ def approx_delay_percentiles(flight: DataFrame, airport: DataFrame) -> DataFrame
     """Per airport, about the median, 90th and 99th percentile of the minutes that departures were off plan."""
     estimates = F.percentile_approx(departure_delay() / MINUTE, list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        departures(flight, airport)
+        departures(flight)
         .where(known("planed_take_off_time", "actual_take_off_time"))
         .groupBy("airport_id")
         .agg(F.count("*").alias("flights"), *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)))
+        .transform(at_known_airports, airport)
     )
 
 

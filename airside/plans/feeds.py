@@ -1,4 +1,7 @@
-"""Views of the raw feeds that several jobs share."""
+"""Views of the raw feeds that several jobs share.
+
+Feeds are delivered at least once: rows with the same number are copies, equal in every column.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +15,9 @@ REQUEST_ORDER = ("requested_at", "request_id")
 REPORT_ORDER = ("event_time", "seq")
 
 
-def without_repeats(feed: DataFrame, key: str) -> DataFrame:
-    """Each delivered row once. Rows with the same key are copies, and merge before they are shuffled."""
-    return feed.dropDuplicates([key])
-
-
 def requests_of(ops_request: DataFrame, kind: str, *columns: str) -> DataFrame:
     """Each request of one kind once, with its id, its time and ``columns``."""
-    requests = ops_request.where(F.col("kind") == kind).select("request_id", "requested_at", *columns)
-    return without_repeats(requests, "request_id")
+    return ops_request.where(F.col("kind") == kind).select("request_id", "requested_at", *columns).distinct()
 
 
 def is_fix() -> Column:
@@ -33,7 +30,6 @@ def is_airborne() -> Column:
     return F.col("altitude") > AIRBORNE_ABOVE_M
 
 
-def fixes(plane_update: DataFrame, *columns: str) -> DataFrame:
-    """Each fix once, with its number, plane, time, point and ``columns``."""
-    reports = plane_update.where(is_fix()).select("seq", "plane_id", "event_time", "coordinates", *columns)
-    return without_repeats(reports, "seq")
+def delivered_fixes(plane_update: DataFrame, *columns: str) -> DataFrame:
+    """The fixes, copies included, with their number, plane, time, point and ``columns``."""
+    return plane_update.where(is_fix()).select("seq", "plane_id", "event_time", "coordinates", *columns)

@@ -68,9 +68,14 @@ def is_landing() -> Column:
     return F.col("runway_mode") == LANDING
 
 
-def departures(flight: DataFrame, airport: DataFrame) -> DataFrame:
-    """The flights, flown or not, that leave a known airport, whose id is added as ``airport_id``."""
-    return flight.withColumn("airport_id", F.col("take_off_airport_id")).join(airport, "airport_id", "left_semi")
+def departures(flight: DataFrame) -> DataFrame:
+    """The flights, flown or not, that name a take-off airport, whose id is repeated as ``airport_id``."""
+    return flight.where(known("take_off_airport_id")).withColumn("airport_id", F.col("take_off_airport_id"))
+
+
+def at_known_airports(rows: DataFrame, airport: DataFrame) -> DataFrame:
+    """The rows whose ``airport_id`` exists. Apply it after aggregating, when the hub no longer dominates the rows."""
+    return rows.join(airport.select("airport_id"), "airport_id")
 
 
 def with_airport_name(rows: DataFrame, airport: DataFrame, id_column: str, name_column: str) -> DataFrame:

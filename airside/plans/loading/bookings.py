@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from airside.functions.columns import any_of, first_label, known
 from airside.operators.keyed import flag_matches, with_new_ids
 from airside.operators.timeline import Timeline
-from airside.plans.feeds import without_repeats
 from airside.plans.loading.outcomes import LOADED, lacks_required_value, with_load_outcome
 from airside.schema import PASSENGER_COLUMNS
 from airside.sources.journal import Journal
@@ -23,8 +22,7 @@ def judge_ticket_lines(booking: DataFrame, flight: DataFrame, flight_ticket: Dat
 
     A line without a flight is valid. A rejected line claims no code, so a later one may still load it.
     """
-    lines = without_repeats(booking.select(*TICKET_COLUMNS), "line_id")
-    lines = flag_matches(lines, flight, ["code_flight"], "flight_exists")
+    lines = flag_matches(booking.select(*TICKET_COLUMNS), flight, ["code_flight"], "flight_exists")
     fault = first_label(
         {"missing_code": F.isnull("ticket_code"), "unknown_flight": known("code_flight") & ~F.col("flight_exists")}
     )
@@ -38,8 +36,7 @@ def judge_passenger_lines(booking: DataFrame, flight_ticket: DataFrame, passenge
     The others are ``missing_value``, ``unknown_ticket`` or ``duplicate_passport``. Passengers may share
     a ticket or have none.
     """
-    with_passenger = booking.where(any_of(map(known, PASSENGER_COLUMNS)))
-    lines = without_repeats(with_passenger.select("line_id", "ticket_code", *PASSENGER_COLUMNS), "line_id")
+    lines = booking.where(any_of(map(known, PASSENGER_COLUMNS))).select("line_id", "ticket_code", *PASSENGER_COLUMNS)
     lines = flag_matches(lines, flight_ticket, ["ticket_code"], "ticket_exists")
     fault = first_label(
         {

@@ -20,7 +20,11 @@ def lacks_required_value(table: str, supplied: Collection[str]) -> Column:
 
 
 def with_load_outcome(rows: DataFrame, target: DataFrame, timeline: Timeline, fault: Column, taken: str) -> DataFrame:
-    """Add ``outcome``: the row's ``fault`` if it has one, ``taken`` if its key is, and otherwise ``loaded``."""
-    flagged = flag_inserts(rows, target, timeline, fault.isNull(), "inserted")
+    """Each row once, with its ``outcome``: its ``fault`` if it has one, ``taken`` if its key is, else ``loaded``.
+
+    ``timeline`` goes by the target's key, in order of the feed's row number.
+    """
+    (row_number,) = timeline.order
+    flagged = flag_inserts(timeline.drop_copies(rows, row_number), target, timeline, fault.isNull(), "inserted")
     outcome = F.coalesce(fault, first_label({LOADED: F.col("inserted")}, otherwise=taken))
     return flagged.select(*rows.columns, outcome.alias("outcome"))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from airside.functions.columns import first_label
 from airside.operators.keyed import flag_matches
 from airside.operators.timeline import Timeline
-from airside.plans.feeds import without_repeats
 from airside.plans.loading.outcomes import LOADED, lacks_required_value, with_load_outcome
 from airside.schema import TABLES
 from airside.sources.journal import Journal
@@ -22,7 +21,7 @@ def judge_position_reports(plane_update: DataFrame, plane: DataFrame, plane_posi
     """
     history = TABLES["plane_position"]
     reports = plane_update.withColumnRenamed("event_time", "ttime").select("seq", *history.columns)
-    flagged = flag_matches(without_repeats(reports, "seq"), plane, ["plane_id"], "plane_exists")
+    flagged = flag_matches(reports, plane, ["plane_id"], "plane_exists")
     fault = first_label(
         {
             "missing_value": lacks_required_value(history.name, history.columns),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.columns import known, or_zero
 from airside.functions.times import utc_date
-from airside.plans.flights import departures
+from airside.plans.flights import at_known_airports, departures
 from airside.plans.models.evaluation import CUTOFF, store_with_scores
 from airside.sources.scratch import materialize
 from airside.sources.warehouse import publishing
@@ -49,11 +49,12 @@ def forecast_airport_departures(
     """
     age = F.date_diff(F.lit(first_day), "day")
     daily = materialize(
-        departures(flight.where(known("actual_take_off_time")), airport)
+        departures(flight.where(known("actual_take_off_time")))
         .withColumn("day", utc_date("actual_take_off_time"))
         .where(age.between(1 - days, _PATTERN_DAYS))
         .groupBy("airport_id", "day")
         .count()
+        .transform(at_known_airports, airport)
     )
     past = daily.where(age > 0)
     level = F.sum(F.when(age <= _LEVEL_DAYS, F.col("count"))) / _LEVEL_DAYS

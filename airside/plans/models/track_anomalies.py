@@ -12,7 +12,7 @@ from airside.functions.columns import is_true, known
 from airside.functions.geo import EARTH_RADIUS_KM, bearing, great_circle_km
 from airside.operators import running
 from airside.operators.timeline import scan_table
-from airside.plans.feeds import fixes, is_airborne
+from airside.plans.feeds import delivered_fixes, is_airborne
 from airside.plans.flights import with_route
 from airside.plans.tracks.zones import with_current_flight
 from airside.plans.traffic.routes import ROUTE
@@ -31,7 +31,7 @@ _QUARTILE_RANGE = 1.349
 
 def _flight_stages(plane_update: DataFrame, flight: DataFrame, airport: DataFrame) -> DataFrame:
     """Per flight and stage, its airborne fixes and the mean of each measure."""
-    airborne = materialize(fixes(plane_update.where(is_airborne()), "altitude", "speed"))
+    airborne = materialize(delivered_fixes(plane_update.where(is_airborne()), "altitude", "speed").distinct())
     under_way = (
         with_current_flight(airborne, flight, *ROUTE, "actual_landing_time")
         .select(*airborne.columns, "flight.*")

@@ -47,7 +47,9 @@ def replay_runway_calls(
     queues = materialize(runway_loads(runway, flight))
     calls = materialize(_successful_calls(ops_request, plane, flight, queues))
     events = scan(_events(calls, queues), POOL, REQUEST_ORDER, turn=running.position())
-    events = materialize(events.withColumn("wave", quotient(F.col("turn") - 1, events_per_wave)))
+    # Times pass through the tasks as numbers, since Arrow would label them with the session's time zone.
+    for_tasks = {"wave": quotient(F.col("turn") - 1, events_per_wave), "requested_at": F.unix_micros("requested_at")}
+    events = materialize(events.withColumns(for_tasks))
     last_wave = events.agg(F.max("wave")).first()[0] or 0
 
     served = []
@@ -57,7 +59,8 @@ def replay_runway_calls(
         if wave < last_wave:
             queues = materialize(_queues_after(queues, served[-1]))
             placed = materialize(_placed_after(placed, served[-1]))
-    return union_all(served).where("is_call").drop("is_call", "turn", "wave")
+    answered = union_all(served).where("is_call").drop("is_call", "turn", "wave")
+    return answered.withColumn("requested_at", F.timestamp_micros("requested_at"))
 
 
 def _successful_calls(ops_request: DataFrame, plane: DataFrame, flight: DataFrame, queues: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from airside.functions.columns import differs, first_label, is_true
 from airside.functions.geo import great_circle_km
 from airside.operators import running
 from airside.operators.timeline import Timeline
-from airside.plans.feeds import REPORT_ORDER, without_repeats
+from airside.plans.feeds import REPORT_ORDER
 from airside.plans.operations.destinations import plane_destinations
 from airside.sources.tables import literal_table
 from airside.sources.warehouse import read_tables
@@ -54,7 +54,7 @@ def judge_updates(
             depend on how the feed is cut into batches.
     """
     timeline = Timeline.of(plane_update, ["plane_id"], ["seq"] if live else REPORT_ORDER)
-    updates = timeline.join(without_repeats(plane_update, "seq"), planes, "left")
+    updates = timeline.join(timeline.drop_copies(plane_update, "seq"), planes, "left")
 
     fault = first_label(
         {

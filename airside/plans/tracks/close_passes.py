@@ -12,7 +12,7 @@ from airside.functions.exact import floor_quotient
 from airside.functions.geo import great_circle_km
 from airside.functions.times import SECOND, micros_between
 from airside.operators.proximity import with_cells_in_reach, with_own_cell
-from airside.plans.feeds import fixes, is_airborne
+from airside.plans.feeds import delivered_fixes, is_airborne
 from airside.sources.scratch import materialize
 from airside.sources.warehouse import read_table
 
@@ -27,7 +27,7 @@ _BOX = ["cell", "layer", "slot"]
 
 def plane_close_passes(plane_update: DataFrame) -> DataFrame:
     """Per pair of planes, their pairs of airborne fixes within 20 km, 300 m of height and 60 seconds."""
-    airborne = fixes(plane_update.where(is_airborne()), "altitude")
+    airborne = delivered_fixes(plane_update.where(is_airborne()), "altitude").distinct()
     stored = materialize(airborne.withColumn("altitude", F.col("altitude").cast("long")).drop("seq"))
     others = _in_own_box(stored).withColumnsRenamed({name: f"other_{name}" for name in stored.columns})
     visitors = others.select(*_BOX, "other_plane_id").distinct()

@@ -7,7 +7,7 @@ from airside.functions.geo import great_circle_km
 from airside.functions.times import HOUR, SECOND, micros_between
 from airside.operators import running
 from airside.operators.timeline import Timeline
-from airside.plans.feeds import REPORT_ORDER, fixes
+from airside.plans.feeds import REPORT_ORDER, delivered_fixes
 from airside.sources.warehouse import read_table
 
 POSITION_ERROR_KM = 20
@@ -17,7 +17,8 @@ TOP_SPEED_KMH = 900
 def position_jumps(plane_update: DataFrame) -> DataFrame:
     """The fixes that lie further from the plane's previous fix than it could have flown in between."""
     tracks = Timeline.of(plane_update, ["plane_id"], REPORT_ORDER)
-    legs = tracks.scan(fixes(plane_update), before=running.previous(F.struct("seq", "event_time", "coordinates")))
+    fixes = tracks.drop_copies(delivered_fixes(plane_update), "seq")
+    legs = tracks.scan(fixes, before=running.previous(F.struct("seq", "event_time", "coordinates")))
     elapsed = micros_between("before.event_time", "event_time")
     distance = great_circle_km("before.coordinates", "coordinates")
     return legs.where(distance > POSITION_ERROR_KM + TOP_SPEED_KMH * (elapsed / HOUR)).select(

@@ -15,7 +15,7 @@ from airside.operators import running
 from airside.operators.intervals import aggregate_ranges, span_ends
 from airside.operators.keyed import union_all
 from airside.operators.timeline import Timeline
-from airside.plans.feeds import fixes
+from airside.plans.feeds import delivered_fixes
 from airside.plans.flights import flown_micros
 from airside.sources.scratch import materialize
 from airside.sources.warehouse import read_tables
@@ -74,7 +74,7 @@ def _sweep(flight: DataFrame, plane_update: DataFrame) -> DataFrame:
 
     tracks = Timeline.of(with_ends(plane_update), ["plane_id"], ["event_time", "kind", "seq", "code_flight"])
     events = tracks.scan(
-        with_ends(fixes(plane_update, "altitude", "speed")),
+        tracks.drop_copies(with_ends(delivered_fixes(plane_update, "altitude", "speed")), "seq"),
         after_fix=running.previous(_is_fix()),
         before=running.latest_before(F.when(_is_fix(), F.struct("event_time", "coordinates"))),
     ).withColumns(

@@ -10,6 +10,7 @@ from airside.operators.ranking import top_per_key
 from airside.operators.timeline import Timeline
 from airside.plans.flights import (
     LATE_AFTER,
+    at_known_airports,
     departure_delay,
     departures,
     is_landing,
@@ -24,18 +25,21 @@ def flight_board_page(flight: DataFrame, airport: DataFrame, offset: int = 10, p
     """One page of every airport's departure board: by planned take-off, unplanned flights last, then by code."""
     if offset < 0 or page_size < 1:
         raise ValueError("the offset must not be negative and the page must hold at least one flight")
-    board = departures(flight, airport).withColumn("planned", nulls_last("planed_take_off_time"))
+    board = departures(flight).withColumn("planned", nulls_last("planed_take_off_time"))
     leading = top_per_key(board, ["airport_id"], ["planned", "code_flight"], offset + page_size, "board_position")
-    page = with_airport_name(leading.where(F.col("board_position") > offset), airport, "landing_airport_id", "destination")
+    page = at_known_airports(leading.where(F.col("board_position") > offset), airport)
+    page = with_airport_name(page, airport, "landing_airport_id", "destination")
     planned = F.col("planed_take_off_time").alias("planned_departure")
     return page.select("airport_id", "board_position", "code_flight", planned, "destination")
 
 
 def worst_delays_per_airport(flight: DataFrame, airport: DataFrame, employee: DataFrame, top: int = 10) -> DataFrame:
     """Every airport's most delayed departures, ties by lowest code, with the employee in charge."""
-    delayed = departures(flight, airport).where(departure_delay() > 0).withColumn("longest_first", -departure_delay())
+    delayed = departures(flight).where(departure_delay() > 0).withColumn("longest_first", -departure_delay())
     worst = top_per_key(delayed, ["airport_id"], ["longest_first", "code_flight"], top, "delay_rank")
-    return worst.join(employee.select("employee_id", "employee_name"), "employee_id", "left").select(
+    names = employee.select("employee_id", "employee_name")
+    named = at_known_airports(worst, airport).join(names, "employee_id", "left")
+    return named.select(
         "airport_id",
         F.col("delay_rank").cast("int"),
         "code_flight",
@@ -47,7 +51,7 @@ def worst_delays_per_airport(flight: DataFrame, airport: DataFrame, employee: Da
 def airport_daily_punctuality(flight: DataFrame, airport: DataFrame) -> DataFrame:
     """Planned, departed and late flights per airport and planned UTC day, and the late share of the trailing week."""
     days = (
-        departures(flight, airport)
+        departures(flight)
         .where(known("planed_take_off_time"))
         .groupBy("airport_id", utc_date("planed_take_off_time").alias("flight_date"))
         .agg(
@@ -59,7 +63,8 @@ def airport_daily_punctuality(flight: DataFrame, airport: DataFrame) -> DataFram
     )
     # One row per day, however busy the airport.
     week = Window.partitionBy("airport_id").orderBy(F.unix_date("flight_date")).rangeBetween(-6, 0)
-    return days.withColumn("late_share_7d", F.try_divide(F.sum("late").over(week), F.sum("departed").over(week)))
+    late_share = F.try_divide(F.sum("late").over(week), F.sum("departed").over(week))
+    return at_known_airports(days, airport).withColumn("late_share_7d", late_share)
 
 
 def airport_peak_hour(flight: DataFrame, airport: DataFrame) -> DataFrame:
@@ -70,11 +75,7 @@ def airport_peak_hour(flight: DataFrame, airport: DataFrame) -> DataFrame:
     """
     enters = F.struct(shifted("time", 1 - HOUR).alias("start"), F.lit(True).alias("enters"))
     leaves = F.struct(F.col("time").alias("start"), F.lit(False).alias("enters"))
-    steps = (
-        movements(flight)
-        .join(airport, "airport_id", "left_semi")
-        .select("airport_id", "runway_mode", F.inline(F.array(enters, leaves)))
-    )
+    steps = movements(flight).select("airport_id", "runway_mode", F.inline(F.array(enters, leaves)))
     instants = steps.groupBy("airport_id", "start").agg(
         F.count_if(is_takeoff() & F.col("enters")).alias("takeoffs_in"),
         F.count_if(is_landing() & F.col("enters")).alias("landings_in"),
@@ -97,12 +98,12 @@ def airport_peak_hour(flight: DataFrame, airport: DataFrame) -> DataFrame:
         landings.alias("peak_landings"),
     )
     busiest = first_by(window, -(takeoffs + landings), "start")
-    return (
+    peaks = (
         swept.where(movements_now > 0)
         .groupBy("airport_id")
         .agg(busiest.alias("peak"), F.sum(movements_now).alias("total_movements"))
-        .select("airport_id", "peak.*", "total_movements")
     )
+    return at_known_airports(peaks, airport).select("airport_id", "peak.*", "total_movements")
 
 
 def run_flight_board_page(spark: SparkSession, data_dir: str, offset: int = 10, page_size: int = 10) -> DataFrame:

@@ -14,6 +14,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs that write many tables, and streams that repeat them, compile more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Nothing here adds jars to a session, and without that isolation generated code compiles only once.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airside.sources.scratch import materialize
 from airside.sources.warehouse import Warehouse
 
 
@@ -12,13 +13,13 @@ def not_yet_in(warehouse: Warehouse, name: str, feed: DataFrame, key: str) -> Da
     """The feed rows whose ``key`` the table ``name`` does not hold.
 
     Feeds number their rows as they arrive, so the lower bound lets the scan skip all but the
-    newest files of the table.
+    newest files of the table. Usually nothing is left then, and the feed need not be joined at all.
     """
-    seen = warehouse.find(name)
-    if seen is None:
+    table = warehouse.find(name)
+    if table is None:
         return feed
-    lowest = feed.agg(F.min(key)).first()[0]
-    return feed.join(seen.where(F.col(key) >= lowest), key, "left_anti")
+    recent = table.where(F.col(key) >= feed.agg(F.min(key)).first()[0]).select(key)
+    return feed if recent.isEmpty() else materialize(feed.join(recent, key, "left_anti").select(*feed.columns))
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from airside.functions.columns import known
 from airside.functions.times import HOUR, MINUTE, micros_between
 from airside.operators.asof import join_as_of
 from airside.operators.keyed import union_all
-from airside.plans.feeds import is_airborne, without_repeats
+from airside.plans.feeds import is_airborne
 from airside.plans.flights import is_takeoff
 from airside.sources.journal import not_yet_in
 from airside.sources.scratch import materialize
@@ -54,7 +54,7 @@ def _span(rows: DataFrame, time: str, before: int = 0, after: int = 0) -> tuple[
 
 def _match_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     climbs = not_yet_in(warehouse, CLIMB_OUTS_TABLE, batch.where(known("seq")).select(*_CLIMB_OUT), "seq")
-    warehouse.append(CLIMB_OUTS_TABLE, without_repeats(climbs, "seq"))
+    warehouse.append(CLIMB_OUTS_TABLE, climbs.distinct())
     climbs = warehouse.last_appended(CLIMB_OUTS_TABLE)
 
     affected = (
@@ -63,7 +63,7 @@ def _match_batch(warehouse: Warehouse, batch: DataFrame) -> None:
         .join(climbs.select("plane_id").distinct(), "plane_id", "left_semi")
     )
     due = union_all(rows.select(*_REQUEST) for rows in (affected, batch.where(known("request_id"))))
-    requests = materialize(without_repeats(due, "request_id"))
+    requests = materialize(due.distinct())
     in_time = F.col("event_time").between(*_span(requests, "requested_at", after=LONGEST_WAIT))
     warehouse.upsert(CONFIRMATIONS_TABLE, confirm_takeoffs(requests, warehouse.read(CLIMB_OUTS_TABLE).where(in_time)))
 

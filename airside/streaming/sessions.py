@@ -13,7 +13,6 @@ from airside.functions.times import HOUR, period_number, shifted
 from airside.operators.intervals import with_spell_start
 from airside.operators.keyed import DELETED, union_all
 from airside.operators.timeline import Timeline
-from airside.plans.feeds import without_repeats
 from airside.sources.journal import not_yet_in
 from airside.sources.scratch import materialize
 from airside.sources.warehouse import Warehouse
@@ -55,7 +54,7 @@ def session_changes(sessions: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def _extend_sessions(warehouse: Warehouse, reports: DataFrame) -> None:
-    warehouse.append(REPORTS_TABLE, without_repeats(not_yet_in(warehouse, REPORTS_TABLE, reports, "seq"), "seq"))
+    warehouse.append(REPORTS_TABLE, not_yet_in(warehouse, REPORTS_TABLE, reports, "seq").distinct())
     changes = session_changes(warehouse.read(SESSIONS_TABLE), warehouse.last_appended(REPORTS_TABLE))
     warehouse.upsert(SESSIONS_TABLE, changes)
 

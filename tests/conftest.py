@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from airside.operators.timeline import HOT_KEY_ROWS_SETTING
+from airside.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from airside.session import local_session
 from tests.support.awkward import awkward_rows
-from tests.support.tables import write_folder
+from tests.support.tables import read_folder, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +46,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_folder(tmp_path_factory.mktemp("awkward"), awkward_rows())
 
 
+@pytest.fixture(scope="session")
+def awkward(awkward_dir: str) -> dict[str, list[dict]]:
+    return read_folder(awkward_dir)
+
+
 @pytest.fixture
 def output_dir(tmp_path: Path) -> str:
     return str(tmp_path / "output")

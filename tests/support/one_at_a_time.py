@@ -96,7 +96,7 @@ def assign_runways(
 ) -> tuple[list[dict], list[dict], list[dict]]:
     """The successful calls, the final flights and the final assignment log.
 
-    With ``moving``, planes may call again and a flight leaves its old queue.
+    With ``moving``, only planes on record are served, they may call again, and a flight leaves its old queue.
     """
     planes, flights = by_key(tables["plane"], "plane_id"), [dict(flight) for flight in tables["flight"]]
     queues = {
@@ -106,7 +106,9 @@ def assign_runways(
     calls, log, callers = [], list(tables["strip_log"]), set()
     for request in _requests(tables, "runway", order):
         plane_id, mode = request["plane_id"], request["runway_mode"]
-        if mode not in _END or planes.get(plane_id, {}).get("plane_state") != _NEEDED_STATE[mode]:
+        if mode not in _END or plane_id is None or (moving and plane_id not in planes):
+            continue
+        if plane_id in planes and planes[plane_id]["plane_state"] != _NEEDED_STATE[mode]:
             continue
         if (plane_id, mode) in callers and not moving:
             continue

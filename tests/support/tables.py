@@ -11,8 +11,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from airside.jobs import sql_definition
 from airside.schema import CORE_TABLES, FEEDS, TABLES
 from airside.sources.tables import copy_path, literal_table
+from airside.sources.warehouse import read_table
 
 INPUT_TABLES = (*CORE_TABLES, *FEEDS)
 NOON = datetime(2026, 6, 15, 12, tzinfo=UTC)
@@ -30,10 +32,10 @@ def table(spark: SparkSession, name: str, *rows: Mapping) -> DataFrame:
     return literal_table(spark, name, [[row.get(column) for column in columns] for row in rows])
 
 
-def write_folder(folder: Path, tables: Mapping[str, list[dict]]) -> str:
-    """Write all input tables as Parquet copies; those not given are empty."""
+def write_folder(folder: Path, tables: Mapping[str, list[dict]], others: Iterable[str] = INPUT_TABLES) -> str:
+    """Write tables as Parquet copies, and empty copies of those ``others`` that are not among them."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in {*INPUT_TABLES, *tables}:
+    for name in {*others, *tables}:
         rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(TABLES[name].struct))
         pq.write_table(rows, copy_path(str(folder), name))
     return str(folder)
@@ -52,6 +54,11 @@ def query(folder: str | Path, statement: str) -> list[dict]:
         return pa.table(connection.sql(statement)).to_pylist()
 
 
+def defined_rows(folder: str | Path, job: str) -> list[dict]:
+    """What a job must return for the input tables, by its SQL definition."""
+    return query(folder, sql_definition(job))
+
+
 def records(rows: DataFrame) -> list[dict]:
     """The rows as dictionaries, with timestamps in UTC."""
     return rows.toArrow().to_pylist()
@@ -62,6 +69,11 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in records(rows.select(*columns) if columns else rows)]
 
 
+def stored(spark: SparkSession, folder: str, name: str) -> list[dict]:
+    """The rows of a table as a job last published it."""
+    return records(read_table(spark, folder, name))
+
+
 def _sort_key(value: object) -> tuple:
     if value is None:
         return (0,)
