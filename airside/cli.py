@@ -47,7 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in _parameters(job):
             _add_parameter(command, parameter)
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="without --save, print this many rows")
+        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print without --save")
     return parser
 
 

@@ -1,4 +1,4 @@
-"""The as-of join: for each row, the last event of its key up to its time."""
+"""As-of joins: for each row, the last event of its key up to its time, or the next one."""
 
 from collections.abc import Sequence
 
@@ -28,7 +28,7 @@ def join_as_of(
     """Add the struct column ``name``: the key's last event at or before the row's time, or null.
 
     Both sides are merged into one sorted sequence per key, so the work is that of a sort, never
-    rows times events. Null keys match nothing. To find the next event instead, negate the orders.
+    rows times events. Null keys match nothing.
 
     Args:
         row_order: The row's non-null time, and an id that lets rows of one instant be split up.
@@ -49,3 +49,17 @@ def join_as_of(
     )
     matched = scan(merged, by, ["_time", "_side", "_id"], **{name: running.latest("_event")})
     return matched.where(F.col("_side") != _EVENT_SIDE).select(*rows.columns, name)
+
+
+def join_next(
+    rows: DataFrame,
+    events: DataFrame,
+    *,
+    by: Sequence[str],
+    row_order: TimeAndId,
+    event_order: TimeAndId,
+    name: str,
+) -> DataFrame:
+    """Like ``join_as_of`` for the first event at or after the row's timestamp; the lowest id wins a tie."""
+    row_order, event_order = ((-F.unix_micros(time), F.bitwise_not(id_)) for time, id_ in (row_order, event_order))
+    return join_as_of(rows, events, by=by, row_order=row_order, event_order=event_order, name=name)

@@ -20,6 +20,15 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
+def named_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` whose key occurs in ``batch``.
+
+    Spark cannot broadcast the left side of a left join, so looking up a small batch in a large table
+    would shuffle the table. Narrowed like this first, the table is only scanned.
+    """
+    return table.join(batch.select(key).distinct(), key, "left_semi").select(*table.columns)
+
+
 def flag_matches(rows: DataFrame, table: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Add the non-null column ``flag``: whether ``table``, which holds no key twice, has the row's key."""
     marks = table.select(*key, F.lit(True).alias(flag))
@@ -59,16 +68,15 @@ def flag_inserts(rows: DataFrame, target: DataFrame, timeline: Timeline, valid:
 
 
 def with_new_ids(
-    rows: DataFrame, target: DataFrame, id_column: str, order: Sequence[str], only: Column | None = None
+    rows: DataFrame, id_column: str, after: int, order: Sequence[str], only: Column | None = None
 ) -> DataFrame:
-    """Number rows in ``order``, without gaps, on from the largest id in ``target`` (0 if it is empty).
+    """Number rows in ``order``, without gaps, on from the id ``after``.
 
     With ``only``, rows that fail that condition get a null id. The rows are read more than once.
     """
     wanted = F.lit(True) if only is None else only
-    largest = target.agg(or_zero(F.max(id_column))).scalar()
     numbered = scan_table(rows, order, **{id_column: running.count(wanted)})
-    return numbered.withColumn(id_column, F.when(wanted, F.col(id_column) + largest))
+    return numbered.withColumn(id_column, F.when(wanted, F.col(id_column) + after))
 
 
 def updated_rows(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -37,8 +37,8 @@ def arrival_delay() -> Column:
     return micros_between("planed_landing_time", "actual_landing_time")
 
 
-def flight_ends(flight: DataFrame) -> DataFrame:
-    """Two rows per flight from one scan: ``runway_mode``, ``airport_id``, ``strip_id`` and actual ``time``."""
+def flight_ends(flight: DataFrame, *columns: str) -> DataFrame:
+    """Two rows per flight, with ``columns``, ``runway_mode``, ``airport_id``, ``strip_id`` and the actual ``time``."""
 
     def end(mode: str, airport: str, strip: str, time: str) -> Column:
         return F.struct(
@@ -50,12 +50,12 @@ def flight_ends(flight: DataFrame) -> DataFrame:
 
     takeoff = end(TAKEOFF, "take_off_airport_id", "strip_take_off_id", "actual_take_off_time")
     landing = end(LANDING, "landing_airport_id", "strip_landing_id", "actual_landing_time")
-    return flight.select(F.inline(F.array(takeoff, landing)))
+    return flight.select(*columns, F.inline(F.array(takeoff, landing)))
 
 
-def movements(flight: DataFrame) -> DataFrame:
+def movements(flight: DataFrame, *columns: str) -> DataFrame:
     """The ``flight_ends`` that have happened, whether or not the flight is completed."""
-    return flight_ends(flight).where(known("time"))
+    return flight_ends(flight, *columns).where(known("time"))
 
 
 def is_takeoff() -> Column:

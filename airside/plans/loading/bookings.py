@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.functions.columns import any_of, first_label, known
-from airside.operators.keyed import flag_matches, with_new_ids
+from airside.operators.keyed import flag_matches, named_by, with_new_ids
 from airside.operators.timeline import Timeline
 from airside.plans.loading.outcomes import LOADED, lacks_required_value, with_load_outcome
 from airside.schema import PASSENGER_COLUMNS
@@ -30,7 +30,9 @@ def judge_ticket_lines(booking: DataFrame, flight: DataFrame, flight_ticket: Dat
     return with_load_outcome(lines, flight_ticket, by_code, fault, taken="exists").drop("flight_exists")
 
 
-def judge_passenger_lines(booking: DataFrame, flight_ticket: DataFrame, passenger: DataFrame) -> DataFrame:
+def judge_passenger_lines(
+    booking: DataFrame, flight_ticket: DataFrame, passenger: DataFrame, last_passenger_id: int
+) -> DataFrame:
     """Each distinct line with passenger data, and the new ``passenger_id`` of those that are ``loaded``.
 
     The others are ``missing_value``, ``unknown_ticket`` or ``duplicate_passport``. Passengers may share
@@ -47,20 +49,24 @@ def judge_passenger_lines(booking: DataFrame, flight_ticket: DataFrame, passenge
     by_passport = Timeline.of(booking, ["passport"], ["line_id"])
     judged = with_load_outcome(lines, passenger, by_passport, fault, taken="duplicate_passport")
     stored = materialize(judged.drop("ticket_exists"))
-    return with_new_ids(stored, passenger, "passenger_id", ["line_id"], only=F.col("outcome") == LOADED)
+    return with_new_ids(stored, "passenger_id", last_passenger_id, ["line_id"], only=F.col("outcome") == LOADED)
 
 
-def load_tickets(warehouse: Warehouse, booking: DataFrame) -> None:
-    """Insert the tickets of the lines not seen before."""
+def load_tickets(warehouse: Warehouse, booking: DataFrame, *, live: bool = False) -> None:
+    """Insert the tickets of the lines not seen before. ``live`` says that the lines are few beside the tables."""
     fresh = TICKET_JOURNAL.undecided(warehouse, booking)
-    judged = judge_ticket_lines(fresh, **warehouse.read_all("flight", "flight_ticket"))
+    flight, tickets = warehouse.read("flight"), warehouse.read("flight_ticket")
+    if live:
+        flight, tickets = named_by(flight, fresh, "code_flight"), named_by(tickets, fresh, "ticket_code")
+    judged = judge_ticket_lines(fresh, flight, tickets)
     warehouse.append("flight_ticket", TICKET_JOURNAL.effective(TICKET_JOURNAL.record(warehouse, judged)))
 
 
 def load_passengers(warehouse: Warehouse, booking: DataFrame) -> None:
     """Insert the passengers of the lines not seen before. Their tickets must be loaded first."""
     fresh = PASSENGER_JOURNAL.undecided(warehouse, booking)
-    judged = judge_passenger_lines(fresh, **warehouse.read_all("flight_ticket", "passenger"))
+    tables = warehouse.read_all("flight_ticket", "passenger")
+    judged = judge_passenger_lines(fresh, **tables, last_passenger_id=warehouse.largest_id("passenger"))
     warehouse.append("passenger", PASSENGER_JOURNAL.effective(PASSENGER_JOURNAL.record(warehouse, judged)))
 
 

@@ -5,8 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.operators.keyed import absent_rows, resolve_keys
-from airside.schema import TABLES
+from airside.operators.keyed import resolve_keys
+from airside.sources.changes import insert_if_absent
 from airside.sources.tables import literal_rows, literal_table
 from airside.sources.warehouse import Warehouse, publishing
 from airside.vocabulary import DUTY_CODES, POSITIONS
@@ -41,11 +41,6 @@ def lookup_tables(spark: SparkSession, links: Iterable[tuple[str, str]] = STANDA
     return {"employee_position": positions, "duty": duties, "position_duty": duty_links(positions, links)}
 
 
-def insert_if_absent(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
-    """Append the rows whose primary key the table does not hold yet, each key once."""
-    warehouse.append(name, absent_rows(warehouse.read(name), rows, TABLES[name].key, order=rows.columns))
-
-
 def seed_lookups(warehouse: Warehouse) -> None:
     """Add whichever standard positions, duties and links are missing."""
     insert_if_absent(warehouse, "employee_position", standard_positions(warehouse.spark))

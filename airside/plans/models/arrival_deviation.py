@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from airside.functions.columns import known, or_zero
 from airside.functions.geo import clamped
 from airside.functions.times import MINUTE, instant, minutes_between
-from airside.plans.flights import arrival_delay, departure_delay, is_planned, with_route
+from airside.plans.flights import arrival_delay, departure_delay, is_completed, is_planned, with_route
 from airside.plans.models.evaluation import CUTOFF, store_with_scores
 from airside.sources.warehouse import publishing
 
@@ -49,7 +49,8 @@ def predict_arrival_deviation(flight: DataFrame, airport: DataFrame, cutoff: dat
     flights = with_route(flight.where(is_planned() & known("actual_take_off_time")), airport, "left").withColumns(
         {**features, "actual_deviation": arrival_delay() / MINUTE, "departure_delay": departure_delay() / MINUTE}
     )
-    past = flights.where((F.col("actual_take_off_time") < instant(cutoff)) & (F.col("actual_landing_time") < instant(cutoff)))
+    ended = F.greatest("actual_take_off_time", "actual_landing_time")
+    past = flights.where(is_completed() & (ended < instant(cutoff)))
     upcoming = flights.where(F.col("actual_take_off_time") >= instant(cutoff))
 
     lost_in_air = F.col("actual_deviation") - F.col("departure_delay")

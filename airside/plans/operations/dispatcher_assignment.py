@@ -33,7 +33,7 @@ def assign_dispatchers(
     ops_request: DataFrame,
     plane: DataFrame,
     loads: DataFrame,
-    dispatcher_responsibility: DataFrame,
+    last_responsibility_id: int,
     order: Sequence[str] = REQUEST_ORDER,
 ) -> DataFrame:
     """Serve the dispatcher requests as if one at a time, each assignment adding to the load the next one sees.
@@ -45,7 +45,7 @@ def assign_dispatchers(
         loads: The result of ``dispatcher_loads``; read more than once.
     """
     requests = requests_of(ops_request, DISPATCHER_REQUEST, "plane_id", "airport_id")
-    flagged = flag_matches(requests, materialize(loads.select(*POOL).distinct()), POOL, "staffed")
+    flagged = flag_matches(requests, loads.select(*POOL).distinct(), POOL, "staffed")
     flagged = flag_matches(flagged, plane, ["plane_id"], "plane_exists")
     outcome = first_label(
         {"no_dispatcher": ~F.col("staffed"), "unknown_plane": ~F.col("plane_exists")}, otherwise=JOURNAL.accepted
@@ -54,17 +54,17 @@ def assign_dispatchers(
 
     served = assign_least_loaded(JOURNAL.effective(judged), loads, POOL, order, "dispatcher_id")
     assigned = F.col("outcome") == JOURNAL.accepted
-    numbered = with_new_ids(judged, dispatcher_responsibility, "responsibility_id", order, only=assigned)
+    numbered = with_new_ids(judged, "responsibility_id", last_responsibility_id, order, only=assigned)
     return numbered.join(served.select("request_id", "dispatcher_id", "load"), "request_id", "left")
 
 
 def serve_dispatcher_requests(
-    warehouse: Warehouse, ops_request: DataFrame, loads: DataFrame, order: Sequence[str] = REQUEST_ORDER
+    warehouse: Warehouse, ops_request: DataFrame, plane: DataFrame, loads: DataFrame, order: Sequence[str]
 ) -> DataFrame:
     """Serve the requests not seen before, record the new open responsibilities, and return the decisions."""
     fresh = JOURNAL.undecided(warehouse, ops_request)
-    tables = warehouse.read_all("plane", "dispatcher_responsibility")
-    decisions = JOURNAL.record(warehouse, assign_dispatchers(fresh, loads=loads, order=order, **tables))
+    last_id = warehouse.largest_id("dispatcher_responsibility")
+    decisions = JOURNAL.record(warehouse, assign_dispatchers(fresh, plane, loads, last_id, order))
     begun = JOURNAL.effective(decisions).withColumnRenamed("requested_at", "start_time")
     warehouse.append("dispatcher_responsibility", begun)
     return decisions
@@ -73,7 +73,8 @@ def serve_dispatcher_requests(
 def serve_stored_dispatcher_requests(warehouse: Warehouse) -> DataFrame:
     """``serve_dispatcher_requests`` for the whole ``ops_request`` table, from the loads on record."""
     loads = materialize(dispatcher_loads(**warehouse.read_all("employee", "dispatcher_responsibility")))
-    return serve_dispatcher_requests(warehouse, warehouse.read("ops_request"), loads)
+    tables = warehouse.read_all("ops_request", "plane")
+    return serve_dispatcher_requests(warehouse, **tables, loads=loads, order=REQUEST_ORDER)
 
 
 def run_assign_dispatchers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

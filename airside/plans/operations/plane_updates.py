@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.functions.columns import last_by, or_zero
-from airside.operators.keyed import updated_rows, with_new_ids
+from airside.operators.keyed import named_by
 from airside.plans.feeds import REPORT_ORDER
 from airside.plans.operations.destinations import plane_destinations
 from airside.plans.operations.transitions import APPLIED, LATE, is_applied, judge_updates, starting_points
+from airside.sources.changes import append_with_identity, update_by_key
 from airside.sources.journal import Journal
 from airside.sources.warehouse import Warehouse, publishing
 from airside.vocabulary import ARRIVAL_RADIUS_KM
@@ -16,11 +17,11 @@ JOURNAL = Journal("plane_update", key="seq", accepted=APPLIED)
 ARRIVALS_TABLE = "arrival"
 
 
-def arrival_entries(judged: DataFrame, status_log: DataFrame) -> DataFrame:
-    """One new log entry, without an employee, per update on which the arrival rule fired."""
-    return with_new_ids(judged.where("fired"), status_log, "note_id", REPORT_ORDER).select(
+def arrival_entries(judged: DataFrame) -> DataFrame:
+    """One log entry, without an employee and still without an id, per update on which the arrival rule fired."""
+    return judged.where("fired").select(
         "seq",
-        "note_id",
+        F.lit(None).cast("long").alias("note_id"),
         "plane_id",
         F.lit(None).cast("long").alias("employee_id"),
         F.col("event_time").alias("change_time"),
@@ -29,11 +30,11 @@ def arrival_entries(judged: DataFrame, status_log: DataFrame) -> DataFrame:
     )
 
 
-def updated_planes(judged: DataFrame, plane: DataFrame) -> DataFrame:
-    """The rows of the planes that applied an update, as their last one leaves them."""
+def plane_changes(judged: DataFrame) -> DataFrame:
+    """Per plane that applied an update, the position and state that its last one leaves."""
     values = F.struct("coordinates", "altitude", F.col("new_state").alias("plane_state"))
     final = judged.where(is_applied()).groupBy("plane_id").agg(last_by(values, *REPORT_ORDER).alias("final"))
-    return updated_rows(plane, final.select("plane_id", "final.*"), ["plane_id"])
+    return final.select("plane_id", "final.*")
 
 
 def _advanced_progress(judged: DataFrame, plane_progress: DataFrame) -> DataFrame:
@@ -65,13 +66,14 @@ def merge_updates(
     """Apply the updates not seen before to the plane table and the status log, and return them as judged."""
     plane, progress = warehouse.read("plane"), warehouse.read("plane_progress")
     fresh = JOURNAL.undecided(warehouse, plane_update)
+    if live:
+        plane, progress, destinations = (named_by(rows, fresh, "plane_id") for rows in (plane, progress, destinations))
     planes = starting_points(plane, destinations, progress)
     judged = JOURNAL.record(warehouse, judge_updates(fresh, planes, radius_km, live=live))
 
-    arrivals = arrival_entries(judged, warehouse.read("status_log"))
-    warehouse.append(ARRIVALS_TABLE, arrivals)
-    warehouse.append("status_log", arrivals)
-    warehouse.upsert("plane", updated_planes(judged, plane))
+    logged = append_with_identity(warehouse, "status_log", arrival_entries(judged), order=["change_time", "seq"])
+    warehouse.append(ARRIVALS_TABLE, logged)
+    update_by_key(warehouse, "plane", plane_changes(judged))
     warehouse.upsert("plane_progress", _advanced_progress(judged, progress))
     return judged
 

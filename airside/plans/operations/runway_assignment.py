@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from airside.functions.columns import first_by, first_label, known
 from airside.operators.balancing import assign_least_loaded
-from airside.operators.keyed import with_new_ids
 from airside.plans.feeds import REQUEST_ORDER, requests_of
 from airside.plans.flights import earliest_flights, is_landing, is_takeoff
 from airside.plans.operations.runway_queues import runway_loads
+from airside.sources.changes import append_with_identity
 from airside.sources.journal import Journal
 from airside.sources.scratch import materialize
 from airside.sources.warehouse import Warehouse, publishing
@@ -120,8 +120,7 @@ def record_assignments(
         "strip_landing_id": _by_mode(F.col("strip_landing_id"), strip),
     }
     warehouse.upsert("flight", flights.withColumns(new_strips))
-    entries = with_new_ids(assigned, warehouse.read("strip_log"), "note_number", order)
-    warehouse.append("strip_log", entries.withColumnRenamed("requested_at", "destination_time"))
+    append_with_identity(warehouse, "strip_log", assigned.withColumn("destination_time", F.col("requested_at")), order)
 
 
 def serve_stored_runway_requests(warehouse: Warehouse, *, landing_at_origin: bool = False) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.functions.columns import differs, first_label, last_by
-from airside.operators.keyed import flag_matches, updated_rows
+from airside.operators.keyed import flag_matches
 from airside.plans.feeds import REQUEST_ORDER, requests_of
+from airside.sources.changes import update_by_key
 from airside.sources.journal import Journal
 from airside.sources.warehouse import Warehouse, publishing
 from airside.vocabulary import RUNWAY_UPDATE
@@ -61,15 +62,14 @@ def merge_runway_updates(warehouse: Warehouse, ops_request: DataFrame) -> DataFr
 
     Each runway ends up as its latest permitted request proposed, even if that came in an earlier run.
     """
-    runway = warehouse.read("runway")
     fresh = UPDATE_JOURNAL.undecided(warehouse, ops_request)
-    judged = UPDATE_JOURNAL.record(warehouse, judge_runway_updates(fresh, runway, warehouse.read("airport")))
+    judged = UPDATE_JOURNAL.record(warehouse, judge_runway_updates(fresh, **warehouse.read_all("runway", "airport")))
     latest = (
         UPDATE_JOURNAL.effective(UPDATE_JOURNAL.read(warehouse))
         .groupBy("strip_id")
         .agg(last_by(F.struct("airport_id", "coordinates"), *REQUEST_ORDER).alias("proposal"))
     )
-    warehouse.upsert("runway", updated_rows(runway, latest.select("strip_id", "proposal.*"), ["strip_id"]))
+    update_by_key(warehouse, "runway", latest.select("strip_id", "proposal.*"))
     return judged
 
 

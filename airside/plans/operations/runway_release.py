@@ -8,6 +8,7 @@ from airside.operators.timeline import join_salted
 from airside.plans.feeds import is_airborne
 from airside.plans.flights import earliest_flights
 from airside.plans.operations.plane_updates import merge_stored_updates
+from airside.sources.changes import update_by_key
 from airside.sources.warehouse import Warehouse, publishing
 from airside.vocabulary import ARRIVAL_RADIUS_KM, FREE, IN_FLIGHT, LANDING, READY_FOR_INSPECTION, TAKEOFF
 
@@ -44,8 +45,7 @@ def release_runways(warehouse: Warehouse, judged: DataFrame, held: DataFrame) ->
     """Mark the runways that the judged updates release as free, and return the releases."""
     warehouse.append(RELEASES_TABLE, runway_releases(judged, held))
     releases = warehouse.last_appended(RELEASES_TABLE)
-    released = warehouse.read("runway").join(releases.select("strip_id").distinct(), "strip_id")
-    warehouse.upsert("runway", released.withColumn("status", F.lit(FREE)))
+    update_by_key(warehouse, "runway", releases.select("strip_id", F.lit(FREE).alias("status")).distinct())
     return releases
 
 

@@ -49,7 +49,7 @@ def replay_runway_calls(
     events = scan(_events(calls, queues), POOL, REQUEST_ORDER, turn=running.position())
     # Times pass through the tasks as numbers, since Arrow would label them with the session's time zone.
     for_tasks = {"wave": quotient(F.col("turn") - 1, events_per_wave), "requested_at": F.unix_micros("requested_at")}
-    events = materialize(events.withColumns(for_tasks))
+    events = materialize(events.withColumns(for_tasks), "wave")
     last_wave = events.agg(F.max("wave")).first()[0] or 0
 
     served = []

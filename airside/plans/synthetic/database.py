@@ -20,7 +20,13 @@ from airside.sources.warehouse import Warehouse, publishing
 AUDIT_TABLE = "generation_audit"
 
 # The duties of each position in a test database; unlike the standard ones, they overlap.
-TEST_LINKS = (("pilot", "D001"), ("pilot", "D003"), ("mechanic", "D002"), ("dispatcher", "D001"), ("dispatcher", "D004"))
+TEST_LINKS = (
+    ("pilot", "D001"),
+    ("pilot", "D003"),
+    ("mechanic", "D002"),
+    ("dispatcher", "D001"),
+    ("dispatcher", "D004"),
+)
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.functions.columns import known
@@ -12,29 +12,34 @@ from airside.sources.warehouse import read_tables
 from airside.vocabulary import DISPATCHER, FREE, MECHANIC
 
 
-def _departing_tickets(flight: DataFrame, booking: DataFrame) -> DataFrame:
-    """Each ticket code once per airport that one of its flights took off from."""
-    departed = flight.where(known("actual_take_off_time"))
-    sold = booking.where(known("ticket_code")).join(departed, "code_flight")
-    return sold.select(F.col("take_off_airport_id").alias("airport_id"), "ticket_code").distinct()
+def _facts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per countable thing, with its airport and a flag for each count that it belongs to."""
 
+    def flagged(rows: DataFrame, airport: str, **flags: Column | bool) -> DataFrame:
+        return rows.select(F.col(airport).alias("airport_id"), *(F.lit(flags[name]).alias(name) for name in flags))
 
-def airport_scorecard(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row of counts per airport. Departures and arrivals are those that actually happened."""
-    yes, position = F.lit(True), F.col("position_id")
-    facts = union_all(
+    departed = tables["flight"].where(known("actual_take_off_time"))
+    sold = tables["booking"].where(known("ticket_code")).join(departed, "code_flight")
+    tickets = sold.select("take_off_airport_id", "ticket_code").distinct()
+    is_dispatcher, is_mechanic = F.col("position_id") == DISPATCHER, F.col("position_id") == MECHANIC
+    return union_all(
         [
-            movements(tables["flight"]).select(
-                "airport_id", is_takeoff().alias("departures"), is_landing().alias("arrivals")
-            ),
-            _departing_tickets(tables["flight"], tables["booking"]).select("airport_id", yes.alias("departing_tickets")),
-            tables["runway"].select("airport_id", yes.alias("runways"), (F.col("status") == FREE).alias("free_runways")),
-            tables["plane"].select(F.col("base_airport_id").alias("airport_id"), yes.alias("based_planes")),
-            tables["employee"].select(
-                "airport_id", (position == DISPATCHER).alias("dispatchers"), (position == MECHANIC).alias("mechanics")
-            ),
+            flagged(movements(tables["flight"]), "airport_id", departures=is_takeoff(), arrivals=is_landing()),
+            flagged(tickets, "take_off_airport_id", departing_tickets=True),
+            flagged(tables["runway"], "airport_id", runways=True, free_runways=F.col("status") == FREE),
+            flagged(tables["plane"], "base_airport_id", based_planes=True),
+            flagged(tables["employee"], "airport_id", dispatchers=is_dispatcher, mechanics=is_mechanic),
         ]
     )
+
+
+def airport_scorecard(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row of counts per airport.
+
+    Departures and arrivals are those that actually happened. A ticket counts once at each airport
+    that one of its flights took off from.
+    """
+    facts = _facts(tables)
     measures = facts.drop("airport_id").columns
     counts = facts.groupBy("airport_id").agg(*(F.count_if(name).alias(name) for name in measures))
     per_dispatcher = F.try_divide(F.col("departures") + F.col("arrivals"), "dispatchers")

@@ -50,7 +50,7 @@ def scope(spark: SparkSession) -> Iterator[None]:
         system.cancelDeleteOnExit(location)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once and read them back, cutting their lineage.
 
     A written table, unlike ``checkpoint()``, lets later steps prune columns, count from metadata
@@ -58,5 +58,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{_open_scope.get() or new_folder(spark)}/{files.unique_name()}"
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

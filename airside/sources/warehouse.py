@@ -14,9 +14,11 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from itertools import chain
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airside.operators.keyed import DELETED, apply_changes, as_changes
@@ -31,11 +33,16 @@ UPSERTS_BEFORE_REWRITE = 16
 
 @dataclass(frozen=True)
 class _Stored:
-    """A table in a manifest: the folders with its rows, and those with later upserts, oldest first."""
+    """A table in a manifest: the folders with its rows, and those with later upserts, oldest first.
+
+    ``largest_id`` is known for the first ``searched`` folders of rows.
+    """
 
     schema: dict
     rows: list[str]
     upserts: list[str] = field(default_factory=list)
+    largest_id: int | None = None
+    searched: int = 0
 
 
 class Warehouse:
@@ -63,16 +70,7 @@ class Warehouse:
     def find(self, name: str) -> DataFrame | None:
         """The table's current rows, here or in the source; ``None`` if there is no such table."""
         self._await(name)
-        if name in self._tables:
-            return self._scan(name)
-        if name in TABLES and files.exists(self.spark, copy_path(self.root, name)):
-            return read_copy(self.spark, self.root, name)
-        for folder in self._sources:
-            origin = Warehouse(self.spark, folder)
-            origin._sources = []
-            if (rows := origin.find(name)) is not None:
-                return rows
-        return None
+        return self._current(name)
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows. Later changes do not affect the returned DataFrame."""
@@ -86,6 +84,18 @@ class Warehouse:
         """Several tables, by name."""
         return {name: self.read(name) for name in names}
 
+    def largest_id(self, name: str) -> int:
+        """The largest key of a declared table, or 0 if it is empty. A growing log is searched only where it grew."""
+        self._await(name)
+        (key,), stored = TABLES[name].key, self._tables.get(name)
+        if stored is None or stored.upserts:
+            return self.read(name).agg(F.max(key)).first()[0] or 0
+        if unsearched := stored.rows[stored.searched :]:
+            largest = F.greatest(F.max(key), F.lit(stored.largest_id))
+            found = self._load(TABLES[name].struct, unsearched).agg(largest).first()[0]
+            self._tables[name] = replace(stored, largest_id=found, searched=len(stored.rows))
+        return self._tables[name].largest_id or 0
+
     def drop_all(self) -> None:
         """Forget every table that was written here. Their files stay, for readers of earlier versions."""
         self._tables, self._queued = {}, {}
@@ -97,7 +107,8 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to the table. The first change to a table of the source copies that table here."""
-        self._queued[name] = partial(self._extend, name, _declared(rows, name), self.find(name))
+        self._await(name)
+        self._queued[name] = partial(self._extend, name, _declared(rows, name))
 
     def last_appended(self, name: str) -> DataFrame:
         """The rows of the latest append, read from storage instead of being computed again."""
@@ -156,11 +167,11 @@ class Warehouse:
     def _create(self, name: str, rows: DataFrame) -> _Stored:
         return _Stored(rows.schema.jsonValue(), [self._save(name, rows)])
 
-    def _extend(self, name: str, rows: DataFrame, current: DataFrame | None) -> _Stored:
-        if current is None:
-            return self._create(name, rows)
+    def _extend(self, name: str, rows: DataFrame) -> _Stored:
         stored = self._tables.get(name)
         if stored is None or stored.upserts:
+            if (current := self._current(name)) is None:
+                return self._create(name, rows)
             stored = self._create(name, current)
         return replace(stored, rows=[*stored.rows, self._save(name, rows)])
 
@@ -172,8 +183,15 @@ class Warehouse:
     def _load(self, schema: StructType, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
 
-    def _scan(self, name: str) -> DataFrame:
-        stored = self._tables[name]
+    def _current(self, name: str) -> DataFrame | None:
+        places = chain([self], (Warehouse(self.spark, folder) for folder in self._sources))
+        return next((rows for place in places if (rows := place._own(name)) is not None), None)
+
+    def _own(self, name: str) -> DataFrame | None:
+        stored = self._tables.get(name)
+        if stored is None:
+            has_copy = name in TABLES and files.exists(self.spark, copy_path(self.root, name))
+            return read_copy(self.spark, self.root, name) if has_copy else None
         rows = self._load(StructType.fromJson(stored.schema), stored.rows)
         if not stored.upserts:
             return rows

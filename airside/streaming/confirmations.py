@@ -11,9 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from airside.functions.columns import known
 from airside.functions.times import HOUR, MINUTE, micros_between
-from airside.operators.asof import join_as_of
+from airside.operators.asof import join_next
 from airside.operators.keyed import union_all
-from airside.plans.feeds import is_airborne
+from airside.plans.feeds import REPORT_ORDER, REQUEST_ORDER, is_airborne
 from airside.plans.flights import is_takeoff
 from airside.sources.journal import not_yet_in
 from airside.sources.scratch import materialize
@@ -32,12 +32,12 @@ _CLIMB_OUT = ("seq", "plane_id", "event_time")
 
 def confirm_takeoffs(requests: DataFrame, climb_outs: DataFrame) -> DataFrame:
     """Each request with its plane's first climb-out in the hour from its time, or with nulls."""
-    matched = join_as_of(
+    matched = join_next(
         requests,
         climb_outs,
         by=["plane_id"],
-        row_order=(-F.unix_micros("requested_at"), "request_id"),
-        event_order=(-F.unix_micros("event_time"), F.bitwise_not("seq")),
+        row_order=REQUEST_ORDER,
+        event_order=REPORT_ORDER,
         name="next",
     )
     wait = micros_between("requested_at", "next.event_time")

@@ -4,11 +4,14 @@ Each batch runs the same step as the batch job. The journals tell which rows wer
 redelivered rows and repeated batches have no effect, and no state outgrows the executors' memory.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airside.operators.balancing import loads_after
+from airside.operators.keyed import named_by
 from airside.plans.loading.bookings import TICKET_COLUMNS, TICKET_JOURNAL, load_tickets
 from airside.plans.operations import dispatcher_assignment as dispatchers
 from airside.plans.operations import runway_assignment as runways
@@ -31,6 +34,15 @@ def _requests(wiring: Wiring, kind: str) -> DataFrame:
     return wiring.feed("ops_request").where(F.col("kind") == kind)
 
 
+def _note_new_callers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """Remember and return the runway requests with which a plane asks for a mode for the very first time."""
+    calls = runways.first_calls(requests, ARRIVAL_ORDER)
+    if CALLERS_TABLE in warehouse:
+        calls = calls.join(named_by(warehouse.read(CALLERS_TABLE), requests, "plane_id"), runways.CALLER, "left_anti")
+    warehouse.append(CALLERS_TABLE, calls)
+    return warehouse.last_appended(CALLERS_TABLE)
+
+
 def plane_update_stream(wiring: Wiring) -> DataStreamWriter:
     """Keep the plane table current, log arrivals and release runways.
 
@@ -62,8 +74,8 @@ def dispatcher_assignment_stream(wiring: Wiring) -> DataStreamWriter:
         tables.replace("dispatcher_load", counted)
 
     def step(warehouse: Warehouse, requests: DataFrame) -> None:
-        loads = warehouse.read("dispatcher_load")
-        decisions = dispatchers.serve_dispatcher_requests(warehouse, requests, loads, ARRIVAL_ORDER)
+        plane, loads = named_by(warehouse.read("plane"), requests, "plane_id"), warehouse.read("dispatcher_load")
+        decisions = dispatchers.serve_dispatcher_requests(warehouse, requests, plane, loads, ARRIVAL_ORDER)
         assigned = dispatchers.JOURNAL.effective(decisions)
         warehouse.upsert("dispatcher_load", loads_after(assigned, dispatchers.POOL, "dispatcher_id"))
 
@@ -83,13 +95,9 @@ def runway_assignment_stream(wiring: Wiring) -> DataStreamWriter:
 
     def step(warehouse: Warehouse, requests: DataFrame) -> None:
         fresh = runways.JOURNAL.undecided(warehouse, requests)
-        calls = runways.first_calls(fresh, ARRIVAL_ORDER)
-        if CALLERS_TABLE in warehouse:
-            calls = calls.join(warehouse.read(CALLERS_TABLE), runways.CALLER, "left_anti")
-        warehouse.append(CALLERS_TABLE, calls)
-
-        plane, loads = warehouse.read("plane"), warehouse.read("runway_load")
-        answers = runways.answer_calls(warehouse.last_appended(CALLERS_TABLE), plane, pending, loads, ARRIVAL_ORDER)
+        calls = _note_new_callers(warehouse, fresh)
+        plane, flights = (named_by(rows, calls, "plane_id") for rows in (warehouse.read("plane"), pending))
+        answers = runways.answer_calls(calls, plane, flights, warehouse.read("runway_load"), ARRIVAL_ORDER)
         assigned = runways.JOURNAL.effective(runways.JOURNAL.record(warehouse, runways.all_decisions(fresh, answers)))
         runways.record_assignments(warehouse, assigned, final=assigned, order=ARRIVAL_ORDER)
         warehouse.upsert("runway_load", loads_after(assigned, runways.POOL, "strip_id"))
@@ -99,7 +107,7 @@ def runway_assignment_stream(wiring: Wiring) -> DataStreamWriter:
 
 def ticket_stream(wiring: Wiring) -> DataStreamWriter:
     """Insert each ticket code once, and set invalid and repeated lines aside."""
-    return wiring.sink("tickets", wiring.feed("booking").select(*TICKET_COLUMNS), load_tickets)
+    return wiring.sink("tickets", wiring.feed("booking").select(*TICKET_COLUMNS), partial(load_tickets, live=True))
 
 
 def run_stream_plane_updates(

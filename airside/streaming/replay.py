@@ -30,8 +30,8 @@ def replay(
     output_dir = output_dir or scratch.new_folder(spark)
     home = f"{output_dir}/_replays/{stream.__name__}"
     for feed in feeds:
-        if not files.exists(spark, f"{home}/pending/{feed}"):
-            _cut_into_deliveries(read_table(spark, data_dir, feed), TABLES[feed].key[0], batches, f"{home}/pending/{feed}")
+        if not files.exists(spark, pending := f"{home}/pending/{feed}"):
+            _cut_into_deliveries(read_table(spark, data_dir, feed), TABLES[feed].key[0], batches, pending)
 
     wiring = Wiring(spark, f"{home}/inbox", data_dir, output_dir)
     writer = stream(wiring).trigger(availableNow=True)

@@ -204,7 +204,8 @@ class _Maker(random.Random):
         }
 
     def request(self, request_id: int) -> dict:
-        kinds = [*["dispatcher", "runway", "runway", "strip_update"] * 2, "hire", "delete_plane", "delete_employee", "Hire"]
+        common = ["dispatcher", "runway", "runway", "strip_update"]
+        kinds = [*common, *common, "hire", "delete_plane", "delete_employee", "Hire"]
         return {
             "request_id": request_id,
             "requested_at": self.time(),

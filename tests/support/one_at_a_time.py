@@ -30,11 +30,12 @@ def distance_km(a: dict | None, b: dict | None) -> float | None:
 
 
 def _same_point(a: dict, b: dict) -> bool:
-    return all(x == y or (None not in (x, y) and math.isnan(x) and math.isnan(y)) for x, y in zip(a.values(), b.values(), strict=True))
+    pairs = zip(a.values(), b.values(), strict=True)
+    return all(x == y or (None not in (x, y) and math.isnan(x) and math.isnan(y)) for x, y in pairs)
 
 
 def _earliest(flights: list[dict], time: str) -> dict | None:
-    return min(flights, key=lambda flight: (flight[time] is None, flight[time] or 0, flight["code_flight"]), default=None)
+    return min(flights, key=lambda row: (row[time] is None, row[time] or 0, row["code_flight"]), default=None)
 
 
 def _requests(tables: Tables, kind: str, order: tuple[str, ...]) -> list[dict]:

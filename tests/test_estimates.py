@@ -73,7 +73,8 @@ def test_active_planes_per_day_and_trailing_week(spark, data_dir):
 
 def test_a_daily_sketch_stays_small_for_a_million_planes(spark):
     feed = spark.range(1_000_000).select(F.col("id").alias("plane_id"), F.lit(NOON).alias("event_time"))
-    size, planes = sketches.daily_plane_sketches(feed).select(F.length("sketch"), F.hll_sketch_estimate("sketch")).first()
+    sketch = sketches.daily_plane_sketches(feed)
+    size, planes = sketch.select(F.length("sketch"), F.hll_sketch_estimate("sketch")).first()
     assert size < 17_000
     assert planes == about(1_000_000)
 

@@ -76,8 +76,8 @@ def test_a_rebuild_names_each_fault_cascades_and_drops_the_old_database(spark, a
     assert stored(spark, output_dir, "airport") == [first]
     assert stored(spark, output_dir, "runway") == [runway]
     assert stored(spark, output_dir, "flight_ticket") == []
-    faults = [row["faults"] for name in rows if name != "booking" for row in stored(spark, output_dir, f"{name}_quarantine")]
-    assert sorted(faults) == [
+    rejected = stored(spark, output_dir, "airport_quarantine") + stored(spark, output_dir, "runway_quarantine")
+    assert sorted(row["faults"] for row in rejected) == [
         ["invalid_value:status", "unknown_reference:airport_id"],
         ["missing_value:airport_id", "missing_value:city"],
         ["repeated_key:primary_key"],

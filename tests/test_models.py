@@ -61,7 +61,8 @@ def test_check_predictions_rank_failures_first_and_report_the_exact_area(spark,
 
 def test_a_check_sees_only_earlier_flights_and_verdicts_and_never_its_own(spark):
     entries = [
-        {"note_id": note, "change_time": at(hours=hours), "status": "malfunctioning"} for note, hours in ((1, 0), (2, 9))
+        {"note_id": 1, "change_time": NOON, "status": "malfunctioning"},
+        {"note_id": 2, "change_time": at(hours=9), "status": "malfunctioning"},
     ]
     checks = [
         {"check_id": key, "plane_id": 0, "note_id": note, "checking_start": at(hours=hours)}

@@ -4,13 +4,14 @@ import pytest
 
 from airside.plans.operations import cycle
 from airside.plans.operations.airports_nearby import run_backfill_base_airport
+from airside.plans.operations.closing import run_close_responsibilities, run_close_runway_holds
 from airside.plans.operations.dispatcher_assignment import run_assign_dispatchers
 from airside.plans.operations.plane_updates import run_apply_plane_updates
 from airside.plans.operations.runway_assignment import run_assign_runways
 from airside.plans.operations.runway_guard import run_apply_runway_updates
 from airside.plans.operations.runway_release import run_release_runways
 from airside.plans.operations.runway_replay import run_replay_runway_calls
-from airside.schema import CORE_TABLES
+from airside.schema import CORE_TABLES, TABLES
 from airside.sources.warehouse import Warehouse
 from tests.support import one_at_a_time
 from tests.support.tables import NOON, assert_same_rows, at, records, stored, tuples, write_folder
@@ -57,7 +58,8 @@ def test_a_later_run_applies_new_updates_and_sets_overtaken_ones_aside(spark, tm
         data_dir = write_folder(tmp_path / day, {"plane": plane, "plane_update": delivered})
         planes = run_apply_plane_updates(spark, data_dir, output_dir)
     assert tuples(planes, "altitude", "updates_applied", "last_event_time") == [(2, 2, at(hours=6))]
-    assert [(row["seq"], row["outcome"]) for row in stored(spark, output_dir, "plane_update_quarantine")] == [(3, "late")]
+    (rejected,) = stored(spark, output_dir, "plane_update_quarantine")
+    assert (rejected["seq"], rejected["outcome"]) == (3, "late")
 
 
 def test_runway_updates_keep_statuses_and_give_reasons_for_refusals(spark, awkward_dir, awkward, output_dir):
@@ -123,6 +125,21 @@ def test_a_replayed_call_shortens_the_queue_of_another_airport(spark, tmp_path):
     assert sorted(tuples(calls, "code_flight", "previous_strip_id", "strip_id")) == [(1, 20, 10), (2, None, 20)]
 
 
+@pytest.mark.parametrize(
+    ("job", "name", "end"),
+    [
+        (run_close_runway_holds, "strip_log", "let_go_time"),
+        (run_close_responsibilities, "dispatcher_responsibility", "end_time"),
+    ],
+)
+def test_closing_fills_only_open_ends_and_only_once(spark, awkward_dir, awkward, output_dir, job, name, end):
+    (key,) = TABLES[name].key
+    first, second = (sorted(tuples(job(spark, awkward_dir, output_dir), key, end)) for _ in range(2))
+    assert second == first
+    expected = [{**row, end: row[end] or dict(first).get(row[key])} for row in awkward[name]]
+    assert_same_rows(stored(spark, output_dir, name), expected)
+
+
 def test_a_cycle_stopped_after_every_stage_ends_like_an_unbroken_one(spark, awkward_dir, tmp_path, monkeypatch):
     unbroken, broken = str(tmp_path / "unbroken"), str(tmp_path / "broken")
     expected = tuples(cycle.run_operations_cycle(spark, awkward_dir, unbroken))

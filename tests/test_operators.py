@@ -160,7 +160,7 @@ def test_keyed_inserts_updates_and_new_ids(spark):
     changes = literal_rows(spark, "id long, name string", [(7, None), (9, "c")])
     assert tuples(updated_rows(target, changes, ["id"])) == [(7, None, 20)]
 
-    numbered = with_new_ids(rows.drop("id"), target, "id", ["size"], only=F.col("name") != "z")
+    numbered = with_new_ids(rows.drop("id"), "id", 7, ["size"], only=F.col("name") != "z")
     assert sorted(tuples(numbered, "name", "id")) == [("x", 8), ("y", 9), ("z", None)]
 
 

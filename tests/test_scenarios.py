@@ -102,7 +102,8 @@ def test_dispatchers_are_compared_with_their_active_peers_within_the_period(spar
 def test_runway_gaps_count_take_offs_and_landings_alike(spark, starter):
     traffic = flights(
         spark,
-        {"strip_take_off_id": 1, "actual_take_off_time": NOON, "strip_landing_id": 1, "actual_landing_time": at(hours=4)},
+        {"strip_take_off_id": 1, "actual_take_off_time": NOON},
+        {"strip_landing_id": 1, "actual_landing_time": at(hours=4)},
         {"strip_landing_id": 1, "actual_landing_time": at(hours=1)},
         {"strip_take_off_id": 2, "actual_take_off_time": NOON},
         {"strip_take_off_id": 2, "actual_take_off_time": at(seconds=18)},
@@ -168,9 +169,9 @@ def test_the_strict_guard_fails_only_on_a_change_of_status(spark, starter):
 def test_each_assignment_adds_to_the_load_that_the_next_request_sees(spark, starter):
     staff = table(spark, "employee", *({"employee_id": key, "airport_id": 1, "position_id": 3} for key in (1, 2)))
     history = table(spark, "dispatcher_responsibility", *({"responsibility_id": n, "dispatcher_id": 1} for n in (4, 9)))
-    asked = [{"plane_id": 9, "airport_id": 2}, {"plane_id": 9, "airport_id": 1}, *[{"plane_id": 1, "airport_id": 1}] * 4]
+    asked = [{"plane_id": plane, "airport_id": airport} for plane, airport in [(9, 2), (9, 1), *[(1, 1)] * 4]]
     decisions = assign_dispatchers(
-        requests(spark, "dispatcher", *asked), starter["plane"], dispatcher_loads(staff, history), history
+        requests(spark, "dispatcher", *asked), starter["plane"], dispatcher_loads(staff, history), 9
     )
     assert tuples(decisions.orderBy("request_id"), "outcome", "dispatcher_id", "responsibility_id") == [
         ("no_dispatcher", None, None),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from airside.operators.keyed import DELETED
 from airside.sources import scratch, warehouse
 from airside.sources.archive import FlightArchive
+from airside.sources.changes import append_with_identity
 from airside.sources.manifests import ConcurrentChangeError, Manifests
 from airside.sources.tables import conform_schema, write_copy
 from airside.sources.warehouse import Warehouse, publishing, read_table
@@ -105,6 +106,15 @@ def test_a_row_appended_after_its_key_was_deleted_stays(spark, data_dir, output_
     assert statuses(spark, output_dir) == [(1, "busy"), (2, "free")]
 
 
+def test_new_ids_follow_the_largest_through_appends_and_reopening(spark, data_dir, output_dir):
+    for explicit_id, expected in ((40, 41), (7, 42)):
+        with publishing(spark, data_dir, output_dir) as tables:
+            tables.append("runway", runways(spark, (explicit_id, "busy")))
+            added = append_with_identity(tables, "runway", runways(spark, (0, "free")), order=["status"])
+        assert tuples(added, "strip_id") == [(expected,)]
+    assert tables.largest_id("passenger") == 0
+
+
 def test_a_missing_table_is_an_error_unless_jobs_create_it(spark, output_dir):
     assert read_table(spark, output_dir, "dispatcher_responsibility").count() == 0
     with pytest.raises(FileNotFoundError, match="no table flight"):
@@ -155,5 +165,6 @@ def test_rewriting_a_month_leaves_the_other_months_files_alone(spark, output_dir
     before = local_files(archive.read())
     archive.rewrite_month("2026-02", flights((5, 2), (6, 1)))
 
-    assert sorted(tuples(archive.read(), "code_flight", "flight_month")) == [(1, "2026-01"), (4, "none"), (5, "2026-02")]
+    months = sorted(tuples(archive.read(), "code_flight", "flight_month"))
+    assert months == [(1, "2026-01"), (4, "none"), (5, "2026-02")]
     assert all("2026-02" in str(path) for path in before ^ local_files(archive.read()))

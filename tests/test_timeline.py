@@ -20,7 +20,7 @@ def rows() -> list[tuple]:
     pick = random.Random(0).choice
     keys = [pick([1, None, pick(range(2, 60))]) for _ in range(3000)]
     times = [pick([7, 7, 7, pick(range(20))] if key == 1 else [None, *range(20)]) for key in keys]
-    return [(key, time, id_, pick([None] * 30 + [-2, 3, 5])) for id_, (key, time) in enumerate(zip(keys, times, strict=True))]
+    return [(keys[id_], times[id_], id_, pick([None] * 30 + [-2, 3, 5])) for id_ in range(len(keys))]
 
 
 def scanned_by_hand(rows: list[tuple]) -> list[dict]:
