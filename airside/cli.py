@@ -9,9 +9,10 @@ from types import NoneType
 from typing import get_args, get_origin
 
 from airside.jobs import all_jobs
+from airside.plans.synthetic.database import Sizes
 from airside.session import build_session
 
-_PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
+_PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, Sizes: Sizes.parse}
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airside.functions.columns import ColumnOrName, as_column, known
 from airside.operators import running
 from airside.operators.keyed import union_all
-from airside.operators.timeline import scan
+from airside.operators.timeline import Timeline
 
 TimeAndId = tuple[ColumnOrName, ColumnOrName]
 
@@ -24,6 +24,7 @@ def join_as_of(
     event_order: TimeAndId,
     name: str,
     strict: bool = False,
+    copies_by: str | None = None,
 ) -> DataFrame:
     """Add the struct column ``name``: the key's last event at or before the row's time, or null.
 
@@ -34,6 +35,7 @@ def join_as_of(
         row_order: The row's non-null time, and an id that lets rows of one instant be split up.
         event_order: The event's non-null time, and an id of which the highest wins a tie.
         strict: Ignore events at the row's very time.
+        copies_by: The id column of rows that may come several times, to keep each only once.
     """
 
     def place(order: TimeAndId, side: int) -> list[Column]:
@@ -47,7 +49,8 @@ def join_as_of(
             events.where(known(*by)).select(*by, *place(event_order, _EVENT_SIDE), event.alias("_event")),
         ]
     )
-    matched = scan(merged, by, ["_time", "_side", "_id"], **{name: running.latest("_event")})
+    timeline = Timeline.of(merged, by, ["_time", "_side", "_id"], copies_by)
+    matched = timeline.drop_copies(timeline.scan(merged, **{name: running.latest("_event")}))
     return matched.where(F.col("_side") != _EVENT_SIDE).select(*rows.columns, name)
 
 

@@ -9,6 +9,9 @@ from airside.functions.columns import any_of, differs
 from airside.operators.keyed import union_all
 from airside.sources.scratch import materialize
 
+# Few descents through random hashes are longer than this, so more steps would save no passes.
+_FURTHER_STEPS = 3
+
 
 def lowest_costs(
     start: DataFrame, extend: Callable[[DataFrame], DataFrame], key: Sequence[str], costs: Sequence[str]
@@ -34,9 +37,9 @@ def lowest_costs(
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as columns ``node`` and ``neighbour``.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the member
-    of its neighbourhood with the lowest hash. The graph shrinks by a constant factor per pass even
-    if it is one long chain, and no neighbourhood is ever gathered in one place.
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into a nearby
+    node with a lower hash. The graph shrinks by a constant factor per pass even if it is one long
+    chain, and no neighbourhood is ever gathered in one place.
 
     Returns:
         ``node`` and ``component`` for each node that has a neighbour other than itself. The label
@@ -46,9 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_both_ways(edges))
     labels = edges.select("node", F.col("neighbour").alias("component")).limit(0)
     while not edges.isEmpty():
-        member = F.explode(F.array("node", "neighbour")).alias("member")
-        leader = F.min_by("member", F.xxhash64(F.lit(len(merges)), "member"))
-        merge = materialize(edges.select("node", member).groupBy("node").agg(leader.alias("leader")))
+        merge = _leaders(edges, seed=len(merges))
         merges.append(merge)
         edges = materialize(_both_ways(_renamed(_renamed(edges, merge, "node"), merge, "neighbour")))
     for merge in reversed(merges):
@@ -57,6 +58,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's ``leader``: where a few steps to the neighbour with the lowest hash, if that is lower, end."""
+    member = F.explode(F.array("node", "neighbour")).alias("member")
+    lowest = F.min_by("member", F.xxhash64(F.lit(seed), "member"))
+    leaders = materialize(edges.select("node", member).groupBy("node").agg(lowest.alias("leader")))
+    step = leaders.toDF("leader", "next")
+    for _ in range(_FURTHER_STEPS):
+        leaders = leaders.join(step, "leader").select("node", F.col("next").alias("leader"))
+    return materialize(leaders)
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     forth = F.struct("node", "neighbour")
     back = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))

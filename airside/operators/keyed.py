@@ -62,9 +62,9 @@ def flag_inserts(rows: DataFrame, target: DataFrame, timeline: Timeline, valid:
     Unlike ``absent_rows`` this keeps the rows that are skipped. ``timeline`` gives the key and the order.
     """
     taken = target.select(*timeline.by, F.lit(True).alias("_taken"))
-    counted = timeline.scan(timeline.join(rows, taken, "left"), _valid_so_far=running.count(valid))
-    inserted = valid & (F.col("_valid_so_far") == 1) & F.isnull("_taken")
-    return counted.select(*rows.columns, inserted.alias(flag))
+    claims = timeline.scan(rows, _claimed=running.latest_before(F.when(valid, True)))
+    checked = timeline.join(timeline.drop_copies(claims), taken, "left")
+    return checked.select(*rows.columns, (valid & F.isnull("_claimed") & F.isnull("_taken")).alias(flag))
 
 
 def with_new_ids(

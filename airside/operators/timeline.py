@@ -29,34 +29,39 @@ class Timeline:
     by: Sequence[str]
     order: Sequence[str]
     hot: HotKeys | None = None
+    copies_by: str | None = None
 
     @staticmethod
-    def of(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "Timeline":
+    def of(rows: DataFrame, by: Sequence[str], order: Sequence[str], copies_by: str | None = None) -> "Timeline":
         """Look for hot keys in ``rows`` and choose where to cut them.
 
         This counts the rows and, if they are many, samples their ``by`` and ``order`` columns. So
         pass something cheap to scan: it need only resemble the rows that are processed later.
-        Rows that tie in ``order`` stay in one block, so end the order with a unique column.
+
+        Args:
+            order: Rows that tie in it stay in one block, so end it with a unique column.
+            copies_by: For a feed, the id that identical rows share, and that the order ends with.
         """
-        return Timeline(by, order, find_hot_keys(rows, by, order))
+        return Timeline(by, order, find_hot_keys(rows, by, order), copies_by)
 
-    def drop_copies(self, rows: DataFrame, id_column: str) -> DataFrame:
-        """Keep one of each group of identical rows, recognized by their non-null id, which is part of the order.
+    def drop_copies(self, rows: DataFrame) -> DataFrame:
+        """Keep the first of each feed row's copies, which lie next to each other.
 
-        Copies lie next to each other in the timeline, so this takes no shuffle of its own, unless a
-        row has so many copies that they must be merged before they are sent to one task.
+        Copies disturb only totals and values from following rows. So call this right after a first
+        scan of any other kind, and Spark does both in one pass.
         """
-        if self.hot and self.hot.has_long_ties:
-            return rows.dropDuplicates([*self.by, *self.order])
+        if self.copies_by is None:
+            return rows
         rows, window = self._in_blocks(rows)
-        flagged = rows.withColumn("_is_copy", F.lag(id_column).over(window) == F.col(id_column))
+        flagged = rows.withColumn("_is_copy", F.lag(self.copies_by).over(window) == F.col(self.copies_by))
         return flagged.where(~is_true("_is_copy")).drop("_is_copy")
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Inner or left join to a lookup with few rows per key, which are repeated for each block of a hot key."""
         if not self.hot:
             return rows.join(lookup, list(self.by), how)
-        return self.hot.with_block(rows).join(self.hot.once_per_block(lookup), [*self.by, self.hot.block], how)
+        rows, _ = self._in_blocks(rows)
+        return rows.join(self.hot.once_per_block(lookup), [*self.by, self.hot.block], how)
 
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add or replace columns with running values over each key's rows.
@@ -65,7 +70,9 @@ class Timeline:
         """
         rows, window = self._in_blocks(rows)
         if self.hot:
-            rows = self.hot.join_per_block(rows, self._carried(rows, columns))
+            # Shuffling first keeps the carried values out of the shuffle.
+            blocks = rows.repartition(*self.by, self.hot.block)
+            rows = self.hot.join_per_block(blocks, self._carried(rows, columns))
         values = {
             name: column.combine(column.within(window), F.col(f"_carried_{name}") if self.hot else F.lit(None))
             for name, column in columns.items()
@@ -79,6 +86,9 @@ class Timeline:
     def _in_blocks(self, rows: DataFrame) -> tuple[DataFrame, WindowSpec]:
         if not self.hot:
             return rows, Window.partitionBy(*self.by).orderBy(*self.order)
+        if self.copies_by and self.hot.has_long_ties and self.hot.block not in rows.columns:
+            # One row has too many copies for one task, and only an aggregate merges them before the shuffle.
+            rows = rows.dropDuplicates([*self.by, *self.order])
         return self.hot.with_block(rows), Window.partitionBy(*self.by, self.hot.block).orderBy(*self.order)
 
     def _carried(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:

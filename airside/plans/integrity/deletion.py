@@ -57,7 +57,7 @@ def cascade_delete(tables: Mapping[str, DataFrame], name: str, keys: DataFrame)
     return {**tables, **without_rows(tables, name, doomed)}
 
 
-def judge_delete_requests(ops_request: DataFrame, tables: Mapping[str, DataFrame], name: str) -> DataFrame:
+def assess_delete_requests(ops_request: DataFrame, tables: Mapping[str, DataFrame], name: str) -> DataFrame:
     """The requests to delete a plane or an employee, in order, as ``not_found``, ``blocked`` or ``deleted``."""
     kind = _DELETE_REQUESTS[name]
     keyed = ops_request.where(F.col("kind") == kind).withColumn("row_key", F.col(TABLES[name].key[0]))
@@ -118,10 +118,10 @@ def run_restricted_delete(spark: SparkSession, data_dir: str, output_dir: str |
     """Delete the requested planes and employees, except those that other rows still refer to."""
     with publishing(spark, data_dir, output_dir) as warehouse:
         fresh = JOURNAL.undecided(warehouse, warehouse.read("ops_request"))
-        judged = union_all(
-            judge_delete_requests(fresh, _with_referrers(warehouse, name), name) for name in _DELETE_REQUESTS
+        assessed = union_all(
+            assess_delete_requests(fresh, _with_referrers(warehouse, name), name) for name in _DELETE_REQUESTS
         )
-        deleted = JOURNAL.effective(JOURNAL.record(warehouse, judged))
+        deleted = JOURNAL.effective(JOURNAL.record(warehouse, assessed))
         for name in _DELETE_REQUESTS:
             is_deleted = (F.col("table_name") == name) & (F.col("row_key") == F.col(TABLES[name].key[0]))
             gone = warehouse.read(name).join(deleted, is_deleted, "left_semi")

@@ -17,7 +17,7 @@ PASSENGER_JOURNAL = Journal("passenger_line", key="line_id", accepted=LOADED)
 TICKET_COLUMNS = ("ticket_code", "code_flight", "line_id", "booked_at")
 
 
-def judge_ticket_lines(booking: DataFrame, flight: DataFrame, flight_ticket: DataFrame) -> DataFrame:
+def assess_ticket_lines(booking: DataFrame, flight: DataFrame, flight_ticket: DataFrame) -> DataFrame:
     """Each distinct line as ``missing_code``, ``unknown_flight``, ``exists`` or ``loaded``.
 
     A line without a flight is valid. A rejected line claims no code, so a later one may still load it.
@@ -26,11 +26,11 @@ def judge_ticket_lines(booking: DataFrame, flight: DataFrame, flight_ticket: Dat
     fault = first_label(
         {"missing_code": F.isnull("ticket_code"), "unknown_flight": known("code_flight") & ~F.col("flight_exists")}
     )
-    by_code = Timeline.of(booking, ["ticket_code"], ["line_id"])
+    by_code = Timeline.of(booking, ["ticket_code"], ["line_id"], copies_by="line_id")
     return with_load_outcome(lines, flight_ticket, by_code, fault, taken="exists").drop("flight_exists")
 
 
-def judge_passenger_lines(
+def assess_passenger_lines(
     booking: DataFrame, flight_ticket: DataFrame, passenger: DataFrame, last_passenger_id: int
 ) -> DataFrame:
     """Each distinct line with passenger data, and the new ``passenger_id`` of those that are ``loaded``.
@@ -46,9 +46,9 @@ def judge_passenger_lines(
             "unknown_ticket": known("ticket_code") & ~F.col("ticket_exists"),
         }
     )
-    by_passport = Timeline.of(booking, ["passport"], ["line_id"])
-    judged = with_load_outcome(lines, passenger, by_passport, fault, taken="duplicate_passport")
-    stored = materialize(judged.drop("ticket_exists"))
+    by_passport = Timeline.of(booking, ["passport"], ["line_id"], copies_by="line_id")
+    assessed = with_load_outcome(lines, passenger, by_passport, fault, taken="duplicate_passport")
+    stored = materialize(assessed.drop("ticket_exists"))
     return with_new_ids(stored, "passenger_id", last_passenger_id, ["line_id"], only=F.col("outcome") == LOADED)
 
 
@@ -58,16 +58,16 @@ def load_tickets(warehouse: Warehouse, booking: DataFrame, *, live: bool = False
     flight, tickets = warehouse.read("flight"), warehouse.read("flight_ticket")
     if live:
         flight, tickets = named_by(flight, fresh, "code_flight"), named_by(tickets, fresh, "ticket_code")
-    judged = judge_ticket_lines(fresh, flight, tickets)
-    warehouse.append("flight_ticket", TICKET_JOURNAL.effective(TICKET_JOURNAL.record(warehouse, judged)))
+    assessed = assess_ticket_lines(fresh, flight, tickets)
+    warehouse.append("flight_ticket", TICKET_JOURNAL.effective(TICKET_JOURNAL.record(warehouse, assessed)))
 
 
 def load_passengers(warehouse: Warehouse, booking: DataFrame) -> None:
     """Insert the passengers of the lines not seen before. Their tickets must be loaded first."""
     fresh = PASSENGER_JOURNAL.undecided(warehouse, booking)
     tables = warehouse.read_all("flight_ticket", "passenger")
-    judged = judge_passenger_lines(fresh, **tables, last_passenger_id=warehouse.largest_id("passenger"))
-    warehouse.append("passenger", PASSENGER_JOURNAL.effective(PASSENGER_JOURNAL.record(warehouse, judged)))
+    assessed = assess_passenger_lines(fresh, **tables, last_passenger_id=warehouse.largest_id("passenger"))
+    warehouse.append("passenger", PASSENGER_JOURNAL.effective(PASSENGER_JOURNAL.record(warehouse, assessed)))
 
 
 def run_load_tickets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

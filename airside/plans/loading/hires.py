@@ -16,7 +16,7 @@ from airside.vocabulary import HIRE
 JOURNAL = Journal("hire", key="request_id", accepted="hired")
 
 
-def judge_hires(ops_request: DataFrame, airport: DataFrame, last_employee_id: int) -> DataFrame:
+def assess_hires(ops_request: DataFrame, airport: DataFrame, last_employee_id: int) -> DataFrame:
     """Each distinct hire as ``missing_name``, ``invalid_position``, ``ambiguous_airport`` or ``hired``.
 
     Hired people get the next employee ids, the ids of the airport and position that the request
@@ -35,22 +35,22 @@ def judge_hires(ops_request: DataFrame, airport: DataFrame, last_employee_id: in
         otherwise=JOURNAL.accepted,
     )
     hired = F.col("outcome") == JOURNAL.accepted
-    judged = resolved.withColumn("outcome", outcome).select(
+    assessed = resolved.withColumn("outcome", outcome).select(
         *hires.columns,
         F.when(hired, F.col("airport_id")).alias("airport_id"),
         F.when(hired, F.col("position_id")).alias("position_id"),
         F.when(hired, utc_date("requested_at")).alias("getting_started"),
         "outcome",
     )
-    return with_new_ids(materialize(judged), "employee_id", last_employee_id, REQUEST_ORDER, only=hired)
+    return with_new_ids(materialize(assessed), "employee_id", last_employee_id, REQUEST_ORDER, only=hired)
 
 
 def run_load_new_employees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the requested hires to the employee table, and tell what became of each request."""
     with publishing(spark, data_dir, output_dir) as warehouse:
         fresh = JOURNAL.undecided(warehouse, warehouse.read("ops_request"))
-        judged = judge_hires(fresh, warehouse.read("airport"), warehouse.largest_id("employee"))
-        warehouse.append("employee", JOURNAL.effective(JOURNAL.record(warehouse, judged)))
+        assessed = assess_hires(fresh, warehouse.read("airport"), warehouse.largest_id("employee"))
+        warehouse.append("employee", JOURNAL.effective(JOURNAL.record(warehouse, assessed)))
     return JOURNAL.read(warehouse).select(
         "request_id", "employee_id", "employee_name", "airport_id", "position_id", "getting_started", "outcome"
     )

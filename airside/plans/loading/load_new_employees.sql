@@ -4,7 +4,7 @@ WITH hires AS (
            (SELECT list(airport_id ORDER BY airport_id) FROM airport a WHERE a.air_name = q.air_name) AS airports
     FROM ops_request q
     WHERE kind = 'hire'
-), judged AS (
+), assessed AS (
     SELECT *, CASE WHEN employee_name IS NULL THEN 'missing_name'
                    WHEN position_name IS NOT NULL AND position_id IS NULL THEN 'invalid_position'
                    WHEN len(airports) > 1 THEN 'ambiguous_airport'
@@ -15,6 +15,6 @@ SELECT request_id,
        (SELECT ifnull(max(employee_id), 0) FROM employee) + row_number() OVER (ORDER BY requested_at, request_id)
            AS employee_id,
        employee_name, airports[1] AS airport_id, position_id, ${utc_date: requested_at} AS getting_started, outcome
-FROM judged WHERE outcome = 'hired'
+FROM assessed WHERE outcome = 'hired'
 UNION ALL
-SELECT request_id, NULL, employee_name, NULL, NULL, NULL, outcome FROM judged WHERE outcome != 'hired'
+SELECT request_id, NULL, employee_name, NULL, NULL, NULL, outcome FROM assessed WHERE outcome != 'hired'

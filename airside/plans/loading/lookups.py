@@ -11,7 +11,8 @@ from airside.sources.tables import literal_rows, literal_table
 from airside.sources.warehouse import Warehouse, publishing
 from airside.vocabulary import DUTY_CODES, POSITIONS
 
-DUTY_NAMES = ("Piloting", "Maintenance", "Traffic control", "Flight planning")
+# The names of the duties D001 to D004: piloting, maintenance, traffic control and flight planning.
+DUTY_NAMES = ("Пилотирование", "Техническое обслуживание", "Диспетчерское управление", "Планирование полётов")
 
 # The duties of each position, by position name.
 STANDARD_LINKS = (("pilot", "D001"), ("mechanic", "D002"), ("dispatcher", "D003"), ("dispatcher", "D004"))

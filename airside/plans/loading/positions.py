@@ -14,7 +14,7 @@ from airside.sources.warehouse import publishing
 JOURNAL = Journal("position_report", key="seq", accepted=LOADED)
 
 
-def judge_position_reports(plane_update: DataFrame, plane: DataFrame, plane_position: DataFrame) -> DataFrame:
+def assess_position_reports(plane_update: DataFrame, plane: DataFrame, plane_position: DataFrame) -> DataFrame:
     """Each distinct report, in order of arrival, as ``missing_value``, ``unknown_plane``, ``exists`` or ``loaded``.
 
     The history's key is the time and the point without the plane, so reports of two planes can collide.
@@ -28,7 +28,7 @@ def judge_position_reports(plane_update: DataFrame, plane: DataFrame, plane_posi
             "unknown_plane": ~F.col("plane_exists"),
         }
     )
-    by_key = Timeline.of(reports, history.key, ["seq"])
+    by_key = Timeline.of(reports, history.key, ["seq"], copies_by="seq")
     return with_load_outcome(flagged, plane_position, by_key, fault, taken="exists").drop("plane_exists")
 
 
@@ -36,6 +36,6 @@ def run_load_plane_positions(spark: SparkSession, data_dir: str, output_dir: str
     """Load the position reports into the position history, and tell what became of each."""
     with publishing(spark, data_dir, output_dir) as warehouse:
         fresh = JOURNAL.undecided(warehouse, warehouse.read("plane_update"))
-        judged = judge_position_reports(fresh, **warehouse.read_all("plane", "plane_position"))
-        warehouse.append("plane_position", JOURNAL.effective(JOURNAL.record(warehouse, judged)))
+        assessed = assess_position_reports(fresh, **warehouse.read_all("plane", "plane_position"))
+        warehouse.append("plane_position", JOURNAL.effective(JOURNAL.record(warehouse, assessed)))
     return JOURNAL.read(warehouse).select("seq", "plane_id", "ttime", "outcome")

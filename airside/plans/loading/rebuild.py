@@ -49,7 +49,7 @@ def run_rebuild_database(spark: SparkSession, data_dir: str, output_dir: str | N
     Returns:
         Per table read, the rows read, loaded and rejected.
     """
-    copies = _copies(Warehouse(spark, data_dir))
+    copies = _copies(Warehouse.existing(spark, data_dir))
     with publishing(spark, data_dir, output_dir) as warehouse:
         warehouse.drop_all()
         for name, rows in lookup_tables(spark).items():

@@ -1,4 +1,4 @@
-"""Judging predictions on the time after the cut-off, which the models never learn from."""
+"""Scoring predictions on the time after the cut-off, which the models never learn from."""
 
 import logging
 from collections.abc import Callable

@@ -6,6 +6,7 @@ sizes and centres are ratios of exact sums, so the types do not depend on how th
 """
 
 import json
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,15 @@ _MAX_STEPS = 20
 _MIN_GAIN = 0.001
 
 
+class _Step(NamedTuple):
+    """One run after one step. Tuples sort best first: with no empty type, then by least error."""
+
+    empty_types: int
+    error: int
+    centres: list[Centre]
+    means: list[Centre]
+
+
 def _literal(centres: list[list[Centre]]) -> Column:
     """The centres of each run as one constant, so that every step can reuse the same generated code."""
     return F.from_json(F.lit(json.dumps(centres)), "array<array<array<double>>>")
@@ -61,28 +71,39 @@ def _seed(sizes: DataFrame, types: int) -> list[list[Centre]]:
     return runs
 
 
-def _refine(sizes: DataFrame, runs: list[list[Centre]]) -> list[tuple[int, list[Centre]]]:
-    """One step of Lloyd's algorithm: per run, its error before the step and the means of its groups."""
+def _refine(sizes: DataFrame, runs: list[list[Centre]], types: int) -> list[_Step]:
+    """One step of Lloyd's algorithm for all runs, best first. Only one row per run and centre is collected."""
     error = F.sum((F.col("distance") * 1000).cast("decimal(24,0)") * F.col("count").cast("decimal(13,0)"))
-    totals = [F.sum(wide("count") * F.col(name)) for name in _SIZE]
-    groups = _per_run(sizes, runs).groupBy("run", "index").agg(error, F.sum("count"), *totals)
-    errors, means = [0] * len(runs), [[] for _ in runs]
-    for run, _, group_error, planes, *sums in groups.collect():
-        errors[run] += int(group_error)
-        means[run].append(tuple(int(total) / planes for total in sums))
-    return sorted(zip(errors, map(sorted, means), strict=True))
+    totals = F.array(*(F.sum(wide("count") * F.col(name)) for name in _SIZE))
+    groups = (
+        _per_run(sizes, runs)
+        .groupBy("run", F.col("index").alias("centre"))
+        .agg(error.alias("error"), F.sum("count").alias("planes"), totals.alias("totals"))
+        .collect()
+    )
+
+    def step(run: int) -> _Step:
+        own = [group for group in groups if group.run == run]
+        return _Step(
+            empty_types=types - len(own),
+            error=sum(int(group.error) for group in own),
+            centres=sorted(runs[run][group.centre] for group in own),
+            means=sorted(tuple(int(total) / group.planes for total in group.totals) for group in own),
+        )
+
+    return sorted(map(step, range(len(runs))))
 
 
 def size_centres(plane: DataFrame, types: int = TYPES) -> list[Centre]:
     """The centres of the size types, by rising width; fewer than ``types`` if there are fewer distinct sizes."""
     sizes = materialize(plane.groupBy(*_SIZE).count())
-    ranked = _refine(sizes, _seed(sizes, types))
+    steps = _refine(sizes, _seed(sizes, types), types)
     for _ in range(_MAX_STEPS):
-        error_before = ranked[0][0]
-        ranked = _refine(sizes, [centres for _, centres in ranked])
-        if ranked[0][0] >= error_before * (1 - _MIN_GAIN):
+        error_before = steps[0].error
+        steps = _refine(sizes, [step.means for step in steps], types)
+        if steps[0].error >= error_before * (1 - _MIN_GAIN):
             break
-    return ranked[0][1]
+    return steps[0].centres
 
 
 def learn_plane_types(plane: DataFrame, types: int = TYPES) -> DataFrame:

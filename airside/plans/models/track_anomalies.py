@@ -3,6 +3,7 @@
 A route is cut into stages by the share of the way covered. In each stage a flight has a mean sideways
 offset from the great circle, a mean altitude and a mean speed. The usual value of each is the median over
 the route's flights, and its usual spread comes from their quartiles, so the odd flights do not set the norm.
+Fixes that no aircraft could have produced are faults of the feed rather than of the flight, and are only counted.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 
 from airside.functions.columns import is_true, known
 from airside.functions.geo import EARTH_RADIUS_KM, bearing, great_circle_km
+from airside.functions.times import hours_between
 from airside.operators import running
 from airside.operators.timeline import scan_table
 from airside.plans.feeds import delivered_fixes, is_airborne
 from airside.plans.flights import with_route
+from airside.plans.tracks.jumps import POSITION_ERROR_KM
 from airside.plans.tracks.zones import with_current_flight
 from airside.plans.traffic.routes import ROUTE
 from airside.sources.scratch import materialize
@@ -27,13 +30,27 @@ _LEAST_SPREADS = {"path": 2.0, "altitude": 100.0, "speed": 10.0}
 _PRIOR_FLIGHTS = 5
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
+_IMPOSSIBLE_SPEED_KMH = 1500
+
+
+def _is_faulty() -> Column:
+    """Whether the fix's speed, or that needed to get there from the take-off or on to the landing, is impossible."""
+
+    def out_of_reach(km: str, start: str, end: str) -> Column:
+        return F.col(km) > POSITION_ERROR_KM + _IMPOSSIBLE_SPEED_KMH * hours_between(start, end)
+
+    return is_true(
+        ~F.col("speed").between(0, _IMPOSSIBLE_SPEED_KMH)
+        | out_of_reach("covered", "actual_take_off_time", "event_time")
+        | out_of_reach("left", "event_time", "actual_landing_time")
+    )
 
 
 def _flight_stages(plane_update: DataFrame, flight: DataFrame, airport: DataFrame) -> DataFrame:
-    """Per flight and stage, its airborne fixes and the mean of each measure."""
-    airborne = materialize(delivered_fixes(plane_update.where(is_airborne()), "altitude", "speed").distinct())
+    """Per flight and stage, its airborne and its faulty fixes, and the mean of each measure over the sound ones."""
+    airborne = delivered_fixes(plane_update.where(is_airborne()), "altitude", "speed")
     under_way = (
-        with_current_flight(airborne, flight, *ROUTE, "actual_landing_time")
+        with_current_flight(airborne, flight, *ROUTE, "actual_landing_time", copies_by="seq")
         .select(*airborne.columns, "flight.*")
         .where(~is_true(F.col("event_time") > F.col("actual_landing_time")))
     )
@@ -45,11 +62,11 @@ def _flight_stages(plane_update: DataFrame, flight: DataFrame, airport: DataFram
     off_course = bearing("origin", "coordinates") - bearing("origin", "destination")
     offset_km = EARTH_RADIUS_KM * F.asin(F.sin(F.col("covered") / EARTH_RADIUS_KM) * F.sin(off_course))
     stage = F.least(F.floor(share * STAGES), F.lit(STAGES - 1))
+    measures = {"path": offset_km, "altitude": F.col("altitude"), "speed": F.col("speed")}
     return placed.groupBy("code_flight", "plane_id", *ROUTE, stage.alias("stage")).agg(
         F.count("*").alias("fixes"),
-        F.avg(offset_km).alias("path"),
-        F.avg("altitude").alias("altitude"),
-        F.avg("speed").alias("speed"),
+        F.count_if(_is_faulty()).alias("faulty_fixes"),
+        *(F.avg(F.when(~_is_faulty(), value)).alias(name) for name, value in measures.items()),
     )
 
 
@@ -71,7 +88,7 @@ def _norms(stages: DataFrame) -> DataFrame:
 
 
 def score_track_anomalies(plane_update: DataFrame, flight: DataFrame, airport: DataFrame) -> DataFrame:
-    """Every flight with airborne fixes on a known route, ranked from the most unusual.
+    """Every flight with sound airborne fixes on a known route, ranked from the most unusual.
 
     A measure's score is the root mean square, over the stages, of its distance from the norm in usual
     spreads, so about 1 is ordinary. ``anomaly_score`` is the highest of the three, and ``cause`` names it.
@@ -87,7 +104,7 @@ def score_track_anomalies(plane_update: DataFrame, flight: DataFrame, airport: D
     scored = materialize(
         stages.join(materialize(_norms(stages)), [*ROUTE, "stage"])
         .groupBy("code_flight", "plane_id", *ROUTE)
-        .agg(F.sum("fixes").alias("fixes"), *map(score, _LEAST_SPREADS))
+        .agg(F.sum("fixes").alias("fixes"), F.sum("faulty_fixes").alias("faulty_fixes"), *map(score, _LEAST_SPREADS))
         .withColumns({"anomaly_score": worst["score"], "cause": worst["cause"]})
         .where(known("anomaly_score"))
     )

@@ -50,11 +50,11 @@ def assign_dispatchers(
     outcome = first_label(
         {"no_dispatcher": ~F.col("staffed"), "unknown_plane": ~F.col("plane_exists")}, otherwise=JOURNAL.accepted
     )
-    judged = materialize(flagged.select(*requests.columns, outcome.alias("outcome")))
+    assessed = materialize(flagged.select(*requests.columns, outcome.alias("outcome")))
 
-    served = assign_least_loaded(JOURNAL.effective(judged), loads, POOL, order, "dispatcher_id")
+    served = assign_least_loaded(JOURNAL.effective(assessed), loads, POOL, order, "dispatcher_id")
     assigned = F.col("outcome") == JOURNAL.accepted
-    numbered = with_new_ids(judged, "responsibility_id", last_responsibility_id, order, only=assigned)
+    numbered = with_new_ids(assessed, "responsibility_id", last_responsibility_id, order, only=assigned)
     return numbered.join(served.select("request_id", "dispatcher_id", "load"), "request_id", "left")
 
 

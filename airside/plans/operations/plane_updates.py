@@ -7,7 +7,7 @@ from airside.functions.columns import last_by, or_zero
 from airside.operators.keyed import named_by
 from airside.plans.feeds import REPORT_ORDER
 from airside.plans.operations.destinations import plane_destinations
-from airside.plans.operations.transitions import APPLIED, LATE, is_applied, judge_updates, starting_points
+from airside.plans.operations.transitions import APPLIED, LATE, assess_updates, is_applied
 from airside.sources.changes import append_with_identity, update_by_key
 from airside.sources.journal import Journal
 from airside.sources.warehouse import Warehouse, publishing
@@ -17,9 +17,9 @@ JOURNAL = Journal("plane_update", key="seq", accepted=APPLIED)
 ARRIVALS_TABLE = "arrival"
 
 
-def arrival_entries(judged: DataFrame) -> DataFrame:
+def arrival_entries(assessed: DataFrame) -> DataFrame:
     """One log entry, without an employee and still without an id, per update on which the arrival rule fired."""
-    return judged.where("fired").select(
+    return assessed.where("fired").select(
         "seq",
         F.lit(None).cast("long").alias("note_id"),
         "plane_id",
@@ -30,18 +30,18 @@ def arrival_entries(judged: DataFrame) -> DataFrame:
     )
 
 
-def plane_changes(judged: DataFrame) -> DataFrame:
+def plane_changes(assessed: DataFrame) -> DataFrame:
     """Per plane that applied an update, the position and state that its last one leaves."""
     values = F.struct("coordinates", "altitude", F.col("new_state").alias("plane_state"))
-    final = judged.where(is_applied()).groupBy("plane_id").agg(last_by(values, *REPORT_ORDER).alias("final"))
+    final = assessed.where(is_applied()).groupBy("plane_id").agg(last_by(values, *REPORT_ORDER).alias("final"))
     return final.select("plane_id", "final.*")
 
 
-def _advanced_progress(judged: DataFrame, plane_progress: DataFrame) -> DataFrame:
+def _advanced_progress(assessed: DataFrame, plane_progress: DataFrame) -> DataFrame:
     """The progress rows of the planes that got a valid update, with these updates counted in."""
     counts = {"updates_applied": is_applied(), "late_updates": ~is_applied(), "arrivals": F.col("fired")}
     added = (
-        judged.where(F.col("outcome").isin(APPLIED, LATE))
+        assessed.where(F.col("outcome").isin(APPLIED, LATE))
         .groupBy("plane_id")
         .agg(
             F.max("event_time").alias("newest"),
@@ -63,19 +63,18 @@ def merge_updates(
     *,
     live: bool = False,
 ) -> DataFrame:
-    """Apply the updates not seen before to the plane table and the status log, and return them as judged."""
+    """Apply the updates not seen before to the plane table and the status log, and return them as assessed."""
     plane, progress = warehouse.read("plane"), warehouse.read("plane_progress")
     fresh = JOURNAL.undecided(warehouse, plane_update)
     if live:
         plane, progress, destinations = (named_by(rows, fresh, "plane_id") for rows in (plane, progress, destinations))
-    planes = starting_points(plane, destinations, progress)
-    judged = JOURNAL.record(warehouse, judge_updates(fresh, planes, radius_km, live=live))
+    assessed = JOURNAL.record(warehouse, assess_updates(fresh, plane, destinations, progress, radius_km, live=live))
 
-    logged = append_with_identity(warehouse, "status_log", arrival_entries(judged), order=["change_time", "seq"])
+    logged = append_with_identity(warehouse, "status_log", arrival_entries(assessed), order=["change_time", "seq"])
     warehouse.append(ARRIVALS_TABLE, logged)
-    update_by_key(warehouse, "plane", plane_changes(judged))
-    warehouse.upsert("plane_progress", _advanced_progress(judged, progress))
-    return judged
+    update_by_key(warehouse, "plane", plane_changes(assessed))
+    warehouse.upsert("plane_progress", _advanced_progress(assessed, progress))
+    return assessed
 
 
 def merge_stored_updates(warehouse: Warehouse, radius_km: float = ARRIVAL_RADIUS_KM) -> DataFrame:

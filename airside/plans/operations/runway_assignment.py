@@ -76,11 +76,11 @@ def answer_calls(
     located = calls.join(plane.select("plane_id", "plane_state"), "plane_id", "left").join(pending, CALLER, "left")
     refusal = first_label({"not_ready": ~is_ready(), "no_flight": F.isnull("code_flight")})
     reached = [F.when(refusal.isNull(), F.col(name)).alias(name) for name in ("code_flight", "airport_id")]
-    judged = materialize(located.select(*calls.columns, *reached, refusal.alias("outcome")))
+    assessed = materialize(located.select(*calls.columns, *reached, refusal.alias("outcome")))
 
-    served = assign_least_loaded(judged.where(F.isnull("outcome")), loads, POOL, order, "strip_id")
+    served = assign_least_loaded(assessed.where(F.isnull("outcome")), loads, POOL, order, "strip_id")
     outcome = first_label({JOURNAL.accepted: known("strip_id")}, otherwise="no_free_strip")
-    return served.withColumn("outcome", outcome).unionByName(judged.where(known("outcome")), allowMissingColumns=True)
+    return served.withColumn("outcome", outcome).unionByName(assessed.where(known("outcome")), allowMissingColumns=True)
 
 
 def all_decisions(ops_request: DataFrame, answers: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ WITH waiting AS (
 ), requests AS (
     SELECT *, row_number() OVER (PARTITION BY plane_id, runway_mode ORDER BY {0}, request_id) AS attempt
     FROM (SELECT DISTINCT request_id, requested_at, plane_id, runway_mode FROM ops_request WHERE kind = 'runway')
-), judged AS (
+), assessed AS (
     SELECT q.*, code_flight, f.airport_id,
            CASE WHEN ifnull(q.runway_mode, '') NOT IN ('takeoff', 'landing') THEN 'invalid_mode'
                 WHEN attempt > 1 AND q.plane_id IS NOT NULL THEN 'duplicate_request'
@@ -31,7 +31,7 @@ WITH waiting AS (
     LEFT JOIN pending f USING (plane_id, runway_mode)
 ), turns AS (
     SELECT *, row_number() OVER (PARTITION BY airport_id, runway_mode ORDER BY {0}, request_id) AS turn
-    FROM judged WHERE outcome = 'assigned'
+    FROM assessed WHERE outcome = 'assigned'
 ), slots AS (
     SELECT airport_id, runway_mode, strip_id,
            row_number() OVER (PARTITION BY airport_id, runway_mode ORDER BY stored + turns.turn, strip_id) AS turn
@@ -40,6 +40,6 @@ WITH waiting AS (
 SELECT request_id, plane_id, runway_mode,
        if(outcome IN ('no_free_strip', 'assigned'), code_flight, NULL) AS code_flight,
        if(outcome IN ('no_free_strip', 'assigned'), airport_id, NULL) AS airport_id, strip_id, outcome
-FROM judged
+FROM assessed
 LEFT JOIN (SELECT request_id, strip_id FROM turns JOIN slots USING (airport_id, runway_mode, turn))
     USING (request_id)

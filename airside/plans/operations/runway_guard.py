@@ -39,7 +39,7 @@ def guard_runway_status(ops_request: DataFrame, runway: DataFrame, *, strict: bo
     )
 
 
-def judge_runway_updates(ops_request: DataFrame, runway: DataFrame, airport: DataFrame) -> DataFrame:
+def assess_runway_updates(ops_request: DataFrame, runway: DataFrame, airport: DataFrame) -> DataFrame:
     """Each proposed runway row as ``applied``, or with the guard or the constraint that refuses it."""
     guarded = flag_matches(guard_runway_status(ops_request, runway), airport, ["airport_id"], "airport_exists")
     constraints = first_label(
@@ -53,24 +53,24 @@ def judge_runway_updates(ops_request: DataFrame, runway: DataFrame, airport: Dat
 def screen_runway_updates(warehouse: Warehouse, ops_request: DataFrame, *, strict: bool = False) -> None:
     """Put the requests not seen before to the guard, and store accepted and rejected ones apart."""
     fresh = GUARD_JOURNAL.undecided(warehouse, ops_request)
-    judged = GUARD_JOURNAL.record(warehouse, guard_runway_status(fresh, warehouse.read("runway"), strict=strict))
-    warehouse.append(ACCEPTED_TABLE, GUARD_JOURNAL.effective(judged))
+    assessed = GUARD_JOURNAL.record(warehouse, guard_runway_status(fresh, warehouse.read("runway"), strict=strict))
+    warehouse.append(ACCEPTED_TABLE, GUARD_JOURNAL.effective(assessed))
 
 
 def merge_runway_updates(warehouse: Warehouse, ops_request: DataFrame) -> DataFrame:
-    """Apply the requests not seen before to the runway table, and return them as judged.
+    """Apply the requests not seen before to the runway table, and return them as assessed.
 
     Each runway ends up as its latest permitted request proposed, even if that came in an earlier run.
     """
     fresh = UPDATE_JOURNAL.undecided(warehouse, ops_request)
-    judged = UPDATE_JOURNAL.record(warehouse, judge_runway_updates(fresh, **warehouse.read_all("runway", "airport")))
+    assessed = UPDATE_JOURNAL.record(warehouse, assess_runway_updates(fresh, **warehouse.read_all("runway", "airport")))
     latest = (
         UPDATE_JOURNAL.effective(UPDATE_JOURNAL.read(warehouse))
         .groupBy("strip_id")
         .agg(last_by(F.struct("airport_id", "coordinates"), *REQUEST_ORDER).alias("proposal"))
     )
     update_by_key(warehouse, "runway", latest.select("strip_id", "proposal.*"))
-    return judged
+    return assessed
 
 
 def run_guard_runway_status(

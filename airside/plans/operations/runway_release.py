@@ -20,8 +20,8 @@ def held_runways(flight: DataFrame) -> DataFrame:
     return earliest_flights(flight, ["plane_id"], "planed_take_off_time", "strip_take_off_id", "strip_landing_id")
 
 
-def runway_releases(judged: DataFrame, held: DataFrame) -> DataFrame:
-    """The judged updates that free a runway, with its ``strip_id`` and the ``reason``.
+def runway_releases(assessed: DataFrame, held: DataFrame) -> DataFrame:
+    """The assessed updates that free a runway, with its ``strip_id`` and the ``reason``.
 
     The update must change the position or the altitude. Entering "in flight" while airborne then
     frees the take-off runway, and entering "ready for mechanic inspection" the landing runway.
@@ -29,7 +29,7 @@ def runway_releases(judged: DataFrame, held: DataFrame) -> DataFrame:
     state = F.col("new_state")
     reason = first_label({TAKEOFF: (state == IN_FLIGHT) & is_airborne(), LANDING: state == READY_FOR_INSPECTION})
     entries = (
-        judged.where((F.col("moved") | F.col("altitude_changed")) & differs("old_state", state))
+        assessed.where((F.col("moved") | F.col("altitude_changed")) & differs("old_state", state))
         .withColumn("reason", reason)
         .where(known("reason"))
     )
@@ -41,9 +41,9 @@ def runway_releases(judged: DataFrame, held: DataFrame) -> DataFrame:
     )
 
 
-def release_runways(warehouse: Warehouse, judged: DataFrame, held: DataFrame) -> DataFrame:
-    """Mark the runways that the judged updates release as free, and return the releases."""
-    warehouse.append(RELEASES_TABLE, runway_releases(judged, held))
+def release_runways(warehouse: Warehouse, assessed: DataFrame, held: DataFrame) -> DataFrame:
+    """Mark the runways that the assessed updates release as free, and return the releases."""
+    warehouse.append(RELEASES_TABLE, runway_releases(assessed, held))
     releases = warehouse.last_appended(RELEASES_TABLE)
     update_by_key(warehouse, "runway", releases.select("strip_id", F.lit(FREE).alias("status")).distinct())
     return releases
@@ -54,6 +54,6 @@ def run_release_runways(
 ) -> DataFrame:
     """Merge the update feed into the plane table and free the runways that its new updates release."""
     with publishing(spark, data_dir, output_dir) as warehouse:
-        judged = merge_stored_updates(warehouse, radius_km)
-        release_runways(warehouse, judged, held_runways(warehouse.read("flight")))
+        assessed = merge_stored_updates(warehouse, radius_km)
+        release_runways(warehouse, assessed, held_runways(warehouse.read("flight")))
     return warehouse.read(RELEASES_TABLE)

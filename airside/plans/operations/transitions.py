@@ -27,21 +27,18 @@ EFFECTS = ("old_state", "new_state", "moved", "altitude_changed", "distance_km",
 
 
 def is_applied() -> Column:
-    """Whether a judged update takes effect."""
+    """Whether an assessed update takes effect."""
     return F.col("outcome") == APPLIED
 
 
-def starting_points(plane: DataFrame, destinations: DataFrame, plane_progress: DataFrame) -> DataFrame:
-    """Per plane, what its next update builds on: the stored row, the destination and the last event applied."""
-    return (
-        plane.select("plane_id", F.struct("coordinates", "altitude").alias("stored_position"), "plane_state")
-        .join(plane_progress.select("plane_id", "last_event_time"), "plane_id", "left")
-        .join(destinations.select("plane_id", "destination"), "plane_id", "left")
-    )
-
-
-def judge_updates(
-    plane_update: DataFrame, planes: DataFrame, radius_km: float = ARRIVAL_RADIUS_KM, *, live: bool = False
+def assess_updates(
+    plane_update: DataFrame,
+    plane: DataFrame,
+    destinations: DataFrame,
+    plane_progress: DataFrame,
+    radius_km: float = ARRIVAL_RADIUS_KM,
+    *,
+    live: bool = False,
 ) -> DataFrame:
     """Each distinct update with its ``outcome`` and, if it is applied, its ``EFFECTS``.
 
@@ -49,36 +46,40 @@ def judge_updates(
     for an update older than one that its plane has already applied.
 
     Args:
-        planes: The result of ``starting_points``.
+        destinations: The result of ``plane_destinations``.
+        plane_progress: The ``last_event_time`` that each plane applied in earlier runs.
         live: Take updates in order of arrival instead of by event time, so that the result does not
             depend on how the feed is cut into batches.
     """
-    timeline = Timeline.of(plane_update, ["plane_id"], ["seq"] if live else REPORT_ORDER)
-    updates = timeline.join(timeline.drop_copies(plane_update, "seq"), planes, "left")
+    timeline = Timeline.of(plane_update, ["plane_id"], ["seq"] if live else REPORT_ORDER, copies_by="seq")
+    screened = _with_outcome(plane_update, plane_progress, timeline, live=live)
+    position = F.struct("coordinates", "altitude")
+    placed = timeline.scan(screened, last_position=running.latest_before(F.when(is_applied(), position)))
 
-    fault = first_label(
-        {
-            "unknown_plane": F.isnull("stored_position"),
-            "missing_coordinates": F.isnull("coordinates"),
-            "invalid_state": ~F.col("set_state").isin(*PLANE_STATES),
-        }
-    )
+    stored = plane.select("plane_id", position.alias("stored_position"), "plane_state")
+    planes = stored.join(destinations.select("plane_id", "destination"), "plane_id", "left")
+    outcome = first_label({"unknown_plane": F.isnull("stored_position")}, otherwise=F.col("outcome"))
+    updates = timeline.join(timeline.drop_copies(placed), planes, "left").withColumn("outcome", outcome)
+
+    effects = [F.when(is_applied(), F.col(name)).alias(name) for name in EFFECTS]
+    return _with_effects(updates, timeline, radius_km).select(*plane_update.columns, "outcome", *effects)
+
+
+def _with_outcome(plane_update: DataFrame, plane_progress: DataFrame, timeline: Timeline, *, live: bool) -> DataFrame:
+    """Add the outcome that each update has if its plane exists."""
+    updates = timeline.join(plane_update, plane_progress.select("plane_id", "last_event_time"), "left")
+    faults = {"missing_coordinates": F.isnull("coordinates"), "invalid_state": ~F.col("set_state").isin(*PLANE_STATES)}
     newest = F.col("last_event_time")
     if live:
-        valid_time = F.when(fault.isNull(), F.col("event_time"))
+        valid_time = F.when(first_label(faults).isNull(), F.col("event_time"))
         updates = timeline.scan(updates, newest_in_batch=running.maximum_before(valid_time))
         newest = F.greatest(newest, "newest_in_batch")
-    outcome = F.coalesce(fault, first_label({LATE: F.col("event_time") < newest}, otherwise=APPLIED))
-
-    judged = _with_effects(updates.withColumn("outcome", outcome), timeline, radius_km)
-    effects = [F.when(is_applied(), F.col(name)).alias(name) for name in EFFECTS]
-    return judged.select(*plane_update.columns, "outcome", *effects)
+    return updates.withColumn("outcome", first_label({**faults, LATE: F.col("event_time") < newest}, APPLIED))
 
 
 def _with_effects(updates: DataFrame, timeline: Timeline, radius_km: float) -> DataFrame:
-    position = F.when(is_applied(), F.struct("coordinates", "altitude"))
     before = F.coalesce("last_position", "stored_position")
-    placed = timeline.scan(updates, last_position=running.latest_before(position)).withColumns(
+    placed = updates.withColumns(
         {
             "moved": differs("coordinates", before["coordinates"]),
             "altitude_changed": differs("altitude", before["altitude"]),
@@ -107,9 +108,8 @@ def plane_update_transitions(
 ) -> DataFrame:
     """What each valid update changes when the feed is applied to the stored planes by event time."""
     no_progress = literal_table(plane.sparkSession, "plane_progress")
-    planes = starting_points(plane, plane_destinations(flight, airport), no_progress)
-    judged = judge_updates(plane_update, planes, radius_km)
-    return judged.where(is_applied()).select("seq", "plane_id", "event_time", *EFFECTS)
+    assessed = assess_updates(plane_update, plane, plane_destinations(flight, airport), no_progress, radius_km)
+    return assessed.where(is_applied()).select("seq", "plane_id", "event_time", *EFFECTS)
 
 
 def run_plane_update_transitions(spark: SparkSession, data_dir: str, radius_km: float = ARRIVAL_RADIUS_KM) -> DataFrame:

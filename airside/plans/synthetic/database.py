@@ -46,6 +46,11 @@ class Sizes:
     samples_per_plane: int = 5
     tickets_per_flight: int = 20
 
+    @staticmethod
+    def parse(text: str) -> "Sizes":
+        """Sizes from text such as ``planes=500,flights=20000``; the others keep their defaults."""
+        return Sizes(**{name: int(size) for name, size in (pair.split("=") for pair in text.split(","))})
+
     @staticmethod
     def like(source: Warehouse) -> "Sizes":
         """The sizes of an existing database, with a check per four flights and two passengers per flight."""
@@ -109,14 +114,22 @@ def audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def write_test_database(
-    spark: SparkSession, output_dir: str | None, sizes: Sizes, seed: int = SEED, now: datetime = NOW
+def run_generate_test_database(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    sizes: Sizes | None = None,
+    seed: int = SEED,
+    now: datetime = NOW,
 ) -> DataFrame:
-    """Write a random database in place of the folder's last one, and return the audit of the written tables.
+    """Fill a valid test database with seeded random rows, and return the audit of the written tables.
 
-    Raises ``ValueError``, and publishes nothing, if the sizes admit no valid database, as with
-    flights but no employees.
+    Without ``sizes`` it is as large as the database in ``data_dir``. It replaces whatever the output folder
+    held. Sizes that admit no valid database, such as flights without employees, raise ``ValueError``
+    and publish nothing.
     """
+    sizes = sizes or Sizes.like(Warehouse.existing(spark, data_dir))
     with publishing(spark, None, output_dir) as warehouse:
         warehouse.drop_all()
         tables = generate(spark, sizes, seed, now)
@@ -126,10 +139,3 @@ def write_test_database(
         if faulty := warehouse.read(AUDIT_TABLE).where(F.col("violations") > 0).first():
             raise ValueError(f"{sizes} gives {faulty.violations} invalid rows in {faulty.table_name}")
     return warehouse.read(AUDIT_TABLE)
-
-
-def run_generate_test_database(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED, now: datetime = NOW
-) -> DataFrame:
-    """Fill a valid test database, as large as the one in ``data_dir``, with seeded random rows."""
-    return write_test_database(spark, output_dir, Sizes.like(Warehouse(spark, data_dir)), seed, now)

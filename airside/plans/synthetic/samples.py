@@ -22,7 +22,7 @@ def run_generate_flights(
 
     By default there are as many as the flight table has.
     """
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.existing(spark, data_dir)
     pools = [_keys(source, name) for name in ("plane", "employee", "runway", "airport")]
     return Generator(spark, seed, now).flights(source.read("flight").count() if size is None else size, *pools)
 
@@ -53,7 +53,7 @@ def run_generate_maintenance_history(
 
     By default there is one check per two planes. Returns each entry with the checks on it.
     """
-    source, make = Warehouse(spark, data_dir), Generator(spark, seed, now)
+    source, make = Warehouse.existing(spark, data_dir), Generator(spark, seed, now)
     with publishing(spark, data_dir, output_dir) as warehouse:
         planes = _keys(source, "plane")
         status_log, entries = make.status_entries(source.read("plane"), _keys(source, "employee"), entries_per_plane)

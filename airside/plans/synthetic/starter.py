@@ -4,63 +4,51 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airside import vocabulary as V
 from airside.functions.times import as_utc
 from airside.plans.loading.lookups import lookup_tables
 from airside.sources.tables import literal_table
-from airside.vocabulary import BUSY, DISPATCHER, FREE, IN_FLIGHT, MECHANIC, PILOT, READY_FOR_TAKE_OFF, UNDER_INSPECTION
 
-_NORTHFIELD, _SOUTHMOOR, _BAYSIDE = (56.0, 37.5), (55.5, 38.0), (60.0, 30.5)
+_MAINLAND, _ISLAND = (48.0, 140.0), (47.0, 143.0)
 
 
 def starter_tables(spark: SparkSession, now: datetime) -> dict[str, DataFrame]:
-    """Three airports, planes and employees, and one flight that landed about an hour before ``now``."""
+    """One day of an island shuttle, with times relative to ``now``.
 
-    def ago(*minutes: int) -> list[datetime]:
-        return [as_utc(now) - timedelta(minutes=age) for age in minutes]
+    One plane has flown out and back, the second time late, and waits for a runway for its evening
+    flight. The other failed its morning check and has not flown.
+    """
+
+    def at(*hours: float) -> list[datetime]:
+        return [as_utc(now) + timedelta(hours=offset) for offset in hours]
 
     rows = {
         "airport": [
-            (1, "Northfield", _NORTHFIELD, 200, 3000, "Midtown", "Exampleland"),
-            (2, "Southmoor", _SOUTHMOOR, 180, 3000, "Midtown", "Exampleland"),
-            (3, "Bayside", _BAYSIDE, 20, 2500, "Port Sample", "Exampleland"),
-        ],
-        "runway": [
-            (1, 1, _NORTHFIELD, FREE),
-            (2, 1, _NORTHFIELD, BUSY),
-            (3, 2, _SOUTHMOOR, FREE),
-            (4, 2, _SOUTHMOOR, FREE),
-            (5, 3, _BAYSIDE, BUSY),
-            (6, 3, _BAYSIDE, FREE),
+            (1, "Mainland Field", _MAINLAND, 60, 4000, "Port Sample", "Exampleland"),
+            (2, "Island Strip", _ISLAND, 15, 1500, "Gull Bay", "Exampleland"),
         ],
+        "runway": [(1, 1, _MAINLAND, V.FREE), (2, 1, _MAINLAND, V.BUSY), (3, 2, _ISLAND, V.FREE)],
+        "hangar": [(1, 1, 12, 40, 45, _MAINLAND)],
         "employee": [
-            (1, "Alex Aileron", 1, 38, date(2016, 4, 1), PILOT),
-            (2, "Robin Radar", 1, 31, date(2019, 10, 1), DISPATCHER),
-            (3, "Sam Spanner", 2, 47, date(2011, 2, 1), MECHANIC),
+            (1, "Alex Aileron", 1, 38, date(2016, 4, 1), V.PILOT),
+            (2, "Sam Spanner", 1, 47, date(2011, 2, 1), V.MECHANIC),
+            (3, "Robin Radar", 1, 31, date(2019, 10, 1), V.DISPATCHER),
+            (4, "Toni Tower", 2, 56, date(2002, 6, 1), V.DISPATCHER),
         ],
         "plane": [
-            (1, _NORTHFIELD, 0, 36, 38, 12, READY_FOR_TAKE_OFF, 1),
-            (2, _SOUTHMOOR, 9500, 36, 44, 12, IN_FLIGHT, 2),
-            (3, _BAYSIDE, 0, 27, 29, 8, UNDER_INSPECTION, 3),
-        ],
-        "status_log": [
-            (1, 1, 1, *ago(0), READY_FOR_TAKE_OFF),
-            (2, 2, 2, *ago(120), IN_FLIGHT),
-            (3, 3, 3, *ago(24 * 60), UNDER_INSPECTION),
-        ],
-        "mechanical_check": [],
-        "plane_position": [
-            (*ago(105), (56.6, 36.3), 2, 320, 6, 700),
-            (*ago(90), (57.8, 34.4), 2, 319, 0, 820),
-            (*ago(75), (59.0, 32.3), 2, 318, -3, 690),
+            (1, _MAINLAND, 0, 27, 27, 8, V.READY_FOR_TAKE_OFF, 1),
+            (2, _MAINLAND, 0, 20, 16, 6, V.MALFUNCTIONING, None),
         ],
-        # Announced, planned and actual take-off and landing.
-        "flight": [(101, 2, 2, 3, 5, 2, 3, *ago(120, 60), *ago(125, 65), *ago(120, 62))],
-        "flight_ticket": [(1, 101), (2, 101), (3, 101)],
-        "passenger": [
-            (1, 1, "Kim Window", 28, 1, "Exampleland", date(2021, 5, 3), "EX000001", "Midtown Office"),
-            (2, 2, "Lee Middle", 52, 2, "Exampleland", date(2019, 8, 14), "EX000001", "Midtown Office"),
-            (3, 3, "Jo Aisle", 9, 3, "Exampleland", date(2024, 1, 22), "EX000002", "Port Sample Office"),
+        "status_log": [(1, 2, 2, *at(-7), V.MALFUNCTIONING), (2, 1, 2, *at(-1), V.READY_FOR_TAKE_OFF)],
+        "mechanical_check": [(1, 2, 1, *at(-9, -7)), (2, 1, 2, *at(-1.5, -1))],
+        # The times are the announced, the planned and the actual take-off and landing.
+        "flight": [
+            (11, 1, 3, 1, 3, 1, 2, *at(-6, -5), *at(-6, -5), *at(-6, -5.25)),
+            (12, 1, 4, 3, 1, 2, 1, *at(-3, -2), *at(-3.5, -2.5), *at(-3, -2)),
+            (13, 1, 1, None, None, 1, 2, *at(2, 3), *at(2, 3), None, None),
         ],
-        "strip_log": [(1, 2, 3, 2, 1, *ago(125, 120)), (2, 2, 5, 3, 1, *ago(65, 62))],
+        "strip_log": [(1, 1, 1, 1, 0, *at(-6.25, -6)), (2, 1, 3, 2, 0, *at(-3.5, -3))],
+        "flight_ticket": [(1, 11), (2, 13)],
+        "passenger": [(1, 1, "Kim Window", 28, 1, "Exampleland", date(2021, 5, 3), "EX000001", "Gull Bay Office")],
     }
     return {**lookup_tables(spark), **{name: literal_table(spark, name, table) for name, table in rows.items()}}

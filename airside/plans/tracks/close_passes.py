@@ -2,7 +2,7 @@
 
 Space, height and time are cut into boxes not much larger than "close", and a fix is compared only
 with the fixes in the boxes it can reach. It first learns which *other* planes are in those boxes, so
-a plane that reports without pause is never paired with itself.
+a plane that reports without pause is never paired with itself, and a crowded box is spread over many tasks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from airside.functions.exact import floor_quotient
 from airside.functions.geo import great_circle_km
 from airside.functions.times import SECOND, micros_between
+from airside.operators.crowds import join_crowded
 from airside.operators.proximity import with_cells_in_reach, with_own_cell
 from airside.plans.feeds import delivered_fixes, is_airborne
 from airside.sources.scratch import materialize
@@ -27,13 +28,16 @@ _BOX = ["cell", "layer", "slot"]
 
 def plane_close_passes(plane_update: DataFrame) -> DataFrame:
     """Per pair of planes, their pairs of airborne fixes within 20 km, 300 m of height and 60 seconds."""
-    airborne = delivered_fixes(plane_update.where(is_airborne()), "altitude").distinct()
-    stored = materialize(airborne.withColumn("altitude", F.col("altitude").cast("long")).drop("seq"))
+    # Reports sent again under new numbers are compared once, and weighted by how many they are.
+    stored = materialize(
+        delivered_fixes(plane_update.where(is_airborne()), "altitude")
+        .groupBy("plane_id", "event_time", "coordinates", F.col("altitude").cast("long").alias("altitude"))
+        .agg(F.count_distinct("seq").alias("fixes"))
+    )
     others = _in_own_box(stored).withColumnsRenamed({name: f"other_{name}" for name in stored.columns})
     visitors = others.select(*_BOX, "other_plane_id").distinct()
     pairs = (
-        _in_reachable_boxes(stored)
-        .join(visitors, _BOX)
+        join_crowded(_in_reachable_boxes(stored), visitors, _BOX)
         .where(F.col("plane_id") != F.col("other_plane_id"))
         .join(others, [*_BOX, "other_plane_id"])
     )
@@ -49,7 +53,7 @@ def plane_close_passes(plane_update: DataFrame) -> DataFrame:
     )
     planes = ("plane_id", "other_plane_id")
     return close.groupBy(F.least(*planes).alias("plane_a"), F.greatest(*planes).alias("plane_b")).agg(
-        F.count("*").alias("close_pairs"),
+        F.sum(F.col("fixes") * F.col("other_fixes")).alias("close_pairs"),
         F.min(distance).alias("min_distance_km"),
         F.min("event_time").alias("first_time"),
     )

@@ -16,9 +16,9 @@ TOP_SPEED_KMH = 900
 
 def position_jumps(plane_update: DataFrame) -> DataFrame:
     """The fixes that lie further from the plane's previous fix than it could have flown in between."""
-    tracks = Timeline.of(plane_update, ["plane_id"], REPORT_ORDER)
-    fixes = tracks.drop_copies(delivered_fixes(plane_update), "seq")
-    legs = tracks.scan(fixes, before=running.previous(F.struct("seq", "event_time", "coordinates")))
+    tracks = Timeline.of(plane_update, ["plane_id"], REPORT_ORDER, copies_by="seq")
+    before = running.previous(F.struct("seq", "event_time", "coordinates"))
+    legs = tracks.drop_copies(tracks.scan(delivered_fixes(plane_update), before=before))
     elapsed = micros_between("before.event_time", "event_time")
     distance = great_circle_km("before.coordinates", "coordinates")
     return legs.where(distance > POSITION_ERROR_KM + TOP_SPEED_KMH * (elapsed / HOUR)).select(

@@ -72,9 +72,10 @@ def _sweep(flight: DataFrame, plane_update: DataFrame) -> DataFrame:
     def with_ends(reports: DataFrame) -> DataFrame:
         return union_all([reports.withColumn("kind", F.lit(_FIX)), ends])
 
-    tracks = Timeline.of(with_ends(plane_update), ["plane_id"], ["event_time", "kind", "seq", "code_flight"])
+    order = ["event_time", "kind", "code_flight", "seq"]
+    tracks = Timeline.of(with_ends(plane_update), ["plane_id"], order, copies_by="seq")
     events = tracks.scan(
-        tracks.drop_copies(with_ends(delivered_fixes(plane_update, "altitude", "speed")), "seq"),
+        with_ends(delivered_fixes(plane_update, "altitude", "speed")),
         after_fix=running.previous(_is_fix()),
         before=running.latest_before(F.when(_is_fix(), F.struct("event_time", "coordinates"))),
     ).withColumns(
@@ -84,7 +85,7 @@ def _sweep(flight: DataFrame, plane_update: DataFrame) -> DataFrame:
             "gap": micros_between("before.event_time", "event_time"),
         }
     )
-    return tracks.scan(events, runs=running.count("begins_run"))
+    return tracks.scan(tracks.drop_copies(events), runs=running.count("begins_run"))
 
 
 def _runs_and_flights(events: DataFrame) -> DataFrame:

@@ -14,16 +14,16 @@ from airside.vocabulary import ARRIVAL_RADIUS_KM
 
 
 def _fixes_near_airports(plane_update: DataFrame, airport: DataFrame, radius_km: Column, *columns: str) -> DataFrame:
-    """Each fix once per airport within the radius. Repeats are dropped last, when far fewer rows are left."""
+    """Each fix once per airport within the radius. Copies are dropped last, when far fewer rows are left."""
     zones = airport.select("airport_id", F.col("coordinates").alias("centre"), radius_km.alias("radius_km"))
     near = join_within(plane_update.where(is_fix()), "coordinates", zones, "centre", F.col("radius_km"))
     return near.select("seq", "plane_id", "event_time", "airport_id", *columns).distinct()
 
 
-def with_current_flight(fixes: DataFrame, flight: DataFrame, *columns: str) -> DataFrame:
+def with_current_flight(fixes: DataFrame, flight: DataFrame, *columns: str, copies_by: str | None = None) -> DataFrame:
     """Add the struct ``flight``: the code and ``columns`` of the plane's latest take-off up to the fix, or null.
 
-    Of flights that took off at the same instant, the lowest code counts.
+    Of flights that took off at the same instant, the lowest code counts. See ``join_as_of`` for ``copies_by``.
     """
     departed = flight.where(known("actual_take_off_time"))
     return join_as_of(
@@ -33,6 +33,7 @@ def with_current_flight(fixes: DataFrame, flight: DataFrame, *columns: str) -> D
         row_order=REPORT_ORDER,
         event_order=("actual_take_off_time", F.bitwise_not("code_flight")),
         name="flight",
+        copies_by=copies_by,
     )
 
 

@@ -12,14 +12,14 @@ from airside.sources.warehouse import Warehouse
 def not_yet_in(warehouse: Warehouse, name: str, feed: DataFrame, key: str) -> DataFrame:
     """The feed rows whose ``key`` the table ``name`` does not hold.
 
-    Feeds number their rows as they arrive, so the lower bound lets the scan skip all but the
-    newest files of the table. Usually nothing is left then, and the feed need not be joined at all.
+    Feeds number their rows as they arrive, so only the table's newest folders can hold any of them,
+    however long its history.
     """
-    table = warehouse.find(name)
-    if table is None:
+    if name not in warehouse and warehouse.find(name) is None:
         return feed
-    recent = table.where(F.col(key) >= feed.agg(F.min(key)).first()[0]).select(key)
-    return feed if recent.isEmpty() else materialize(feed.join(recent, key, "left_anti").select(*feed.columns))
+    lowest = feed.agg(F.min(key)).first()[0]
+    recent = None if lowest is None else warehouse.rows_from(name, key, lowest)
+    return feed if recent is None else materialize(feed.join(recent, key, "left_anti").select(*feed.columns))
 
 
 @dataclass(frozen=True)

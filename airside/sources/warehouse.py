@@ -35,14 +35,17 @@ UPSERTS_BEFORE_REWRITE = 16
 class _Stored:
     """A table in a manifest: the folders with its rows, and those with later upserts, oldest first.
 
-    ``largest_id`` is known for the first ``searched`` folders of rows.
+    ``largest_ids`` notes the largest id in those folders of rows that have been searched for it.
     """
 
     schema: dict
     rows: list[str]
     upserts: list[str] = field(default_factory=list)
-    largest_id: int | None = None
-    searched: int = 0
+    largest_ids: dict[str, int | None] = field(default_factory=dict)
+
+    @property
+    def struct(self) -> StructType:
+        return StructType.fromJson(self.schema)
 
 
 class Warehouse:
@@ -60,9 +63,16 @@ class Warehouse:
         self.version, contents = self._manifests.latest()
         self.restore(contents)
         if source is not None:
-            origin = Warehouse(spark, source)
+            origin = Warehouse.existing(spark, source)
             self._sources = [folder for folder in (origin.root, *origin._sources) if folder != self.root]
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """Open a folder for reading. A mistyped path is an error, not a database of empty tables."""
+        if not files.exists(spark, root):
+            raise FileNotFoundError(f"no folder {root}")
+        return cls(spark, root)
+
     def __contains__(self, name: str) -> bool:
         """Whether the table was written to this warehouse itself."""
         return name in self._tables or name in self._queued
@@ -86,15 +96,19 @@ class Warehouse:
 
     def largest_id(self, name: str) -> int:
         """The largest key of a declared table, or 0 if it is empty. A growing log is searched only where it grew."""
-        self._await(name)
-        (key,), stored = TABLES[name].key, self._tables.get(name)
-        if stored is None or stored.upserts:
-            return self.read(name).agg(F.max(key)).first()[0] or 0
-        if unsearched := stored.rows[stored.searched :]:
-            largest = F.greatest(F.max(key), F.lit(stored.largest_id))
-            found = self._load(TABLES[name].struct, unsearched).agg(largest).first()[0]
-            self._tables[name] = replace(stored, largest_id=found, searched=len(stored.rows))
-        return self._tables[name].largest_id or 0
+        (key,) = TABLES[name].key
+        if (largest := self._largest_ids(name, key)) is not None:
+            return max(largest.values(), default=0)
+        return self.read(name).agg(F.max(key)).first()[0] or 0
+
+    def rows_from(self, name: str, key: str, lowest: int) -> DataFrame | None:
+        """The rows whose id ``key`` is at least ``lowest``, or ``None`` if no folder can hold any."""
+        if (largest := self._largest_ids(name, key)) is None:
+            rows = self.find(name)
+        else:
+            folders = [folder for folder, id_ in largest.items() if id_ >= lowest]
+            rows = self._load(self._tables[name].struct, folders) if folders else None
+        return None if rows is None else rows.where(F.col(key) >= lowest)
 
     def drop_all(self) -> None:
         """Forget every table that was written here. Their files stay, for readers of earlier versions."""
@@ -114,7 +128,7 @@ class Warehouse:
         """The rows of the latest append, read from storage instead of being computed again."""
         self._await(name)
         stored = self._tables[name]
-        return self._load(StructType.fromJson(stored.schema), stored.rows[-1:])
+        return self._load(stored.struct, stored.rows[-1:])
 
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Insert or replace rows of a declared table by key; those flagged ``DELETED`` remove their key."""
@@ -164,6 +178,17 @@ class Warehouse:
         self._tables.update({name: write.result() for name, write in writes.items()})
         self._queued = {}
 
+    def _largest_ids(self, name: str, key: str) -> dict[str, int] | None:
+        """The largest id in each non-empty folder of a table that only grows; ``None`` for other tables."""
+        self._await(name)
+        stored = self._tables.get(name)
+        if stored is None or stored.upserts:
+            return None
+        for folder in stored.rows:
+            if folder not in stored.largest_ids:
+                stored.largest_ids[folder] = self._load(stored.struct, [folder]).agg(F.max(key)).first()[0]
+        return {folder: id_ for folder, id_ in stored.largest_ids.items() if id_ is not None}
+
     def _create(self, name: str, rows: DataFrame) -> _Stored:
         return _Stored(rows.schema.jsonValue(), [self._save(name, rows)])
 
@@ -192,10 +217,10 @@ class Warehouse:
         if stored is None:
             has_copy = name in TABLES and files.exists(self.spark, copy_path(self.root, name))
             return read_copy(self.spark, self.root, name) if has_copy else None
-        rows = self._load(StructType.fromJson(stored.schema), stored.rows)
+        rows = self._load(stored.struct, stored.rows)
         if not stored.upserts:
             return rows
-        flagged = StructType.fromJson(stored.schema).add(DELETED, "boolean")
+        flagged = stored.struct.add(DELETED, "boolean")
         changes = [self._load(flagged, [folder]) for folder in stored.upserts]
         return apply_changes(rows, changes, TABLES[name].key)
 
@@ -206,12 +231,12 @@ def _declared(rows: DataFrame, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table from a folder of table copies or from the output folder of a job."""
-    return Warehouse(spark, data_dir).read(name)
+    return Warehouse.existing(spark, data_dir).read(name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Read several tables, by name, from a folder of table copies or from the output folder of a job."""
-    return Warehouse(spark, data_dir).read_all(*names)
+    return Warehouse.existing(spark, data_dir).read_all(*names)
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """Playing recorded feeds through a stream, to build its tables from history or to rehearse a change."""
 
 from collections.abc import Callable, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,21 +29,27 @@ def replay(
     folder holds one replay per stream: running it again finishes that one and repeats nothing.
     """
     output_dir = output_dir or scratch.new_folder(spark)
-    home = f"{output_dir}/_replays/{stream.__name__}"
+    pending, inbox = (f"{output_dir}/_replays/{stream.__name__}/{part}" for part in ("pending", "inbox"))
     for feed in feeds:
-        if not files.exists(spark, pending := f"{home}/pending/{feed}"):
-            _cut_into_deliveries(read_table(spark, data_dir, feed), TABLES[feed].key[0], batches, pending)
+        if not files.exists(spark, f"{pending}/{feed}"):
+            _cut_into_deliveries(read_table(spark, data_dir, feed), TABLES[feed].key[0], batches, f"{pending}/{feed}")
 
-    wiring = Wiring(spark, f"{home}/inbox", data_dir, output_dir)
+    wiring = Wiring(spark, inbox, data_dir, output_dir)
     writer = stream(wiring).trigger(availableNow=True)
-    for number in range(batches):
-        for delivery in (f"{feed}/delivery={number}" for feed in feeds):
-            if files.exists(spark, f"{home}/pending/{delivery}"):
-                files.move(spark, f"{home}/pending/{delivery}", f"{wiring.inbox_dir}/{delivery}")
+    # With nothing left to deliver, the stream may still have to finish the last delivery.
+    for deliveries in list(zip_longest(*(_undelivered(spark, pending, feed) for feed in feeds))) or [()]:
+        for delivery in filter(None, deliveries):
+            files.move(spark, f"{pending}/{delivery}", f"{inbox}/{delivery}")
         writer.start().awaitTermination()
     return wiring.tables()
 
 
+def _undelivered(spark: SparkSession, pending: str, feed: str) -> list[str]:
+    names = files.children(spark, f"{pending}/{feed}")
+    numbers = sorted(int(name.removeprefix("delivery=")) for name in names if name.startswith("delivery="))
+    return [f"{feed}/delivery={number}" for number in numbers]
+
+
 def _cut_into_deliveries(feed: DataFrame, arrival: str, batches: int, folder: str) -> None:
     """Copy the feed, in one pass, into about equal folders of consecutive ``arrival`` numbers."""
     spark, draft = feed.sparkSession, f"{folder}-{files.unique_name()}"

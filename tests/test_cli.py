@@ -6,6 +6,7 @@ import pytest
 
 from airside.cli import build_parser, main
 from airside.jobs import all_jobs
+from airside.plans.synthetic.database import Sizes
 from tests.support.tables import NOON, tuples
 
 
@@ -20,6 +21,7 @@ def test_every_job_needs_only_its_input():
         ("dispatcher_workload in --start 2026-03-01T00:00Z", "start", datetime(2026, 3, 1, tzinfo=UTC)),
         ("forecast_airport_departures in --first-day 2026-03-01", "first_day", date(2026, 3, 1)),
         ("refresh_aircraft_utilization in --increments 2026-06-15T12Z", "increments", [NOON]),
+        ("generate_test_database in --sizes planes=2,flights=9", "sizes", Sizes(planes=2, flights=9)),
         ("earliest_arrivals in --origin-id 7", "origin_id", 7),
         ("detect_arrivals in --radius-km 2.5", "radius_km", 2.5),
         ("assign_runways in --landing-at-origin", "landing_at_origin", True),

@@ -10,7 +10,7 @@ import pytest
 
 from airside.plans.reports.schedule import run_schedule_deviation
 from airside.plans.synthetic import samples
-from airside.plans.synthetic.database import Sizes, audit, run_generate_test_database, write_test_database
+from airside.plans.synthetic.database import Sizes, audit, run_generate_test_database
 from airside.plans.synthetic.generator import NOW, Generator
 from airside.sources.warehouse import Warehouse
 from airside.vocabulary import PLANE_STATES
@@ -125,7 +125,7 @@ def test_the_audit_counts_rows_outside_their_range(spark):
     assert tuples(audit({"airport": too_high})) == [("airport", 3, 2)]
 
 
-def test_sizes_that_admit_no_valid_database_publish_nothing(spark, output_dir):
+def test_sizes_that_admit_no_valid_database_publish_nothing(spark, awkward_dir, output_dir):
     with pytest.raises(ValueError, match="invalid rows in flight"):
-        write_test_database(spark, output_dir, Sizes(employees=0))
+        run_generate_test_database(spark, awkward_dir, output_dir, sizes=Sizes(employees=0))
     assert Warehouse(spark, output_dir).find("airport") is None

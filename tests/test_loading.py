@@ -1,5 +1,7 @@
 """What the loads, deletions and publications write, and that running them again changes nothing."""
 
+import math
+
 import pytest
 
 from airside.plans.integrity.deletion import run_cascade_delete_lookups, run_restricted_delete
@@ -55,6 +57,15 @@ def test_stored_tickets_keep_their_codes(spark, tmp_path):
     assert sorted(tuples(run_load_tickets(spark, data_dir), "line_id", "outcome")) == [(1, "exists"), (2, "loaded")]
 
 
+def test_position_keys_are_equal_across_planes_nulls_nans_and_signs_of_zero(spark, tmp_path):
+    points = [(0.0, 1.0), (-0.0, 1.0), (None, 1.0), (None, 1.0), (math.nan, 1.0), (-math.nan, 1.0)]
+    report = {"event_time": NOON, "direction": 0, "pitch": 0, "speed": 0}
+    feed = [{"seq": seq, "plane_id": seq % 2, "coordinates": point, **report} for seq, point in enumerate(points)]
+    data_dir = write_folder(tmp_path, {"plane_update": feed, "plane": [{"plane_id": 0}, {"plane_id": 1}]})
+    outcomes = tuples(run_load_plane_positions(spark, data_dir).orderBy("seq"), "outcome")
+    assert outcomes == [("loaded",), ("exists",)] * 3
+
+
 def test_seeding_again_adds_no_lookup_rows(spark, awkward_dir, output_dir):
     run_seed_staff_duties(spark, awkward_dir, output_dir)
     assert [len(stored(spark, output_dir, name)) for name in LOOKUP_TABLES] == [3, 4, 4]

@@ -140,7 +140,7 @@ def test_fewer_sizes_give_fewer_types(spark):
     assert tuples(learn_plane_types(plane.limit(0))) == []
 
 
-def test_a_detour_a_low_flight_and_a_slow_one_rank_first(spark):
+def test_a_detour_a_low_flight_and_a_slow_one_rank_first_but_faulty_reports_do_not(spark):
     rng, flights, reports = random.Random(5), [], []
     for code in range(30):
         leaves = at(days=code)
@@ -150,20 +150,21 @@ def test_a_detour_a_low_flight_and_a_slow_one_rank_first(spark):
             {
                 "seq": code * 100 + step,
                 "plane_id": 1,
-                "event_time": leaves + timedelta(minutes=step),
-                "coordinates": (rng.gauss(0, 0.02) + (code == 7), (355 + step / 2) % 360 - 180),
+                "event_time": leaves + timedelta(minutes=4 * step),
+                "coordinates": (rng.gauss(0, 0.02) + (code == 7 and step > 2), (355 + step / 2) % 360 - 180),
                 "altitude": rng.randint(9800, 10200) - 5000 * (code == 11),
                 "speed": rng.randint(780, 820) - 400 * (code == 13),
             }
             for step in range(1, 20)
         ]
+    reports[5]["coordinates"], reports[9]["speed"] = (0.0, 0.0), 9999
     ends = [{"airport_id": 1, "coordinates": (0.0, 175.0)}, {"airport_id": 2, "coordinates": (0.0, -175.0)}]
     scored = score_track_anomalies(
-        table(spark, "plane_update", *reports), table(spark, "flight", *flights), table(spark, "airport", *ends)
+        table(spark, "plane_update", *reports * 2), table(spark, "flight", *flights), table(spark, "airport", *ends)
     )
     ranked = tuples(scored.orderBy("anomaly_rank"), "code_flight", "cause", "anomaly_score")
     assert {row[:2] for row in ranked[:3]} == {(7, "path"), (11, "altitude"), (13, "speed")}
-    assert len(ranked) == 30
+    assert tuples(scored.orderBy("code_flight"), "fixes", "faulty_fixes") == [(19, 2)] + [(19, 0)] * 29
     assert ranked[2][2] > 10 > 3 > ranked[3][2]
 
 

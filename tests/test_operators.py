@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airside.functions.geo import unit_vector
-from airside.operators import balancing
+from airside.operators import balancing, crowds
 from airside.operators.asof import join_as_of
 from airside.operators.graphs import connected_components, lowest_costs
 from airside.operators.intervals import aggregate_ranges
@@ -127,6 +127,12 @@ def test_the_grid_finds_each_zone_that_holds_a_point_once(spark, rng):
     assert any(name == 150 for _, name in expected)
 
 
+def test_dealing_out_crowded_keys_keeps_every_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "MEMBERS_PER_SHARE", 4)
+    rows, members = (spark.range(60).select(F.floor(F.log2("id")).alias("key"), F.col("id").alias(n)) for n in "ab")
+    assert sorted(tuples(crowds.join_crowded(rows, members, ["key"]))) == sorted(tuples(rows.join(members, "key")))
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     edges = [(node, node + 1) for node in range(299)] + [(1000, leaf) for leaf in range(1001, 1200)] + [(-1, -1)]
     labels = dict(tuples(connected_components(literal_rows(spark, "node long, neighbour long", edges))))

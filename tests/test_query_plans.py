@@ -55,6 +55,7 @@ def test_the_update_feed_is_shuffled_only_by_plane(plan_of):
     plan = plan_of("plane_update_transitions")
     feed_branch = plan[: plan.index("plane_update.parquet")]
     assert re.findall(r"Exchange hashpartitioning\((\w+)", feed_branch) == ["plane_id"]
+    assert feed_branch.count("Window [") == 2
 
 
 @pytest.mark.parametrize("job", ["flight_board_page", "worst_delays_per_airport"])

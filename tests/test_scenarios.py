@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 
 from airside.plans.integrity.constraints import check_enums, check_foreign_keys, check_not_null, check_unique
 from airside.plans.integrity.deletion import cascade_delete
+from airside.plans.loading.lookups import lookup_tables
 from airside.plans.operations.airports_nearby import nearest_airport
 from airside.plans.operations.destinations import distance_to_destination
 from airside.plans.operations.dispatcher_assignment import assign_dispatchers, dispatcher_loads
@@ -19,14 +20,37 @@ from airside.plans.reports.runways import runway_usage
 from airside.plans.reports.schedule import schedule_deviation
 from airside.plans.synthetic.starter import starter_tables
 from airside.plans.traffic.airports import flight_board_page
-from airside.sources.tables import literal_rows
-from airside.vocabulary import IN_FLIGHT, PLANE_STATES, READY_FOR_INSPECTION, READY_FOR_TAKE_OFF
+from airside.sources.tables import literal_rows, literal_table
+from airside.vocabulary import (
+    DISPATCHER,
+    IN_FLIGHT,
+    MECHANIC,
+    PILOT,
+    PLANE_STATES,
+    READY_FOR_INSPECTION,
+    READY_FOR_TAKE_OFF,
+    UNDER_INSPECTION,
+)
 from tests.support.tables import NOON, at, table, tuples
 
 
 @pytest.fixture(scope="module")
-def starter(spark):
-    return starter_tables(spark, NOON)
+def seeded(spark):
+    """Three airports, planes and employees, and one flight. The people are made up for the test."""
+    airports = [(1, "Шереметьево", (56.0, 37.5)), (2, "Домодедово", (55.5, 38.0)), (3, "Пулково", (60.0, 30.5))]
+    staff = [(1, "Иван Петров", 1, PILOT), (2, "Мария Иванова", 1, DISPATCHER), (3, "Пётр Сидоров", 2, MECHANIC)]
+    states = {1: READY_FOR_TAKE_OFF, 2: IN_FLIGHT, 3: UNDER_INSPECTION}
+    planned, actual = (at(minutes=-125), at(minutes=-65)), (at(minutes=-120), at(minutes=-62))
+    rows = {
+        "airport": [(*airport, 0, 0, "", "") for airport in airports],
+        "runway": [(key, (key + 1) // 2, (0.0, 0.0), "busy" if key in (2, 5) else "free") for key in range(1, 7)],
+        "employee": [(key, name, airport, None, None, position) for key, name, airport, position in staff],
+        "plane": [(key, point, 0, 1, 1, 1, states[key], key) for key, _, point in airports],
+        "flight": [(101, 2, 2, 3, 5, 2, 3, None, None, *planned, *actual)],
+        "status_log": [(key, key, key, NOON, state) for key, state in states.items()],
+        "mechanical_check": [],
+    }
+    return {**lookup_tables(spark), **{name: literal_table(spark, name, values) for name, values in rows.items()}}
 
 
 def requests(spark, kind: str, *rows: dict):
@@ -38,32 +62,39 @@ def flights(spark, *rows: dict):
     return table(spark, "flight", *({"code_flight": number, **row} for number, row in enumerate(rows, start=1)))
 
 
-def test_the_standing_reports_on_the_starter_database(starter):
-    airport, employee, flight = starter["airport"], starter["employee"], starter["flight"]
+def test_the_standing_reports_on_the_seeded_database(seeded):
+    airport, employee, flight = seeded["airport"], seeded["employee"], seeded["flight"]
     left, landed = at(hours=-2), at(minutes=-62)
-    assert tuples(aircraft_utilization(starter["plane"], airport, flight)) == [
-        (2, None, "Southmoor", 1, 0.97, 0.97, left, IN_FLIGHT)
+    assert tuples(aircraft_utilization(seeded["plane"], airport, flight)) == [
+        (2, None, "Домодедово", 1, 0.97, 0.97, left, IN_FLIGHT)
     ]
     assert tuples(dispatcher_workload(employee, airport, flight)) == [
-        (2, "Robin Radar", "Northfield", 1, 0.97, left, 1, 100.0, 1.0)
+        (2, "Мария Иванова", "Шереметьево", 1, 0.97, left, 1, 100.0, 1.0)
     ]
-    assert tuples(runway_usage(starter["runway"], airport, flight))[2:5] == [
-        (3, "Southmoor", "free", 1, 0, 0.0, 0.0, left),
-        (4, "Southmoor", "free", 0, 0, 0.0, 0.0, None),
-        (5, "Bayside", "busy", 0, 1, 0.0, 0.0, landed),
+    assert tuples(runway_usage(seeded["runway"], airport, flight))[2:5] == [
+        (3, "Домодедово", "free", 1, 0, 0.0, 0.0, left),
+        (4, "Домодедово", "free", 0, 0, 0.0, 0.0, None),
+        (5, "Пулково", "busy", 0, 1, 0.0, 0.0, landed),
     ]
     assert tuples(schedule_deviation(flight, airport)) == [
-        (101, at(minutes=-125), left, at(minutes=-65), landed, 5.0, 3.0, "Southmoor", "Bayside", "completed")
+        (101, at(minutes=-125), left, at(minutes=-65), landed, 5.0, 3.0, "Домодедово", "Пулково", "completed")
     ]
-    assert tuples(mechanic_performance(employee, starter["status_log"], starter["mechanical_check"])) == [
-        (3, "Sam Spanner", 0, 0, 0, None, None, None)
+    assert tuples(mechanic_performance(employee, seeded["status_log"], seeded["mechanical_check"])) == [
+        (3, "Пётр Сидоров", 0, 0, 0, None, None, None)
     ]
 
 
-def test_idle_rows_of_the_starter_database(starter):
+def test_the_starter_tables_are_valid_and_show_a_days_flying(spark):
+    tables = starter_tables(spark, NOON)
+    assert tuples(check_not_null(tables)) == tuples(check_foreign_keys(tables)) == []
+    report = aircraft_utilization(tables["plane"], tables["airport"], tables["flight"])
+    assert tuples(report) == [(1, None, "Mainland Field", 2, 1.75, 0.88, at(hours=-3), READY_FOR_TAKE_OFF)]
+
+
+def test_idle_rows_of_the_seeded_database(seeded):
     idle = {"plane": (1, 3), "runway": (1, 2, 4, 6), "mechanic": (3,)}
     expected = {(entity, key) for entity, keys in idle.items() for key in keys}
-    assert set(tuples(missing_activity(starter), "entity", "entity_id")) == expected
+    assert set(tuples(missing_activity(seeded), "entity", "entity_id")) == expected
 
 
 @pytest.mark.parametrize(
@@ -75,31 +106,31 @@ def test_idle_rows_of_the_starter_database(starter):
         (check_foreign_keys, [("duty_code", "{1, D009}", "D009")]),
     ],
 )
-def test_checks_find_only_the_faults_added_to_a_valid_database(spark, starter, check, expected):
+def test_checks_find_only_the_faults_added_to_a_valid_database(spark, seeded, check, expected):
     faulty = table(spark, "position_duty", *({"position_id": 1, "duty_code": code} for code in ("D001", "D009", None)))
-    found = check({**starter, "position_duty": starter["position_duty"].union(faulty)})
+    found = check({**seeded, "position_duty": seeded["position_duty"].union(faulty)})
     assert tuples(found) == [("position_duty", *violation) for violation in expected]
 
 
-def test_deleting_a_duty_takes_its_links_along_and_a_held_position_stays(spark, starter):
-    after = cascade_delete(starter, "duty", literal_rows(spark, "row_key string", [["D003"]]))
+def test_deleting_a_duty_takes_its_links_along_and_a_held_position_stays(spark, seeded):
+    after = cascade_delete(seeded, "duty", literal_rows(spark, "row_key string", [["D003"]]))
     assert sorted(tuples(after["position_duty"])) == [(1, "D001"), (2, "D002"), (3, "D004")]
 
-    without_pilots = {**starter, "employee": starter["employee"].where("position_id != 1")}
+    without_pilots = {**seeded, "employee": seeded["employee"].where("position_id != 1")}
     after = cascade_delete(without_pilots, "employee_position", literal_rows(spark, "row_key int", [[1], [2]]))
     assert sorted(tuples(after["employee_position"], "name")) == [("dispatcher",), ("mechanic",)]
     assert sorted(tuples(after["position_duty"])) == [(2, "D002"), (3, "D003"), (3, "D004")]
 
 
-def test_dispatchers_are_compared_with_their_active_peers_within_the_period(spark, starter):
+def test_dispatchers_are_compared_with_their_active_peers_within_the_period(spark, seeded):
     staff = table(spark, "employee", *({"employee_id": key, "airport_id": 1, "position_id": 3} for key in range(1, 5)))
     done = [{"employee_id": key, "actual_take_off_time": NOON, "actual_landing_time": NOON} for key in [1, 1, 2, 3] * 2]
     too_late = {"employee_id": 4, "actual_take_off_time": at(microseconds=1), "actual_landing_time": NOON}
-    report = dispatcher_workload(staff, starter["airport"], flights(spark, *done, too_late), start=NOON, end=NOON)
+    report = dispatcher_workload(staff, seeded["airport"], flights(spark, *done, too_late), start=NOON, end=NOON)
     assert tuples(report, "employee_id", "avg_load", "rolling_avg") == [(1, 150, 3), (2, 75, 2.67), (3, 75, 2)]
 
 
-def test_runway_gaps_count_take_offs_and_landings_alike(spark, starter):
+def test_runway_gaps_count_take_offs_and_landings_alike(spark, seeded):
     traffic = flights(
         spark,
         {"strip_take_off_id": 1, "actual_take_off_time": NOON},
@@ -110,17 +141,17 @@ def test_runway_gaps_count_take_offs_and_landings_alike(spark, starter):
         {"strip_take_off_id": 3, "actual_take_off_time": NOON},
         {"strip_take_off_id": 3, "actual_take_off_time": at(seconds=17.999999)},
     )
-    report = runway_usage(starter["runway"], starter["airport"], traffic)
+    report = runway_usage(seeded["runway"], seeded["airport"], traffic)
     assert tuples(report, "avg_occupied_hours", "max_occupied_hours")[:3] == [(2, 3), (0.01, 0.01), (0, 0)]
 
 
-def test_a_mechanic_with_one_check_in_each_state(spark, starter):
+def test_a_mechanic_with_one_check_in_each_state(spark, seeded):
     entries = [{"note_id": note, "employee_id": 3, "status": state} for note, state in enumerate(PLANE_STATES)]
     checks = [{"note_id": note, "checking_start": NOON, "checking_end": at(hours=note)} for note in range(5)]
     report = mechanic_performance(
-        starter["employee"], table(spark, "status_log", *entries), table(spark, "mechanical_check", *checks)
+        seeded["employee"], table(spark, "status_log", *entries), table(spark, "mechanical_check", *checks)
     )
-    assert tuples(report) == [(3, "Sam Spanner", 5, 1, 2, 20.0, 2.0, at(hours=4))]
+    assert tuples(report) == [(3, "Пётр Сидоров", 5, 1, 2, 20.0, 2.0, at(hours=4))]
 
 
 def test_older_planes_get_the_base_that_is_nearest_in_degrees_not_kilometres(spark):
@@ -131,21 +162,21 @@ def test_older_planes_get_the_base_that_is_nearest_in_degrees_not_kilometres(spa
     assert tuples(nearest_airport(older, airport.limit(0)), "base_airport_id") == [(None,)]
 
 
-def test_a_flight_without_a_planned_landing_is_the_last_choice_of_destination(spark, starter):
+def test_a_flight_without_a_planned_landing_is_the_last_choice_of_destination(spark, seeded):
     undated = {"plane_id": 1, "landing_airport_id": 3}
     dated = {"plane_id": 1, "landing_airport_id": 1, "planed_landing_time": NOON}
-    found = distance_to_destination(starter["plane"], flights(spark, undated, dated), starter["airport"])
+    found = distance_to_destination(seeded["plane"], flights(spark, undated, dated), seeded["airport"])
     assert tuples(found) == [(1, 2, 1, 0.0)]
 
 
-def test_the_arrival_rule_fires_only_when_a_move_alters_the_state(spark, starter):
+def test_the_arrival_rule_fires_only_when_a_move_alters_the_state(spark, seeded):
     steps = [(59.0, None), (59.99, None), (59.98, None), (59.97, IN_FLIGHT), (59.97, IN_FLIGHT)]
     updates = [
         {"seq": seq, "plane_id": 2, "event_time": NOON, "coordinates": (latitude, 30.5), "set_state": state}
         for seq, (latitude, state) in enumerate(steps)
     ]
     effects = plane_update_transitions(
-        table(spark, "plane_update", *updates), starter["plane"], starter["flight"], starter["airport"]
+        table(spark, "plane_update", *updates), seeded["plane"], seeded["flight"], seeded["airport"]
     )
     assert tuples(effects.orderBy("seq"), "new_state", "fired") == [
         (IN_FLIGHT, False),
@@ -156,22 +187,22 @@ def test_the_arrival_rule_fires_only_when_a_move_alters_the_state(spark, starter
     ]
 
 
-def test_the_strict_guard_fails_only_on_a_change_of_status(spark, starter):
+def test_the_strict_guard_fails_only_on_a_change_of_status(spark, seeded):
     harmless = [{"strip_id": 1, "status": "free"}, {"strip_id": 99, "status": "busy"}]
-    judged = guard_runway_status(requests(spark, "strip_update", *harmless), starter["runway"], strict=True)
-    assert sorted(tuples(judged, "outcome")) == [("accepted",), ("unknown_strip",)]
+    assessed = guard_runway_status(requests(spark, "strip_update", *harmless), seeded["runway"], strict=True)
+    assert sorted(tuples(assessed, "outcome")) == [("accepted",), ("unknown_strip",)]
 
     forbidden = requests(spark, "strip_update", {"strip_id": 1, "status": "busy"})
     with pytest.raises(PySparkException, match="may not change the status of runway 1"):
-        guard_runway_status(forbidden, starter["runway"], strict=True).collect()
+        guard_runway_status(forbidden, seeded["runway"], strict=True).collect()
 
 
-def test_each_assignment_adds_to_the_load_that_the_next_request_sees(spark, starter):
+def test_each_assignment_adds_to_the_load_that_the_next_request_sees(spark, seeded):
     staff = table(spark, "employee", *({"employee_id": key, "airport_id": 1, "position_id": 3} for key in (1, 2)))
     history = table(spark, "dispatcher_responsibility", *({"responsibility_id": n, "dispatcher_id": 1} for n in (4, 9)))
     asked = [{"plane_id": plane, "airport_id": airport} for plane, airport in [(9, 2), (9, 1), *[(1, 1)] * 4]]
     decisions = assign_dispatchers(
-        requests(spark, "dispatcher", *asked), starter["plane"], dispatcher_loads(staff, history), 9
+        requests(spark, "dispatcher", *asked), seeded["plane"], dispatcher_loads(staff, history), 9
     )
     assert tuples(decisions.orderBy("request_id"), "outcome", "dispatcher_id", "responsibility_id") == [
         ("no_dispatcher", None, None),
@@ -184,7 +215,7 @@ def test_each_assignment_adds_to_the_load_that_the_next_request_sees(spark, star
 
 
 @pytest.mark.parametrize(("landing_at_origin", "landing_strip"), [(False, 6), (True, 3)])
-def test_every_outcome_of_a_runway_request(spark, starter, landing_at_origin, landing_strip):
+def test_every_outcome_of_a_runway_request(spark, seeded, landing_at_origin, landing_strip):
     states = {1: READY_FOR_TAKE_OFF, 2: READY_FOR_INSPECTION, 3: READY_FOR_TAKE_OFF}
     plane = table(spark, "plane", *({"plane_id": key, "plane_state": state} for key, state in states.items()))
     pending = flights(
@@ -203,14 +234,14 @@ def test_every_outcome_of_a_runway_request(spark, starter, landing_at_origin, la
         (9, "takeoff", "no_flight", None),
     ]
     asked = requests(spark, "runway", *({"plane_id": case[0], "runway_mode": case[1]} for case in cases))
-    decisions = assign_runways(asked, plane, pending, starter["runway"], landing_at_origin=landing_at_origin)
+    decisions = assign_runways(asked, plane, pending, seeded["runway"], landing_at_origin=landing_at_origin)
     assert tuples(decisions.orderBy("request_id"), "plane_id", "runway_mode", "outcome", "strip_id") == cases
 
 
-def test_successive_board_pages_hold_every_flight_once(spark, starter):
+def test_successive_board_pages_hold_every_flight_once(spark, seeded):
     times = [None, at(hours=1), NOON, NOON, None]
     board = flights(spark, *({"take_off_airport_id": 1, "planed_take_off_time": time} for time in times))
-    pages = [flight_board_page(board, starter["airport"], offset, page_size=2) for offset in (0, 2, 4)]
+    pages = [flight_board_page(board, seeded["airport"], offset, page_size=2) for offset in (0, 2, 4)]
     assert [sorted(tuples(page, "board_position", "code_flight")) for page in pages] == [
         [(1, 3), (2, 4)],
         [(3, 2), (4, 1)],

@@ -115,10 +115,21 @@ def test_new_ids_follow_the_largest_through_appends_and_reopening(spark, data_di
     assert tables.largest_id("passenger") == 0
 
 
-def test_a_missing_table_is_an_error_unless_jobs_create_it(spark, output_dir):
-    assert read_table(spark, output_dir, "dispatcher_responsibility").count() == 0
+def test_recent_ids_are_looked_for_only_in_folders_that_can_hold_them(spark, output_dir):
+    tables = Warehouse(spark, output_dir)
+    for first in (0, 10, 20):
+        tables.append("seen", spark.range(first, first + 10, numPartitions=1))
+    recent = tables.rows_from("seen", "id", 19)
+    assert (recent.count(), len(local_files(recent))) == (11, 2)
+    assert tables.rows_from("seen", "id", 30) is None
+
+
+def test_a_missing_table_is_an_error_unless_jobs_create_it(spark, tmp_path):
+    assert read_table(spark, str(tmp_path), "dispatcher_responsibility").count() == 0
     with pytest.raises(FileNotFoundError, match="no table flight"):
-        read_table(spark, output_dir, "flight")
+        read_table(spark, str(tmp_path), "flight")
+    with pytest.raises(FileNotFoundError, match="no folder"):
+        read_table(spark, str(tmp_path / "mistyped"), "dispatcher_responsibility")
 
 
 def test_older_rows_gain_nullable_and_default_columns_but_not_required_ones(spark, output_dir):

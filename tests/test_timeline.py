@@ -50,10 +50,10 @@ def scanned_by_hand(rows: list[tuple]) -> list[dict]:
 
 @pytest.mark.parametrize("session", ["spark", "splitting_spark"])
 def test_running_values_equal_a_loop_over_each_key(request, session, rows):
+    table = literal_rows(request.getfixturevalue(session), SCHEMA, rows)
     of_value = ("previous", "following", "latest", "latest_before", "maximum_before", "total", "key_total")
     columns = {name: getattr(running, name)("value") for name in of_value}
     columns |= {"count": running.count(F.col("value") > 0), "position": running.position()}
-    table = literal_rows(request.getfixturevalue(session), SCHEMA, rows)
     scanned = scan(table, ["key"], ["time", "id"], **columns)
     assert_same_rows(records(scanned.drop("key", "time", "value")), scanned_by_hand(rows))
 
@@ -74,9 +74,9 @@ def test_small_tables_are_not_split(spark, rows):
 @pytest.mark.parametrize(("copies", "merged_early"), [(1, False), (1500, True)])
 def test_copies_are_dropped_however_many_there_are(splitting_spark, rows, copies, merged_early):
     table = literal_rows(splitting_spark, SCHEMA, rows + rows[:300] + [rows[0]] * copies)
-    timeline = Timeline.of(table, ["key"], ["time", "id"])
+    timeline = Timeline.of(table, ["key"], ["time", "id"], copies_by="id")
     assert timeline.hot.has_long_ties == merged_early
-    assert tuples(timeline.tidy(timeline.drop_copies(table, "id")).orderBy("id")) == rows
+    assert tuples(timeline.tidy(timeline.drop_copies(table)).orderBy("id")) == rows
 
 
 def test_a_whole_table_is_numbered_without_gaps(splitting_spark):
