@@ -4,6 +4,8 @@ import math
 import re
 from collections import Counter
 from datetime import timedelta
+from functools import partial
+from itertools import product
 from statistics import mean
 
 import pytest
@@ -14,6 +16,7 @@ from airside.plans.synthetic.database import Sizes, audit, run_generate_test_dat
 from airside.plans.synthetic.generator import NOW, Generator
 from airside.sources.warehouse import Warehouse
 from airside.vocabulary import PLANE_STATES
+from tests.support.reruns import side_by_side
 from tests.support.tables import assert_same_rows, records, tuples
 
 
@@ -25,20 +28,30 @@ def differences(rows: list[dict], start: str, end: str, unit: str) -> set[float]
     return {(row[end] - row[start]) / timedelta(**{unit: 1}) for row in rows}
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def generated(spark, splitting_spark, awkward_dir):
-    """Runs a generator in two sessions that split the work differently, and returns the rows they agree on."""
+    """Looks up the rows on which a generator agrees in two sessions that split the work differently."""
+    options = {
+        samples.run_generate_flights: {"size": 3000},
+        samples.run_generate_maintenance_history: {},
+        samples.run_generate_tickets_and_passengers: {},
+        samples.run_generate_plane_positions: {},
+    }
 
-    def generate(job, **options) -> list[dict]:
-        rows = records(job(spark, awkward_dir, **options))
-        assert_same_rows(records(job(splitting_spark, awkward_dir, **options)), rows)
-        return rows
+    def generate(job, session) -> list[dict]:
+        return records(job(session, awkward_dir, **options[job]))
 
-    return generate
+    finished = side_by_side({case: partial(generate, *case) for case in product(options, (spark, splitting_spark))})
+
+    def agreed_rows(job) -> list[dict]:
+        assert_same_rows(finished[job, splitting_spark].result(), finished[job, spark].result())
+        return finished[job, spark].result()
+
+    return agreed_rows
 
 
 def test_flights_cover_their_ranges_and_refer_to_existing_rows(generated, awkward):
-    flights = generated(samples.run_generate_flights, size=3000)
+    flights = generated(samples.run_generate_flights)
     assert len(values(flights, "code_flight")) == 3000
     assert values(flights, "plane_id") == values(awkward["plane"], "plane_id")
     assert values(flights, "employee_id") == values(awkward["employee"], "employee_id")

@@ -4,11 +4,9 @@ import math
 
 import pytest
 
-from airside.plans.integrity.deletion import run_cascade_delete_lookups, run_restricted_delete
+from airside.plans.integrity.deletion import run_cascade_delete_lookups
 from airside.plans.loading.archiving import run_archive_flights
-from airside.plans.loading.bookings import run_load_passengers, run_load_tickets
-from airside.plans.loading.hires import run_load_new_employees
-from airside.plans.loading.lookups import run_seed_staff_duties
+from airside.plans.loading.bookings import run_load_tickets
 from airside.plans.loading.positions import run_load_plane_positions
 from airside.plans.loading.rebuild import run_rebuild_database
 from airside.plans.loading.strip_log import run_resolve_strip_log_airports
@@ -17,13 +15,15 @@ from airside.plans.reports.publication import run_publish_reports
 from airside.schema import LOOKUP_TABLES, TABLES
 from airside.sources.archive import FlightArchive
 from tests.support.one_at_a_time import by_key
+from tests.support.reruns import run_twice
 from tests.support.tables import NOON, assert_same_rows, defined_rows, records, stored, tuples, write_folder
 
 
-def twice(job, spark, data_dir: str, output_dir: str) -> list[dict]:
-    first, second = (records(job(spark, data_dir, output_dir)) for _ in range(2))
-    assert_same_rows(second, first)
-    return second
+@pytest.fixture(scope="module")
+def rerun(spark, awkward_dir, tmp_path_factory):
+    loads = ("load_passengers", "load_tickets", "load_plane_positions", "load_new_employees")
+    jobs = {job: {} for job in (*loads, "restricted_delete", "seed_staff_duties")}
+    return run_twice(spark, awkward_dir, tmp_path_factory.mktemp("reruns"), jobs)
 
 
 def as_rows_of(name: str, rows: list[dict]) -> list[dict]:
@@ -33,21 +33,19 @@ def as_rows_of(name: str, rows: list[dict]) -> list[dict]:
 @pytest.mark.parametrize(
     ("job", "feed", "target", "quarantine"),
     [
-        (run_load_tickets, "booking", "flight_ticket", "ticket_line_quarantine"),
-        (run_load_passengers, "booking", "passenger", "passenger_line_quarantine"),
-        (run_load_plane_positions, "plane_update", "plane_position", "position_report_quarantine"),
-        (run_load_new_employees, "ops_request", "employee", "hire_quarantine"),
+        ("load_tickets", "booking", "flight_ticket", "ticket_line_quarantine"),
+        ("load_passengers", "booking", "passenger", "passenger_line_quarantine"),
+        ("load_plane_positions", "plane_update", "plane_position", "position_report_quarantine"),
+        ("load_new_employees", "ops_request", "employee", "hire_quarantine"),
     ],
 )
-def test_a_load_writes_its_accepted_rows_once_and_quarantines_the_rest(
-    spark, awkward_dir, awkward, output_dir, job, feed, target, quarantine
-):
+def test_a_load_writes_its_accepted_rows_once_and_quarantines_the_rest(rerun, awkward, job, feed, target, quarantine):
     (key,) = TABLES[feed].key
-    delivered, decisions = by_key(awkward[feed], key), twice(job, spark, awkward_dir, output_dir)
+    delivered, decisions = by_key(awkward[feed], key), rerun(job).rows
     accepted = [{**delivered[row[key]], **row} for row in decisions if row["outcome"] in ("loaded", "hired")]
-    assert_same_rows(stored(spark, output_dir, target), awkward.get(target, []) + as_rows_of(target, accepted))
+    assert_same_rows(rerun(job).table(target), awkward.get(target, []) + as_rows_of(target, accepted))
 
-    set_aside = [(row[key], row["outcome"]) for row in stored(spark, output_dir, quarantine) + accepted]
+    set_aside = [(row[key], row["outcome"]) for row in rerun(job).table(quarantine) + accepted]
     assert sorted(set_aside) == sorted((row[key], row["outcome"]) for row in decisions)
 
 
@@ -66,9 +64,8 @@ def test_position_keys_are_equal_across_planes_nulls_nans_and_signs_of_zero(spar
     assert outcomes == [("loaded",), ("exists",)] * 3
 
 
-def test_seeding_again_adds_no_lookup_rows(spark, awkward_dir, output_dir):
-    run_seed_staff_duties(spark, awkward_dir, output_dir)
-    assert [len(stored(spark, output_dir, name)) for name in LOOKUP_TABLES] == [3, 4, 4]
+def test_seeding_again_adds_no_lookup_rows(rerun):
+    assert [len(rerun("seed_staff_duties").table(name)) for name in LOOKUP_TABLES] == [3, 4, 4]
 
 
 def test_a_rebuild_names_each_fault_cascades_and_drops_the_old_database(spark, awkward, tmp_path, output_dir):
@@ -102,7 +99,8 @@ def test_a_resolved_log_resolves_to_itself(spark, awkward_dir, output_dir):
 
 
 def test_the_archive_holds_every_flight_once_and_unchanged(spark, awkward_dir, awkward, output_dir):
-    twice(run_archive_flights, spark, awkward_dir, output_dir)
+    for _ in range(2):
+        run_archive_flights(spark, awkward_dir, output_dir)
     archived = FlightArchive(spark, f"{output_dir}/flight_archive").read()
     assert_same_rows(records(archived.drop("flight_month")), awkward["flight"])
 
@@ -120,13 +118,13 @@ def test_a_new_edition_replaces_the_reports(spark, awkward_dir, output_dir):
         assert_same_rows(stored(spark, output_dir, name), defined_rows(awkward_dir, name))
 
 
-def test_deletions_remove_only_the_rows_reported_as_deleted(spark, awkward_dir, awkward, output_dir):
-    decisions = twice(run_restricted_delete, spark, awkward_dir, output_dir)
+def test_deletions_remove_only_the_rows_reported_as_deleted(rerun, awkward):
+    result = rerun("restricted_delete")
     for name in ("plane", "employee"):
-        deleted = {row["row_key"] for row in decisions if (row["table_name"], row["outcome"]) == (name, "deleted")}
+        deleted = {row["row_key"] for row in result.rows if (row["table_name"], row["outcome"]) == (name, "deleted")}
         assert deleted
         survivors = [row for row in awkward[name] if row[f"{name}_id"] not in deleted]
-        assert_same_rows(stored(spark, output_dir, name), survivors)
+        assert_same_rows(result.table(name), survivors)
 
 
 def test_trial_deletions_of_lookups_store_what_would_survive(spark, tmp_path, output_dir):

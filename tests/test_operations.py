@@ -4,33 +4,41 @@ import pytest
 
 from airside.plans.operations import cycle
 from airside.plans.operations.airports_nearby import run_backfill_base_airport
-from airside.plans.operations.closing import run_close_responsibilities, run_close_runway_holds
-from airside.plans.operations.dispatcher_assignment import run_assign_dispatchers
 from airside.plans.operations.plane_updates import run_apply_plane_updates
-from airside.plans.operations.runway_assignment import run_assign_runways
-from airside.plans.operations.runway_guard import run_apply_runway_updates
-from airside.plans.operations.runway_release import run_release_runways
 from airside.plans.operations.runway_replay import run_replay_runway_calls
 from airside.schema import CORE_TABLES, TABLES
 from airside.sources.warehouse import Warehouse
 from tests.support import one_at_a_time
+from tests.support.reruns import run_twice
 from tests.support.tables import NOON, assert_same_rows, at, records, stored, tuples, write_folder
 
 
+@pytest.fixture(scope="module")
+def rerun(spark, awkward_dir, tmp_path_factory):
+    jobs = {
+        "release_runways": {},
+        "assign_runways": {"landing_at_origin": True},
+        "assign_dispatchers": {},
+        "apply_runway_updates": {},
+        "close_runway_holds": {},
+        "close_responsibilities": {},
+    }
+    return run_twice(spark, awkward_dir, tmp_path_factory.mktemp("reruns"), jobs)
+
+
 def test_the_backfill_changes_nothing_but_the_base(spark, awkward_dir, awkward, output_dir):
     bases = dict(tuples(run_backfill_base_airport(spark, awkward_dir, output_dir), "plane_id", "base_airport_id"))
     expected = [{**plane, "base_airport_id": bases[plane["plane_id"]]} for plane in awkward["plane"]]
     assert_same_rows(stored(spark, output_dir, "plane"), expected)
 
 
-def test_updates_change_planes_log_and_runways_once_however_often_they_run(spark, awkward_dir, awkward, output_dir):
-    for _ in range(2):
-        run_release_runways(spark, awkward_dir, output_dir)
+def test_updates_change_planes_log_and_runways_once_however_often_they_run(rerun, awkward):
+    written = rerun("release_runways").table
     planes, arrivals, released = one_at_a_time.update_planes(awkward, order=("event_time", "seq"))
     runways = [{**row, "status": "free"} if row["strip_id"] in released else row for row in awkward["runway"]]
     assert runways != awkward["runway"]
-    assert_same_rows(stored(spark, output_dir, "plane"), planes)
-    assert_same_rows(stored(spark, output_dir, "runway"), runways)
+    assert_same_rows(written("plane"), planes)
+    assert_same_rows(written("runway"), runways)
 
     updates = one_at_a_time.by_key(awkward["plane_update"], "seq")
     entries = [
@@ -43,8 +51,8 @@ def test_updates_change_planes_log_and_runways_once_however_often_they_run(spark
         }
         for note_id, seq in enumerate(arrivals, start=max(row["note_id"] for row in awkward["status_log"]) + 1)
     ]
-    assert_same_rows(stored(spark, output_dir, "status_log"), awkward["status_log"] + entries)
-    reasons = {row["outcome"] for row in stored(spark, output_dir, "plane_update_quarantine")}
+    assert_same_rows(written("status_log"), awkward["status_log"] + entries)
+    reasons = {row["outcome"] for row in written("plane_update_quarantine")}
     assert reasons == {"unknown_plane", "missing_coordinates", "invalid_state"}
 
 
@@ -62,19 +70,17 @@ def test_a_later_run_applies_new_updates_and_sets_overtaken_ones_aside(spark, tm
     assert (rejected["seq"], rejected["outcome"]) == (3, "late")
 
 
-def test_runway_updates_keep_statuses_and_give_reasons_for_refusals(spark, awkward_dir, awkward, output_dir):
-    first, second = (records(run_apply_runway_updates(spark, awkward_dir, output_dir)) for _ in range(2))
-    assert_same_rows(second, first)
-    before, after = ({row["strip_id"]: row["status"] for row in rows} for rows in (awkward["runway"], second))
+def test_runway_updates_keep_statuses_and_give_reasons_for_refusals(rerun, awkward):
+    result = rerun("apply_runway_updates")
+    before, after = ({row["strip_id"]: row["status"] for row in rows} for rows in (awkward["runway"], result.rows))
     assert after == before
-    reasons = {row["outcome"] for row in stored(spark, output_dir, "runway_update_quarantine")}
+    reasons = {row["outcome"] for row in result.table("runway_update_quarantine")}
     assert reasons == {"unknown_strip", "status_change_forbidden", "missing_coordinates", "unknown_airport"}
 
 
-def test_dispatchers_are_assigned_once_as_if_one_at_a_time(spark, awkward_dir, awkward, output_dir):
-    for _ in range(2):
-        run_assign_dispatchers(spark, awkward_dir, output_dir)
-    assert_same_rows(stored(spark, output_dir, "dispatcher_responsibility"), one_at_a_time.assign_dispatchers(awkward))
+def test_dispatchers_are_assigned_once_as_if_one_at_a_time(rerun, awkward):
+    written = rerun("assign_dispatchers").table("dispatcher_responsibility")
+    assert_same_rows(written, one_at_a_time.assign_dispatchers(awkward))
 
 
 def test_the_responsibility_table_is_created_if_absent(spark, tmp_path, output_dir):
@@ -88,13 +94,11 @@ def test_the_responsibility_table_is_created_if_absent(spark, tmp_path, output_d
     assert tuple(row.values()) == (1, 7, 1, 1, NOON, None)
 
 
-def test_flights_and_log_agree_with_serving_a_batch_one_at_a_time(spark, awkward_dir, awkward, output_dir):
-    for _ in range(2):
-        run_assign_runways(spark, awkward_dir, output_dir, landing_at_origin=True)
+def test_flights_and_log_agree_with_serving_a_batch_one_at_a_time(rerun, awkward):
     calls, flights, log = one_at_a_time.assign_runways(awkward, at_origin=True)
     assert {call["runway_mode"] for call in calls} == {"takeoff", "landing"}
-    assert_same_rows(stored(spark, output_dir, "flight"), flights)
-    assert_same_rows(stored(spark, output_dir, "strip_log"), log)
+    assert_same_rows(rerun("assign_runways").table("flight"), flights)
+    assert_same_rows(rerun("assign_runways").table("strip_log"), log)
 
 
 @pytest.mark.parametrize(("session", "events_per_wave"), [("spark", 10_000), ("splitting_spark", 25)])
@@ -128,16 +132,15 @@ def test_a_replayed_call_shortens_the_queue_of_another_airport(spark, tmp_path):
 @pytest.mark.parametrize(
     ("job", "name", "end"),
     [
-        (run_close_runway_holds, "strip_log", "let_go_time"),
-        (run_close_responsibilities, "dispatcher_responsibility", "end_time"),
+        ("close_runway_holds", "strip_log", "let_go_time"),
+        ("close_responsibilities", "dispatcher_responsibility", "end_time"),
     ],
 )
-def test_closing_fills_only_open_ends_and_only_once(spark, awkward_dir, awkward, output_dir, job, name, end):
+def test_closing_fills_only_open_ends_and_only_once(rerun, awkward, job, name, end):
     (key,) = TABLES[name].key
-    first, second = (sorted(tuples(job(spark, awkward_dir, output_dir), key, end)) for _ in range(2))
-    assert second == first
-    expected = [{**row, end: row[end] or dict(first).get(row[key])} for row in awkward[name]]
-    assert_same_rows(stored(spark, output_dir, name), expected)
+    closed = {row[key]: row[end] for row in rerun(job).rows}
+    expected = [{**row, end: row[end] or closed.get(row[key])} for row in awkward[name]]
+    assert_same_rows(rerun(job).table(name), expected)
 
 
 def test_a_cycle_stopped_after_every_stage_ends_like_an_unbroken_one(spark, awkward_dir, tmp_path, monkeypatch):
