@@ -2,14 +2,14 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.functions.columns import any_of, differs
 from airside.operators.keyed import union_all
 from airside.sources.scratch import materialize
 
-# Few descents through random hashes are longer than this, so more steps would save no passes.
+# Few walks are still descending after this many steps, so more steps would save no passes.
 _FURTHER_STEPS = 3
 
 
@@ -37,9 +37,9 @@ def lowest_costs(
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as columns ``node`` and ``neighbour``.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into a nearby
-    node with a lower hash. The graph shrinks by a constant factor per pass even if it is one long
-    chain, and no neighbourhood is ever gathered in one place.
+    Uses randomised contraction (compare Bögeholz, Brand and Todor, 2020): every node merges into a
+    nearby node with a low hash. The graph shrinks by a constant factor per pass, be it one long
+    chain or one huge star, and no neighbourhood is ever gathered in one place.
 
     Returns:
         ``node`` and ``component`` for each node that has a neighbour other than itself. The label
@@ -59,14 +59,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``leader``: where a few steps to the neighbour with the lowest hash, if that is lower, end."""
-    member = F.explode(F.array("node", "neighbour")).alias("member")
-    lowest = F.min_by("member", F.xxhash64(F.lit(seed), "member"))
-    leaders = materialize(edges.select("node", member).groupBy("node").agg(lowest.alias("leader")))
-    step = leaders.toDF("leader", "next")
+    """Each node's ``leader``, found by stepping a few times to the neighbour with the lowest hash.
+
+    Such a walk soon bounces between two nodes, and the one with the lower hash leads.
+    """
+
+    def hashed(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    steps = materialize(edges.groupBy("node").agg(F.min_by("neighbour", hashed("neighbour")).alias("here")))
+    walks = steps
     for _ in range(_FURTHER_STEPS):
-        leaders = leaders.join(step, "leader").select("node", F.col("next").alias("leader"))
-    return materialize(leaders)
+        walks = walks.select("node", F.col("here").alias("before")).join(steps.toDF("before", "here"), "before")
+    leader = F.when(hashed("before") < hashed("here"), F.col("before")).otherwise(F.col("here"))
+    return materialize(walks.select("node", leader.alias("leader")))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

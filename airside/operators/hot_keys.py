@@ -54,7 +54,9 @@ class HotKeys:
             further = block + 2**bit
             reached = F.try_element_at("_cuts", further) <= place
             rows = rows.withColumn(self.block, F.when(reached, further).otherwise(block))
-        return rows.drop("_cuts")
+        # The explode changes no row. It stops the optimizer from tracing the block back through the
+        # steps and inlining them, which would triple the expression with every step.
+        return rows.drop("_cuts").withColumn(self.block, F.explode(F.array(block)))
 
     def once_per_block(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every block of its key."""
@@ -120,7 +122,7 @@ def _sample_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str], hot_r
         .groupBy(*by)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
         .where(F.array_size("_cuts") >= _BLOCKS_PER_PARTITION)
-        .withColumn("_tied", F.array_size(F.array_distinct("_cuts")) < F.array_size("_cuts"))
+        .withColumn("_tied", F.array_max(F.transform("_cuts", lambda cut, index: cut == F.get("_cuts", index + 1))))
     )
 
 

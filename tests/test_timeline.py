@@ -1,6 +1,7 @@
 """Splitting hot keys changes how the work is spread, and never the result."""
 
 import random
+from dataclasses import replace
 from itertools import groupby
 
 import pytest
@@ -67,6 +68,14 @@ def test_no_block_is_larger_than_an_average_partition(splitting_spark, rows):
     assert not hot.has_long_ties
 
 
+def test_planning_stays_quick_with_as_many_cuts_as_a_large_cluster_needs(splitting_spark, rows):
+    table = literal_rows(splitting_spark, SCHEMA, rows)
+    timeline = Timeline.of(table, ["key"], ["time", "id"])
+    deep = replace(timeline, hot=replace(timeline.hot, most_cuts=100_000))
+    numbered = deep.scan(table, position=running.position())
+    assert sorted(tuples(numbered, "id", "position")) == sorted((r["id"], r["position"]) for r in scanned_by_hand(rows))
+
+
 def test_small_tables_are_not_split(spark, rows):
     assert Timeline.of(literal_rows(spark, SCHEMA, rows), ["key"], ["time", "id"]).hot is None
 
