@@ -3,19 +3,19 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType
 from typing import get_args, get_origin
 
-from airside.jobs import all_jobs
+from airside.jobs import Job, all_jobs
 from airside.plans.synthetic.database import Sizes
 from airside.session import build_session
 
 _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, Sizes: Sizes.parse}
 
 
-def _parameters(job: Callable) -> list[inspect.Parameter]:
+def _parameters(job: Job) -> list[inspect.Parameter]:
     """The parameters after the session."""
     return list(inspect.signature(job).parameters.values())[1:]
 
@@ -38,11 +38,11 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One sub-command per job."""
-    parser = argparse.ArgumentParser(prog="airside", description="Airport-operations jobs on Apache Spark.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """One sub-command per job; by default, per airport-operations job."""
+    parser = argparse.ArgumentParser(prog="airside", description="Data jobs on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in _parameters(job):
@@ -52,13 +52,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, and save or print its result."""
-    arguments = build_parser().parse_args(argv)
+    jobs = jobs or all_jobs()
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("airside").setLevel(logging.INFO)
 
-    job = all_jobs()[arguments.job]
+    job = jobs[arguments.job]
     values = {parameter.name: getattr(arguments, parameter.name) for parameter in _parameters(job)}
     result = job(build_session(f"airside {arguments.job}"), **values)
     if arguments.save:

@@ -4,26 +4,23 @@ import importlib
 import inspect
 import pkgutil
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cache
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from airside import plans, streaming
 
+Job = Callable[..., DataFrame]
+
 _ENTRY_POINT_PREFIX = "run_"
 _INCLUDE = re.compile(r"\$\{(\w+)(?:: ([^}]*))?\}")
 
 
-@cache
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every ``run_<job>`` function of the batch and streaming packages, by job name."""
-    modules = [
-        importlib.import_module(found.name)
-        for package in (plans, streaming)
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
-    ]
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """The ``run_<job>`` functions of some modules, by job name."""
     jobs = {
         name.removeprefix(_ENTRY_POINT_PREFIX): function
         for module in modules
@@ -33,6 +30,16 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(jobs.items()))
 
 
+@cache
+def all_jobs() -> dict[str, Job]:
+    """Every job of the batch and streaming packages, by name."""
+    return jobs_in(
+        importlib.import_module(found.name)
+        for package in (plans, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    )
+
+
 @cache
 def _sql_files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}

@@ -1,15 +1,28 @@
-"""A many-to-many join in which no key's pairs pile up in one task."""
+"""Joins in which no key's rows or pairs pile up in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airside.functions.columns import ColumnOrName
+from airside.operators.hot_keys import shuffle_partitions
 from airside.sources.scratch import materialize
 
 MEMBERS_PER_SHARE = 256
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: ColumnOrName) -> DataFrame:
+    """Left join to a table that holds no key twice, with the rows of each key spread over all tasks.
+
+    A table row is repeated only for the salts that its key's rows have, so rare keys cost no more
+    than usual. ``rows`` is read twice, and ``spread_by`` should differ between the rows of a key.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+    wanted = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(wanted, [key, "_salt"], "left").drop("_salt")
+
+
 def join_crowded(rows: DataFrame, members: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join that deals the rows of a key with many members into shares, each meeting all of those members.
 

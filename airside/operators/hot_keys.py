@@ -84,7 +84,7 @@ def find_hot_keys(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> H
     """The hot keys as a sample shows them, or ``None`` if there are none."""
     spark, size = rows.sparkSession, rows.count()
     floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    hot_rows = max(floor, size // _shuffle_partitions(spark))
+    hot_rows = max(floor, size // shuffle_partitions(spark))
     if size <= hot_rows:
         return None
 
@@ -105,7 +105,8 @@ def find_hot_keys(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> H
     )
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before adaptive execution merges any."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
