@@ -2,6 +2,7 @@
 
 Most of the deviation is the departure delay, which is known by then. A linear model learns the rest,
 the time made up or lost in the air, from the schedule's slack and the prevailing wind along the route.
+Its Huber loss keeps recording errors, such as a landing before its take-off, from bending the fit.
 """
 
 from datetime import datetime
@@ -13,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.functions.columns import known, or_zero
-from airside.functions.geo import clamped
 from airside.functions.times import MINUTE, instant, minutes_between
 from airside.plans.flights import arrival_delay, departure_delay, is_completed, is_planned, with_route
 from airside.plans.models.evaluation import CUTOFF, store_with_scores
@@ -21,14 +21,13 @@ from airside.sources.warehouse import publishing
 
 PREDICTIONS_TABLE = "arrival_prediction"
 
-# Recording errors, such as a landing before its take-off, are pulled in to these quantiles for training.
-_TARGET_QUANTILES = [0.02, 0.98]
 _RIDGE = 0.01
-_LONGEST_PLAN_MINUTES = 24 * 60.0
+# Spark asks for a number of steps; with this one only convergence ends the fit.
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 def _features() -> dict[str, Column]:
-    planned = clamped(minutes_between("planed_take_off_time", "planed_landing_time"), 0.0, _LONGEST_PLAN_MINUTES)
+    planned = minutes_between("planed_take_off_time", "planed_landing_time")
     has_route = known("distance_km")
     eastward = F.signum(F.sin(F.radians(F.col("destination.longitude") - F.col("origin.longitude"))))
     return {
@@ -54,12 +53,13 @@ def predict_arrival_deviation(flight: DataFrame, airport: DataFrame, cutoff: dat
     upcoming = flights.where(F.col("actual_take_off_time") >= instant(cutoff))
 
     lost_in_air = F.col("actual_deviation") - F.col("departure_delay")
-    baseline, bounds = past.agg(F.avg("actual_deviation"), F.percentile_approx(lost_in_air, _TARGET_QUANTILES)).first()
-    if bounds is None:
+    (baseline,) = past.agg(F.avg("actual_deviation")).first()
+    if baseline is None:
         predicted = upcoming.withColumn("prediction", F.lit(0.0))
     else:
-        stages = [VectorAssembler(inputCols=list(features), outputCol="features"), LinearRegression(regParam=_RIDGE)]
-        model = Pipeline(stages=stages).fit(past.withColumn("label", clamped(lost_in_air, *bounds)))
+        regression = LinearRegression(loss="huber", regParam=_RIDGE, maxIter=_UNTIL_CONVERGED)
+        stages = [VectorAssembler(inputCols=list(features), outputCol="features"), regression]
+        model = Pipeline(stages=stages).fit(past.withColumn("label", lost_in_air))
         predicted = model.transform(upcoming)
     return predicted.select(
         "code_flight",

@@ -22,14 +22,15 @@ HORIZON_DAYS = 14
 
 # Whole weeks, so that every weekday has the same weight.
 _LEVEL_DAYS = 4 * 7
-_PATTERN_DAYS = 26 * 7
+# All earlier weeks inform the weekday pattern, but one of this age counts only half.
+_HALF_LIFE_WEEKS = 26
 # A pattern is trusted half-way when it rests on this many departures per weekday.
 _PRIOR_DEPARTURES = 200
 
 
 def _weekday_counts() -> Column:
-    """Aggregate: an array of the departures on each weekday, Monday first."""
-    on_weekday = [F.when(F.weekday("day") == weekday, F.col("count")) for weekday in range(7)]
+    """Aggregate: an array of the ``weighted`` departures on each weekday, Monday first."""
+    on_weekday = [F.when(F.weekday("day") == weekday, F.col("weighted")) for weekday in range(7)]
     return F.array(*(or_zero(F.sum(count)) for count in on_weekday))
 
 
@@ -45,18 +46,20 @@ def forecast_airport_departures(
 ) -> DataFrame:
     """Forecast and actual departures of every airport on each UTC day from ``first_day`` on.
 
-    Only earlier departures inform the forecast. ``baseline_departures`` is the plain mean of the last four weeks.
+    All earlier departures inform the forecast, and no others. ``baseline_departures`` is the plain
+    mean of the last four weeks.
     """
     age = F.date_diff(F.lit(first_day), "day")
     daily = materialize(
         departures(flight.where(known("actual_take_off_time")))
         .withColumn("day", utc_date("actual_take_off_time"))
-        .where(age.between(1 - days, _PATTERN_DAYS))
+        .where(age > -days)
         .groupBy("airport_id", "day")
         .count()
         .transform(at_known_airports, airport)
     )
-    past = daily.where(age > 0)
+    fading = F.pow(0.5, F.floor((age - 1) / 7) / _HALF_LIFE_WEEKS)
+    past = daily.where(age > 0).withColumn("weighted", F.col("count") * fading)
     level = F.sum(F.when(age <= _LEVEL_DAYS, F.col("count"))) / _LEVEL_DAYS
     profiles = past.groupBy("airport_id").agg(level.alias("level"), _weekday_counts().alias("own_week"))
 

@@ -23,7 +23,6 @@ TYPES = 5
 
 _SIZE = ("width", "plane_length", "height")
 _RUNS = 16
-_MAX_STEPS = 20
 # Refining stops when a step lowers the best run's error by less than this share.
 _MIN_GAIN = 0.001
 
@@ -98,12 +97,11 @@ def size_centres(plane: DataFrame, types: int = TYPES) -> list[Centre]:
     """The centres of the size types, by rising width; fewer than ``types`` if there are fewer distinct sizes."""
     sizes = materialize(plane.groupBy(*_SIZE).count())
     steps = _refine(sizes, _seed(sizes, types), types)
-    for _ in range(_MAX_STEPS):
+    while True:
         error_before = steps[0].error
         steps = _refine(sizes, [step.means for step in steps], types)
         if steps[0].error >= error_before * (1 - _MIN_GAIN):
-            break
-    return steps[0].centres
+            return steps[0].centres
 
 
 def learn_plane_types(plane: DataFrame, types: int = TYPES) -> DataFrame:

@@ -88,10 +88,11 @@ def _norms(stages: DataFrame) -> DataFrame:
 
 
 def score_track_anomalies(plane_update: DataFrame, flight: DataFrame, airport: DataFrame) -> DataFrame:
-    """Every flight with sound airborne fixes on a known route, ranked from the most unusual.
+    """Every flight with airborne fixes on a known route, ranked from the most unusual.
 
     A measure's score is the root mean square, over the stages, of its distance from the norm in usual
     spreads, so about 1 is ordinary. ``anomaly_score`` is the highest of the three, and ``cause`` names it.
+    A flight whose fixes are all faulty has null scores and ranks last.
     """
     stages = materialize(_flight_stages(plane_update, flight, airport))
 
@@ -105,10 +106,9 @@ def score_track_anomalies(plane_update: DataFrame, flight: DataFrame, airport: D
         stages.join(materialize(_norms(stages)), [*ROUTE, "stage"])
         .groupBy("code_flight", "plane_id", *ROUTE)
         .agg(F.sum("fixes").alias("fixes"), F.sum("faulty_fixes").alias("faulty_fixes"), *map(score, _LEAST_SPREADS))
-        .withColumns({"anomaly_score": worst["score"], "cause": worst["cause"]})
-        .where(known("anomaly_score"))
+        .withColumns({"anomaly_score": worst["score"], "cause": F.when(known(worst["score"]), worst["cause"])})
     )
-    keyed = scored.withColumn("oddest_first", -F.col("anomaly_score"))
+    keyed = scored.withColumn("oddest_first", F.coalesce(-F.col("anomaly_score"), F.lit(float("inf"))))
     return scan_table(keyed, ["oddest_first", "code_flight"], anomaly_rank=running.position()).drop("oddest_first")
 
 

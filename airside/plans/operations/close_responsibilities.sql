@@ -1,4 +1,5 @@
-SELECT responsibility_id, actual_landing_time AS end_time, code_flight
-FROM dispatcher_responsibility r JOIN flight USING (plane_id)
-WHERE r.end_time IS NULL AND ${micros: start_time, actual_landing_time} BETWEEN 0 AND 24 * 3600e6
+SELECT responsibility_id, actual_landing_time AS end_time, code_flight,
+       CASE WHEN code_flight IS NULL THEN 'no_movement' ELSE 'closed' END AS outcome
+FROM dispatcher_responsibility r LEFT JOIN flight f ON f.plane_id = r.plane_id AND actual_landing_time >= start_time
+WHERE r.end_time IS NULL
 QUALIFY row_number() OVER (PARTITION BY responsibility_id ORDER BY actual_landing_time, code_flight) = 1

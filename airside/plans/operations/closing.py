@@ -1,73 +1,90 @@
-"""Ending the open spans that assignments leave behind, once the flights show that they are over."""
+"""Ending the open spans that assignments leave behind, once the flights show that they are over.
+
+Every open span gets an ``outcome``: ``closed``, or the reason why it stays open. That is
+``no_start``, ``no_movement``, or ``too_late`` if the caller set a limit that the movement exceeds.
+"""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.functions.columns import known
+from airside.functions.columns import first_label, known
 from airside.functions.times import hours_between
 from airside.operators.asof import join_next
+from airside.operators.keyed import union_all
 from airside.plans.flights import is_landing, movements
 from airside.sources.changes import update_by_key
-from airside.sources.warehouse import publishing
-
-CLOSED_HOLDS_TABLE = "closed_runway_hold"
-CLOSED_RESPONSIBILITIES_TABLE = "closed_responsibility"
+from airside.sources.scratch import materialize
+from airside.sources.warehouse import Warehouse, publishing
 
-# A movement that comes later than this belongs to another assignment, so the span is left open for review.
-LONGEST_SPAN_HOURS = 24.0
+CLOSED = "closed"
 
 
-def _with_closing_movement(
-    spans: DataFrame, moves: DataFrame, by: list[str], order: tuple[str, str], within_hours: float
+def _closings(
+    spans: DataFrame, moves: DataFrame, by: list[str], columns: tuple[str, str, str], within_hours: float
 ) -> DataFrame:
-    """The spans that a movement of their key follows in time, with that as ``closed_by``."""
+    """Each span's first movement from its start on. ``columns`` names the spans' id, start and end."""
+    key, start, end = columns
     matched = join_next(
-        spans.where(known(order[0])),
+        spans.where(known(start)).select(key, start, *by),
         moves.select(*by, "time", "code_flight"),
         by=by,
-        row_order=order,
+        row_order=(start, key),
         event_order=("time", "code_flight"),
-        name="closed_by",
+        name="movement",
+    )
+    obstacles = {
+        "no_start": F.isnull(start),
+        "no_movement": F.isnull("movement"),
+        "too_late": hours_between(start, "movement.time") > within_hours,
+    }
+    outcome = first_label(obstacles, otherwise=CLOSED)
+    closing = F.when(outcome == CLOSED, F.col("movement"))
+    return union_all([matched, spans.where(F.isnull(start)).select(key)]).select(
+        key, closing["time"].alias(end), closing["code_flight"].alias("code_flight"), outcome.alias("outcome")
     )
-    return matched.where(hours_between(order[0], "closed_by.time") <= within_hours)
 
 
-def close_runway_holds(strip_log: DataFrame, flight: DataFrame, within_hours: float = LONGEST_SPAN_HOURS) -> DataFrame:
-    """The open holds whose plane has since moved on that runway, with the first such time and its flight."""
-    holds = strip_log.where(F.isnull("let_go_time"))
-    moves = movements(flight, "plane_id", "code_flight")
-    order = ("destination_time", "note_number")
-    closed = _with_closing_movement(holds, moves, ["plane_id", "strip_id"], order, within_hours)
-    return closed.select("note_number", F.col("closed_by.time").alias("let_go_time"), "closed_by.code_flight")
+def close_runway_holds(strip_log: DataFrame, flight: DataFrame, within_hours: float = math.inf) -> DataFrame:
+    """Every open hold, with the time and flight of its plane's next movement on that runway if that closes it."""
+    holds, moves = strip_log.where(F.isnull("let_go_time")), movements(flight, "plane_id", "code_flight")
+    columns = ("note_number", "destination_time", "let_go_time")
+    return _closings(holds, moves, ["plane_id", "strip_id"], columns, within_hours)
 
 
 def close_responsibilities(
-    dispatcher_responsibility: DataFrame, flight: DataFrame, within_hours: float = LONGEST_SPAN_HOURS
+    dispatcher_responsibility: DataFrame, flight: DataFrame, within_hours: float = math.inf
 ) -> DataFrame:
-    """The open responsibilities whose plane has since landed, with the first such time and its flight."""
+    """Every open responsibility, with the time and flight of its plane's next landing if that closes it."""
     duties = dispatcher_responsibility.where(F.isnull("end_time"))
     landings = movements(flight, "plane_id", "code_flight").where(is_landing())
-    closed = _with_closing_movement(duties, landings, ["plane_id"], ("start_time", "responsibility_id"), within_hours)
-    return closed.select("responsibility_id", F.col("closed_by.time").alias("end_time"), "closed_by.code_flight")
+    return _closings(duties, landings, ["plane_id"], ("responsibility_id", "start_time", "end_time"), within_hours)
+
+
+def _store_closings(warehouse: Warehouse, name: str, closings: DataFrame) -> DataFrame:
+    """End the closed spans in the table ``name``. Returns those closed by any run, and those still open."""
+    closings, is_closed = materialize(closings), F.col("outcome") == CLOSED
+    update_by_key(warehouse, name, closings.where(is_closed))
+    warehouse.append(f"{name}_closed", closings.where(is_closed))
+    warehouse.replace(f"{name}_open", closings.where(~is_closed))
+    return warehouse.read(f"{name}_closed").unionByName(warehouse.read(f"{name}_open"))
 
 
 def run_close_runway_holds(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, within_hours: float = LONGEST_SPAN_HOURS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, within_hours: float = math.inf
 ) -> DataFrame:
     """Fill in the release time of open runway assignments from the plane's next movement on that runway."""
     with publishing(spark, data_dir, output_dir) as warehouse:
-        tables = warehouse.read_all("strip_log", "flight")
-        warehouse.append(CLOSED_HOLDS_TABLE, close_runway_holds(**tables, within_hours=within_hours))
-        update_by_key(warehouse, "strip_log", warehouse.last_appended(CLOSED_HOLDS_TABLE))
-    return warehouse.read(CLOSED_HOLDS_TABLE)
+        closings = close_runway_holds(**warehouse.read_all("strip_log", "flight"), within_hours=within_hours)
+        return _store_closings(warehouse, "strip_log", closings)
 
 
 def run_close_responsibilities(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, within_hours: float = LONGEST_SPAN_HOURS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, within_hours: float = math.inf
 ) -> DataFrame:
     """Fill in the end of open dispatcher responsibilities from the plane's next landing."""
     with publishing(spark, data_dir, output_dir) as warehouse:
         tables = warehouse.read_all("dispatcher_responsibility", "flight")
-        warehouse.append(CLOSED_RESPONSIBILITIES_TABLE, close_responsibilities(**tables, within_hours=within_hours))
-        update_by_key(warehouse, "dispatcher_responsibility", warehouse.last_appended(CLOSED_RESPONSIBILITIES_TABLE))
-    return warehouse.read(CLOSED_RESPONSIBILITIES_TABLE)
+        closings = close_responsibilities(**tables, within_hours=within_hours)
+        return _store_closings(warehouse, "dispatcher_responsibility", closings)
