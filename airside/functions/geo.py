@@ -9,6 +9,10 @@ from airside.functions.columns import ColumnOrName, as_column
 
 EARTH_RADIUS_KM = 6371.0
 
+# The haversine of the angle from a to b with ("-", "sin"), and to the point opposite b with ("+", "cos").
+_SQL_SPREAD = """greatest(0D, least(1D, pow(sin(radians(b.latitude {} a.latitude) / 2), 2)
+    + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow({}(radians(b.longitude - a.longitude) / 2), 2)))"""
+
 _SQL_DISTANCE_FUNCTION = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION great_circle_km(
     a STRUCT<latitude: DOUBLE, longitude: DOUBLE>,
@@ -16,10 +20,10 @@ CREATE OR REPLACE TEMPORARY FUNCTION great_circle_km(
 ) RETURNS DOUBLE
 RETURN CASE WHEN NOT isnan(sin(a.latitude + a.longitude + b.latitude + b.longitude))
              AND a.latitude + a.longitude + b.latitude + b.longitude IS NOT NULL
-    THEN {2 * EARTH_RADIUS_KM}D * asin(sqrt(greatest(0D, least(1D,
-        pow(sin(radians(b.latitude - a.latitude) / 2), 2)
-        + cos(radians(a.latitude)) * cos(radians(b.latitude))
-          * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))))
+    THEN {2 * EARTH_RADIUS_KM}D * if(
+        abs(b.latitude - a.latitude) + abs(b.longitude - a.longitude) > 179 AND {_SQL_SPREAD.format("-", "sin")} > 0.5,
+        pi() / 2 - asin(sqrt({_SQL_SPREAD.format("+", "cos")})),
+        asin(sqrt({_SQL_SPREAD.format("-", "sin")})))
 END
 """
 
@@ -56,8 +60,11 @@ def great_circle_km(a: ColumnOrName, b: ColumnOrName) -> Column:
     (a_latitude, a_longitude), (b_latitude, b_longitude) = latitude_longitude(a), latitude_longitude(b)
     narrowing = F.cos(F.radians(a_latitude)) * F.cos(F.radians(b_latitude))
     spread = _haversine(b_latitude - a_latitude) + narrowing * _haversine(b_longitude - a_longitude)
-    # Rounding can push opposite points just past 1, where the arc sine is undefined.
-    half_angle = F.asin(F.sqrt(clamped(spread, 0.0, 1.0)))
+    # The arc sine loses half its digits near 1, so far points are measured from the opposite point instead.
+    rest = _haversine(b_latitude + a_latitude) + narrowing * F.pow(F.cos(F.radians(b_longitude - a_longitude) / 2), 2)
+    near, opposite = (F.asin(F.sqrt(clamped(value, 0.0, 1.0))) for value in (spread, rest))
+    may_be_opposite = F.abs(b_latitude - a_latitude) + F.abs(b_longitude - a_longitude) > 179
+    half_angle = F.when(may_be_opposite & (spread > 0.5), math.pi / 2 - opposite).otherwise(near)
     return F.when(is_finite(a) & is_finite(b), 2 * EARTH_RADIUS_KM * half_angle)
 
 
