@@ -24,9 +24,11 @@ def named_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of ``table`` whose key occurs in ``batch``.
 
     Spark cannot broadcast the left side of a left join, so looking up a small batch in a large table
-    would shuffle the table. Narrowed like this first, the table is only scanned.
+    would shuffle the table. Narrowed like this first, the table is only scanned, and the scan skips
+    whatever lies outside the batch's range of keys.
     """
-    return table.join(batch.select(key).distinct(), key, "left_semi").select(*table.columns)
+    in_range = table.where(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))
+    return in_range.join(batch.select(key).distinct(), key, "left_semi").select(*table.columns)
 
 
 def flag_matches(rows: DataFrame, table: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
@@ -91,12 +93,15 @@ def as_changes(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema), deleted.alias(DELETED))
 
 
-def apply_changes(target: DataFrame, changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """``target`` after successive sets of changes, each with at most one row per key (see ``as_changes``)."""
+def merge_changes(changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """One set of changes with the effect of successive ones, each with at most one row per key (see ``as_changes``)."""
+    if len(changes) == 1:
+        return changes[0]
     stacked = union_all(rows.withColumn("_set", F.lit(number)) for number, rows in enumerate(changes))
-    newest = stacked
-    if len(changes) > 1:
-        row = F.struct(*target.columns, DELETED)
-        newest = stacked.groupBy(*key).agg(last_by(row, "_set").alias("_row")).select("_row.*")
-    untouched = target.join(stacked, list(key), "left_anti").select(*target.columns)
-    return untouched.unionByName(newest.where(~F.col(DELETED)).select(*target.columns))
+    return stacked.groupBy(*key).agg(last_by(F.struct(*changes[0].columns), "_set").alias("_row")).select("_row.*")
+
+
+def apply_changes(target: DataFrame, changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """``target`` after successive sets of changes."""
+    untouched = target.join(union_all(changes), list(key), "left_anti").select(*target.columns)
+    return untouched.unionByName(merge_changes(changes, key).where(~F.col(DELETED)).select(*target.columns))

@@ -37,12 +37,12 @@ def new_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scope(spark: SparkSession) -> Iterator[None]:
-    """Free what is materialized inside the block when it ends, so that long-running streams leak nothing."""
+def scope(spark: SparkSession) -> Iterator[str]:
+    """A new folder for what is materialized inside the block. It goes when the block ends, so streams leak nothing."""
     folder = new_folder(spark)
     token = _open_scope.set(folder)
     try:
-        yield
+        yield folder
     finally:
         _open_scope.reset(token)
         system, location = files.resolve(spark, folder)

@@ -21,14 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airside.operators.keyed import DELETED, apply_changes, as_changes
+from airside.operators.keyed import DELETED, apply_changes, as_changes, merge_changes
 from airside.schema import TABLES
 from airside.sources import files, scratch
 from airside.sources.manifests import Manifests
 from airside.sources.tables import conform_schema, copy_path, literal_table, read_copy
 
-# Upserts store only the changed rows, until this many have piled up and the table is written anew.
-UPSERTS_BEFORE_REWRITE = 16
+# Upserts store only the changed rows. When this many have piled up they are merged with each other,
+# or into the table once they amount to the given share of it. So a rewrite is paid for by large changes.
+UPSERTS_BEFORE_MERGE = 16
+REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,9 @@ class Warehouse:
 
     Tables that were never written here are read from ``source``, which is remembered for later
     readers. Changes are queued and run as concurrent Spark jobs when their result is first needed.
+
+    Attributes:
+        notes: A few JSON values that are published with the tables.
     """
 
     def __init__(self, spark: SparkSession, root: str, source: str | None = None) -> None:
@@ -65,6 +70,7 @@ class Warehouse:
         if source is not None:
             origin = Warehouse.existing(spark, source)
             self._sources = [folder for folder in (origin.root, *origin._sources) if folder != self.root]
+            self.notes = origin.notes | self.notes
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -112,7 +118,13 @@ class Warehouse:
 
     def drop_all(self) -> None:
         """Forget every table that was written here. Their files stay, for readers of earlier versions."""
-        self._tables, self._queued = {}, {}
+        self._tables, self._queued, self.notes = {}, {}, {}
+
+    def pin(self, **parameters: object) -> None:
+        """Note parameters that the stored results depend on. Raises ``ValueError`` if an earlier run used others."""
+        for name, value in parameters.items():
+            if (pinned := self.notes.setdefault(name, value)) != value:
+                raise ValueError(f"the tables were made with {name}={pinned}; use a new output folder for {value}")
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Drop the table, if it exists, and create it anew with these rows."""
@@ -122,10 +134,13 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to the table. The first change to a table of the source copies that table here."""
         self._await(name)
-        self._queued[name] = partial(self._extend, name, _declared(rows, name))
+        if name in self._tables and self._tables[name].upserts:
+            self.upsert(name, _declared(rows, name))
+        else:
+            self._queued[name] = partial(self._extend, name, _declared(rows, name))
 
     def last_appended(self, name: str) -> DataFrame:
-        """The rows of the latest append, read from storage instead of being computed again."""
+        """The latest append to a table that only grows, read from storage instead of being computed again."""
         self._await(name)
         stored = self._tables[name]
         return self._load(stored.struct, stored.rows[-1:])
@@ -135,10 +150,13 @@ class Warehouse:
         table = TABLES[name]
         current, changes = self.read(name), as_changes(rows, table.struct)
         stored = self._tables.get(name)
-        if stored is None or len(stored.upserts) >= UPSERTS_BEFORE_REWRITE:
-            self.replace(name, apply_changes(current, [changes], table.key))
-        else:
+        if stored is not None and len(stored.upserts) < UPSERTS_BEFORE_MERGE:
             self._queued[name] = lambda: replace(stored, upserts=[*stored.upserts, self._save(name, changes)])
+        elif stored is not None and self._size(stored.upserts) < REWRITE_SHARE * self._size(stored.rows):
+            merged = merge_changes([*self._upserts(stored), changes], table.key)
+            self._queued[name] = lambda: replace(stored, upserts=[self._save(name, merged)])
+        else:
+            self.replace(name, apply_changes(current, [changes], table.key))
 
     def publish(self) -> None:
         """Make all changes visible at once. Fails if another job published since this one began."""
@@ -148,11 +166,12 @@ class Warehouse:
     def snapshot(self) -> dict:
         """Finish the queued writes and describe the tables as JSON, without publishing them."""
         self._run_queued()
-        return {"sources": self._sources, "tables": {name: asdict(t) for name, t in self._tables.items()}}
+        tables = {name: asdict(stored) for name, stored in self._tables.items()}
+        return {"sources": self._sources, "notes": self.notes, "tables": tables}
 
     def restore(self, snapshot: dict) -> None:
         """Continue from a snapshot."""
-        self._sources = snapshot.get("sources", [])
+        self._sources, self.notes = snapshot.get("sources", []), snapshot.get("notes", {})
         self._tables = {name: _Stored(**stored) for name, stored in snapshot.get("tables", {}).items()}
 
     def superseded_folders(self) -> list[str]:
@@ -194,7 +213,7 @@ class Warehouse:
 
     def _extend(self, name: str, rows: DataFrame) -> _Stored:
         stored = self._tables.get(name)
-        if stored is None or stored.upserts:
+        if stored is None:
             if (current := self._current(name)) is None:
                 return self._create(name, rows)
             stored = self._create(name, current)
@@ -208,6 +227,12 @@ class Warehouse:
     def _load(self, schema: StructType, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
 
+    def _upserts(self, stored: _Stored) -> list[DataFrame]:
+        return [self._load(stored.struct.add(DELETED, "boolean"), [folder]) for folder in stored.upserts]
+
+    def _size(self, folders: list[str]) -> int:
+        return sum(files.size_in_bytes(self.spark, f"{self.root}/{folder}") for folder in folders)
+
     def _current(self, name: str) -> DataFrame | None:
         places = chain([self], (Warehouse(self.spark, folder) for folder in self._sources))
         return next((rows for place in places if (rows := place._own(name)) is not None), None)
@@ -218,11 +243,7 @@ class Warehouse:
             has_copy = name in TABLES and files.exists(self.spark, copy_path(self.root, name))
             return read_copy(self.spark, self.root, name) if has_copy else None
         rows = self._load(stored.struct, stored.rows)
-        if not stored.upserts:
-            return rows
-        flagged = stored.struct.add(DELETED, "boolean")
-        changes = [self._load(flagged, [folder]) for folder in stored.upserts]
-        return apply_changes(rows, changes, TABLES[name].key)
+        return apply_changes(rows, self._upserts(stored), TABLES[name].key) if stored.upserts else rows
 
 
 def _declared(rows: DataFrame, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from airside.operators.keyed import DELETED
+from airside.operators.keyed import DELETED, named_by
 from airside.sources import scratch, warehouse
 from airside.sources.archive import FlightArchive
 from airside.sources.changes import append_with_identity
@@ -82,7 +82,7 @@ def test_the_latest_manifest_is_found_at_any_count(spark, output_dir):
 
 
 def test_upserts_store_only_changes_until_the_table_is_rewritten(spark, data_dir, output_dir, monkeypatch):
-    monkeypatch.setattr(warehouse, "UPSERTS_BEFORE_REWRITE", 3)
+    monkeypatch.setattr(warehouse, "UPSERTS_BEFORE_MERGE", 3)
     tables = Warehouse(spark, output_dir, data_dir)
     steps = [
         (runways(spark, (2, "busy")), [(1, "busy"), (2, "busy")], 1),
@@ -98,6 +98,27 @@ def test_upserts_store_only_changes_until_the_table_is_rewritten(spark, data_dir
         assert len({path.parent for path in local_files(tables.read("runway"))}) == folders
 
 
+def test_small_changes_and_lookups_leave_the_rest_of_a_large_table_alone(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(warehouse, "UPSERTS_BEFORE_MERGE", 2)
+    session = spark.newSession()
+    for setting in ("spark.sql.adaptive.enabled", "spark.sql.exchange.reuse"):
+        session.conf.set(setting, "false")
+    tables = Warehouse(session, output_dir)
+    tables.replace("flight_ticket", session.range(100_000, numPartitions=10).toDF("ticket_code"))
+    written = local_files(tables.read("flight_ticket"))
+    for code in range(3):
+        tables.upsert("flight_ticket", table(session, "flight_ticket", {"ticket_code": code, "code_flight": 7}))
+        tables.append("flight_ticket", table(session, "flight_ticket", {"ticket_code": -1 - code, "code_flight": 7}))
+    tickets = tables.read("flight_ticket")
+    assert written < local_files(tickets)
+    assert tuples(tickets.agg(F.count("*"), F.count("code_flight"))) == [(100_003, 6)]
+
+    found = named_by(tickets, table(session, "flight_ticket", {"ticket_code": 2}), "ticket_code")
+    assert found.collect() == [(2, 7)]
+    scans = found._jdf.queryExecution().executedPlan().collectLeaves()
+    assert sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())) < 11_000
+
+
 def test_a_row_appended_after_its_key_was_deleted_stays(spark, data_dir, output_dir):
     with publishing(spark, data_dir, output_dir) as tables:
         tables.append("runway", runways(spark, (2, "busy")))
