@@ -11,6 +11,12 @@ from airside.operators import running
 from airside.operators.timeline import Timeline, join_salted
 
 
+def time_span(rows: DataFrame, time: str, before: int = 0, after: int = 0) -> tuple[Column, Column]:
+    """The rows' earliest and latest time, widened, as literals that a scan of a stored table can skip files by."""
+    earliest, latest = rows.agg(F.min(F.unix_micros(time)) - before, F.max(F.unix_micros(time)) + after).first()
+    return F.timestamp_micros(F.lit(earliest).cast("long")), F.timestamp_micros(F.lit(latest).cast("long"))
+
+
 def with_spell_start(
     spans: DataFrame, timeline: Timeline, start: str, end: str, max_gap_micros: int = 0
 ) -> DataFrame:

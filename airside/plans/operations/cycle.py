@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airside.plans.operations import dispatcher_assignment, plane_updates, runway_assignment, runway_guard
 from airside.plans.operations.airports_nearby import backfill_bases
-from airside.plans.operations.runway_release import held_runways, release_runways
+from airside.plans.operations.runway_release import release_pending_runways
 from airside.sources.journal import Journal
 from airside.sources.manifests import Manifests
 from airside.sources.warehouse import Warehouse, publishing
@@ -32,9 +32,8 @@ def _update_planes(warehouse: Warehouse) -> DataFrame:
 
 
 def _release_runways(warehouse: Warehouse) -> DataFrame:
-    applied = plane_updates.JOURNAL.effective(warehouse.last_appended(plane_updates.JOURNAL.table))
-    releases = release_runways(warehouse, applied, held_runways(warehouse.read("flight")))
-    return _tally(applied, F.lit(releases.count()).cast("long"))
+    applied = plane_updates.JOURNAL.effective(plane_updates.latest_outcomes(warehouse))
+    return _tally(applied, F.lit(release_pending_runways(warehouse).count()).cast("long"))
 
 
 def _update_runways(warehouse: Warehouse) -> DataFrame:

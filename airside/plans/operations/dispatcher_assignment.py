@@ -9,6 +9,7 @@ from airside.functions.columns import first_label
 from airside.operators.balancing import assign_least_loaded
 from airside.operators.keyed import flag_matches, with_new_ids
 from airside.plans.feeds import REQUEST_ORDER, requests_of
+from airside.plans.staff import staffed_tables
 from airside.sources.journal import Journal
 from airside.sources.scratch import materialize
 from airside.sources.warehouse import Warehouse, publishing
@@ -29,6 +30,11 @@ def dispatcher_loads(employee: DataFrame, dispatcher_responsibility: DataFrame)
     )
 
 
+def stored_dispatcher_loads(warehouse: Warehouse) -> DataFrame:
+    """``dispatcher_loads`` of the staff and the responsibilities on record."""
+    return dispatcher_loads(**staffed_tables(warehouse, "employee", "dispatcher_responsibility"))
+
+
 def assign_dispatchers(
     ops_request: DataFrame,
     plane: DataFrame,
@@ -72,7 +78,7 @@ def serve_dispatcher_requests(
 
 def serve_stored_dispatcher_requests(warehouse: Warehouse) -> DataFrame:
     """``serve_dispatcher_requests`` for the whole ``ops_request`` table, from the loads on record."""
-    loads = materialize(dispatcher_loads(**warehouse.read_all("employee", "dispatcher_responsibility")))
+    loads = materialize(stored_dispatcher_loads(warehouse))
     tables = warehouse.read_all("ops_request", "plane")
     return serve_dispatcher_requests(warehouse, **tables, loads=loads, order=REQUEST_ORDER)
 

@@ -1,58 +1,34 @@
-"""Merging the update feed into the plane table, and logging the arrivals it shows."""
+"""Merging the update feed into the plane table, and logging the arrivals it shows.
 
-from pyspark.sql import DataFrame, SparkSession
+Most updates only move a plane until its next one, and the journal keeps just their number and
+outcome. Every table is derived from the few others, so the feed is read and shuffled once.
+
+When a batch brings a plane an update from before its latest, the plane is rewound to where it first
+stood and all its updates are applied again, which gives the tables of a single run. That takes a feed
+which still holds them. If it does not, the overtaken update is set aside as late, as in a stream.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.functions.columns import last_by, or_zero
-from airside.operators.keyed import named_by
+from airside.functions.columns import differs, is_true, known, last_by, or_zero
+from airside.operators.keyed import DELETED, named_by, union_all, with_new_ids
 from airside.plans.feeds import REPORT_ORDER
 from airside.plans.operations.destinations import plane_destinations
 from airside.plans.operations.transitions import APPLIED, LATE, assess_updates, is_applied
-from airside.sources.changes import append_with_identity, update_by_key
+from airside.schema import TABLES
+from airside.sources.changes import update_by_key
 from airside.sources.journal import Journal
+from airside.sources.scratch import materialize
 from airside.sources.warehouse import Warehouse, publishing
 from airside.vocabulary import ARRIVAL_RADIUS_KM
 
 JOURNAL = Journal("plane_update", key="seq", accepted=APPLIED)
 ARRIVALS_TABLE = "arrival"
+# The updates with which a moving plane entered another state.
+MANOEUVRES_TABLE = "plane_manoeuvre"
 
-
-def arrival_entries(assessed: DataFrame) -> DataFrame:
-    """One log entry, without an employee and still without an id, per update on which the arrival rule fired."""
-    return assessed.where("fired").select(
-        "seq",
-        F.lit(None).cast("long").alias("note_id"),
-        "plane_id",
-        F.lit(None).cast("long").alias("employee_id"),
-        F.col("event_time").alias("change_time"),
-        F.col("new_state").alias("status"),
-        "distance_km",
-    )
-
-
-def plane_changes(assessed: DataFrame) -> DataFrame:
-    """Per plane that applied an update, the position and state that its last one leaves."""
-    values = F.struct("coordinates", "altitude", F.col("new_state").alias("plane_state"))
-    final = assessed.where(is_applied()).groupBy("plane_id").agg(last_by(values, *REPORT_ORDER).alias("final"))
-    return final.select("plane_id", "final.*")
-
-
-def _advanced_progress(assessed: DataFrame, plane_progress: DataFrame) -> DataFrame:
-    """The progress rows of the planes that got a valid update, with these updates counted in."""
-    counts = {"updates_applied": is_applied(), "late_updates": ~is_applied(), "arrivals": F.col("fired")}
-    added = (
-        assessed.where(F.col("outcome").isin(APPLIED, LATE))
-        .groupBy("plane_id")
-        .agg(
-            F.max("event_time").alias("newest"),
-            *(F.count_if(condition).alias(f"new_{name}") for name, condition in counts.items()),
-        )
-    )
-    return added.join(plane_progress, "plane_id", "left").select(
-        "plane_id",
-        *((or_zero(name) + F.col(f"new_{name}")).alias(name) for name in counts),
-        F.greatest("last_event_time", "newest").alias("last_event_time"),
-    )
+_SITUATION = ("coordinates", "altitude", "plane_state")
 
 
 def merge_updates(
@@ -63,18 +39,36 @@ def merge_updates(
     *,
     live: bool = False,
 ) -> DataFrame:
-    """Apply the updates not seen before to the plane table and the status log, and return them as assessed."""
-    plane, progress = warehouse.read("plane"), warehouse.read("plane_progress")
-    fresh = JOURNAL.undecided(warehouse, plane_update)
+    """Apply the updates not seen before to the plane table and the status log, and return their outcomes.
+
+    Raises ``ValueError`` if earlier updates were applied with another radius.
+    """
+    warehouse.pin(radius_km=radius_km)
+    plane, progress = warehouse.read("plane").select("plane_id", *_SITUATION), warehouse.read("plane_progress")
+    updates = JOURNAL.undecided(warehouse, plane_update).withColumn("replayed", F.lit(False))
+    journal, rewound = warehouse.find(JOURNAL.table), None
+    if journal is not None and updates.isEmpty():
+        warehouse.append(JOURNAL.table, journal.limit(0))
+        return latest_outcomes(warehouse)
     if live:
-        plane, progress, destinations = (named_by(rows, fresh, "plane_id") for rows in (plane, progress, destinations))
-    assessed = JOURNAL.record(warehouse, assess_updates(fresh, plane, destinations, progress, radius_km, live=live))
+        narrowed = (named_by(rows, updates, "plane_id") for rows in (plane, progress, destinations))
+        plane, progress, destinations = narrowed
+    elif journal is not None:
+        rewound, history = _overtaken_planes(warehouse, plane_update, updates)
+        updates = updates.unionByName(history.withColumn("replayed", F.lit(True)))
+        start = rewound.select("plane_id", *(F.col(f"first_{name}").alias(name) for name in _SITUATION))
+        plane, progress = _with_planes(plane, start), _with_planes(progress, rewound.select("plane_id", "late_updates"))
+
+    notable = _journal(warehouse, assess_updates(updates, plane, destinations, progress, radius_km, live=live))
+    _advance_planes(warehouse, notable, plane, progress)
+    _note_manoeuvres(warehouse, notable, rewound)
+    _log_arrivals(warehouse, notable.where("fired"), rewound)
+    return latest_outcomes(warehouse)
+
 
-    logged = append_with_identity(warehouse, "status_log", arrival_entries(assessed), order=["change_time", "seq"])
-    warehouse.append(ARRIVALS_TABLE, logged)
-    update_by_key(warehouse, "plane", plane_changes(assessed))
-    warehouse.upsert("plane_progress", _advanced_progress(assessed, progress))
-    return assessed
+def latest_outcomes(warehouse: Warehouse) -> DataFrame:
+    """``seq`` and ``outcome`` of the updates that were new to the latest merge."""
+    return warehouse.last_appended(JOURNAL.table).where(~F.col("replayed")).select("seq", "outcome")
 
 
 def merge_stored_updates(warehouse: Warehouse, radius_km: float = ARRIVAL_RADIUS_KM) -> DataFrame:
@@ -83,6 +77,97 @@ def merge_stored_updates(warehouse: Warehouse, radius_km: float = ARRIVAL_RADIUS
     return merge_updates(warehouse, warehouse.read("plane_update"), destinations, radius_km)
 
 
+def _overtaken_planes(warehouse: Warehouse, plane_update: DataFrame, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The progress rows of the planes that must and can be rewound, and the updates that they applied so far."""
+    earliest = fresh.groupBy("plane_id").agg(F.min("event_time").alias("earliest"))
+    progress = warehouse.read("plane_progress").join(earliest, "plane_id")
+    overtaken = materialize(progress.where(F.col("earliest") <= F.col("last_event_time")))
+    applied = JOURNAL.effective(JOURNAL.read(warehouse))
+    history = materialize(named_by(plane_update, overtaken, "plane_id").distinct().join(applied, "seq", "left_semi"))
+    at_hand = history.groupBy("plane_id").agg(F.count("*").alias("updates_applied"))
+    rewound = materialize(overtaken.join(at_hand, ["plane_id", "updates_applied"]))
+    return rewound, history.join(rewound, "plane_id", "left_semi")
+
+
+def _with_planes(rows: DataFrame, replacements: DataFrame) -> DataFrame:
+    return union_all([rows.join(replacements, "plane_id", "left_anti"), replacements])
+
+
+def _is_manoeuvre() -> Column:
+    return is_true((F.col("moved") | F.col("altitude_changed")) & differs("old_state", "new_state"))
+
+
+def _journal(warehouse: Warehouse, assessed: DataFrame) -> DataFrame:
+    """Record every outcome and quarantine the rejected updates. Returns the updates that leave a trace, in full."""
+    leaves_trace = ~is_applied() | ~F.col("superseded") | F.col("fired") | _is_manoeuvre()
+    details = [name for name in assessed.columns if name not in ("seq", "outcome", "replayed")]
+    warehouse.append(JOURNAL.table, assessed.withColumns({name: F.when(leaves_trace, F.col(name)) for name in details}))
+    notable = materialize(warehouse.last_appended(JOURNAL.table).where(known("superseded")))
+    rejected = notable.where(~is_applied())
+    warehouse.append(JOURNAL.quarantine, rejected.select(*TABLES["plane_update"].columns, "outcome"))
+    return notable
+
+
+def _advance_planes(warehouse: Warehouse, notable: DataFrame, start: DataFrame, progress: DataFrame) -> None:
+    """Leave each plane as its last applied update does, and count its updates into its progress."""
+    situation = F.struct("coordinates", "altitude", F.col("new_state").alias("plane_state"))
+    per_plane = materialize(
+        notable.where(F.col("outcome").isin(APPLIED, LATE))
+        .groupBy("plane_id")
+        .agg(
+            F.max("applied_so_far").alias("new_updates_applied"),
+            F.count_if(~is_applied()).alias("new_late_updates"),
+            F.count_if("fired").alias("new_arrivals"),
+            F.max("event_time").alias("newest"),
+            last_by(situation, is_applied(), *REPORT_ORDER).alias("final"),
+        )
+    )
+    update_by_key(warehouse, "plane", per_plane.where(F.col("new_updates_applied") > 0).select("plane_id", "final.*"))
+
+    counts = ("updates_applied", "late_updates", "arrivals")
+    advanced = (
+        per_plane.join(progress, "plane_id", "left")
+        .join(start, "plane_id")
+        .withColumns({name: or_zero(name) + F.col(f"new_{name}") for name in counts})
+        .withColumn("last_event_time", F.greatest("last_event_time", "newest"))
+    )
+    is_first = F.col("updates_applied") == F.col("new_updates_applied")
+    firsts = {f"first_{name}": F.when(is_first, F.col(name)).otherwise(F.col(f"first_{name}")) for name in _SITUATION}
+    warehouse.upsert("plane_progress", advanced.withColumns(firsts))
+
+
+def _note_manoeuvres(warehouse: Warehouse, notable: DataFrame, rewound: DataFrame | None) -> None:
+    if rewound is not None and not rewound.isEmpty():
+        stored = warehouse.read(MANOEUVRES_TABLE)
+        warehouse.replace(MANOEUVRES_TABLE, stored.join(rewound, "plane_id", "left_anti").select(*stored.columns))
+    manoeuvres = notable.where(_is_manoeuvre())
+    warehouse.append(MANOEUVRES_TABLE, manoeuvres.select("seq", "plane_id", "event_time", "altitude", "new_state"))
+
+
+def _log_arrivals(warehouse: Warehouse, fired: DataFrame, rewound: DataFrame | None) -> None:
+    """Give each arrival one log entry. Those of a rewound plane keep their ids, or go if they no longer happen."""
+    last_id = warehouse.largest_id("status_log")
+    if rewound is not None:
+        logged = warehouse.read(ARRIVALS_TABLE)
+        undone = materialize(logged.join(rewound, "plane_id", "left_semi").join(fired, "seq", "left_anti"))
+        if not undone.isEmpty():
+            warehouse.replace(ARRIVALS_TABLE, logged.join(undone, "seq", "left_anti"))
+            warehouse.upsert("status_log", undone.withColumn(DELETED, F.lit(True)))
+        fired = materialize(fired.join(logged, "seq", "left_anti"))
+
+    entries = with_new_ids(fired, "note_id", last_id, REPORT_ORDER).select(
+        "seq",
+        "note_id",
+        "plane_id",
+        F.lit(None).cast("long").alias("employee_id"),
+        F.col("event_time").alias("change_time"),
+        F.col("new_state").alias("status"),
+        "distance_km",
+    )
+    warehouse.append(ARRIVALS_TABLE, entries)
+    warehouse.append("status_log", warehouse.last_appended(ARRIVALS_TABLE))
+
+
 def planes_with_progress(warehouse: Warehouse, *progress: str) -> DataFrame:
     """Every plane's current position and state, with the named columns of ``plane_progress``."""
     return (

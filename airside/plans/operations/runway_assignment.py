@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.functions.columns import first_by, first_label, known
+from airside.functions.columns import first_by, first_label, known, or_zero
 from airside.operators.balancing import assign_least_loaded
+from airside.operators.keyed import named_by
 from airside.plans.feeds import REQUEST_ORDER, requests_of
 from airside.plans.flights import earliest_flights, is_landing, is_takeoff
 from airside.plans.operations.runway_queues import runway_loads
@@ -20,6 +21,8 @@ JOURNAL = Journal("runway_request", key="request_id", accepted="assigned")
 CALLER = ["plane_id", "runway_mode"]
 POOL = ["airport_id", "runway_mode"]
 
+_PENDING_FLIGHT = ("code_flight", "airport_id", "stored_strip_id")
+
 
 def _by_mode(for_takeoff: Column, for_landing: Column) -> Column:
     return F.when(is_takeoff(), for_takeoff).when(is_landing(), for_landing)
@@ -75,7 +78,7 @@ def answer_calls(
     """
     located = calls.join(plane.select("plane_id", "plane_state"), "plane_id", "left").join(pending, CALLER, "left")
     refusal = first_label({"not_ready": ~is_ready(), "no_flight": F.isnull("code_flight")})
-    reached = [F.when(refusal.isNull(), F.col(name)).alias(name) for name in ("code_flight", "airport_id")]
+    reached = [F.when(refusal.isNull(), F.col(name)).alias(name) for name in _PENDING_FLIGHT]
     assessed = materialize(located.select(*calls.columns, *reached, refusal.alias("outcome")))
 
     served = assign_least_loaded(assessed.where(F.isnull("outcome")), loads, POOL, order, "strip_id")
@@ -92,7 +95,7 @@ def all_decisions(ops_request: DataFrame, answers: DataFrame) -> DataFrame:
         },
         otherwise="no_flight",
     )
-    details = answers.select("request_id", "code_flight", "airport_id", "strip_id", "load", "outcome")
+    details = answers.select("request_id", *_PENDING_FLIGHT, "strip_id", "load", "outcome")
     return (
         requests_of(ops_request, RUNWAY_REQUEST, *CALLER)
         .join(details, "request_id", "left")
@@ -101,12 +104,28 @@ def all_decisions(ops_request: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def assign_runways(
-    ops_request: DataFrame, plane: DataFrame, flight: DataFrame, runway: DataFrame, *, landing_at_origin: bool = False
+    ops_request: DataFrame,
+    plane: DataFrame,
+    flight: DataFrame,
+    runway: DataFrame,
+    earlier: DataFrame | None = None,
+    *,
+    landing_at_origin: bool = False,
 ) -> DataFrame:
-    """Decide a batch of runway requests against the stored queues."""
+    """Decide a batch of runway requests against the stored queues.
+
+    Args:
+        earlier: The decisions that ``flight`` already reflects. The batch then continues them: their
+            planes have had their turn, and their flights still count in the queues that they left.
+    """
+    calls, loads = first_calls(ops_request), runway_loads(runway, flight)
+    if earlier is not None:
+        calls = calls.join(earlier.select(*CALLER).distinct(), CALLER, "left_anti")
+        left = JOURNAL.effective(earlier).groupBy(F.col("stored_strip_id").alias("strip_id"), "runway_mode").count()
+        loads = loads.join(left, ["strip_id", "runway_mode"], "left")
+        loads = loads.withColumn("load", F.col("load") + or_zero("count")).drop("count")
     pending = pending_flights(flight, landing_at_origin=landing_at_origin)
-    loads = materialize(runway_loads(runway, flight))
-    return all_decisions(ops_request, answer_calls(first_calls(ops_request), plane, pending, loads))
+    return all_decisions(ops_request, answer_calls(calls, plane, pending, materialize(loads)))
 
 
 def record_assignments(
@@ -114,7 +133,8 @@ def record_assignments(
 ) -> None:
     """Log every assignment as an open hold, and give each flight its ``final`` runway. Runways stay free."""
     strip = F.col("strip_id")
-    flights = warehouse.read("flight").join(final.select("code_flight", "runway_mode", "strip_id"), "code_flight")
+    concerned = named_by(warehouse.read("flight"), assigned, "code_flight")
+    flights = concerned.join(final.select("code_flight", "runway_mode", "strip_id"), "code_flight")
     new_strips = {
         "strip_take_off_id": _by_mode(strip, F.col("strip_take_off_id")),
         "strip_landing_id": _by_mode(F.col("strip_landing_id"), strip),
@@ -124,10 +144,15 @@ def record_assignments(
 
 
 def serve_stored_runway_requests(warehouse: Warehouse, *, landing_at_origin: bool = False) -> DataFrame:
-    """Serve the requests in ``ops_request`` not seen before as one batch, and return the decisions."""
-    fresh = JOURNAL.undecided(warehouse, warehouse.read("ops_request"))
+    """Serve the requests in ``ops_request`` not seen before, and return the decisions.
+
+    Runways that earlier runs handed out stay, so a request that arrives after later ones is served after them.
+    """
+    warehouse.pin(landing_at_origin=landing_at_origin)
+    fresh, earlier = JOURNAL.undecided(warehouse, warehouse.read("ops_request")), warehouse.find(JOURNAL.table)
     tables = warehouse.read_all("plane", "flight", "runway")
-    decisions = JOURNAL.record(warehouse, assign_runways(fresh, **tables, landing_at_origin=landing_at_origin))
+    decided = assign_runways(fresh, **tables, earlier=earlier, landing_at_origin=landing_at_origin)
+    decisions = JOURNAL.record(warehouse, decided)
     assigned = JOURNAL.effective(decisions)
     record_assignments(warehouse, assigned, final=assigned)
     return decisions

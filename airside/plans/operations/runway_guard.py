@@ -16,6 +16,12 @@ GUARD_JOURNAL = Journal("runway_guard", key="request_id", accepted="accepted")
 UPDATE_JOURNAL = Journal("runway_update", key="request_id", accepted="applied")
 ACCEPTED_TABLE = "runway_guard_accepted"
 
+_REFUSAL = "request %d may not change the status of runway %d"
+
+
+class ForbiddenChangeError(RuntimeError):
+    """A strict run met a request to change a runway's status. It published nothing."""
+
 
 def guard_runway_status(ops_request: DataFrame, runway: DataFrame, *, strict: bool = False) -> DataFrame:
     """Each proposed runway row as ``accepted``, ``unknown_strip`` or ``status_change_forbidden``.
@@ -29,7 +35,7 @@ def guard_runway_status(ops_request: DataFrame, runway: DataFrame, *, strict: bo
         otherwise=GUARD_JOURNAL.accepted,
     )
     if strict:
-        message = F.format_string("request %d may not change the status of runway %d", "request_id", "strip_id")
+        message = F.format_string(_REFUSAL, "request_id", "strip_id")
         outcome = F.when(outcome == FORBIDDEN, F.raise_error(message)).otherwise(outcome)
     return (
         proposals.withColumnRenamed("status", "proposed_status")
@@ -50,10 +56,10 @@ def assess_runway_updates(ops_request: DataFrame, runway: DataFrame, airport: Da
     return guarded.withColumn("outcome", outcome).drop("airport_exists")
 
 
-def screen_runway_updates(warehouse: Warehouse, ops_request: DataFrame, *, strict: bool = False) -> None:
+def screen_runway_updates(warehouse: Warehouse, ops_request: DataFrame) -> None:
     """Put the requests not seen before to the guard, and store accepted and rejected ones apart."""
     fresh = GUARD_JOURNAL.undecided(warehouse, ops_request)
-    assessed = GUARD_JOURNAL.record(warehouse, guard_runway_status(fresh, warehouse.read("runway"), strict=strict))
+    assessed = GUARD_JOURNAL.record(warehouse, guard_runway_status(fresh, warehouse.read("runway")))
     warehouse.append(ACCEPTED_TABLE, GUARD_JOURNAL.effective(assessed))
 
 
@@ -76,9 +82,14 @@ def merge_runway_updates(warehouse: Warehouse, ops_request: DataFrame) -> DataFr
 def run_guard_runway_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Check runway updates, and set aside those that try to change a status."""
+    """Check runway updates, and set aside those that try to change a status.
+
+    With ``strict``, any such request fails the job, even one that an earlier run has set aside.
+    """
     with publishing(spark, data_dir, output_dir) as warehouse:
-        screen_runway_updates(warehouse, warehouse.read("ops_request"), strict=strict)
+        screen_runway_updates(warehouse, warehouse.read("ops_request"))
+        if strict and (offender := GUARD_JOURNAL.read(warehouse).where(F.col("outcome") == FORBIDDEN).first()):
+            raise ForbiddenChangeError(_REFUSAL % (offender.request_id, offender.strip_id))
     decisions = GUARD_JOURNAL.read(warehouse)
     return decisions.select("request_id", "strip_id", "proposed_status", "stored_status", "outcome")
 

@@ -1,18 +1,27 @@
-"""Freeing a runway when its plane climbs out or arrives. Nothing else may change a runway's status."""
+"""Freeing a runway when its plane climbs out or arrives. Nothing else may change a runway's status.
+
+The release keeps its own record of the manoeuvres it has dealt with, so it does not matter which
+job applied the updates, or when.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.functions.columns import differs, first_label, known
+from airside.functions.columns import first_label, known
 from airside.operators.timeline import join_salted
 from airside.plans.feeds import is_airborne
 from airside.plans.flights import earliest_flights
-from airside.plans.operations.plane_updates import merge_stored_updates
+from airside.plans.operations.plane_updates import MANOEUVRES_TABLE, merge_stored_updates
 from airside.sources.changes import update_by_key
+from airside.sources.scratch import materialize
 from airside.sources.warehouse import Warehouse, publishing
 from airside.vocabulary import ARRIVAL_RADIUS_KM, FREE, IN_FLIGHT, LANDING, READY_FOR_INSPECTION, TAKEOFF
 
 RELEASES_TABLE = "runway_release"
+# The status that each runway had before a release freed it.
+FREED_TABLE = "freed_runway"
+
+_RELEASE_KEY = ["seq", "reason"]
 
 
 def held_runways(flight: DataFrame) -> DataFrame:
@@ -20,40 +29,55 @@ def held_runways(flight: DataFrame) -> DataFrame:
     return earliest_flights(flight, ["plane_id"], "planed_take_off_time", "strip_take_off_id", "strip_landing_id")
 
 
-def runway_releases(assessed: DataFrame, held: DataFrame) -> DataFrame:
-    """The assessed updates that free a runway, with its ``strip_id`` and the ``reason``.
+def runway_exits(manoeuvres: DataFrame) -> DataFrame:
+    """The manoeuvres that leave a runway, with the ``reason``.
 
-    The update must change the position or the altitude. Entering "in flight" while airborne then
-    frees the take-off runway, and entering "ready for mechanic inspection" the landing runway.
+    Entering "in flight" while airborne leaves the take-off runway, and entering "ready for mechanic
+    inspection" the landing runway.
     """
     state = F.col("new_state")
     reason = first_label({TAKEOFF: (state == IN_FLIGHT) & is_airborne(), LANDING: state == READY_FOR_INSPECTION})
-    entries = (
-        assessed.where((F.col("moved") | F.col("altitude_changed")) & differs("old_state", state))
-        .withColumn("reason", reason)
-        .where(known("reason"))
-    )
+    return manoeuvres.select("seq", "plane_id", "event_time", reason.alias("reason")).where(known("reason"))
+
+
+def release_runways(warehouse: Warehouse, exits: DataFrame, held: DataFrame) -> DataFrame:
+    """Mark the runways that some new ``runway_exits`` leave as free, and return those exits that name one."""
     strip = F.when(F.col("reason") == TAKEOFF, F.col("strip_take_off_id")).otherwise(F.col("strip_landing_id"))
-    return (
-        join_salted(entries, held, ["plane_id"], spread_by="seq")
-        .select("seq", "plane_id", "event_time", strip.alias("strip_id"), "reason")
-        .where(known("strip_id"))
-    )
-
-
-def release_runways(warehouse: Warehouse, assessed: DataFrame, held: DataFrame) -> DataFrame:
-    """Mark the runways that the assessed updates release as free, and return the releases."""
-    warehouse.append(RELEASES_TABLE, runway_releases(assessed, held))
-    releases = warehouse.last_appended(RELEASES_TABLE)
-    update_by_key(warehouse, "runway", releases.select("strip_id", F.lit(FREE).alias("status")).distinct())
+    placed = join_salted(exits, held, ["plane_id"], spread_by="seq", how="left")
+    warehouse.append(RELEASES_TABLE, placed.select("seq", "plane_id", "event_time", strip.alias("strip_id"), "reason"))
+    releases = warehouse.last_appended(RELEASES_TABLE).where(known("strip_id"))
+
+    occupied = warehouse.read("runway").where(F.col("status") != FREE)
+    freed = occupied.join(releases.select("strip_id").distinct(), "strip_id")
+    warehouse.append(FREED_TABLE, freed.select("strip_id", "status"))
+    warehouse.upsert("runway", freed.withColumn("status", F.lit(FREE)))
     return releases
 
 
+def release_pending_runways(warehouse: Warehouse) -> DataFrame:
+    """Bring the releases in line with all updates applied so far, and return the new ones."""
+    exits = runway_exits(warehouse.read(MANOEUVRES_TABLE))
+    if (handled := warehouse.find(RELEASES_TABLE)) is not None:
+        _withdraw(warehouse, materialize(handled.join(exits, _RELEASE_KEY, "left_anti")))
+        exits = materialize(exits.join(handled, _RELEASE_KEY, "left_anti"))
+    return release_runways(warehouse, exits, held_runways(warehouse.read("flight")))
+
+
+def _withdraw(warehouse: Warehouse, undone: DataFrame) -> None:
+    """Take back releases that late updates have disproved. A runway with no other release gets its status back."""
+    if undone.isEmpty():
+        return
+    warehouse.replace(RELEASES_TABLE, warehouse.read(RELEASES_TABLE).join(undone, "seq", "left_anti"))
+    still_released = warehouse.read(RELEASES_TABLE).select("strip_id").distinct()
+    restored = warehouse.read(FREED_TABLE).join(still_released, "strip_id", "left_anti")
+    update_by_key(warehouse, "runway", restored.dropDuplicates(["strip_id"]))
+
+
 def run_release_runways(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, radius_km: float = ARRIVAL_RADIUS_KM
 ) -> DataFrame:
-    """Merge the update feed into the plane table and free the runways that its new updates release."""
+    """Merge the update feed into the plane table, unless that is done, and free the runways that it releases."""
     with publishing(spark, data_dir, output_dir) as warehouse:
-        assessed = merge_stored_updates(warehouse, radius_km)
-        release_runways(warehouse, assessed, held_runways(warehouse.read("flight")))
-    return warehouse.read(RELEASES_TABLE)
+        merge_stored_updates(warehouse, radius_km)
+        release_pending_runways(warehouse)
+    return warehouse.read(RELEASES_TABLE).where(known("strip_id"))

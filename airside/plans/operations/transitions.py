@@ -43,7 +43,8 @@ def assess_updates(
     """Each distinct update with its ``outcome`` and, if it is applied, its ``EFFECTS``.
 
     The other outcomes are ``unknown_plane``, ``missing_coordinates``, ``invalid_state``, and ``late``
-    for an update older than one that its plane has already applied.
+    for an update older than one that its plane has already applied. ``applied_so_far`` counts the
+    plane's applied updates up to this one, and ``superseded`` says that its very next one is applied.
 
     Args:
         destinations: The result of ``plane_destinations``.
@@ -62,7 +63,8 @@ def assess_updates(
     updates = timeline.join(timeline.drop_copies(placed), planes, "left").withColumn("outcome", outcome)
 
     effects = [F.when(is_applied(), F.col(name)).alias(name) for name in EFFECTS]
-    return _with_effects(updates, timeline, radius_km).select(*plane_update.columns, "outcome", *effects)
+    assessed = _with_effects(updates, timeline, radius_km)
+    return assessed.select(*plane_update.columns, "outcome", *effects, "applied_so_far", "superseded")
 
 
 def _with_outcome(plane_update: DataFrame, plane_progress: DataFrame, timeline: Timeline, *, live: bool) -> DataFrame:
@@ -90,8 +92,14 @@ def _with_effects(updates: DataFrame, timeline: Timeline, radius_km: float) -> D
     arrives = is_true(F.col("moved") & (F.col("distance_km") < radius_km))
     imposed = F.when(arrives, READY_FOR_INSPECTION).otherwise(F.col("set_state"))
     old_state = F.coalesce("last_imposed", "plane_state")
-    return timeline.scan(placed, last_imposed=running.latest_before(F.when(is_applied(), imposed))).withColumns(
+    return timeline.scan(
+        placed,
+        last_imposed=running.latest_before(F.when(is_applied(), imposed)),
+        applied_so_far=running.count(is_applied()),
+        superseded=running.following(is_applied()),
+    ).withColumns(
         {
+            "superseded": is_true("superseded"),
             "old_state": old_state,
             "new_state": F.coalesce(imposed, old_state),
             "fired": arrives & differs(F.coalesce("set_state", old_state), F.lit(READY_FOR_INSPECTION)),

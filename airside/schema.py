@@ -319,6 +319,9 @@ _MAINTAINED = (
         Field("late_updates", LONG),
         Field("arrivals", LONG),
         Field("last_event_time", TIME),
+        Field("first_coordinates", POINT),
+        Field("first_altitude", INT),
+        Field("first_plane_state", TEXT),
         starts_empty=True,
     ),
     _table(

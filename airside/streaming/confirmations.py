@@ -5,13 +5,14 @@ be late and only the first climb-out counts. So every request is in the table fr
 arrives, unconfirmed at first, and a batch matches again just those that its rows can affect.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airside.functions.columns import known
 from airside.functions.times import HOUR, MINUTE, micros_between
 from airside.operators.asof import join_next
+from airside.operators.intervals import time_span
 from airside.operators.keyed import union_all
 from airside.plans.feeds import REPORT_ORDER, REQUEST_ORDER, is_airborne
 from airside.plans.flights import is_takeoff
@@ -46,12 +47,6 @@ def confirm_takeoffs(requests: DataFrame, climb_outs: DataFrame) -> DataFrame:
     return matched.select(*_REQUEST, *in_time)
 
 
-def _span(rows: DataFrame, time: str, before: int = 0, after: int = 0) -> tuple[Column, Column]:
-    """The rows' earliest and latest time, widened, as literals that a scan of a stored table can skip files by."""
-    earliest, latest = rows.agg(F.min(F.unix_micros(time)) - before, F.max(F.unix_micros(time)) + after).first()
-    return F.timestamp_micros(F.lit(earliest).cast("long")), F.timestamp_micros(F.lit(latest).cast("long"))
-
-
 def _match_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     climbs = not_yet_in(warehouse, CLIMB_OUTS_TABLE, batch.where(known("seq")).select(*_CLIMB_OUT), "seq")
     warehouse.append(CLIMB_OUTS_TABLE, climbs.distinct())
@@ -59,12 +54,12 @@ def _match_batch(warehouse: Warehouse, batch: DataFrame) -> None:
 
     affected = (
         warehouse.read(CONFIRMATIONS_TABLE)
-        .where(F.col("requested_at").between(*_span(climbs, "event_time", before=LONGEST_WAIT)))
+        .where(F.col("requested_at").between(*time_span(climbs, "event_time", before=LONGEST_WAIT)))
         .join(climbs.select("plane_id").distinct(), "plane_id", "left_semi")
     )
     due = union_all(rows.select(*_REQUEST) for rows in (affected, batch.where(known("request_id"))))
     requests = materialize(due.distinct())
-    in_time = F.col("event_time").between(*_span(requests, "requested_at", after=LONGEST_WAIT))
+    in_time = F.col("event_time").between(*time_span(requests, "requested_at", after=LONGEST_WAIT))
     warehouse.upsert(CONFIRMATIONS_TABLE, confirm_takeoffs(requests, warehouse.read(CLIMB_OUTS_TABLE).where(in_time)))
 
 

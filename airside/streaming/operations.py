@@ -16,10 +16,10 @@ from airside.plans.loading.bookings import TICKET_COLUMNS, TICKET_JOURNAL, load_
 from airside.plans.operations import dispatcher_assignment as dispatchers
 from airside.plans.operations import runway_assignment as runways
 from airside.plans.operations.destinations import plane_destinations
-from airside.plans.operations.plane_updates import merge_updates, planes_with_progress
+from airside.plans.operations.plane_updates import MANOEUVRES_TABLE, merge_updates, planes_with_progress
 from airside.plans.operations.runway_guard import GUARD_JOURNAL, screen_runway_updates
 from airside.plans.operations.runway_queues import runway_loads
-from airside.plans.operations.runway_release import held_runways, release_runways
+from airside.plans.operations.runway_release import held_runways, release_pending_runways, release_runways, runway_exits
 from airside.sources.scratch import materialize
 from airside.sources.warehouse import Warehouse, publishing
 from airside.streaming.replay import BATCHES, replay
@@ -47,14 +47,18 @@ def plane_update_stream(wiring: Wiring) -> DataStreamWriter:
     """Keep the plane table current, log arrivals and release runways.
 
     An update older than one its plane has applied is set aside as late. The flights are looked at
-    once, when the stream is built.
+    once, when the stream is built. So are the releases that a batch job may have left pending.
     """
     tables = wiring.tables()
+    if tables.find(MANOEUVRES_TABLE) is not None:
+        with publishing(wiring.spark, wiring.data_dir, wiring.output_dir) as tables:
+            release_pending_runways(tables)
     destinations = materialize(plane_destinations(**tables.read_all("flight", "airport")))
     held = materialize(held_runways(tables.read("flight")))
 
     def step(warehouse: Warehouse, updates: DataFrame) -> None:
-        release_runways(warehouse, merge_updates(warehouse, updates, destinations, live=True), held)
+        if not merge_updates(warehouse, updates, destinations, live=True).isEmpty():
+            release_runways(warehouse, runway_exits(warehouse.last_appended(MANOEUVRES_TABLE)), held)
 
     return wiring.sink("plane_updates", wiring.feed("plane_update"), step)
 
@@ -70,8 +74,7 @@ def dispatcher_assignment_stream(wiring: Wiring) -> DataStreamWriter:
     Loads are counted once, when the stream is built, and then carried from batch to batch.
     """
     with publishing(wiring.spark, wiring.data_dir, wiring.output_dir) as tables:
-        counted = dispatchers.dispatcher_loads(**tables.read_all("employee", "dispatcher_responsibility"))
-        tables.replace("dispatcher_load", counted)
+        tables.replace("dispatcher_load", dispatchers.stored_dispatcher_loads(tables))
 
     def step(warehouse: Warehouse, requests: DataFrame) -> None:
         plane, loads = named_by(warehouse.read("plane"), requests, "plane_id"), warehouse.read("dispatcher_load")

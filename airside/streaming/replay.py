@@ -1,5 +1,6 @@
 """Playing recorded feeds through a stream, to build its tables from history or to rehearse a change."""
 
+import math
 from collections.abc import Callable, Sequence
 from itertools import zip_longest
 
@@ -12,7 +13,9 @@ from airside.sources import files, scratch
 from airside.sources.warehouse import Warehouse, read_table
 from airside.streaming.wiring import Wiring
 
+# A feed is delivered in at least this many batches, and in more where one would exceed that many rows.
 BATCHES = 3
+ROWS_PER_BATCH = 1_000_000_000
 
 
 def replay(
@@ -25,14 +28,13 @@ def replay(
 ) -> Warehouse:
     """Deliver the feeds in ``data_dir`` to a stream in order of arrival, and return the tables that it leaves.
 
-    The stream stops after each delivery and resumes from its checkpoint for the next. An output
-    folder holds one replay per stream: running it again finishes that one and repeats nothing.
+    The stream stops after each delivery and resumes from its checkpoint for the next. Running it
+    again on the same output folder finishes what was left, and then delivers the rows that the feeds have gained.
     """
     output_dir = output_dir or scratch.new_folder(spark)
     pending, inbox = (f"{output_dir}/_replays/{stream.__name__}/{part}" for part in ("pending", "inbox"))
     for feed in feeds:
-        if not files.exists(spark, f"{pending}/{feed}"):
-            _cut_into_deliveries(read_table(spark, data_dir, feed), TABLES[feed].key[0], batches, f"{pending}/{feed}")
+        _queue_new_rows(read_table(spark, data_dir, feed), feed, batches, pending, inbox)
 
     wiring = Wiring(spark, inbox, data_dir, output_dir)
     writer = stream(wiring).trigger(availableNow=True)
@@ -45,19 +47,40 @@ def replay(
 
 
 def _undelivered(spark: SparkSession, pending: str, feed: str) -> list[str]:
-    names = files.children(spark, f"{pending}/{feed}")
-    numbers = sorted(int(name.removeprefix("delivery=")) for name in names if name.startswith("delivery="))
-    return [f"{feed}/delivery={number}" for number in numbers]
+    return [
+        f"{feed}/{intake}/{delivery}"
+        for intake in _numbered(spark, f"{pending}/{feed}", "intake")
+        for delivery in _numbered(spark, f"{pending}/{feed}/{intake}", "delivery")
+    ]
 
 
-def _cut_into_deliveries(feed: DataFrame, arrival: str, batches: int, folder: str) -> None:
-    """Copy the feed, in one pass, into about equal folders of consecutive ``arrival`` numbers."""
-    spark, draft = feed.sparkSession, f"{folder}-{files.unique_name()}"
+def _numbered(spark: SparkSession, folder: str, kind: str) -> list[str]:
+    """The names ``<kind>=<number>`` in a folder, by number."""
+    names = [name for name in files.children(spark, folder) if name.startswith(f"{kind}=")]
+    return sorted(names, key=lambda name: int(name.removeprefix(f"{kind}=")))
+
+
+def _queue_new_rows(rows: DataFrame, feed: str, batches: int, pending: str, inbox: str) -> None:
+    """Add the rows that are neither delivered nor waiting to the feed's pending deliveries, all or none."""
+    spark, (arrival,) = rows.sparkSession, TABLES[feed].key
+    if intakes := _numbered(spark, f"{pending}/{feed}", "intake"):
+        files.make_folder(spark, f"{inbox}/{feed}")
+        reader = spark.read.schema(rows.schema).option("recursiveFileLookup", "true")
+        queued = reader.parquet(f"{pending}/{feed}", f"{inbox}/{feed}").select(arrival).distinct()
+        rows = scratch.materialize(rows.join(queued, arrival, "left_anti"))
+        if rows.isEmpty():
+            return
+    draft = f"{pending}/{feed}-{files.unique_name()}"
+    _cut_into_deliveries(rows, arrival, max(batches, math.ceil(rows.count() / ROWS_PER_BATCH)), draft)
+    files.move(spark, draft, f"{pending}/{feed}/intake={len(intakes)}")
+
+
+def _cut_into_deliveries(rows: DataFrame, arrival: str, batches: int, folder: str) -> None:
+    """Copy the rows, in one pass, into about equal folders of consecutive ``arrival`` numbers."""
     shares = [number / batches for number in range(1, batches + 1)]
-    ends = feed.agg(F.percentile_approx(arrival, shares, 100)).first()[0]
+    ends = rows.agg(F.percentile_approx(arrival, shares, 30 * batches)).first()[0]
     if ends is None:
-        feed.write.parquet(f"{draft}/delivery=0")
+        rows.write.parquet(f"{folder}/delivery=0")
     else:
-        delivery = sum(((F.col(arrival) > end).cast("int") for end in ends[:-1]), F.lit(0))
-        feed.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft)
-    files.move(spark, draft, folder)
+        delivery = F.size(F.filter(F.lit(ends), lambda end: end < F.col(arrival)))
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from airside.functions.columns import known
 from airside.functions.times import HOUR, period_number, shifted
-from airside.operators.intervals import with_spell_start
+from airside.operators.intervals import time_span, with_spell_start
 from airside.operators.keyed import DELETED, union_all
 from airside.operators.timeline import Timeline
 from airside.sources.journal import not_yet_in
@@ -55,8 +55,10 @@ def session_changes(sessions: DataFrame, reports: DataFrame) -> DataFrame:
 
 def _extend_sessions(warehouse: Warehouse, reports: DataFrame) -> None:
     warehouse.append(REPORTS_TABLE, not_yet_in(warehouse, REPORTS_TABLE, reports, "seq").distinct())
-    changes = session_changes(warehouse.read(SESSIONS_TABLE), warehouse.last_appended(REPORTS_TABLE))
-    warehouse.upsert(SESSIONS_TABLE, changes)
+    fresh = warehouse.last_appended(REPORTS_TABLE)
+    earliest, _ = time_span(fresh, "event_time", before=LONGEST_SILENCE)
+    recent = warehouse.read(SESSIONS_TABLE).where(F.col("session_end") >= earliest)
+    warehouse.upsert(SESSIONS_TABLE, session_changes(recent, fresh))
 
 
 def track_session_stream(wiring: Wiring) -> DataStreamWriter:

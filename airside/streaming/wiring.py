@@ -1,6 +1,7 @@
 """The two ends of every stream: an inbox of Parquet files, and tables that each batch changes atomically."""
 
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,6 +15,9 @@ from airside.sources.warehouse import Warehouse, publishing
 
 Step = Callable[[Warehouse, DataFrame], None]
 
+# The seconds to wait before each new attempt at a batch that another job has overtaken.
+RETRY_PAUSES = (1, 2, 4, 8, 16, 32)
+
 _log = logging.getLogger(__name__)
 
 
@@ -51,12 +55,17 @@ class Wiring:
         """Run ``step`` on each batch, and publish all that it changes as one version.
 
         After a stop Spark may hand over the last batch again, so a step must be harmless to repeat.
-        It is also repeated, on the newer tables, if another job publishes while it runs.
+        It is also repeated, on the newer tables, if another job publishes while it runs. If that
+        keeps happening the stream fails, and can be resumed without loss.
         """
 
         def process(batch: DataFrame, number: int) -> None:
-            while not self._try_step(step, batch):
-                _log.info("%s: the tables changed during batch %d, which is run again", name, number)
+            for pause in (0, *RETRY_PAUSES):
+                time.sleep(pause)
+                if self._try_step(step, batch):
+                    return
+                _log.info("%s: the tables changed during batch %d", name, number)
+            raise ConcurrentChangeError(f"other jobs kept changing {self.output_dir} during batch {number} of {name}")
 
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{self.output_dir}/_streams/{name}")
         return writer.foreachBatch(process)

@@ -117,6 +117,14 @@ def test_the_guard_stores_requests_apart_and_once_even_while_another_job_publish
     assert tuples(wiring.tables().read("runway_guard_quarantine"), "request_id") == [(2,)]
 
 
+def test_a_stream_that_is_always_overtaken_gives_up(wiring, deliver, monkeypatch):
+    monkeypatch.setattr("airside.streaming.wiring.RETRY_PAUSES", (0.01, 0.02))
+    monkeypatch.setattr(operations, "screen_runway_updates", lambda *_: wiring.tables().publish())
+    with pytest.raises(StreamingQueryException, match="other jobs kept changing"):
+        deliver(operations.runway_guard_stream, ops_request=[{"request_id": 1, "kind": "strip_update"}])
+    assert wiring.tables().version == 3
+
+
 def test_a_late_report_joins_two_sessions_and_a_repeated_one_counts_once(wiring, deliver):
     def sessions() -> list[tuple]:
         return sorted(tuples(wiring.tables().read("track_session"), "session_start", "session_end", "reports"))
