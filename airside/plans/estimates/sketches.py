@@ -1,6 +1,6 @@
 """Distinct counts, quantiles and heavy hitters that shuffle sketches instead of values."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airside.functions.columns import known
@@ -73,16 +73,17 @@ def approx_chatty_planes(plane_update: DataFrame, share: float = FLOOD_SHARE) ->
     """The planes that sent at least ``share`` of all reports, repeats included, with their report counts.
 
     A frequent-items sketch names at most 2 / ``share`` suspects, among them all such planes. Only
-    these are then counted, so no count per plane of the whole fleet is ever shuffled.
+    these are then counted, with all others as one group, so no count per plane of the whole fleet is
+    ever shuffled.
     """
     reports = plane_update.where(known("plane_id")).select("plane_id")
     suspects = reports.freqItems(["plane_id"], share / 2).first()[0]
-    total = reports.count()
+    suspect = F.when(F.col("plane_id").isin(suspects), F.col("plane_id"))
     return (
-        reports.where(F.col("plane_id").isin(suspects))
-        .groupBy("plane_id")
-        .agg(F.count("*").alias("est_reports"), F.lit(total).cast("long").alias("total_reports"))
-        .where(F.try_divide("est_reports", "total_reports") >= share)
+        reports.groupBy(suspect.alias("plane_id"))
+        .agg(F.count("*").alias("est_reports"))
+        .withColumn("total_reports", F.sum("est_reports").over(Window.partitionBy()))
+        .where(known("plane_id") & (F.try_divide("est_reports", "total_reports") >= share))
     )
 
 

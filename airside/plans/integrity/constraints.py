@@ -8,9 +8,10 @@ from pyspark.sql.types import IntegralType
 
 from airside.functions.columns import any_of, known
 from airside.operators.keyed import flag_matches, union_all
-from airside.plans.loading.lookups import standard_positions
+from airside.plans.staff import position_lookup
 from airside.schema import CORE_TABLES, FEEDS, TABLES, Field, Table
-from airside.sources.warehouse import read_tables
+from airside.sources.scratch import materialize
+from airside.sources.warehouse import Warehouse, read_tables
 
 
 def _lacks_value(field: Field) -> Column | None:
@@ -106,24 +107,26 @@ def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per distinct row and non-null reference that leads nowhere, with the ``missing_key``.
 
-    ``tables`` must include every table that its members refer to.
+    ``tables`` must include every table that its members refer to. Each is scanned twice, however many
+    references it has: one aggregate of all keys and references finds the missing keys, and one join their users.
     """
+    key_type, parents = _key_type(tables), {field.references for name in tables for field in TABLES[name].foreign_keys}
 
-    def violations(name: str, field: Field) -> DataFrame:
-        parents = tables[field.references].select(F.col(TABLES[field.references].key[0]).alias("value"))
-        references = tables[name].select(_row_key(TABLES[name]).alias("row_key"), F.col(field.name).alias("value"))
-        return (
-            references.where(known("value"))
-            .join(parents, "value", "left_anti")
-            .select(
-                F.lit(name).alias("table_name"),
-                F.lit(field.name).alias("constraint_name"),
-                F.col("row_key").cast(_key_type(tables)),
-                F.col("value").cast(_key_type(tables)).alias("missing_key"),
-            )
-        )
+    def mention(parent: str, column: str, constraint: str | None) -> Column:
+        value, label = F.col(column).cast(key_type), F.lit(constraint).cast("string")
+        return F.struct(F.lit(parent).alias("parent"), value.alias("missing_key"), label.alias("constraint_name"))
+
+    def mentions_in(table: Table) -> DataFrame:
+        keys = [mention(table.name, table.key[0], None)] if table.name in parents else []
+        references = [mention(field.references, field.name, field.name) for field in table.foreign_keys]
+        origin = F.lit(table.name).alias("table_name"), _row_key(table).cast(key_type).alias("row_key")
+        return tables[table.name].select(*origin, F.inline(F.array(*keys, *references))).where(known("missing_key"))
 
-    return union_all(violations(name, field) for name in tables for field in TABLES[name].foreign_keys).distinct()
+    involved = sorted(parents | {name for name in tables if TABLES[name].foreign_keys})
+    mentions = union_all(mentions_in(TABLES[name]) for name in involved)
+    values = mentions.groupBy("parent", "missing_key").agg(F.bool_or(F.isnull("constraint_name")).alias("exists"))
+    dangling = mentions.join(materialize(values.where(~F.col("exists"))), ["parent", "missing_key"])
+    return dangling.select("table_name", "constraint_name", "row_key", "missing_key").distinct()
 
 
 def with_faults(rows: DataFrame, name: str, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -137,8 +140,10 @@ def with_faults(rows: DataFrame, name: str, parents: Mapping[str, DataFrame]) ->
     faults |= {f"invalid_value:{column}": condition for column, condition in _invalid_values(table).items()}
 
     for field in table.foreign_keys:
-        keys = parents[field.references].select(F.col(TABLES[field.references].key[0]).alias(field.name))
-        flagged = flag_matches(flagged, keys, [field.name], f"_found_{field.name}")
+        keys = parents[field.references].select(F.col(TABLES[field.references].key[0]).alias("_sought"))
+        # A null reference is no fault whatever it finds. A stand-in keeps all of them from meeting in one task.
+        sought = F.coalesce(field.name, F.hash(*table.key).cast(field.data_type))
+        flagged = flag_matches(flagged.withColumn("_sought", sought), keys, ["_sought"], f"_found_{field.name}")
         faults[f"unknown_reference:{field.name}"] = known(field.name) & ~F.col(f"_found_{field.name}")
     for constraint, columns in table.unique_keys.items():
         repeated = rows.groupBy(*columns).count().where(F.col("count") > 1)
@@ -165,5 +170,6 @@ def run_check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find references that lead nowhere in the stored tables and the feeds."""
-    tables = read_tables(spark, data_dir, *CORE_TABLES, *FEEDS)
-    return check_foreign_keys({**tables, "employee_position": standard_positions(spark)})
+    warehouse = Warehouse.existing(spark, data_dir)
+    tables = warehouse.read_all(*CORE_TABLES, *FEEDS)
+    return check_foreign_keys({**tables, "employee_position": position_lookup(warehouse)})

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.functions.columns import first_label
-from airside.operators.keyed import flag_matches
-from airside.operators.timeline import Timeline
+from airside.operators.timeline import Timeline, join_salted
 from airside.plans.loading.outcomes import LOADED, lacks_required_value, with_load_outcome
 from airside.schema import TABLES
 from airside.sources.journal import Journal
-from airside.sources.warehouse import publishing
+from airside.sources.warehouse import Warehouse, publishing
 
 JOURNAL = Journal("position_report", key="seq", accepted=LOADED)
 
@@ -21,21 +20,27 @@ def assess_position_reports(plane_update: DataFrame, plane: DataFrame, plane_pos
     """
     history = TABLES["plane_position"]
     reports = plane_update.withColumnRenamed("event_time", "ttime").select("seq", *history.columns)
-    flagged = flag_matches(reports, plane, ["plane_id"], "plane_exists")
+    planes = plane.select("plane_id", F.lit(True).alias("plane_exists"))
+    flagged = join_salted(reports, planes, ["plane_id"], spread_by="seq", how="left")
     fault = first_label(
         {
             "missing_value": lacks_required_value(history.name, history.columns),
-            "unknown_plane": ~F.col("plane_exists"),
+            "unknown_plane": F.isnull("plane_exists"),
         }
     )
     by_key = Timeline.of(reports, history.key, ["seq"], copies_by="seq")
     return with_load_outcome(flagged, plane_position, by_key, fault, taken="exists").drop("plane_exists")
 
 
+def load_plane_positions(warehouse: Warehouse) -> None:
+    """Add the valid reports not seen before to the position history."""
+    fresh = JOURNAL.undecided(warehouse, warehouse.read("plane_update"))
+    assessed = assess_position_reports(fresh, **warehouse.read_all("plane", "plane_position"))
+    warehouse.append("plane_position", JOURNAL.effective(JOURNAL.record(warehouse, assessed)))
+
+
 def run_load_plane_positions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the position reports into the position history, and tell what became of each."""
     with publishing(spark, data_dir, output_dir) as warehouse:
-        fresh = JOURNAL.undecided(warehouse, warehouse.read("plane_update"))
-        assessed = assess_position_reports(fresh, **warehouse.read_all("plane", "plane_position"))
-        warehouse.append("plane_position", JOURNAL.effective(JOURNAL.record(warehouse, assessed)))
+        load_plane_positions(warehouse)
     return JOURNAL.read(warehouse).select("seq", "plane_id", "ttime", "outcome")

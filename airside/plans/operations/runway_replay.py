@@ -6,7 +6,7 @@ are independent of each other, though: the only link is a flight whose stored ru
 another airport, and when it leaves that queue is known beforehand.
 
 So all pools advance in parallel, in waves. A wave gives one task a bounded number of a pool's
-events, and the queues pass to the next wave through stored tables.
+events, and only the queues and the runways of flights that will call again pass to the next wave.
 """
 
 from collections.abc import Callable
@@ -54,11 +54,14 @@ def replay_runway_calls(
 
     served = []
     placed = events.select("code_flight", F.col("previous_strip_id").alias("current_strip_id")).limit(0)
+    waves = events.groupBy("code_flight").agg(F.min("wave").alias("first_wave"), F.max("wave").alias("last_wave"))
+    returning = materialize(waves.where(F.col("first_wave") < F.col("last_wave"))) if last_wave else None
     for wave in range(last_wave + 1):
         served.append(materialize(_serve_wave(events.where(F.col("wave") == wave), placed, queues)))
         if wave < last_wave:
             queues = materialize(_queues_after(queues, served[-1]))
-            placed = materialize(_placed_after(placed, served[-1]))
+            yet_to_call = returning.where(F.col("last_wave") > wave)
+            placed = materialize(_placed_after(placed, served[-1]).join(yet_to_call, "code_flight", "left_semi"))
     answered = union_all(served).where("is_call").drop("is_call", "turn", "wave")
     return answered.withColumn("requested_at", F.timestamp_micros("requested_at"))
 

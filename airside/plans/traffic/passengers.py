@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from airside.functions.columns import known
 from airside.functions.times import DAY, MINUTE, micros_between, minutes_between
 from airside.operators import running
-from airside.operators.timeline import Timeline
+from airside.operators.timeline import scan
 from airside.plans.flights import arrival_delay, is_planned
+from airside.sources.scratch import materialize
 from airside.sources.warehouse import read_tables
 
 LONGEST_LAYOVER = DAY
@@ -43,11 +44,12 @@ def passenger_connections(booking: DataFrame, flight: DataFrame) -> DataFrame:
 
     A connection is missed if under 30 minutes were left between the actual landing and take-off.
     """
-    planned = flight.where(is_planned())
-    booked = booking.where(known("passport")).select("passport", "code_flight")
-    journeys = Timeline.of(booked.join(planned, "code_flight"), ["passport"], ["planed_take_off_time", "code_flight"])
-    inbound = F.struct("code_flight", "landing_airport_id", "planed_landing_time", "actual_landing_time")
-    legs = journeys.scan(booked.distinct().join(planned, "code_flight"), inbound=running.previous(inbound))
+    leaving = ("take_off_airport_id", "planed_take_off_time", "actual_take_off_time")
+    arriving = ("code_flight", "landing_airport_id", "planed_landing_time", "actual_landing_time")
+    booked = booking.where(known("passport")).select("passport", "code_flight").distinct()
+    stored = materialize(booked.join(flight.where(is_planned()).select(*leaving, *arriving), "code_flight"))
+    inbound = running.previous(F.struct(*arriving))
+    legs = scan(stored, ["passport"], ["planed_take_off_time", "code_flight"], inbound=inbound)
 
     planned_gap = micros_between("inbound.planed_landing_time", "planed_take_off_time")
     actual_minutes = minutes_between("inbound.actual_landing_time", "actual_take_off_time")

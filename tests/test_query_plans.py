@@ -51,6 +51,18 @@ def test_both_ends_of_the_flights_come_from_one_scan(plan_of):
     assert plan_of("runway_usage").count("flight.parquet") == 1
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "scans"),
+    [
+        ("check_foreign_keys", "flight", 1),
+        ("approx_chatty_planes", "plane_update", 1),
+        ("passenger_connections", "booking", 0),
+    ],
+)
+def test_scans_left_after_the_first_pass(plan_of, job, table, scans):
+    assert plan_of(job).count(f"{table}.parquet") == scans
+
+
 def test_the_update_feed_is_shuffled_only_by_plane(plan_of):
     plan = plan_of("plane_update_transitions")
     feed_branch = plan[: plan.index("plane_update.parquet")]
