@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from airside.functions.columns import or_zero
 from airside.operators.graphs import connected_components
 from airside.operators.timeline import join_salted
+from airside.plans.staff import read_staffed_tables
 from airside.sources.scratch import materialize
-from airside.sources.warehouse import read_tables
 from airside.vocabulary import PILOT
 
 
@@ -43,4 +43,4 @@ def pilot_fleet_groups(flight: DataFrame, plane: DataFrame, employee: DataFrame)
 
 def run_pilot_fleet_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the fleet into groups of planes that share pilots."""
-    return pilot_fleet_groups(**read_tables(spark, data_dir, "flight", "plane", "employee"))
+    return pilot_fleet_groups(**read_staffed_tables(spark, data_dir, "flight", "plane", "employee"))

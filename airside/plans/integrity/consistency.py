@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from airside.operators.keyed import union_all
 from airside.plans.integrity.constraints import broken_rules
+from airside.plans.staff import read_staffed_tables
 from airside.schema import TABLES
-from airside.sources.warehouse import read_tables
 from airside.vocabulary import DISPATCHER
 
 # Per table, the references to follow, each with the prefix under which rules see the referenced row's columns.
@@ -66,5 +66,5 @@ def check_cross_table_consistency(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def run_check_cross_table_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rows that contradict another table or run backwards in time."""
-    tables = read_tables(spark, data_dir, *_CONTRADICTIONS, "runway", "status_log", "employee")
+    tables = read_staffed_tables(spark, data_dir, *_CONTRADICTIONS, "runway", "status_log", "employee")
     return check_cross_table_consistency(tables)

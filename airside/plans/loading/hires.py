@@ -7,7 +7,7 @@ from airside.functions.columns import first_label, known
 from airside.functions.times import utc_date
 from airside.operators.keyed import resolve_keys, with_new_ids
 from airside.plans.feeds import REQUEST_ORDER, requests_of
-from airside.plans.loading.lookups import standard_positions
+from airside.plans.staff import position_lookup
 from airside.sources.journal import Journal
 from airside.sources.scratch import materialize
 from airside.sources.warehouse import publishing
@@ -16,14 +16,16 @@ from airside.vocabulary import HIRE
 JOURNAL = Journal("hire", key="request_id", accepted="hired")
 
 
-def assess_hires(ops_request: DataFrame, airport: DataFrame, last_employee_id: int) -> DataFrame:
+def assess_hires(
+    ops_request: DataFrame, airport: DataFrame, employee_position: DataFrame, last_employee_id: int
+) -> DataFrame:
     """Each distinct hire as ``missing_name``, ``invalid_position``, ``ambiguous_airport`` or ``hired``.
 
     Hired people get the next employee ids, the ids of the airport and position that the request
     names, and its day as their first. An unknown airport name leaves them without an airport.
     """
     hires = requests_of(ops_request, HIRE, "employee_name", "air_name", "position_name")
-    positions = standard_positions(ops_request.sparkSession).withColumnRenamed("name", "position_name")
+    positions = employee_position.withColumnRenamed("name", "position_name")
     resolved = resolve_keys(hires, positions, by="position_name", key="position_id")
     resolved = resolve_keys(resolved, airport, by="air_name", key="airport_id")
     outcome = first_label(
@@ -49,7 +51,8 @@ def run_load_new_employees(spark: SparkSession, data_dir: str, output_dir: str |
     """Append the requested hires to the employee table, and tell what became of each request."""
     with publishing(spark, data_dir, output_dir) as warehouse:
         fresh = JOURNAL.undecided(warehouse, warehouse.read("ops_request"))
-        assessed = assess_hires(fresh, warehouse.read("airport"), warehouse.largest_id("employee"))
+        airport, positions = warehouse.read("airport"), position_lookup(warehouse)
+        assessed = assess_hires(fresh, airport, positions, warehouse.largest_id("employee"))
         warehouse.append("employee", JOURNAL.effective(JOURNAL.record(warehouse, assessed)))
     return JOURNAL.read(warehouse).select(
         "request_id", "employee_id", "employee_name", "airport_id", "position_id", "getting_started", "outcome"

@@ -6,23 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.operators.keyed import resolve_keys
+from airside.plans.staff import standard_positions
 from airside.sources.changes import insert_if_absent
 from airside.sources.tables import literal_rows, literal_table
 from airside.sources.warehouse import Warehouse, publishing
-from airside.vocabulary import DUTY_CODES, POSITIONS
+from airside.vocabulary import DUTY_CODES
 
-# The names of the duties D001 to D004: piloting, maintenance, traffic control and flight planning.
-DUTY_NAMES = ("Пилотирование", "Техническое обслуживание", "Диспетчерское управление", "Планирование полётов")
+# What the duties D001 to D004 are.
+DUTY_NAMES = ("Fly the aircraft", "Keep aircraft airworthy", "Guide air traffic", "Prepare flight plans")
 
 # The duties of each position, by position name.
 STANDARD_LINKS = (("pilot", "D001"), ("mechanic", "D002"), ("dispatcher", "D003"), ("dispatcher", "D004"))
 
 
-def standard_positions(spark: SparkSession) -> DataFrame:
-    """The rows of ``employee_position``."""
-    return literal_table(spark, "employee_position", POSITIONS.items())
-
-
 def standard_duties(spark: SparkSession) -> DataFrame:
     """The rows of ``duty``."""
     return literal_table(spark, "duty", zip(DUTY_CODES, DUTY_NAMES, strict=True))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airside.operators.keyed import union_all
 from airside.plans.flights import movements
-from airside.sources.warehouse import read_tables
+from airside.plans.staff import read_staffed_tables
 from airside.vocabulary import MECHANIC
 
 
@@ -33,4 +33,4 @@ def missing_activity(tables: Mapping[str, DataFrame]) -> DataFrame:
 def run_missing_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find idle planes, runways and mechanics."""
     names = ("plane", "runway", "employee", "flight", "status_log", "mechanical_check")
-    return missing_activity(read_tables(spark, data_dir, *names))
+    return missing_activity(read_staffed_tables(spark, data_dir, *names))

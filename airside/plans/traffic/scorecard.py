@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airside.functions.columns import known
 from airside.operators.keyed import union_all
 from airside.plans.flights import is_landing, is_takeoff, movements
-from airside.sources.warehouse import read_tables
+from airside.plans.staff import read_staffed_tables
 from airside.vocabulary import DISPATCHER, FREE, MECHANIC
 
 
@@ -55,4 +55,4 @@ def airport_scorecard(tables: Mapping[str, DataFrame]) -> DataFrame:
 def run_airport_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each airport's traffic, tickets, runways, fleet and staff side by side."""
     names = ("airport", "runway", "plane", "employee", "flight", "booking")
-    return airport_scorecard(read_tables(spark, data_dir, *names))
+    return airport_scorecard(read_staffed_tables(spark, data_dir, *names))

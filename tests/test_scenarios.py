@@ -36,9 +36,9 @@ from tests.support.tables import NOON, at, table, tuples
 
 @pytest.fixture(scope="module")
 def seeded(spark):
-    """Three airports, planes and employees, and one flight. The people are made up for the test."""
-    airports = [(1, "Шереметьево", (56.0, 37.5)), (2, "Домодедово", (55.5, 38.0)), (3, "Пулково", (60.0, 30.5))]
-    staff = [(1, "Иван Петров", 1, PILOT), (2, "Мария Иванова", 1, DISPATCHER), (3, "Пётр Сидоров", 2, MECHANIC)]
+    """Three airports, planes and employees, and one flight. The names are made up for the test."""
+    airports = [(1, "Северное поле", (56.0, 37.5)), (2, "Южное поле", (55.5, 38.0)), (3, "Взморье", (60.0, 30.5))]
+    staff = [(1, "Ада Крылова", 1, PILOT), (2, "Лев Вышкин", 1, DISPATCHER), (3, "Яна Гайкина", 2, MECHANIC)]
     states = {1: READY_FOR_TAKE_OFF, 2: IN_FLIGHT, 3: UNDER_INSPECTION}
     planned, actual = (at(minutes=-125), at(minutes=-65)), (at(minutes=-120), at(minutes=-62))
     rows = {
@@ -66,21 +66,21 @@ def test_the_standing_reports_on_the_seeded_database(seeded):
     airport, employee, flight = seeded["airport"], seeded["employee"], seeded["flight"]
     left, landed = at(hours=-2), at(minutes=-62)
     assert tuples(aircraft_utilization(seeded["plane"], airport, flight)) == [
-        (2, None, "Домодедово", 1, 0.97, 0.97, left, IN_FLIGHT)
+        (2, None, "Южное поле", 1, 0.97, 0.97, left, IN_FLIGHT)
     ]
     assert tuples(dispatcher_workload(employee, airport, flight)) == [
-        (2, "Мария Иванова", "Шереметьево", 1, 0.97, left, 1, 100.0, 1.0)
+        (2, "Лев Вышкин", "Северное поле", 1, 0.97, left, 1, 100.0, 1.0)
     ]
     assert tuples(runway_usage(seeded["runway"], airport, flight))[2:5] == [
-        (3, "Домодедово", "free", 1, 0, 0.0, 0.0, left),
-        (4, "Домодедово", "free", 0, 0, 0.0, 0.0, None),
-        (5, "Пулково", "busy", 0, 1, 0.0, 0.0, landed),
+        (3, "Южное поле", "free", 1, 0, 0.0, 0.0, left),
+        (4, "Южное поле", "free", 0, 0, 0.0, 0.0, None),
+        (5, "Взморье", "busy", 0, 1, 0.0, 0.0, landed),
     ]
     assert tuples(schedule_deviation(flight, airport)) == [
-        (101, at(minutes=-125), left, at(minutes=-65), landed, 5.0, 3.0, "Домодедово", "Пулково", "completed")
+        (101, at(minutes=-125), left, at(minutes=-65), landed, 5.0, 3.0, "Южное поле", "Взморье", "completed")
     ]
     assert tuples(mechanic_performance(employee, seeded["status_log"], seeded["mechanical_check"])) == [
-        (3, "Пётр Сидоров", 0, 0, 0, None, None, None)
+        (3, "Яна Гайкина", 0, 0, 0, None, None, None)
     ]
 
 
@@ -151,7 +151,7 @@ def test_a_mechanic_with_one_check_in_each_state(spark, seeded):
     report = mechanic_performance(
         seeded["employee"], table(spark, "status_log", *entries), table(spark, "mechanical_check", *checks)
     )
-    assert tuples(report) == [(3, "Пётр Сидоров", 5, 1, 2, 20.0, 2.0, at(hours=4))]
+    assert tuples(report) == [(3, "Яна Гайкина", 5, 1, 2, 20.0, 2.0, at(hours=4))]
 
 
 def test_older_planes_get_the_base_that_is_nearest_in_degrees_not_kilometres(spark):
