@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
@@ -26,6 +27,8 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
     flag = f"--{parameter.name.replace('_', '-')}"
     if parameter.default is inspect.Parameter.empty:
         parser.add_argument(parameter.name)
+    elif Mapping in (get_origin(annotation), get_origin(kind)):
+        parser.add_argument(flag, type=json.loads, default=parameter.default, metavar="JSON")
     elif kind is bool:
         parser.add_argument(flag, action="store_true")
     else:
