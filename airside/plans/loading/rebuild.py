@@ -15,12 +15,11 @@ def _quarantine(name: str) -> str:
     return f"{name}_quarantine"
 
 
-def _copies(source: Warehouse) -> dict[str, DataFrame]:
-    """The core tables, which must exist, and whichever other tables there are besides the lookups."""
+def _copies(source: Warehouse, *, all_tables: bool) -> dict[str, DataFrame]:
     return {
         name: source.read(name)
         for name in DATABASE_TABLES
-        if name in CORE_TABLES or (name not in LOOKUP_TABLES and source.find(name) is not None)
+        if name in CORE_TABLES or (all_tables and name not in LOOKUP_TABLES and source.find(name) is not None)
     }
 
 
@@ -40,16 +39,21 @@ def _row_counts(warehouse: Warehouse, name: str, copy: DataFrame) -> DataFrame:
     return marks.select(F.lit(name).alias("table_name"), *(F.count(column).alias(column) for column in parts))
 
 
-def run_rebuild_database(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_rebuild_database(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, all_tables: bool = False
+) -> DataFrame:
     """Drop and rebuild the operations database from table copies, enforcing all declared constraints.
 
     References are checked against the rows already loaded, so rejections cascade. Rejected rows go to
     ``<table>_quarantine`` with their faults. The old database stays readable until the new one is complete.
 
+    Args:
+        all_tables: Besides the nine core tables, also rebuild any hangars, positions, tickets and passengers.
+
     Returns:
         Per table read, the rows read, loaded and rejected.
     """
-    copies = _copies(Warehouse.existing(spark, data_dir))
+    copies = _copies(Warehouse.existing(spark, data_dir), all_tables=all_tables)
     with publishing(spark, data_dir, output_dir) as warehouse:
         warehouse.drop_all()
         for name, rows in lookup_tables(spark).items():

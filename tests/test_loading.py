@@ -78,7 +78,8 @@ def test_a_rebuild_names_each_fault_cascades_and_drops_the_old_database(spark, a
     }
     data_dir = write_folder(tmp_path / "input", rows)
     run_load_tickets(spark, data_dir, output_dir)
-    counts = {name: tuple(figures) for name, *figures in tuples(run_rebuild_database(spark, data_dir, output_dir))}
+    rebuilt = run_rebuild_database(spark, data_dir, output_dir, all_tables=True)
+    counts = {name: tuple(figures) for name, *figures in tuples(rebuilt)}
 
     assert (counts["airport"], counts["runway"], counts["flight"]) == ((4, 1, 3), (2, 1, 1), (0, 0, 0))
     assert stored(spark, output_dir, "airport") == [first]
