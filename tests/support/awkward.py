@@ -106,6 +106,16 @@ class _Maker(random.Random):
             "status": self.mostly(self.choice(["free", "free", "busy"]), _ODD_TEXT),
         }
 
+    def hangar(self, hangar_id: int) -> dict:
+        return {
+            "hangar_id": hangar_id,
+            "airport_id": self.key(AIRPORTS[:8]),
+            "height": self.maybe(self.choice([0, 5, 5, 20])),
+            "width": self.maybe(self.choice([10, 30, 60])),
+            "hangar_length": self.maybe(self.choice([-1, 12, 39, 40])),
+            "coordinates": self.point(),
+        }
+
     def plane(self, plane_id: int) -> dict:
         return {
             "plane_id": plane_id,
@@ -251,4 +261,5 @@ def awkward_rows(seed: int = 0) -> dict[str, list[dict]]:
         "plane_update": make.delivered([make.update(seq) for seq in range(0, 8400, 7)]),
         "ops_request": make.delivered([make.request(request_id) for request_id in range(0, 4000, 5)]),
         "booking": make.delivered([make.line(line_id, flights) for line_id in range(600)]),
+        "hangar": [make.hangar(hangar_id) for hangar_id in range(20)],
     }

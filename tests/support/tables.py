@@ -16,7 +16,7 @@ from airside.schema import CORE_TABLES, FEEDS, TABLES
 from airside.sources.tables import copy_path, literal_table
 from airside.sources.warehouse import read_table
 
-INPUT_TABLES = (*CORE_TABLES, *FEEDS)
+INPUT_TABLES = (*CORE_TABLES, *FEEDS, "hangar")
 NOON = datetime(2026, 6, 15, 12, tzinfo=UTC)
 
 

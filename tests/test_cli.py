@@ -25,6 +25,8 @@ def test_every_job_needs_only_its_input():
         ("earliest_arrivals in --origin-id 7", "origin_id", 7),
         ("detect_arrivals in --radius-km 2.5", "radius_km", 2.5),
         ("assign_runways in --landing-at-origin", "landing_at_origin", True),
+        ('migrate_staff_positions in --target-positions {"pilot":7}', "target_positions", {"pilot": 7}),
+        ('sync_relational_database url --names {"runway":"strip"}', "names", {"runway": "strip"}),
         ("assign_runways in", "output_dir", None),
     ],
 )

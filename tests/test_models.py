@@ -15,8 +15,9 @@ from airside.plans.models.departure_forecast import forecast_airport_departures,
 from airside.plans.models.evaluation import CUTOFF
 from airside.plans.models.plane_types import learn_plane_types
 from airside.plans.models.track_anomalies import run_score_track_anomalies, score_track_anomalies
+from airside.plans.reports.aircraft_types import run_plane_type_utilization
 from airside.sources.warehouse import read_table, read_tables
-from tests.support.tables import NOON, assert_same_rows, at, query, records, stored, table, tuples
+from tests.support.tables import NOON, assert_same_rows, at, defined_rows, query, records, stored, table, tuples
 
 SIZE = ("width", "plane_length", "height")
 
@@ -115,6 +116,47 @@ def test_the_forecast_ignores_the_days_it_forecasts(spark, awkward_dir):
     assert all(0 <= row["forecast_departures"] < math.inf for row in seeing)
 
 
+def test_a_departure_from_years_ago_still_informs_the_forecast(spark):
+    def forecast(*ages_in_days: int) -> float:
+        rows = ({"take_off_airport_id": 1, "actual_take_off_time": CUTOFF - timedelta(age)} for age in ages_in_days)
+        airport = table(spark, "airport", {"airport_id": 1})
+        return forecast_airport_departures(table(spark, "flight", *rows), airport, days=1).first().forecast_departures
+
+    assert forecast(1) < forecast(1, 7 * 150) < forecast(1, 7 * 50)
+
+
+def test_a_few_absurd_landing_times_do_not_bend_the_arrival_model(spark):
+    def flight(code: int, days: int, minutes_lost: float) -> dict:
+        leaves, due = CUTOFF + timedelta(days), CUTOFF + timedelta(days, minutes=60 + code)
+        times = {"planed_take_off_time": leaves, "actual_take_off_time": leaves, "planed_landing_time": due}
+        return {"code_flight": code, **times, "actual_landing_time": due + timedelta(minutes=minutes_lost)}
+
+    past = [flight(code, -30, -5000 if code % 10 == 0 else 9 + code % 3) for code in range(100)]
+    predicted = predict_arrival_deviation(table(spark, "flight", *past, flight(100, 1, 0)), table(spark, "airport"))
+    assert predicted.first().predicted_deviation == pytest.approx(10, abs=1)
+
+
+def test_types_share_out_the_whole_fleet_and_fill_the_report(spark, data_root, output_dir):
+    folder = data_root / "sf0.001"
+    types = {row["plane_type"]: row for row in records(run_plane_type_utilization(spark, str(folder), output_dir))}
+    centres = {number: (row["type_width"], row["type_length"], row["type_height"]) for number, row in types.items()}
+    type_of = {
+        plane["plane_id"]: min(sorted(centres), key=lambda n: math.dist(centres[n], [plane[side] for side in SIZE]))
+        for plane in query(folder, "FROM plane")
+    }
+    flown = query(folder, "FROM flight WHERE actual_take_off_time IS NOT NULL AND actual_landing_time IS NOT NULL")
+    for number, row in types.items():
+        own = [flight for flight in flown if type_of.get(flight["plane_id"]) == number]
+        hours = sum((f["actual_landing_time"] - f["actual_take_off_time"]) / timedelta(hours=1) for f in own)
+        assert row["planes"] == Counter(type_of.values())[number]
+        assert (row["active_planes"], row["flights_num"]) == (len({flight["plane_id"] for flight in own}), len(own))
+        assert (row["flight_time"], row["avg_flight_time"]) == pytest.approx((hours, hours / len(own) if own else None))
+
+    untyped = defined_rows(folder, "aircraft_utilization")
+    typed = [row | {"plane_type": str(type_of[row["plane_id"]])} for row in untyped]
+    assert_same_rows(stored(spark, output_dir, "typed_aircraft_utilization"), typed)
+
+
 def test_plane_types_find_uneven_families_however_the_planes_are_partitioned(spark):
     rng = random.Random(3)
     families = {(12, 11, 4): 900, (26, 28, 8): 300, (36, 40, 12): 40, (60, 64, 17): 5, (400, 73, 24): 1}
@@ -158,13 +200,16 @@ def test_a_detour_a_low_flight_and_a_slow_one_rank_first_but_faulty_reports_do_n
             for step in range(1, 20)
         ]
     reports[5]["coordinates"], reports[9]["speed"] = (0.0, 0.0), 9999
+    for report in reports[-19:]:
+        report["speed"] = 9999
     ends = [{"airport_id": 1, "coordinates": (0.0, 175.0)}, {"airport_id": 2, "coordinates": (0.0, -175.0)}]
     scored = score_track_anomalies(
         table(spark, "plane_update", *reports * 2), table(spark, "flight", *flights), table(spark, "airport", *ends)
     )
     ranked = tuples(scored.orderBy("anomaly_rank"), "code_flight", "cause", "anomaly_score")
     assert {row[:2] for row in ranked[:3]} == {(7, "path"), (11, "altitude"), (13, "speed")}
-    assert tuples(scored.orderBy("code_flight"), "fixes", "faulty_fixes") == [(19, 2)] + [(19, 0)] * 29
+    assert tuples(scored.orderBy("code_flight"), "fixes", "faulty_fixes") == [(19, 2)] + [(19, 0)] * 28 + [(19, 19)]
+    assert ranked[-1] == (29, None, None)
     assert ranked[2][2] > 10 > 3 > ranked[3][2]
 
 
@@ -172,4 +217,5 @@ def test_awkward_tracks_get_finite_scores_and_consecutive_ranks(splitting_spark,
     ranked = sorted(tuples(run_score_track_anomalies(splitting_spark, awkward_dir), "anomaly_rank", "anomaly_score"))
     ranks, scores = map(list, zip(*ranked, strict=True))
     assert ranks == list(range(1, len(ranked) + 1))
-    assert scores == sorted(filter(math.isfinite, scores), reverse=True)
+    finite = [score for score in scores if score is not None and math.isfinite(score)]
+    assert scores == sorted(finite, reverse=True) + [None] * scores.count(None)
