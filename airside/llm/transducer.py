@@ -4,26 +4,29 @@ A word is encoded by the shortest path, in the tropical semiring, through the co
 
     input ∘ normaliser ∘ lexicon ∘ merge filter
 
-The *normaliser* marks spaces. The *lexicon* is a trie of the pieces that returns to its root after
-each, with byte-fallback arcs for characters that no piece spells. A unigram model weighs these arcs
-by negative log-probability. The scores of a BPE model are merge ranks, which do not add up, so there
-the *merge filter* carries the weights: 0 between two pieces that merging would leave side by side,
-and infinity otherwise. Only one path of such pairs exists, the model's own encoding (Berglund, Martens
-and van der Merwe, 2024). The composition is lazy, and expands only the states that an input reaches.
+The *normaliser* rewrites characters and marks spaces. The *lexicon* is a trie of the pieces that
+returns to its root after each, with byte-fallback arcs for characters that no piece spells (or arcs
+to the unknown piece, in a model without bytes). A unigram model weighs these arcs by negative
+log-probability. The scores of a BPE model are merge ranks, which do not add up, so there the *merge
+filter* carries the weights: 0 between two pieces that merging would leave side by side, and infinity
+otherwise. Only one path of such pairs exists, the model's own encoding (Berglund, Martens and van der
+Merwe, 2024). The composition is lazy, and expands only the states that an input reaches.
 """
 
 import math
 import re
 from array import array
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterable
 from functools import cached_property, lru_cache
-from itertools import pairwise
+from heapq import heappop, heappush
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-SPACE_MARK = "▁"
+from airside.llm.normaliser import SPACE_MARK, Normaliser
 
 _Kind = ModelProto.SentencePiece
 _WORDS = re.compile(f"{SPACE_MARK}*+[^{SPACE_MARK}]+|{SPACE_MARK}+")
@@ -42,8 +45,8 @@ class PieceTransducer:
 
     def __init__(self, model: ModelProto) -> None:
         _check_supported(model)
-        self._dummy_prefix = model.normalizer_spec.add_dummy_prefix
-        self._squeeze_spaces = model.normalizer_spec.remove_extra_whitespaces
+        self._normaliser = Normaliser(model)
+        self._has_bytes = model.trainer_spec.byte_fallback
         self._merges = model.trainer_spec.model_type == TrainerSpec.BPE
         self._unknown_id = model.trainer_spec.unk_id
         self._ids = {entry.piece: id_ for id_, entry in enumerate(model.pieces)}
@@ -51,6 +54,7 @@ class PieceTransducer:
         self._spellings = np.array([_spelling(entry, model) for entry in model.pieces], object)
         self._opens_word = [entry.piece.startswith(SPACE_MARK) for entry in model.pieces]
         self._fallback_weight = 0.0 if self._merges else _FALLBACK_PENALTY - min(self._scores.values())
+        self._segments = _segment_pattern(self._scores)
         self._lexicon: dict = {}
         for piece, score in self._scores.items():
             state = self._lexicon
@@ -68,51 +72,56 @@ class PieceTransducer:
         return {name: value for name, value in vars(self).items() if not callable(value)}
 
     def encode(self, text: str) -> np.ndarray:
-        """The piece ids of a text. No arc spans the start of a word, so each word's path is found once and reused."""
-        cached, words = self._cached_word_ids, _WORDS.findall(self._normalise(text))
+        """The piece ids of a text. No arc crosses the edge of a word, so each word's path is found once and reused."""
+        cached, words = self._cached_word_ids, self._segments.findall(self._normaliser.apply(text))
         paths = [cached(word) if len(word) <= _LONGEST_CACHED_WORD else self._word_ids(word) for word in words]
-        return np.frombuffer(b"".join(paths), np.int32)
+        ids = np.frombuffer(b"".join(paths), np.int32)
+        # Without bytes, a whole run of unknown characters is one piece.
+        return ids if self._has_bytes else ids[(ids != self._unknown_id) | (np.diff(ids, prepend=-1) != 0)]
 
     def decode(self, ids: np.ndarray) -> str:
         """Run the transducers backwards. Ids outside the vocabulary read as unknown, and stray bytes as U+FFFD."""
         ids = np.where((ids >= 0) & (ids < len(self._spellings)), ids, self._unknown_id)
         spelled = b"".join(self._spellings[ids].tolist())
         opens_word = next((self._opens_word[id_] for id_ in ids if self._spellings[id_]), False)
-        if opens_word and (self._dummy_prefix or self._squeeze_spaces):
+        if opens_word and self._normaliser.owns_leading_space:
             spelled = spelled[1:]
         try:
             return spelled.decode()
         except UnicodeDecodeError:
             return spelled.decode(errors="surrogateescape").translate(_STRAY_BYTES)
 
-    def _normalise(self, text: str) -> str:
-        if self._squeeze_spaces:
-            text = " ".join(filter(None, text.split(" "))).rstrip(f" {SPACE_MARK}")
-        return (f" {text}" if text and self._dummy_prefix else text).replace(" ", SPACE_MARK)
-
     def _word_ids(self, word: str) -> bytes:
         ids = array("i")
         for piece in self._shortest_path(word):
             if piece in self._scores:
                 ids.append(self._ids[piece])
-            else:
+            elif self._has_bytes:
                 ids.extend(self._ids[f"<0x{byte:02X}>"] for byte in piece.encode())
+            else:
+                ids.append(self._unknown_id)
         return ids.tobytes()
 
     def _shortest_path(self, word: str) -> list[str]:
-        """Relax the arcs in input order. The filter's state is the last piece, and only one reaches each position."""
-        size, may_follow = len(word), self._may_follow
-        distance, last_piece = [0.0] + [math.inf] * size, [""] * (size + 1)
-        for start, character in enumerate(word):
-            so_far, previous, state, end = distance[start], last_piece[start], self._lexicon, start
+        """Dijkstra's search, furthest state first among equals. The filter's arcs are evaluated only when taken.
+
+        The filter's state is the last piece, and only one reaches each position.
+        """
+        size, may_follow, last_piece = len(word), self._may_follow, {0: ""}
+        arcs, distance, position = [], 0.0, 0
+        while position < size:
+            state, end = self._lexicon, position
             while end < size and (state := state.get(word[end])):
                 end += 1
-                if _FINAL in state:
-                    piece, weight = state[_FINAL]
-                    if so_far + weight < distance[end] and may_follow(previous, piece):
-                        distance[end], last_piece[end] = so_far + weight, piece
-            if character not in self._scores and so_far + self._fallback_weight < distance[start + 1]:
-                distance[start + 1], last_piece[start + 1] = so_far + self._fallback_weight, character
+                if final := state.get(_FINAL):
+                    heappush(arcs, (distance + final[1], -end, position, final[0]))
+            if word[position] not in self._scores:
+                heappush(arcs, (distance + self._fallback_weight, -position - 1, position, word[position]))
+            while True:
+                distance, minus_end, start, piece = heappop(arcs)
+                if (position := -minus_end) not in last_piece and may_follow(last_piece[start], piece):
+                    break
+            last_piece[position] = piece
 
         path = []
         while size:
@@ -141,6 +150,20 @@ class PieceTransducer:
         return lru_cache(_CACHE_ENTRIES)(self._word_ids)
 
 
+def _segment_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Cuts a text before spaces and wherever it enters or leaves the vocabulary's main alphabet.
+
+    That is the commonest character and all that pieces link with it, so no piece crosses such a cut.
+    Parting words from their punctuation leaves far fewer different ones to search.
+    """
+    spellings = [set(piece) - {SPACE_MARK} for piece in pieces]
+    alphabet = {Counter(chain.from_iterable(spellings)).most_common(1)[0][0]}
+    while linked := set().union(*(spelling for spelling in spellings if spelling & alphabet)) - alphabet:
+        alphabet |= linked
+    letters = re.escape("".join(sorted(alphabet)))
+    return re.compile(f"{SPACE_MARK}*+(?:[{letters}]+|[^{letters}{SPACE_MARK}]+)|{SPACE_MARK}+")
+
+
 def _spelling(entry: ModelProto.SentencePiece, model: ModelProto) -> bytes:
     if entry.type == _Kind.BYTE:
         return bytes([int(entry.piece.strip("<>"), 16)])
@@ -153,8 +176,6 @@ def _check_supported(model: ModelProto) -> None:
     trainer, normaliser = model.trainer_spec, model.normalizer_spec
     obstacles = {
         "is neither BPE nor unigram": trainer.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM),
-        "has no byte fallback": not trainer.byte_fallback,
-        "rewrites characters": bool(normaliser.precompiled_charsmap),
         "does not mark spaces as word starts": trainer.treat_whitespace_as_suffix or not normaliser.escape_whitespaces,
         "has reserved pieces": any(entry.type in (_Kind.USER_DEFINED, _Kind.UNUSED) for entry in model.pieces),
         "has pieces that span words": any(len(_WORDS.findall(entry.piece)) > 1 for entry in model.pieces),

@@ -4,8 +4,12 @@ A branch of a tree has *residents*, which live in no other branch of that depth,
 which live elsewhere but close enough to link to a resident. It splits at the median distance of
 its residents from one of them, the vantage point. Two fingerprints whose distances from that point
 differ by more than the radius cannot link (the triangle inequality), so only those near the median
-visit the other half. Spark makes the upper splits, until each branch is a shard that fits a task,
-and the tasks continue in numpy by the same rule. No link is lost.
+visit the other half.
+
+The upper splits are chosen on a sample of a few hundred fingerprints per shuffle partition, like
+the bounds of a range partitioning. One pass sends every fingerprint down them to the shard that it
+lives in and those that it visits, and each shard's task splits on by the same rule. The sample
+affects only the balance: wherever the splits fall, no link is lost.
 
 Unrelated fingerprints all lie about 32 bits apart, so a split spares only about a sixth of the
 comparisons, and one tree costs n to the power 1.75. Beyond ``tree_size`` fingerprints a forest of
@@ -14,18 +18,16 @@ smaller trees is grown instead (see ``_forest_masks``), which gives the same lin
 
 import math
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, count, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airside.llm.batches import share_import_path
-from airside.llm.columns import struct_of
 from airside.operators.hot_keys import shuffle_partitions
-from airside.operators.keyed import union_all
-from airside.sources.scratch import materialize
 
 SHARD_SIZE = 2**16
 TREE_SIZE = 2**20
@@ -33,11 +35,70 @@ TREE_SIZE = 2**20
 _BITS = 64
 _FOREST_TREE_SIZE = 2**12
 _MAX_SHARED_BLOCKS = 3
+_SAMPLES_PER_SHARD = 64
+_SHARDS_PER_PARTITION = 4
 _VISITORS_PER_RESIDENT = 4
+_MIXING_PRIME = 1_000_003
 _LEAF_SIZE = 64
 _QUERY_BLOCK = 1024
 
 
+class _Branch(NamedTuple):
+    residents: np.ndarray
+    visitors: np.ndarray
+
+
+class _Split(NamedTuple):
+    vantage: int
+    median: int
+
+    @classmethod
+    def of(cls, residents: np.ndarray) -> "_Split":
+        """A split that leaves at least one of some distinct residents in each half."""
+        middle = len(residents) // 2
+        distances = _distances(residents, residents[middle])
+        return cls(int(residents[middle]), int(min(np.partition(distances, middle)[middle], distances.max() - 1)))
+
+    def halves(self, branch: _Branch, radius: int) -> tuple[_Branch, _Branch]:
+        """The inner and outer half. A link across needs only one end to visit, so outer residents stay at home."""
+        (residents, visitors), median = branch, self.median
+        home, away = (_distances(members, self.vantage).astype(np.int16) for members in branch)
+        border = residents[(home <= median) & (home > median - radius)]
+        return (
+            _Branch(residents[home <= median], visitors[away <= median + radius]),
+            _Branch(residents[home > median], np.concatenate([border, visitors[away > median - radius]])),
+        )
+
+
+class _Crown(NamedTuple):
+    """The upper part of a tree: a ``split`` with what lies ``below`` it, or the ``shards`` of a branch.
+
+    A branch has several shards if it has too many visitors for one. Each then holds all its residents.
+    """
+
+    shards: tuple[int, ...] = ()
+    split: _Split | None = None
+    below: tuple["_Crown", ...] = ()
+
+    @classmethod
+    def of(cls, sample: _Branch, radius: int, numbers: Iterator[int]) -> "_Crown":
+        """Split until no branch has more of the sample than a shard should. Shards are named by ``numbers``."""
+        if len(sample.residents) <= _SAMPLES_PER_SHARD:
+            shares = 1 + len(sample.visitors) // (_VISITORS_PER_RESIDENT * _SAMPLES_PER_SHARD)
+            return cls(shards=tuple(islice(numbers, shares)))
+        split = _Split.of(sample.residents)
+        return cls(split=split, below=tuple(cls.of(half, radius, numbers) for half in split.halves(sample, radius)))
+
+    def route(self, branch: _Branch, radius: int) -> Iterator[tuple[int, _Branch]]:
+        """Each shard, with those of some fingerprints that live in it or visit it."""
+        for share, shard in enumerate(self.shards):
+            dealt = branch.visitors % _MIXING_PRIME % len(self.shards) == share
+            yield shard, _Branch(branch.residents, branch.visitors[dealt])
+        if self.split and any(map(len, branch)):
+            for crown, half in zip(self.below, self.split.halves(branch, radius), strict=True):
+                yield from crown.route(half, radius)
+
+
 def link_fingerprints(
     fingerprints: DataFrame, radius: int, shard_size: int = SHARD_SIZE, tree_size: int = TREE_SIZE
 ) -> DataFrame:
@@ -46,121 +107,105 @@ def link_fingerprints(
     Each task reports a spanning forest of its links, so a dense cluster gives no more edges than it has members.
 
     Args:
-        fingerprints: Distinct values in the long column ``fingerprint``. Read several times.
-        shard_size: The most residents that one task holds.
+        fingerprints: Distinct values in the long column ``fingerprint``. Read three times.
+        shard_size: The residents that a shard should hold, or a quarter of a shuffle partition if that is more.
         tree_size: The most fingerprints that are put into a single tree.
     """
-    placed, shards = _roots(fingerprints, radius, tree_size), []
-    crowded = F.col("residents") > shard_size
-    while True:
-        branches = materialize(_describe(placed))
-        shards.append(placed.join(branches.where(~crowded), "branch"))
-        if branches.where(crowded).isEmpty():
-            break
-        placed = materialize(_split(placed.join(branches.where(crowded), "branch"), radius))
+    spark, partitions = fingerprints.sparkSession, shuffle_partitions(fingerprints.sparkSession)
+    planted, size = _plant(fingerprints, radius, tree_size)
+    spacing = math.ceil(max(shard_size, size / (_SHARDS_PER_PARTITION * partitions)) / _SAMPLES_PER_SHARD)
+    crowns = spark.sparkContext.broadcast(_crowns(planted, spacing, radius))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _to_shards(batch["tree"].to_numpy(), batch["fingerprint"].to_numpy(), crowns.value, radius)
 
     def search(shard: pa.Table) -> pa.Table:
         return _spanning_links(shard, radius)
 
-    spark = fingerprints.sparkSession
     share_import_path(spark)
-    dealt = _deal_visitors(union_all(shards), _VISITORS_PER_RESIDENT * shard_size)
+    dealt = planted.mapInArrow(deal, "shard long, fingerprint long, resident boolean")
     # Shards are few bytes but much work, so adaptive execution must not merge them.
-    tasks = dealt.repartition(shuffle_partitions(spark), "branch", "share")
-    return tasks.groupBy("branch", "share").applyInArrow(search, "node long, neighbour long")
+    return dealt.repartition(partitions, "shard").groupBy("shard").applyInArrow(search, "node long, neighbour long")
 
 
-def _forest_masks(count: int, radius: int, tree_size: int) -> list[int]:
+def _forest_masks(size: int, radius: int, tree_size: int) -> list[int]:
     """Bit masks, under at least one of which any two linked fingerprints are equal.
 
     Cut into ``radius + k`` blocks, they differ in at most ``radius`` of them and so share ``k``.
     This takes the smallest ``k`` that leaves at most ``tree_size`` fingerprints per masked value.
     """
     shared = 1
-    while shared < _MAX_SHARED_BLOCKS and count > tree_size << shared * (_BITS // (radius + shared)):
+    while shared < _MAX_SHARED_BLOCKS and size > tree_size << shared * (_BITS // (radius + shared)):
         shared += 1
     blocks = [sum(1 << bit for bit in range(first, _BITS, radius + shared)) for first in range(radius + shared)]
     return np.array([sum(chosen) for chosen in combinations(blocks, shared)], np.uint64).view(np.int64).tolist()
 
 
-def _roots(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:
-    count, root = fingerprints.count(), F.lit(0).cast("long")
-    if count > tree_size:
-        trees = F.lit(math.ceil(count / min(tree_size, _FOREST_TREE_SIZE)))
-        fingerprints = fingerprints.withColumn("mask", F.explode(F.lit(_forest_masks(count, radius, tree_size))))
-        root = F.xxhash64("mask", F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("mask"))), trees))
-    return materialize(fingerprints.select(root.alias("branch"), "fingerprint", F.lit(True).alias("resident")))
-
+def _plant(fingerprints: DataFrame, radius: int, tree_size: int) -> tuple[DataFrame, int]:
+    """Each ``fingerprint`` with every ``tree`` that it belongs to, numbered from 0; and the number of these rows."""
+    size = fingerprints.count()
+    if size <= tree_size:
+        return fingerprints.select(F.lit(0).cast("long").alias("tree"), "fingerprint"), size
+    masks, per_mask = _forest_masks(size, radius, tree_size), math.ceil(size / min(tree_size, _FOREST_TREE_SIZE))
+    masked = fingerprints.select("fingerprint", F.posexplode(F.lit(masks)).alias("place", "mask"))
+    within = F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("mask"))), F.lit(per_mask))
+    tree = F.col("place").cast("long") * per_mask + within
+    return masked.select(tree.alias("tree"), "fingerprint"), size * len(masks)
 
-def _describe(placed: DataFrame) -> DataFrame:
-    resident = F.col("resident")
-    return placed.groupBy("branch").agg(
-        F.count_if(resident).alias("residents"),
-        F.count_if(~resident).alias("visitors"),
-        F.min_by("fingerprint", F.when(resident, F.xxhash64("branch", "fingerprint"))).alias("vantage"),
-    )
 
+def _crowns(planted: DataFrame, spacing: int, radius: int) -> dict[int, _Crown]:
+    """The crowns of the trees that are too large for one shard, from one in ``spacing`` of their fingerprints.
 
-def _split(placed: DataFrame, radius: int) -> DataFrame:
-    """Move each fingerprint to the halves of its branch that it lives in or must visit."""
-    distance, median, resident = F.col("distance"), F.col("median"), F.col("resident")
-    measured = placed.withColumn("distance", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("vantage"))))
-    below_farthest = F.least(F.floor(F.median(distance)), F.max(distance) - 1)
-    medians = materialize(measured.where(resident).groupBy("branch").agg(below_farthest.alias("median")))
+    Their shards get negative numbers. Any other tree is one shard, under its own number.
+    """
+    sampled = planted.where(F.pmod(F.xxhash64("tree", "fingerprint"), F.lit(spacing)) == 0)
+    samples = sampled.groupBy("tree").agg(F.sort_array(F.collect_list("fingerprint")).alias("sample"))
+    crowded, numbers = samples.where(F.size("sample") > _SAMPLES_PER_SHARD).collect(), count(-1, -1)
+    return {tree: _Crown.of(_root(np.array(sample)), radius, numbers) for tree, sample in sorted(crowded)}
 
-    def half(name: str, lives: Column, visits: Column) -> Column:
-        return struct_of(branch=F.xxhash64("branch", F.lit(name)), resident=lives, present=lives | visits)
 
-    # A link across the median needs only one of its ends to visit, so outer residents stay at home.
-    inner = half("inner", resident & (distance <= median), ~resident & (distance <= median + radius))
-    outer = half("outer", resident & (distance > median), distance > median - radius)
-    halves = measured.join(medians, "branch").select("fingerprint", F.inline(F.array(inner, outer)))
-    return halves.where("present").drop("present")
+def _root(members: np.ndarray) -> _Branch:
+    return _Branch(members, members[:0])
 
 
-def _deal_visitors(shards: DataFrame, most_visitors: int) -> DataFrame:
-    """Deal the visitors of a popular shard into shares of bounded size, each of which meets all its residents."""
-    shares = F.greatest(F.ceil(F.col("visitors") / most_visitors), F.lit(1))
-    own_share = F.array(F.pmod(F.xxhash64("fingerprint"), shares))
-    share = F.explode(F.when(F.col("resident"), F.sequence(F.lit(0), shares - 1)).otherwise(own_share))
-    return shards.select("branch", share.alias("share"), "fingerprint", "resident")
+def _to_shards(trees: np.ndarray, fingerprints: np.ndarray, crowns: dict[int, _Crown], radius: int) -> pa.RecordBatch:
+    crowded = list(crowns.keys() & set(trees.tolist()))
+    whole = ~np.isin(trees, crowded)
+    parts = [(trees[whole], fingerprints[whole], whole[whole])]
+    for tree in crowded:
+        for shard, branch in crowns[tree].route(_root(fingerprints[trees == tree]), radius):
+            members = np.concatenate(branch)
+            parts.append((np.full(len(members), shard), members, np.arange(len(members)) < len(branch.residents)))
+    return pa.record_batch([*map(np.concatenate, zip(*parts, strict=True))], ["shard", "fingerprint", "resident"])
 
 
 def _spanning_links(shard: pa.Table, radius: int) -> pa.Table:
     shard = shard.sort_by("fingerprint")
     members, resident = shard["fingerprint"].to_numpy(), shard["resident"].to_numpy()
     roots = np.arange(len(members))
-    for left, right in _close_pairs(members[resident], members[~resident], radius):
+    for left, right in _close_pairs(_Branch(members[resident], members[~resident]), radius):
         _unite(roots, np.searchsorted(members, left), np.searchsorted(members, right))
     linked = roots != np.arange(len(members))
     return pa.table({"node": members[linked], "neighbour": members[roots[linked]]})
 
 
-def _close_pairs(residents: np.ndarray, visitors: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _close_pairs(branch: _Branch, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The two ends of all links that involve a resident, a bounded block at a time."""
-    branches = [(residents, visitors)]
-    while branches:
-        residents, visitors = branches.pop()
-        if len(residents) <= _LEAF_SIZE:
-            yield from _leaf_pairs(residents, np.concatenate([residents, visitors]), radius)
+    waiting = [branch]
+    while waiting:
+        residents, _ = branch = waiting.pop()
+        if len(residents) > _LEAF_SIZE:
+            waiting += _Split.of(residents).halves(branch, radius)
             continue
-        vantage = residents[len(residents) // 2]
-        home, away = _distances(residents, vantage).astype(np.int16), _distances(visitors, vantage).astype(np.int16)
-        median = min(int(np.partition(home, len(home) // 2)[len(home) // 2]), int(home.max()) - 1)
-        border = residents[(home <= median) & (home > median - radius)]
-        branches.append((residents[home <= median], visitors[away <= median + radius]))
-        branches.append((residents[home > median], np.concatenate([border, visitors[away > median - radius]])))
-
-
-def _leaf_pairs(residents: np.ndarray, queries: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for start in range(0, len(queries), _QUERY_BLOCK):
-        block = queries[start : start + _QUERY_BLOCK]
-        close = np.flatnonzero(_distances(residents[:, None], block) <= radius)
-        if len(close):
-            yield residents[close // len(block)], block[close % len(block)]
+        queries = np.concatenate(branch)
+        for start in range(0, len(queries), _QUERY_BLOCK):
+            block = queries[start : start + _QUERY_BLOCK]
+            if len(close := np.flatnonzero(_distances(residents[:, None], block) <= radius)):
+                yield residents[close // len(block)], block[close % len(block)]
 
 
-def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _distances(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
     return np.bitwise_count((left ^ right).view(np.uint64))
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from airside.llm.corpus import read_documents, tokenizer_file
@@ -18,6 +18,7 @@ from tests.llm.samples import assert_clashes_survive, texts
 from tests.support.tables import records, tuples
 
 FRAGMENTS = [" ", "  ", "▁", "\n", "\r", "a", "the", "ing", "=", "-", "0", "é", "日", "😀", "<s>", "<0x0A>"]
+FRAGMENTS += ["\N{COMBINING ACUTE ACCENT}", "ﬁ", "Ａ", "\x01", "𐍈"]
 TEXTS = st.one_of(st.text(), st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join))
 
 
@@ -45,10 +46,21 @@ def unigram():
     return both(model)
 
 
+@pytest.fixture(scope="module")
+def rewriting():
+    """The same pieces without the bytes, behind a normaliser with the Unicode compatibility rules."""
+    model = stored_model()
+    model.trainer_spec.byte_fallback = False
+    del model.pieces[3:259]
+    rules = ModelProto.FromString(SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto())
+    model.normalizer_spec.precompiled_charsmap = rules.normalizer_spec.precompiled_charsmap
+    return both(model)
+
+
 @settings(max_examples=500, deadline=None, derandomize=True)
 @given(text=TEXTS)
-def test_the_shortest_path_is_the_model_s_encoding(bpe, unigram, text):
-    for transducer, library in (bpe, unigram):
+def test_the_shortest_path_is_the_model_s_encoding(bpe, unigram, rewriting, text):
+    for transducer, library in (bpe, unigram, rewriting):
         assert transducer.encode(text).tolist() == library.encode(text)
 
 
@@ -81,6 +93,6 @@ def test_losses_and_invalid_ids_are_visible(spark, bpe):
 
 def test_a_model_that_cannot_be_expressed_is_refused():
     model = stored_model()
-    model.trainer_spec.byte_fallback = False
-    with pytest.raises(ValueError, match="no byte fallback"):
+    model.pieces.add(piece="of▁the")
+    with pytest.raises(ValueError, match="pieces that span words"):
         PieceTransducer(model)
