@@ -67,8 +67,9 @@ def drop_near_duplicates(
     """
     rank = struct_of(no_id=F.isnull("doc_id"), doc_id=F.col("doc_id"), digest=F.xxhash64("text"))
     signed = with_simhash(docs.select(rank.alias("rank"), "text"), shingle_words)
-    winners = _classes(signed, max_distance).groupBy("component").agg(F.min("rank").alias("rank"))
-    return unpacked(packed(docs, rank=rank).dropDuplicates(["rank"]).join(winners, "rank"))
+    winners = _classes(signed, max_distance).groupBy("component").agg(F.min("rank").cast("string").alias("key"))
+    # Spark would shuffle the texts again to join on the struct itself; a plain key serves both steps with one shuffle.
+    return unpacked(packed(docs, key=rank.cast("string")).dropDuplicates(["key"]).join(winners, "key"))
 
 
 def _classes(signed: DataFrame, max_distance: int) -> DataFrame:

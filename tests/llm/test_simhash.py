@@ -1,12 +1,14 @@
 """Fingerprints, the vantage-point search and deduplication, against brute force."""
 
 import random
+import re
 from collections.abc import Iterable
 from itertools import combinations
 
 import pytest
 import xxhash
 
+from airside.llm.corpus import read_documents
 from airside.llm.jobs import run_near_duplicates
 from airside.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from airside.llm.vantage import link_fingerprints
@@ -88,5 +90,12 @@ def test_odd_rows_are_grouped_like_any_others(odd_docs):
     assert_same_rows([{"doc_id": row["doc_id"]} for row in kept], winners)
 
 
+def test_dropping_shuffles_the_texts_once(spark, corpus_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    drop_near_duplicates(read_documents(session, corpus_dir)).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:row|first|text)#", capsys.readouterr().out)) == 1
+
+
 def test_an_empty_table_has_no_groups(no_docs):
     assert records(near_duplicate_groups(no_docs)) == []
