@@ -48,14 +48,8 @@ def count_units(docs: DataFrame, units: Units, training: Column) -> DataFrame:
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counted = [
-                _tally(units.split(texts)[0], trains)
-                for trains in (True, False)
-                for texts in slices(batch["text"].filter(pc.equal(batch["trains"], trains)))
-            ]
-            grouped = pa.concat_tables(counted).group_by("unit", use_threads=False)
-            merged = grouped.aggregate([("occurrences", "sum"), ("count", "sum")])
-            yield from merged.rename_columns(["unit", "occurrences", "count"]).to_batches(2**16)
+            yield from _tally_batch(batch, units).to_batches(2**16)
+            _release_memory()
 
     share_import_path(docs.sparkSession)
     texts = docs.select(F.make_valid_utf8(text_or_empty()).alias("text"), is_true(training).alias("trains"))
@@ -77,7 +71,9 @@ def sum_over_units(docs: DataFrame, models: Mapping[str, UnitModel], frequent_un
     shared = docs.sparkSession.sparkContext.broadcast(heads)
 
     def look_up(texts: pa.Array) -> dict:
-        return {name: _partial_sums(*split(texts), len(texts), shared.value[name]) for name, split in splits.items()}
+        sums = {name: _partial_sums(*split(texts), len(texts), shared.value[name]) for name, split in splits.items()}
+        _release_memory()
+        return sums
 
     schema = ", ".join(
         f"{name} struct<n_units: long, n_known: long, log10_p: double, rare: array<{model.units.data_type}>>"
@@ -95,6 +91,23 @@ def sum_over_units(docs: DataFrame, models: Mapping[str, UnitModel], frequent_un
     return rows.drop("serial")
 
 
+def _release_memory() -> None:
+    """Arrow keeps its freed hash tables, which in a reused worker would add to the peak of every later task."""
+    pa.default_memory_pool().release_unused()
+
+
+def _tally_batch(batch: pa.RecordBatch, units: Units) -> pa.Table:
+    counted = [
+        _tally(units.split(texts)[0], trains)
+        for trains in (True, False)
+        for texts in slices(batch["text"].filter(pc.equal(batch["trains"], trains)))
+    ]
+    _release_memory()
+    grouped = pa.concat_tables(counted).group_by("unit", use_threads=False)
+    merged = grouped.aggregate([("occurrences", "sum"), ("count", "sum")])
+    return merged.rename_columns(["unit", "occurrences", "count"])
+
+
 def _tally(units: pa.Array, trains: bool) -> pa.Table:
     unit, occurrences = pc.value_counts(units).flatten()
     return pa.table({"unit": unit, "occurrences": occurrences, "count": pc.multiply(occurrences, int(trains))})
