@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.columns import any_of, differs
 from airside.operators.keyed import union_all
-from airside.sources.scratch import materialize
+from airside.sources.scratch import Passes, materialize
 
 # Few walks are still descending after this many steps, so more steps would save no passes.
 _FURTHER_STEPS = 3
@@ -25,11 +25,11 @@ def lowest_costs(
     """
     lowest = [F.min(cost).alias(cost) for cost in costs]
     fell = any_of(differs(F.min(cost), F.min(F.when(F.col("_known"), F.col(cost)))) for cost in costs)
-    best = materialize(start.groupBy(*key).agg(*lowest))
-    frontier = best
+    passes = Passes()
+    best = frontier = passes.store(start.groupBy(*key).agg(*lowest))
     while not frontier.isEmpty():
         offers = union_all([best.withColumn("_known", F.lit(True)), extend(frontier).select(*key, *costs)])
-        settled = materialize(offers.groupBy(*key).agg(fell.alias("_fell"), *lowest))
+        settled = passes.store(offers.groupBy(*key).agg(fell.alias("_fell"), *lowest))
         best, frontier = settled.drop("_fell"), settled.where("_fell").drop("_fell")
     return best
 

@@ -56,7 +56,30 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     A written table, unlike ``checkpoint()``, lets later steps prune columns, count from metadata
     and choose joins by true size.
     """
-    spark = rows.sparkSession
-    path = f"{_open_scope.get() or new_folder(spark)}/{files.unique_name()}"
+    return _written(rows, _new_path(rows.sparkSession), *partition_by)
+
+
+class Passes:
+    """The successive states of a loop, of which only the latest stays on disk."""
+
+    def __init__(self) -> None:
+        self._latest: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` the next state. Once that has succeeded, the state before it can no longer be read."""
+        path = _new_path(rows.sparkSession)
+        stored = _written(rows, path)
+        if self._latest:
+            system, location = files.resolve(rows.sparkSession, self._latest)
+            system.delete(location, True)
+        self._latest = path
+        return stored
+
+
+def _new_path(spark: SparkSession) -> str:
+    return f"{_open_scope.get() or new_folder(spark)}/{files.unique_name()}"
+
+
+def _written(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

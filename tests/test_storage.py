@@ -172,6 +172,18 @@ def test_a_scratch_scope_frees_only_what_was_made_inside_it(spark):
     assert not any(path.exists() for path in inside)
 
 
+def test_a_loop_keeps_only_its_latest_complete_pass(spark):
+    passes = scratch.Passes()
+    first = passes.store(spark.range(3))
+    outdated = local_files(first)
+    with pytest.raises(PySparkException):
+        passes.store(first.where(F.raise_error("stopped").isNull()))
+    second = passes.store(first.select(F.col("id") + 1))
+    assert sorted(tuples(second)) == [(1,), (2,), (3,)]
+    assert outdated
+    assert not any(path.exists() for path in outdated)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
