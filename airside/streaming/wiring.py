@@ -30,6 +30,7 @@ class Wiring:
         data_dir: The stored tables that the stream starts from.
         output_dir: The tables that it changes, and its checkpoint.
         files_per_batch: The most files that one batch takes, to work off a backlog in steps.
+        bytes_per_batch: The same bound by size, to be given instead. A batch always takes at least one file.
     """
 
     spark: SparkSession
@@ -37,6 +38,7 @@ class Wiring:
     data_dir: str
     output_dir: str
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
 
     def feed(self, name: str) -> DataFrame:
         """The feed as a stream, with its declared schema."""
@@ -45,6 +47,8 @@ class Wiring:
         reader = self.spark.readStream.schema(TABLES[name].struct).option("recursiveFileLookup", "true")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if self.bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         return reader.parquet(folder)
 
     def tables(self) -> Warehouse:

@@ -1,6 +1,7 @@
 """Streams lose and repeat nothing, wherever batches end and whenever they stop."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from itertools import count
 from pathlib import Path
 
@@ -135,6 +136,14 @@ def test_a_late_report_joins_two_sessions_and_a_repeated_one_counts_once(wiring,
     assert sessions() == [(at(minutes=-60), at(minutes=120), 4), (at(minutes=180.001), at(minutes=180.001), 1)]
 
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(wiring):
+    for seq in range(2):
+        write_folder(Path(wiring.inbox_dir, "plane_update", str(seq)), {"plane_update": [report(seq, seq)]}, others=())
+    track_session_stream(replace(wiring, bytes_per_batch=1)).trigger(availableNow=True).start().awaitTermination()
+    assert wiring.tables().version == 2
+    assert tuples(wiring.tables().read("track_session"), "reports") == [(2,)]
+
+
 def test_confirmations_are_corrected_by_late_rows_of_either_feed(wiring, deliver):
     def waits() -> list[tuple]:
         return sorted(tuples(wiring.tables().read("takeoff_confirmation"), "request_id", "seq", "wait_minutes"))
