@@ -18,6 +18,7 @@ from airside.functions.columns import all_of, or_zero
 HOT_KEY_ROWS_SETTING = "spark.airside.hotKeyMinRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
+_BUCKETS_PER_PARTITION = 4
 _BLOCKS_PER_PARTITION = 4
 _SAMPLES_PER_BLOCK = 32
 _block_column_numbers = count()
@@ -81,11 +82,17 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> HotKeys | None:
-    """The hot keys as a sample shows them, or ``None`` if there are none."""
-    spark, size = rows.sparkSession, rows.count()
+    """The hot keys as a sample shows them, or ``None`` if there are none.
+
+    The rows are first counted in a few hash buckets per shuffle partition. No key is larger than its
+    bucket, so an evenly spread table of any size needs no second pass for the sample.
+    """
+    spark, partitions = rows.sparkSession, shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(F.lit(0), *by), F.lit(_BUCKETS_PER_PARTITION * partitions))
+    sizes = [size for _, size in rows.groupBy(bucket).count().collect()]
     floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    hot_rows = max(floor, size // shuffle_partitions(spark))
-    if size <= hot_rows:
+    hot_rows = max(floor, sum(sizes) // partitions)
+    if max(sizes, default=0) <= hot_rows:
         return None
 
     # Held as literal rows, so that every stage and every retried task cuts at the same places.
