@@ -80,6 +80,12 @@ def test_small_tables_are_not_split(spark, rows):
     assert Timeline.of(literal_rows(spark, SCHEMA, rows), ["key"], ["time", "id"]).hot is None
 
 
+def test_evenly_spread_tables_are_not_even_sampled(splitting_spark, monkeypatch):
+    monkeypatch.setattr("airside.operators.hot_keys._sample_cuts", lambda *_: pytest.fail("the table was sampled"))
+    table = splitting_spark.range(3000).withColumn("key", F.col("id") % 1000)
+    assert Timeline.of(table, ["key"], ["id"]).hot is None
+
+
 @pytest.mark.parametrize(("copies", "merged_early"), [(1, False), (1500, True)])
 def test_copies_are_dropped_however_many_there_are(splitting_spark, rows, copies, merged_early):
     table = literal_rows(splitting_spark, SCHEMA, rows + rows[:300] + [rows[0]] * copies)
