@@ -22,6 +22,9 @@ UNDETERMINED = "und"
 WINDOW_BYTES = 64
 WINDOWS_PER_EXAMPLE = 16
 
+# A little under one half, so that a text in two known languages stays.
+MIN_SCORE = 0.4
+
 _WINDOWS_PER_BLOCK = 1024
 
 
@@ -76,15 +79,27 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
         likeliest = [identifier.languages[label] for label in probabilities.argmax(axis=1)]
         return {"lang_pred": likeliest, "score": probabilities.max(axis=1).round(5)}
 
-    has_letter = text_or_empty().rlike(r"\p{L}")
     return map_texts(docs, predict, "lang_pred string, score double").withColumns(
         {
-            "lang_pred": F.when(has_letter, F.col("lang_pred")).otherwise(UNDETERMINED),
-            "score": F.when(has_letter, F.col("score")).otherwise(0.0),
+            "lang_pred": F.when(_has_letter(), F.col("lang_pred")).otherwise(UNDETERMINED),
+            "score": F.when(_has_letter(), F.col("score")).otherwise(0.0),
         }
     )
 
 
+def drop_unidentified(docs: DataFrame, identifier: LanguageIdentifier, min_score: float = MIN_SCORE) -> DataFrame:
+    """The rows of ``identify_languages`` whose text has a letter and a ``score`` of at least ``min_score``.
+
+    If no language was learned there is nothing to judge by, and every text with a letter stays.
+    """
+    identified = identify_languages(docs.where(_has_letter()), identifier)
+    return identified.where(F.col("score") >= min_score) if identifier.languages else identified
+
+
+def _has_letter() -> Column:
+    return text_or_empty().rlike(r"\p{L}")
+
+
 def _sample_windows(docs: DataFrame, max_examples: int, seed: int) -> DataFrame:
     """``lang`` and ``part`` for the windows of the examples that come first within their language, in hash order."""
     labelled = docs.where(F.isnotnull("lang")).select("lang", F.col("text").cast("binary").alias("bytes"))

@@ -10,24 +10,21 @@ from pyspark.sql import functions as F
 
 from airside.llm.corpus import DOCUMENT_COLUMNS, read_documents, tokenizer_file
 from airside.llm.credentials import redact_secrets
-from airside.llm.language import fit_language_identifier, identify_languages
+from airside.llm.language import drop_unidentified, fit_language_identifier
 from airside.llm.mixing import mix_sources
 from airside.llm.pieces import DEFAULT_MODEL_FILE, encode_pieces
 from airside.llm.simhash import drop_near_duplicates
 from airside.llm.transducer import PieceTransducer
 from airside.sources.scratch import materialize
 
-# A little under one half, so that a text in two known languages stays.
-MIN_LANGUAGE_SCORE = 0.4
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or resemble none of the languages that ``lang`` names.
 
-    A document that stays and has no ``lang`` gets the predicted one. Repeated rows share their fate.
+    A document that stays and has no ``lang`` gets the predicted one. If none has a ``lang``, all texts
+    with a letter stay, as ``und``. Repeated rows share their fate.
     """
-    identified = identify_languages(docs, fit_language_identifier(docs))
-    kept = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    kept = drop_unidentified(docs, fit_language_identifier(docs))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
 
 

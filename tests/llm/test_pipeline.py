@@ -8,8 +8,8 @@ import corpus_pipeline
 from airside.llm.corpus import DOCUMENT_COLUMNS, tokenizer_file
 from airside.llm.pieces import DEFAULT_MODEL_FILE
 from airside.sources.tables import write_copy
-from tests.llm.samples import documents, odd_rows, prose, words_of
-from tests.support.tables import records
+from tests.llm.samples import documents, odd_rows, prose, texts, words_of
+from tests.support.tables import records, tuples
 
 
 def test_the_output_is_the_cleaned_corpus_mixed_and_encoded(spark, tmp_path):
@@ -40,6 +40,12 @@ def test_each_stage_takes_odd_rows(spark, odd_docs):
     assert all(words_of(row["text"]) for row in mixed)
 
 
+def test_a_corpus_without_any_language_label_loses_only_its_texts_without_letters(spark):
+    unlabelled = texts(spark, prose(0, 30), None, "12345", prose(1, 30, "south"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert sorted(tuples(kept, "doc_id", "lang")) == [(0, "und"), (3, "und")]
+
+
 def test_an_empty_table_passes_through(spark, no_docs, tmp_path):
     write_copy(no_docs, str(tmp_path), "documents")
     assert records(corpus_pipeline.run(spark, str(tmp_path))) == []
