@@ -1,14 +1,18 @@
-"""Quality measurements against brute force, and each rule on a text that breaks it."""
+"""Quality measurements against brute force and their SQL definition, and each rule on a text that breaks it."""
 
 import random
 from collections import Counter
 
+import duckdb
 import pytest
 
+from airside.jobs import sql_definition
+from airside.llm.corpus import read_documents
 from airside.llm.jobs import run_quality_rules
 from airside.llm.quality import BASE_RULES, Rule, apply_quality_rules
+from airside.sources.tables import write_copy
 from tests.llm.samples import assert_clashes_survive, assert_no_python, plan_of, prose, texts, words_of
-from tests.support.tables import records, tuples
+from tests.support.tables import assert_same_rows, records, tuples
 
 CLEAN = "\n".join(f"The {prose(line, 5)} of {prose(-line, 5)}." for line in range(1, 11))
 
@@ -87,6 +91,16 @@ def test_the_default_rules_agree_with_the_quality_labels(spark, corpus_dir):
     assert verdicts[0, False] > 20 * verdicts[0, True]
 
 
+def test_the_job_matches_its_sql_definition(spark, corpus_dir, odd_docs, tmp_path):
+    sample = read_documents(spark, corpus_dir)
+    docs = sample.union(odd_docs.select(*sample.columns))
+    write_copy(docs, str(tmp_path), "documents")
+    with duckdb.connect() as connection:
+        connection.register("documents", docs.toArrow())
+        expected = connection.sql(sql_definition("quality_rules")).to_arrow_table().to_pylist()
+    assert_same_rows(records(run_quality_rules(spark, str(tmp_path))), expected)
+
+
 def test_an_unknown_metric_is_refused():
     with pytest.raises(ValueError, match="n_smiles"):
         Rule("gloomy", "n_smiles", least=1)
