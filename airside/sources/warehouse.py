@@ -32,6 +32,9 @@ from airside.sources.tables import conform_schema, copy_path, literal_table, rea
 UPSERTS_BEFORE_MERGE = 16
 REWRITE_SHARE = 0.25
 
+# Every append adds a folder. At least this many are merged at a time, so that a stream's tables stay quick to open.
+APPENDS_BEFORE_MERGE = 16
+
 
 @dataclass(frozen=True)
 class _Stored:
@@ -217,8 +220,21 @@ class Warehouse:
             if (current := self._current(name)) is None:
                 return self._create(name, rows)
             stored = self._create(name, current)
+        stored = self._merge_appends(name, stored)
         return replace(stored, rows=[*stored.rows, self._save(name, rows)])
 
+    def _merge_appends(self, name: str, stored: _Stored) -> _Stored:
+        """Merge the latest folders if none holds over half their bytes, so a row moves only when its folder doubles."""
+        if len(stored.rows) < APPENDS_BEFORE_MERGE:
+            return stored
+        sizes = [self._size([folder]) for folder in stored.rows]
+        for first in range(len(sizes) - APPENDS_BEFORE_MERGE + 1):
+            if 2 * max(sizes[first:]) <= sum(sizes[first:]):
+                older, merged = stored.rows[:first], self._save(name, self._load(stored.struct, stored.rows[first:]))
+                largest_ids = {folder: id_ for folder, id_ in stored.largest_ids.items() if folder in older}
+                return replace(stored, rows=[*older, merged], largest_ids=largest_ids)
+        return stored
+
     def _save(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}/{files.unique_name()}"
         rows.write.parquet(f"{self.root}/{folder}")

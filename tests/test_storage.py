@@ -145,6 +145,22 @@ def test_recent_ids_are_looked_for_only_in_folders_that_can_hold_them(spark, out
     assert tables.rows_from("seen", "id", 30) is None
 
 
+def test_small_appends_merge_with_each_other_and_leave_a_large_one_alone(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(warehouse, "APPENDS_BEFORE_MERGE", 3)
+    with publishing(spark, None, output_dir) as tables:
+        tables.append("seen", spark.range(-100_000, 0, numPartitions=1))
+    history = local_files(tables.read("seen"))
+    for number in range(8):
+        with publishing(spark, None, output_dir) as tables:
+            tables.append("seen", spark.range(number, number + 1, numPartitions=1))
+            assert tuples(tables.last_appended("seen")) == [(number,)]
+            assert sorted(tuples(tables.rows_from("seen", "id", 0))) == [(n,) for n in range(number + 1)]
+    current = local_files(tables.read("seen"))
+    assert history < current
+    assert len({path.parent for path in current}) <= 5
+    assert tables.read("seen").count() == 100_008
+
+
 def test_a_missing_table_is_an_error_unless_jobs_create_it(spark, tmp_path):
     assert read_table(spark, str(tmp_path), "dispatcher_responsibility").count() == 0
     with pytest.raises(FileNotFoundError, match="no table flight"):
