@@ -1,19 +1,25 @@
 """Inserts, updates and id assignment for tables with a key, as transformations of immutable DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from airside.functions.columns import first_by, is_true, last_by, or_zero
+from airside.functions.columns import first_by, is_true, known, last_by, or_zero
 from airside.operators import running
 from airside.operators.timeline import Timeline, scan_table
 
 # The boolean column that marks a change as the removal of its key.
 DELETED = "_deleted"
 
+# The most keys of a batch that are handed to a scan one by one, and the most ranges that cover them.
+LISTED_KEYS = 4096
+KEY_RANGES = 64
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames, matched by column name; columns that a part lacks are null."""
@@ -24,11 +30,41 @@ def named_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of ``table`` whose key occurs in ``batch``.
 
     Spark cannot broadcast the left side of a left join, so looking up a small batch in a large table
-    would shuffle the table. Narrowed like this first, the table is only scanned, and the scan skips
-    whatever lies outside the batch's range of keys.
+    would shuffle the table. Narrowed like this first, the table is only scanned, and mostly skipped.
+    """
+    return narrowing(batch, key)(table)
+
+
+def narrowing(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """``named_by`` for any number of tables, with one look at the batch.
+
+    Up to ``LISTED_KEYS`` whole numbers become a filter of the scan itself. Parquet tests their list against
+    the Bloom filter of each row group, and ranges around them against the bounds of each page. Other
+    batches are joined, and the scan skips what lies outside their lowest and highest key.
     """
-    in_range = table.where(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))
-    return in_range.join(batch.select(key).distinct(), key, "left_semi").select(*table.columns)
+    keys = batch.select(key).where(known(key)).distinct()
+    if isinstance(keys.schema[key].dataType, IntegralType) and len(listed := keys.take(LISTED_KEYS + 1)) <= LISTED_KEYS:
+        is_listed = _is_among(key, sorted(value for (value,) in listed))
+        return lambda table: table.where(is_listed)
+    in_range = F.col(key).between(*value_range(batch, key))
+    return lambda table: table.where(in_range).join(keys, key, "left_semi").select(*table.columns)
+
+
+def value_range(rows: DataFrame, column: str) -> tuple:
+    """The lowest and the highest value, or two nulls. Timestamps keep their zone, whatever the driver's is."""
+    (bounds,) = rows.agg(F.min(column), F.max(column)).toArrow().to_pylist()
+    return tuple(bounds.values())
+
+
+def _is_among(key: str, values: list[int]) -> Column:
+    """Whether the key is one of some ascending numbers. The ranges leave out the widest gaps between them."""
+    if not values:
+        return F.lit(False)
+    cuts = nlargest(KEY_RANGES - 1, range(1, len(values)), key=lambda at: values[at] - values[at - 1])
+    runs = pairwise([0, *sorted(cuts), len(values)])
+    ranges = " OR ".join(f"{key} >= {values[start]} AND {key} <= {values[stop - 1]}" for start, stop in runs)
+    # One piece of SQL, because every literal made in Python is a call into the JVM.
+    return F.expr(f"{key} IN ({', '.join(map(str, values))}) AND ({ranges})")
 
 
 def flag_matches(rows: DataFrame, table: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
@@ -42,6 +78,11 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*key).agg(first_by(F.struct(*rows.columns), *order).alias("_row")).select("_row.*")
 
 
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like ``first_per_key`` for each key's last row."""
+    return rows.groupBy(*key).agg(last_by(F.struct(*rows.columns), *order).alias("_row")).select("_row.*")
+
+
 def absent_rows(target: DataFrame, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The rows that inserting one by one in ``order``, skipping existing keys, would add to ``target``."""
     return first_per_key(rows, key, order).join(target, list(key), "left_anti").select(*rows.columns)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airside.sources.layouts import Period
 from airside.sources.tables import literal_table
 from airside.sources.warehouse import Warehouse
 from airside.vocabulary import POSITIONS
@@ -26,14 +27,19 @@ def renumbered(rows: DataFrame, old_lookup: DataFrame, new_lookup: DataFrame) ->
     return translated.select(*rows.columns)
 
 
-def staffed_tables(warehouse: Warehouse, *names: str) -> dict[str, DataFrame]:
-    """Several tables by name, where ``employee`` has the standard position ids that the reports and rules go by."""
-    tables = warehouse.read_all(*names)
+def staffed_tables(warehouse: Warehouse, *names: str, period: Period | None = None) -> dict[str, DataFrame]:
+    """Several tables by name, where ``employee`` has the standard position ids that the reports and rules go by.
+
+    Tables that are stored by month come without the months outside ``period``.
+    """
+    tables = {name: warehouse.read(name, period) for name in names}
     if "employee" in tables and (lookup := warehouse.find("employee_position")) is not None:
         tables["employee"] = renumbered(tables["employee"], lookup, standard_positions(warehouse.spark))
     return tables
 
 
-def read_staffed_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+def read_staffed_tables(
+    spark: SparkSession, data_dir: str, *names: str, period: Period | None = None
+) -> dict[str, DataFrame]:
     """``staffed_tables`` from a folder of table copies or from the output folder of a job."""
-    return staffed_tables(Warehouse.existing(spark, data_dir), *names)
+    return staffed_tables(Warehouse.existing(spark, data_dir), *names, period=period)

@@ -1,19 +1,28 @@
-"""The everyday changes to a declared table, each for any number of rows at once."""
+"""The everyday changes to a declared table, each for any number of rows at once.
+
+A small change reads little of a table that has a lookup key (see ``layouts``), and writes only its own rows.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from airside.operators.keyed import absent_rows, updated_rows, with_new_ids
+from airside.operators.keyed import absent_rows, named_by, updated_rows, with_new_ids
 from airside.schema import TABLES
 from airside.sources.tables import conform_schema
 from airside.sources.warehouse import Warehouse
 
 
+def rows_like(warehouse: Warehouse, name: str, batch: DataFrame) -> DataFrame:
+    """The stored rows that agree with a row of the batch in the first column of the table's key."""
+    return named_by(warehouse.read(name), batch, TABLES[name].key[0])
+
+
 def insert_if_absent(warehouse: Warehouse, name: str, rows: DataFrame, order: Sequence[str] = ()) -> None:
     """Append the rows whose primary key the table does not hold yet; of those that share one, the first in order."""
-    warehouse.append(name, absent_rows(warehouse.read(name), rows, TABLES[name].key, order or rows.columns))
+    present = rows_like(warehouse, name, rows)
+    warehouse.append(name, absent_rows(present, rows, TABLES[name].key, order or rows.columns))
 
 
 def append_with_identity(
@@ -31,4 +40,4 @@ def append_with_identity(
 
 def update_by_key(warehouse: Warehouse, name: str, changes: DataFrame) -> None:
     """Overwrite the columns that ``changes`` has in the rows whose key it names. Unknown keys are ignored."""
-    warehouse.upsert(name, updated_rows(warehouse.read(name), changes, TABLES[name].key))
+    warehouse.upsert(name, updated_rows(rows_like(warehouse, name, changes), changes, TABLES[name].key))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airside.sources import files
 
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_FOLDER_PREFIX = f"airside-{files.unique_name()[:12]}-"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,13 +30,18 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """Make an empty folder that lasts until the application ends."""
-    folder = f"{shared_root(spark)}/airside-{files.unique_name()}"
+    folder = f"{shared_root(spark)}/{_FOLDER_PREFIX}{files.unique_name()}"
     system, location = files.resolve(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return folder
 
 
+def is_temporary(path: str) -> bool:
+    """Whether the path lies in a folder that goes when this application ends."""
+    return f"/{_FOLDER_PREFIX}" in path
+
+
 @contextmanager
 def scope(spark: SparkSession) -> Iterator[str]:
     """A new folder for what is materialized inside the block. It goes when the block ends, so streams leak nothing."""

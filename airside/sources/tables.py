@@ -18,11 +18,6 @@ def copy_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_copy(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan a table copy with its declared schema. Columns that older files lack read as null."""
-    return spark.read.schema(TABLES[name].struct).parquet(copy_path(folder, name))
-
-
 def write_copy(rows: DataFrame, folder: str, name: str) -> None:
     """Export a table as plain Parquet for other tools. Fails rather than replace an existing copy."""
     rows.write.parquet(copy_path(folder, name))

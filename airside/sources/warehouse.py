@@ -7,28 +7,29 @@
     <root>/_manifests/<n>.json    the folders that make up each table in version n
 
 Nothing is overwritten or removed, so a job that stops half-way leaves the last version intact.
+``layouts`` arranges the files of each write.
 """
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from functools import partial
-from itertools import chain
+from itertools import chain, takewhile
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airside.operators.keyed import DELETED, apply_changes, as_changes, merge_changes
+from airside.operators.keyed import DELETED, apply_changes, as_changes, merge_changes, named_by, union_all
 from airside.schema import TABLES
-from airside.sources import files, scratch
+from airside.sources import files, layouts, scratch
 from airside.sources.manifests import Manifests
-from airside.sources.tables import conform_schema, copy_path, literal_table, read_copy
+from airside.sources.tables import conform_schema, copy_path, literal_table
 
-# Upserts store only the changed rows. When this many have piled up they are merged with each other,
-# or into the table once they amount to the given share of it. So a rewrite is paid for by large changes.
+# Upserts store only the changed rows. When this many have piled up they are merged with each other, and into
+# the folders that they touch once they amount to the given share of those. So large changes pay for a rewrite.
 UPSERTS_BEFORE_MERGE = 16
 REWRITE_SHARE = 0.25
 
@@ -40,7 +41,7 @@ APPENDS_BEFORE_MERGE = 16
 class _Stored:
     """A table in a manifest: the folders with its rows, and those with later upserts, oldest first.
 
-    ``largest_ids`` notes the largest id in those folders of rows that have been searched for it.
+    Folders of a source have their full path. ``largest_ids`` notes the largest id in those searched for it.
     """
 
     schema: dict
@@ -52,6 +53,14 @@ class _Stored:
     def struct(self) -> StructType:
         return StructType.fromJson(self.schema)
 
+    @property
+    def folders(self) -> list[str]:
+        return self.rows + self.upserts
+
+    def with_folders(self, rows: list[str], upserts: list[str]) -> "_Stored":
+        noted = {folder: id_ for folder, id_ in self.largest_ids.items() if folder in rows + upserts}
+        return _Stored(self.schema, rows, upserts, noted)
+
 
 class Warehouse:
     """The tables under ``root``, as last published, plus the changes made through this object.
@@ -86,14 +95,21 @@ class Warehouse:
         """Whether the table was written to this warehouse itself."""
         return name in self._tables or name in self._queued
 
-    def find(self, name: str) -> DataFrame | None:
+    def is_plain_copy(self, name: str) -> bool:
+        """Whether the table's rows lie in a plain copy, which has no layout and may be exported anew."""
+        stored = self._current(name)
+        return stored is not None and any(folder.endswith(copy_path("", name)) for folder in stored.rows)
+
+    def find(self, name: str, period: layouts.Period | None = None) -> DataFrame | None:
         """The table's current rows, here or in the source; ``None`` if there is no such table."""
         self._await(name)
-        return self._current(name)
+        if (stored := self._current(name)) is None:
+            return None
+        return self._rows(name, stored, layouts.overlapping(stored.rows, period) if period else stored.rows)
 
-    def read(self, name: str) -> DataFrame:
-        """The table's current rows. Later changes do not affect the returned DataFrame."""
-        if (rows := self.find(name)) is not None:
+    def read(self, name: str, period: layouts.Period | None = None) -> DataFrame:
+        """The table's current rows, which later changes do not affect. Months outside ``period`` may be left out."""
+        if (rows := self.find(name, period)) is not None:
             return rows
         if name in TABLES and TABLES[name].starts_empty:
             return literal_table(self.spark, name)
@@ -103,21 +119,16 @@ class Warehouse:
         """Several tables, by name."""
         return {name: self.read(name) for name in names}
 
-    def largest_id(self, name: str) -> int:
-        """The largest key of a declared table, or 0 if it is empty. A growing log is searched only where it grew."""
-        (key,) = TABLES[name].key
-        if (largest := self._largest_ids(name, key)) is not None:
-            return max(largest.values(), default=0)
-        return self.read(name).agg(F.max(key)).first()[0] or 0
+    def largest_id(self, name: str, key: str | None = None) -> int:
+        """The table's largest id, by default its key, or 0. A growing log is searched only where it grew."""
+        return max(self._largest_ids(name, key or TABLES[name].key[0]).values(), default=0)
 
     def rows_from(self, name: str, key: str, lowest: int) -> DataFrame | None:
         """The rows whose id ``key`` is at least ``lowest``, or ``None`` if no folder can hold any."""
-        if (largest := self._largest_ids(name, key)) is None:
-            rows = self.find(name)
-        else:
-            folders = [folder for folder, id_ in largest.items() if id_ >= lowest]
-            rows = self._load(self._tables[name].struct, folders) if folders else None
-        return None if rows is None else rows.where(F.col(key) >= lowest)
+        if not (recent := {folder for folder, id_ in self._largest_ids(name, key).items() if id_ >= lowest}):
+            return None
+        stored = self._current(name)
+        return self._rows(name, stored, [*filter(recent.__contains__, stored.rows)]).where(F.col(key) >= lowest)
 
     def drop_all(self) -> None:
         """Forget every table that was written here. Their files stay, for readers of earlier versions."""
@@ -129,18 +140,15 @@ class Warehouse:
             if (pinned := self.notes.setdefault(name, value)) != value:
                 raise ValueError(f"the tables were made with {name}={pinned}; use a new output folder for {value}")
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Drop the table, if it exists, and create it anew with these rows."""
+    def replace(self, name: str, rows: DataFrame, buckets: int | None = None) -> None:
+        """Drop the table, if it exists, and create it anew with these rows; in ``buckets`` if its layout has any."""
         self._await(name)
-        self._queued[name] = partial(self._create, name, _declared(rows, name))
+        self._queued[name] = partial(self._create, name, _declared(rows, name), buckets)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to the table. The first change to a table of the source copies that table here."""
+        """Add rows to the table."""
         self._await(name)
-        if name in self._tables and self._tables[name].upserts:
-            self.upsert(name, _declared(rows, name))
-        else:
-            self._queued[name] = partial(self._extend, name, _declared(rows, name))
+        self._queued[name] = partial(self._extend, name, _declared(rows, name))
 
     def last_appended(self, name: str) -> DataFrame:
         """The latest append to a table that only grows, read from storage instead of being computed again."""
@@ -150,16 +158,8 @@ class Warehouse:
 
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Insert or replace rows of a declared table by key; those flagged ``DELETED`` remove their key."""
-        table = TABLES[name]
-        current, changes = self.read(name), as_changes(rows, table.struct)
-        stored = self._tables.get(name)
-        if stored is not None and len(stored.upserts) < UPSERTS_BEFORE_MERGE:
-            self._queued[name] = lambda: replace(stored, upserts=[*stored.upserts, self._save(name, changes)])
-        elif stored is not None and self._size(stored.upserts) < REWRITE_SHARE * self._size(stored.rows):
-            merged = merge_changes([*self._upserts(stored), changes], table.key)
-            self._queued[name] = lambda: replace(stored, upserts=[self._save(name, merged)])
-        else:
-            self.replace(name, apply_changes(current, [changes], table.key))
+        self._await(name)
+        self._queued[name] = partial(self._change, name, as_changes(rows, TABLES[name].struct))
 
     def publish(self) -> None:
         """Make all changes visible at once. Fails if another job published since this one began."""
@@ -178,13 +178,14 @@ class Warehouse:
         self._tables = {name: _Stored(**stored) for name, stored in snapshot.get("tables", {}).items()}
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that this version does not use, for a retention job to expire while nothing writes."""
-        used = {folder for stored in self._tables.values() for folder in (*stored.rows, *stored.upserts)}
+        """Data folders that this version does not use. Expire them only if no other warehouse builds on them."""
+        used = {folder for stored in self._tables.values() for folder in stored.folders}
         return [
-            f"{self.root}/{name}/{child}"
+            f"{self.root}/{folder}"
             for name in self._tables
             for child in files.children(self.spark, f"{self.root}/{name}")
-            if f"{name}/{child}" not in used
+            for folder in layouts.parts(self.spark, self.root, f"{name}/{child}")
+            if folder not in used
         ]
 
     def _await(self, name: str) -> None:
@@ -200,67 +201,94 @@ class Warehouse:
         self._tables.update({name: write.result() for name, write in writes.items()})
         self._queued = {}
 
-    def _largest_ids(self, name: str, key: str) -> dict[str, int] | None:
-        """The largest id in each non-empty folder of a table that only grows; ``None`` for other tables."""
+    def _largest_ids(self, name: str, key: str) -> dict[str, int]:
+        """The largest id in each of the table's folders that is not empty."""
         self._await(name)
-        stored = self._tables.get(name)
-        if stored is None or stored.upserts:
-            return None
-        for folder in stored.rows:
-            if folder not in stored.largest_ids:
-                stored.largest_ids[folder] = self._load(stored.struct, [folder]).agg(F.max(key)).first()[0]
+        if (stored := self._current(name)) is None:
+            return {}
+        if unknown := [folder for folder in stored.folders if folder not in stored.largest_ids]:
+            found = self._labelled(stored, unknown).groupBy("_folder").agg(F.max(key)).collect()
+            stored.largest_ids.update(dict.fromkeys(unknown) | dict(found))
         return {folder: id_ for folder, id_ in stored.largest_ids.items() if id_ is not None}
 
-    def _create(self, name: str, rows: DataFrame) -> _Stored:
-        return _Stored(rows.schema.jsonValue(), [self._save(name, rows)])
+    def _create(self, name: str, rows: DataFrame, buckets: int | None = None) -> _Stored:
+        folder = f"{name}/{files.unique_name()}"
+        layouts.layout_of(name).write_table(rows, f"{self.root}/{folder}", buckets)
+        return _Stored(rows.schema.jsonValue(), layouts.parts(self.spark, self.root, folder))
 
     def _extend(self, name: str, rows: DataFrame) -> _Stored:
-        stored = self._tables.get(name)
+        stored = self._current(name) or _Stored(rows.schema.jsonValue(), [])
+        if not self._may_build_on(name, stored):
+            stored = self._create(name, self._rows(name, stored, stored.rows))
+        if stored.upserts:
+            return self._change(name, as_changes(rows, stored.struct))
+        return stored.with_folders([*self._merge_appends(name, stored), self._save(name, rows)], [])
+
+    def _change(self, name: str, changes: DataFrame) -> _Stored:
+        stored, key = self._current(name), TABLES[name].key
         if stored is None:
-            if (current := self._current(name)) is None:
-                return self._create(name, rows)
-            stored = self._create(name, current)
-        stored = self._merge_appends(name, stored)
-        return replace(stored, rows=[*stored.rows, self._save(name, rows)])
+            return self._create(name, changes.where(~F.col(DELETED)).drop(DELETED))
+        if not self._may_build_on(name, stored):
+            return self._create(name, apply_changes(self._rows(name, stored, stored.rows), [changes], key))
+        if len(stored.upserts) < UPSERTS_BEFORE_MERGE:
+            return stored.with_folders(stored.rows, [*stored.upserts, self._save(name, changes)])
+        merged = self._save(name, merge_changes([*self._upserts(stored), changes], key))
+        stored = stored.with_folders(stored.rows, [merged])
+        hit = named_by(self._labelled(stored, stored.rows), *self._upserts(stored), key[0])
+        touched = [folder for (folder,) in hit.select("_folder").distinct().collect()]
+        if self._size(stored.upserts) < REWRITE_SHARE * self._size(touched):
+            return stored
+        rewritten = self._create(name, self._rows(name, stored, touched)).rows
+        return stored.with_folders([folder for folder in stored.rows if folder not in touched] + rewritten, [])
 
-    def _merge_appends(self, name: str, stored: _Stored) -> _Stored:
+    def _may_build_on(self, name: str, stored: _Stored) -> bool:
+        """Whether the folders stay as they are for as long as this warehouse lasts. If not, they must be copied."""
+        is_passing = self.is_plain_copy(name) or any(map(scratch.is_temporary, stored.folders))
+        return scratch.is_temporary(self.root) or not is_passing
+
+    def _merge_appends(self, name: str, stored: _Stored) -> list[str]:
         """Merge the latest folders if none holds over half their bytes, so a row moves only when its folder doubles."""
-        if len(stored.rows) < APPENDS_BEFORE_MERGE:
-            return stored
-        sizes = [self._size([folder]) for folder in stored.rows]
-        for first in range(len(sizes) - APPENDS_BEFORE_MERGE + 1):
-            if 2 * max(sizes[first:]) <= sum(sizes[first:]):
-                older, merged = stored.rows[:first], self._save(name, self._load(stored.struct, stored.rows[first:]))
-                largest_ids = {folder: id_ for folder, id_ in stored.largest_ids.items() if folder in older}
-                return replace(stored, rows=[*older, merged], largest_ids=largest_ids)
-        return stored
+        appends = [*takewhile(lambda folder: not layouts.is_part(folder), reversed(stored.rows))]
+        sizes = [self._size([folder]) for folder in appends] if len(appends) >= APPENDS_BEFORE_MERGE else []
+        for count in range(len(sizes), APPENDS_BEFORE_MERGE - 1, -1):
+            if 2 * max(sizes[:count]) <= sum(sizes[:count]):
+                return [*stored.rows[:-count], self._save(name, self._load(stored.struct, appends[:count]))]
+        return stored.rows
 
     def _save(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}/{files.unique_name()}"
-        rows.write.parquet(f"{self.root}/{folder}")
+        layouts.layout_of(name).write_batch(rows, f"{self.root}/{folder}")
         return folder
 
+    def _paths(self, folders: list[str]) -> list[str]:
+        return [folder if ":/" in folder else f"{self.root}/{folder}" for folder in folders]
+
     def _load(self, schema: StructType, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
+        return layouts.scan(self.spark, schema, self._paths(folders))
+
+    def _labelled(self, stored: _Stored, folders: list[str]) -> DataFrame:
+        return union_all(self._load(stored.struct, [folder]).withColumn("_folder", F.lit(folder)) for folder in folders)
 
     def _upserts(self, stored: _Stored) -> list[DataFrame]:
         return [self._load(stored.struct.add(DELETED, "boolean"), [folder]) for folder in stored.upserts]
 
-    def _size(self, folders: list[str]) -> int:
-        return sum(files.size_in_bytes(self.spark, f"{self.root}/{folder}") for folder in folders)
-
-    def _current(self, name: str) -> DataFrame | None:
-        places = chain([self], (Warehouse(self.spark, folder) for folder in self._sources))
-        return next((rows for place in places if (rows := place._own(name)) is not None), None)
-
-    def _own(self, name: str) -> DataFrame | None:
-        stored = self._tables.get(name)
-        if stored is None:
-            has_copy = name in TABLES and files.exists(self.spark, copy_path(self.root, name))
-            return read_copy(self.spark, self.root, name) if has_copy else None
-        rows = self._load(stored.struct, stored.rows)
+    def _rows(self, name: str, stored: _Stored, folders: list[str]) -> DataFrame:
+        rows = self._load(stored.struct, folders)
         return apply_changes(rows, self._upserts(stored), TABLES[name].key) if stored.upserts else rows
 
+    def _size(self, folders: list[str]) -> int:
+        return sum(files.size_in_bytes(self.spark, path) for path in self._paths(folders))
+
+    def _current(self, name: str) -> _Stored | None:
+        if name in self._tables:
+            return self._tables[name]
+        for place in chain([self], (Warehouse(self.spark, folder) for folder in self._sources)):
+            if stored := place._tables.get(name):
+                return _Stored(stored.schema, place._paths(stored.rows), place._paths(stored.upserts))
+            if name in TABLES and files.exists(self.spark, copy_path(place.root, name)):
+                return _Stored(TABLES[name].struct.jsonValue(), [copy_path(place.root, name)])
+        return None
+
 
 def _declared(rows: DataFrame, name: str) -> DataFrame:
     return conform_schema(rows, name) if name in TABLES else rows
