@@ -62,7 +62,8 @@ def join_next(
     row_order: TimeAndId,
     event_order: TimeAndId,
     name: str,
+    strict: bool = False,
 ) -> DataFrame:
     """Like ``join_as_of`` for the first event at or after the row's timestamp; the lowest id wins a tie."""
     row_order, event_order = ((-F.unix_micros(time), F.bitwise_not(id_)) for time, id_ in (row_order, event_order))
-    return join_as_of(rows, events, by=by, row_order=row_order, event_order=event_order, name=name)
+    return join_as_of(rows, events, by=by, row_order=row_order, event_order=event_order, name=name, strict=strict)
