@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.functions.columns import first_by, known, nulls_last
+from airside.functions.columns import first_by, first_label, known, nulls_last
 from airside.functions.geo import great_circle_km
 from airside.functions.times import MINUTE, micros_between
 from airside.vocabulary import LANDING, TAKEOFF
@@ -17,6 +17,21 @@ def is_completed() -> Column:
     return known("actual_take_off_time", "actual_landing_time")
 
 
+def flight_status() -> Column:
+    """The status, which depends only on which actual times are recorded.
+
+    So a future flight reads as ``cancelled``, and ``scheduled`` means a landing without a take-off.
+    """
+    return first_label(
+        {
+            "completed": is_completed(),
+            "in_flight": known("actual_take_off_time"),
+            "scheduled": known("actual_landing_time"),
+        },
+        otherwise="cancelled",
+    )
+
+
 def is_planned() -> Column:
     """Whether both planned times are recorded."""
     return known("planed_take_off_time", "planed_landing_time")

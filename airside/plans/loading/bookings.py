@@ -52,11 +52,15 @@ def assess_passenger_lines(
     return with_new_ids(stored, "passenger_id", last_passenger_id, ["line_id"], only=F.col("outcome") == LOADED)
 
 
-def load_tickets(warehouse: Warehouse, booking: DataFrame, *, live: bool = False) -> None:
-    """Insert the tickets of the lines not seen before. ``live`` says that the lines are few beside the tables."""
+def load_tickets(warehouse: Warehouse, booking: DataFrame, flight: DataFrame | None = None) -> None:
+    """Insert the tickets of the lines not seen before. After the first load, only the keys they name are looked up.
+
+    Args:
+        flight: The known values of ``code_flight``, if not those of the stored table.
+    """
     fresh = TICKET_JOURNAL.undecided(warehouse, booking)
-    flight, tickets = warehouse.read("flight"), warehouse.read("flight_ticket")
-    if live:
+    flight, tickets = warehouse.read("flight") if flight is None else flight, warehouse.read("flight_ticket")
+    if warehouse.find("flight_ticket") is not None:
         flight, tickets = named_by(flight, fresh, "code_flight"), named_by(tickets, fresh, "ticket_code")
     assessed = assess_ticket_lines(fresh, flight, tickets)
     warehouse.append("flight_ticket", TICKET_JOURNAL.effective(TICKET_JOURNAL.record(warehouse, assessed)))

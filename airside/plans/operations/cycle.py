@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from airside.plans.operations import dispatcher_assignment, plane_updates, runway_assignment, runway_guard
 from airside.plans.operations.airports_nearby import backfill_bases
-from airside.plans.operations.runway_release import release_pending_runways
+from airside.plans.operations.runway_release import merges_released, release_pending_runways
+from airside.sources.decisions import is_withdrawn
 from airside.sources.journal import Journal
 from airside.sources.manifests import Manifests
 from airside.sources.warehouse import Warehouse, publishing
@@ -28,12 +29,16 @@ def _backfill(warehouse: Warehouse) -> DataFrame:
 
 
 def _update_planes(warehouse: Warehouse) -> DataFrame:
-    return _tally_decisions(plane_updates.merge_stored_updates(warehouse), plane_updates.JOURNAL)
+    earlier = plane_updates.merges_done(warehouse)
+    plane_updates.merge_stored_updates(warehouse)
+    return _tally_decisions(plane_updates.outcomes_after(warehouse, earlier), plane_updates.JOURNAL)
 
 
 def _release_runways(warehouse: Warehouse) -> DataFrame:
-    applied = plane_updates.JOURNAL.effective(plane_updates.latest_outcomes(warehouse))
-    return _tally(applied, F.lit(release_pending_runways(warehouse).count()).cast("long"))
+    """Takes in all updates that no release has dealt with, whichever job applied them."""
+    pending = plane_updates.outcomes_after(warehouse, merges_released(warehouse))
+    releases = release_pending_runways(warehouse).where(~is_withdrawn()).count()
+    return _tally(plane_updates.JOURNAL.effective(pending), F.lit(releases).cast("long"))
 
 
 def _update_runways(warehouse: Warehouse) -> DataFrame:

@@ -1,34 +1,40 @@
 """Merging the update feed into the plane table, and logging the arrivals it shows.
 
-Most updates only move a plane until its next one, and the journal keeps just their number and
-outcome. Every table is derived from the few others, so the feed is read and shuffled once.
+Each batch of new updates is one numbered *merge*. It is read and shuffled once, into the journal. Most
+updates only move a plane until its next one, and every other table is derived from the few ``notable`` ones.
 
-When a batch brings a plane an update from before its latest, the plane is rewound to where it first
-stood and all its updates are applied again, which gives the tables of a single run. That takes a feed
-which still holds them. If it does not, the overtaken update is set aside as late, as in a stream.
+A late update rewinds its plane to just before its time (see ``update_history``), which gives the tables of a
+single run. The arrivals and runway exits that this adds or disproves are appended to their logs. So a merge
+costs about as much as its own updates and those they overtake, however long the history is.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.functions.columns import differs, is_true, known, last_by, or_zero
-from airside.operators.keyed import DELETED, named_by, union_all, with_new_ids
+from airside.functions.columns import differs, known, last_by, or_zero
+from airside.operators import running
+from airside.operators.keyed import DELETED, narrowing, union_all, updated_rows, with_new_ids
 from airside.plans.feeds import REPORT_ORDER
+from airside.plans.operations import update_history
 from airside.plans.operations.destinations import plane_destinations
 from airside.plans.operations.transitions import APPLIED, LATE, assess_updates, is_applied
 from airside.schema import TABLES
-from airside.sources.changes import update_by_key
+from airside.sources.decisions import ADDED, WITHDRAWN, DecisionLog, is_withdrawn
 from airside.sources.journal import Journal
-from airside.sources.scratch import materialize
 from airside.sources.warehouse import Warehouse, publishing
 from airside.vocabulary import ARRIVAL_RADIUS_KM
 
 JOURNAL = Journal("plane_update", key="seq", accepted=APPLIED)
-ARRIVALS_TABLE = "arrival"
-# The updates with which a moving plane entered another state.
-MANOEUVRES_TABLE = "plane_manoeuvre"
+ARRIVALS = DecisionLog("arrival", key=("seq",))
+# The updates with which a plane left a runway, and the ``reason``: take-off or landing.
+RUNWAY_EXITS = DecisionLog("runway_exit", key=("seq", "reason"))
 
-_SITUATION = ("coordinates", "altitude", "plane_state")
+_MERGES_NOTE = "plane_update_merges"
+
+
+def merges_done(warehouse: Warehouse) -> int:
+    """The number of the latest merge, or 0."""
+    return warehouse.notes.get(_MERGES_NOTE, 0)
 
 
 def merge_updates(
@@ -38,134 +44,116 @@ def merge_updates(
     radius_km: float = ARRIVAL_RADIUS_KM,
     *,
     live: bool = False,
-) -> DataFrame:
-    """Apply the updates not seen before to the plane table and the status log, and return their outcomes.
+) -> None:
+    """Apply the updates not seen before to the plane table and the status log.
 
     Raises ``ValueError`` if earlier updates were applied with another radius.
+
+    Args:
+        plane_update: The whole feed so far, or only its next delivery.
+        live: Set late updates aside instead of rewinding their planes.
     """
     warehouse.pin(radius_km=radius_km)
-    plane, progress = warehouse.read("plane").select("plane_id", *_SITUATION), warehouse.read("plane_progress")
-    updates = JOURNAL.undecided(warehouse, plane_update).withColumn("replayed", F.lit(False))
-    journal, rewound = warehouse.find(JOURNAL.table), None
-    if journal is not None and updates.isEmpty():
-        warehouse.append(JOURNAL.table, journal.limit(0))
-        return latest_outcomes(warehouse)
-    if live:
-        narrowed = (named_by(rows, updates, "plane_id") for rows in (plane, progress, destinations))
-        plane, progress, destinations = narrowed
-    elif journal is not None:
-        rewound, history = _overtaken_planes(warehouse, plane_update, updates)
-        updates = updates.unionByName(history.withColumn("replayed", F.lit(True)))
-        start = rewound.select("plane_id", *(F.col(f"first_{name}").alias(name) for name in _SITUATION))
-        plane, progress = _with_planes(plane, start), _with_planes(progress, rewound.select("plane_id", "late_updates"))
-
-    notable = _journal(warehouse, assess_updates(updates, plane, destinations, progress, radius_km, live=live))
-    _advance_planes(warehouse, notable, plane, progress)
-    _note_manoeuvres(warehouse, notable, rewound)
-    _log_arrivals(warehouse, notable.where("fired"), rewound)
-    return latest_outcomes(warehouse)
-
+    fresh, merge = JOURNAL.beyond_mark(warehouse, plane_update), merges_done(warehouse) + 1
+    if merge > 1 and fresh.isEmpty():
+        return
+    warehouse.notes[_MERGES_NOTE] = merge
+
+    plane, progress = warehouse.read("plane"), warehouse.read("plane_progress")
+    if merge > 1:
+        plane, progress, destinations = map(narrowing(fresh, "plane_id"), (plane, progress, destinations))
+    updates, start = update_history.unreplayed(fresh), plane
+    if merge > 1 and not live:
+        updates, start = update_history.rewind(JOURNAL.effective(JOURNAL.read(warehouse)), updates, plane, progress)
+
+    assessed = assess_updates(
+        updates,
+        start,
+        destinations,
+        radius_km,
+        live_progress=progress if live else None,
+        new_so_far=running.count(is_applied() & ~F.col("replayed")),
+        superseded=running.following(is_applied()),
+    )
+    warehouse.append(JOURNAL.table, update_history.journal_entries(assessed).withColumn("merge", F.lit(merge)))
+    notable = warehouse.last_appended(JOURNAL.table).where(F.col("notable"))
+    arrivals = _arrival_entries(warehouse, notable)
 
-def latest_outcomes(warehouse: Warehouse) -> DataFrame:
-    """``seq`` and ``outcome`` of the updates that were new to the latest merge."""
-    return warehouse.last_appended(JOURNAL.table).where(~F.col("replayed")).select("seq", "outcome")
+    rejected = notable.where(~is_applied())
+    warehouse.append(JOURNAL.quarantine, rejected.select(*TABLES["plane_update"].columns, "outcome"))
+    _advance_planes(warehouse, notable, plane, progress)
+    warehouse.append(RUNWAY_EXITS.table, _exit_entries(notable))
+    _log_arrivals(warehouse, arrivals)
 
 
-def merge_stored_updates(warehouse: Warehouse, radius_km: float = ARRIVAL_RADIUS_KM) -> DataFrame:
+def merge_stored_updates(warehouse: Warehouse, radius_km: float = ARRIVAL_RADIUS_KM) -> None:
     """``merge_updates`` for the whole ``plane_update`` table."""
     destinations = plane_destinations(**warehouse.read_all("flight", "airport"))
-    return merge_updates(warehouse, warehouse.read("plane_update"), destinations, radius_km)
-
-
-def _overtaken_planes(warehouse: Warehouse, plane_update: DataFrame, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The progress rows of the planes that must and can be rewound, and the updates that they applied so far."""
-    earliest = fresh.groupBy("plane_id").agg(F.min("event_time").alias("earliest"))
-    progress = warehouse.read("plane_progress").join(earliest, "plane_id")
-    overtaken = materialize(progress.where(F.col("earliest") <= F.col("last_event_time")))
-    applied = JOURNAL.effective(JOURNAL.read(warehouse))
-    history = materialize(named_by(plane_update, overtaken, "plane_id").distinct().join(applied, "seq", "left_semi"))
-    at_hand = history.groupBy("plane_id").agg(F.count("*").alias("updates_applied"))
-    rewound = materialize(overtaken.join(at_hand, ["plane_id", "updates_applied"]))
-    return rewound, history.join(rewound, "plane_id", "left_semi")
-
-
-def _with_planes(rows: DataFrame, replacements: DataFrame) -> DataFrame:
-    return union_all([rows.join(replacements, "plane_id", "left_anti"), replacements])
+    merge_updates(warehouse, warehouse.read("plane_update"), destinations, radius_km)
 
 
-def _is_manoeuvre() -> Column:
-    return is_true((F.col("moved") | F.col("altitude_changed")) & differs("old_state", "new_state"))
+def outcomes_after(warehouse: Warehouse, merge: int) -> DataFrame:
+    """``seq`` and ``outcome`` of the updates that were new to the merges after the given one."""
+    return JOURNAL.read(warehouse).where((F.col("merge") > merge) & ~F.col("replayed")).select("seq", "outcome")
 
 
-def _journal(warehouse: Warehouse, assessed: DataFrame) -> DataFrame:
-    """Record every outcome and quarantine the rejected updates. Returns the updates that leave a trace, in full."""
-    leaves_trace = ~is_applied() | ~F.col("superseded") | F.col("fired") | _is_manoeuvre()
-    details = [name for name in assessed.columns if name not in ("seq", "outcome", "replayed")]
-    warehouse.append(JOURNAL.table, assessed.withColumns({name: F.when(leaves_trace, F.col(name)) for name in details}))
-    notable = materialize(warehouse.last_appended(JOURNAL.table).where(known("superseded")))
-    rejected = notable.where(~is_applied())
-    warehouse.append(JOURNAL.quarantine, rejected.select(*TABLES["plane_update"].columns, "outcome"))
-    return notable
-
-
-def _advance_planes(warehouse: Warehouse, notable: DataFrame, start: DataFrame, progress: DataFrame) -> None:
-    """Leave each plane as its last applied update does, and count its updates into its progress."""
+def _advance_planes(warehouse: Warehouse, notable: DataFrame, plane: DataFrame, progress: DataFrame) -> None:
+    """Leave each plane as its last applied update does, and count its new updates into its progress."""
     situation = F.struct("coordinates", "altitude", F.col("new_state").alias("plane_state"))
-    per_plane = materialize(
+    per_plane = (
         notable.where(F.col("outcome").isin(APPLIED, LATE))
         .groupBy("plane_id")
         .agg(
-            F.max("applied_so_far").alias("new_updates_applied"),
-            F.count_if(~is_applied()).alias("new_late_updates"),
-            F.count_if("fired").alias("new_arrivals"),
+            F.max("new_so_far").alias("more_updates_applied"),
+            F.count_if(~is_applied()).alias("more_late_updates"),
+            (F.count_if("fired") - F.count_if("was_fired")).alias("more_arrivals"),
             F.max("event_time").alias("newest"),
-            last_by(situation, is_applied(), *REPORT_ORDER).alias("final"),
+            last_by(F.when(is_applied(), situation), is_applied(), *REPORT_ORDER).alias("final"),
         )
     )
-    update_by_key(warehouse, "plane", per_plane.where(F.col("new_updates_applied") > 0).select("plane_id", "final.*"))
-
-    counts = ("updates_applied", "late_updates", "arrivals")
-    advanced = (
-        per_plane.join(progress, "plane_id", "left")
-        .join(start, "plane_id")
-        .withColumns({name: or_zero(name) + F.col(f"new_{name}") for name in counts})
-        .withColumn("last_event_time", F.greatest("last_event_time", "newest"))
-    )
-    is_first = F.col("updates_applied") == F.col("new_updates_applied")
-    firsts = {f"first_{name}": F.when(is_first, F.col(name)).otherwise(F.col(f"first_{name}")) for name in _SITUATION}
-    warehouse.upsert("plane_progress", advanced.withColumns(firsts))
-
-
-def _note_manoeuvres(warehouse: Warehouse, notable: DataFrame, rewound: DataFrame | None) -> None:
-    if rewound is not None and not rewound.isEmpty():
-        stored = warehouse.read(MANOEUVRES_TABLE)
-        warehouse.replace(MANOEUVRES_TABLE, stored.join(rewound, "plane_id", "left_anti").select(*stored.columns))
-    manoeuvres = notable.where(_is_manoeuvre())
-    warehouse.append(MANOEUVRES_TABLE, manoeuvres.select("seq", "plane_id", "event_time", "altitude", "new_state"))
-
-
-def _log_arrivals(warehouse: Warehouse, fired: DataFrame, rewound: DataFrame | None) -> None:
-    """Give each arrival one log entry. Those of a rewound plane keep their ids, or go if they no longer happen."""
-    last_id = warehouse.largest_id("status_log")
-    if rewound is not None:
-        logged = warehouse.read(ARRIVALS_TABLE)
-        undone = materialize(logged.join(rewound, "plane_id", "left_semi").join(fired, "seq", "left_anti"))
-        if not undone.isEmpty():
-            warehouse.replace(ARRIVALS_TABLE, logged.join(undone, "seq", "left_anti"))
-            warehouse.upsert("status_log", undone.withColumn(DELETED, F.lit(True)))
-        fired = materialize(fired.join(logged, "seq", "left_anti"))
-
-    entries = with_new_ids(fired, "note_id", last_id, REPORT_ORDER).select(
+    finals = per_plane.where(known("final")).select("plane_id", "final.*")
+    warehouse.upsert("plane", updated_rows(plane, finals, ["plane_id"]))
+
+    counts = {name: or_zero(name) + F.col(f"more_{name}") for name in ("updates_applied", "late_updates", "arrivals")}
+    advanced = per_plane.join(progress, "plane_id", "left").withColumns(counts)
+    warehouse.upsert("plane_progress", advanced.withColumn("last_event_time", F.greatest("last_event_time", "newest")))
+
+
+def _exit_entries(notable: DataFrame) -> DataFrame:
+    def entry(action: str, reason: str) -> Column:
+        return F.struct(F.col(reason).alias("reason"), F.lit(action).alias("action"))
+
+    both = F.inline(F.array(entry(WITHDRAWN, "was_exit"), entry(ADDED, "exit")))
+    changed = notable.where(differs("exit", "was_exit"))
+    return changed.select("seq", "plane_id", "event_time", both, "merge").where(known("reason"))
+
+
+def _arrival_entries(warehouse: Warehouse, notable: DataFrame) -> DataFrame:
+    """New arrivals under ids that were never used, and disproved ones under theirs. All others keep their ids."""
+    last_id = max(warehouse.largest_id("status_log"), warehouse.largest_id(ARRIVALS.table, "note_id"))
+    fired = notable.where(F.col("fired") & ~F.col("was_fired")).select(
         "seq",
-        "note_id",
         "plane_id",
         F.lit(None).cast("long").alias("employee_id"),
         F.col("event_time").alias("change_time"),
         F.col("new_state").alias("status"),
         "distance_km",
+        F.lit(ADDED).alias("action"),
+        "merge",
     )
-    warehouse.append(ARRIVALS_TABLE, entries)
-    warehouse.append("status_log", warehouse.last_appended(ARRIVALS_TABLE))
+    added = with_new_ids(fired, "note_id", last_id, ["change_time", "seq"]).select("seq", "note_id", *fired.columns[1:])
+    if merges_done(warehouse) == 1:
+        return added
+    return union_all([added, ARRIVALS.withdrawals(warehouse, notable.where(F.col("was_fired") & ~F.col("fired")))])
+
+
+def _log_arrivals(warehouse: Warehouse, entries: DataFrame) -> None:
+    warehouse.append(ARRIVALS.table, entries)
+    logged = warehouse.last_appended(ARRIVALS.table)
+    if merges_done(warehouse) == 1 or logged.where(is_withdrawn()).isEmpty():
+        warehouse.append("status_log", logged)
+    else:
+        warehouse.upsert("status_log", logged.withColumn(DELETED, is_withdrawn()))
 
 
 def planes_with_progress(warehouse: Warehouse, *progress: str) -> DataFrame:
@@ -193,4 +181,4 @@ def run_detect_arrivals(
     """Merge the update feed into the plane table, and return the log entries of the arrivals."""
     with publishing(spark, data_dir, output_dir) as warehouse:
         merge_stored_updates(warehouse, radius_km)
-    return warehouse.read(ARRIVALS_TABLE)
+    return ARRIVALS.standing(warehouse)

@@ -15,6 +15,7 @@ FORBIDDEN = "status_change_forbidden"
 GUARD_JOURNAL = Journal("runway_guard", key="request_id", accepted="accepted")
 UPDATE_JOURNAL = Journal("runway_update", key="request_id", accepted="applied")
 ACCEPTED_TABLE = "runway_guard_accepted"
+PROPOSED = ("strip_id", "airport_id", "coordinates", "status")
 
 _REFUSAL = "request %d may not change the status of runway %d"
 
@@ -28,7 +29,11 @@ def guard_runway_status(ops_request: DataFrame, runway: DataFrame, *, strict: bo
 
     With ``strict``, a forbidden change fails the job instead.
     """
-    proposals = requests_of(ops_request, RUNWAY_UPDATE, "strip_id", "airport_id", "coordinates", "status")
+    return judge_proposals(requests_of(ops_request, RUNWAY_UPDATE, *PROPOSED), runway, strict=strict)
+
+
+def judge_proposals(proposals: DataFrame, runway: DataFrame, *, strict: bool = False) -> DataFrame:
+    """``guard_runway_status`` for requests that are already distinct. One lookup each, so they may be a stream."""
     stored = runway.select("strip_id", F.col("status").alias("stored_status"), F.lit(True).alias("exists"))
     outcome = first_label(
         {"unknown_strip": F.isnull("exists"), FORBIDDEN: differs("proposed_status", "stored_status")},

@@ -1,27 +1,32 @@
 """Freeing a runway when its plane climbs out or arrives. Nothing else may change a runway's status.
 
-The release keeps its own record of the manoeuvres it has dealt with, so it does not matter which
-job applied the updates, or when.
+The release follows the log of runway exits from a stored offset, so it does not matter which job applied
+the updates, or when. It counts the standing releases of each runway, and if late updates disprove the
+last of them, the runway gets its status back. No step reads or rewrites the releases of earlier runs,
+other than to look up those that are withdrawn.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.functions.columns import first_label, known
+from airside.functions.columns import differs, known, or_zero
+from airside.operators.keyed import named_by, union_all
 from airside.operators.timeline import join_salted
-from airside.plans.feeds import is_airborne
 from airside.plans.flights import earliest_flights
-from airside.plans.operations.plane_updates import MANOEUVRES_TABLE, merge_stored_updates
-from airside.sources.changes import update_by_key
+from airside.plans.operations.plane_updates import RUNWAY_EXITS, merge_stored_updates, merges_done
+from airside.sources.decisions import DecisionLog, is_withdrawn, net_entries
 from airside.sources.scratch import materialize
 from airside.sources.warehouse import Warehouse, publishing
-from airside.vocabulary import ARRIVAL_RADIUS_KM, FREE, IN_FLIGHT, LANDING, READY_FOR_INSPECTION, TAKEOFF
+from airside.vocabulary import ARRIVAL_RADIUS_KM, FREE, TAKEOFF
 
-RELEASES_TABLE = "runway_release"
-# The status that each runway had before a release freed it.
-FREED_TABLE = "freed_runway"
+RELEASES = DecisionLog("runway_release", key=RUNWAY_EXITS.key)
 
-_RELEASE_KEY = ["seq", "reason"]
+_OFFSET_NOTE = "merges_released"
+
+
+def merges_released(warehouse: Warehouse) -> int:
+    """The number of the latest merge of plane updates whose runway exits have been dealt with, or 0."""
+    return warehouse.notes.get(_OFFSET_NOTE, 0)
 
 
 def held_runways(flight: DataFrame) -> DataFrame:
@@ -29,48 +34,58 @@ def held_runways(flight: DataFrame) -> DataFrame:
     return earliest_flights(flight, ["plane_id"], "planed_take_off_time", "strip_take_off_id", "strip_landing_id")
 
 
-def runway_exits(manoeuvres: DataFrame) -> DataFrame:
-    """The manoeuvres that leave a runway, with the ``reason``.
-
-    Entering "in flight" while airborne leaves the take-off runway, and entering "ready for mechanic
-    inspection" the landing runway.
-    """
-    state = F.col("new_state")
-    reason = first_label({TAKEOFF: (state == IN_FLIGHT) & is_airborne(), LANDING: state == READY_FOR_INSPECTION})
-    return manoeuvres.select("seq", "plane_id", "event_time", reason.alias("reason")).where(known("reason"))
-
-
-def release_runways(warehouse: Warehouse, exits: DataFrame, held: DataFrame) -> DataFrame:
-    """Mark the runways that some new ``runway_exits`` leave as free, and return those exits that name one."""
+def with_runway(exits: DataFrame, held: DataFrame) -> DataFrame:
+    """The entries of the exits whose plane holds a runway for that ``reason``, with its ``strip_id``."""
     strip = F.when(F.col("reason") == TAKEOFF, F.col("strip_take_off_id")).otherwise(F.col("strip_landing_id"))
-    placed = join_salted(exits, held, ["plane_id"], spread_by="seq", how="left")
-    warehouse.append(RELEASES_TABLE, placed.select("seq", "plane_id", "event_time", strip.alias("strip_id"), "reason"))
-    releases = warehouse.last_appended(RELEASES_TABLE).where(known("strip_id"))
-
-    occupied = warehouse.read("runway").where(F.col("status") != FREE)
-    freed = occupied.join(releases.select("strip_id").distinct(), "strip_id")
-    warehouse.append(FREED_TABLE, freed.select("strip_id", "status"))
-    warehouse.upsert("runway", freed.withColumn("status", F.lit(FREE)))
-    return releases
+    placed = join_salted(exits, held, ["plane_id"], spread_by="seq").where(known(strip))
+    return placed.select("seq", "plane_id", "event_time", strip.alias("strip_id"), "reason", "action", "merge")
 
 
-def release_pending_runways(warehouse: Warehouse) -> DataFrame:
-    """Bring the releases in line with all updates applied so far, and return the new ones."""
-    exits = runway_exits(warehouse.read(MANOEUVRES_TABLE))
-    if (handled := warehouse.find(RELEASES_TABLE)) is not None:
-        _withdraw(warehouse, materialize(handled.join(exits, _RELEASE_KEY, "left_anti")))
-        exits = materialize(exits.join(handled, _RELEASE_KEY, "left_anti"))
-    return release_runways(warehouse, exits, held_runways(warehouse.read("flight")))
+def release_pending_runways(warehouse: Warehouse, held: DataFrame | None = None) -> DataFrame:
+    """Bring the releases in line with all updates applied so far, and return the entries that this logs.
 
-
-def _withdraw(warehouse: Warehouse, undone: DataFrame) -> None:
-    """Take back releases that late updates have disproved. A runway with no other release gets its status back."""
-    if undone.isEmpty():
-        return
-    warehouse.replace(RELEASES_TABLE, warehouse.read(RELEASES_TABLE).join(undone, "seq", "left_anti"))
-    still_released = warehouse.read(RELEASES_TABLE).select("strip_id").distinct()
-    restored = warehouse.read(FREED_TABLE).join(still_released, "strip_id", "left_anti")
-    update_by_key(warehouse, "runway", restored.dropDuplicates(["strip_id"]))
+    Args:
+        held: The result of ``held_runways``, if not for the stored flights.
+    """
+    offset, latest = merges_released(warehouse), merges_done(warehouse)
+    if offset == latest:
+        return warehouse.read(RELEASES.table).limit(0)
+    warehouse.notes[_OFFSET_NOTE] = latest
+
+    exits = RUNWAY_EXITS.after(warehouse, offset)
+    if latest > offset + 1:
+        exits = materialize(net_entries(exits, RUNWAY_EXITS.key))
+    added, held = exits.where(~is_withdrawn()), held_runways(warehouse.read("flight")) if held is None else held
+    if offset:
+        withdrawals = RELEASES.withdrawals(warehouse, exits.where(is_withdrawn()))
+        entries = union_all([with_runway(added, named_by(held, added, "plane_id")), withdrawals])
+    else:
+        entries = with_runway(added, held)
+
+    warehouse.append(RELEASES.table, entries)
+    logged = warehouse.last_appended(RELEASES.table)
+    _set_statuses(warehouse, logged)
+    return logged
+
+
+def _set_statuses(warehouse: Warehouse, entries: DataFrame) -> None:
+    per_runway = entries.groupBy("strip_id").agg(
+        F.count_if(~is_withdrawn()).alias("added"), F.count_if(is_withdrawn()).alias("withdrawn")
+    )
+    is_still_freed = (F.col("releases") > 0) & (F.col("status") == FREE)
+    counted = (
+        per_runway.join(warehouse.read("runway"), "strip_id")
+        .join(warehouse.read("released_runway"), "strip_id", "left")
+        .withColumns(
+            {
+                "status_before": F.when(is_still_freed, F.col("status_before")).otherwise(F.col("status")),
+                "releases": or_zero("releases") + F.col("added") - F.col("withdrawn"),
+            }
+        )
+    )
+    warehouse.upsert("released_runway", counted)
+    status = F.when(F.col("added") > 0, FREE).when(F.col("releases") == 0, F.col("status_before"))
+    warehouse.upsert("runway", counted.where(known(status) & differs(status, "status")).withColumn("status", status))
 
 
 def run_release_runways(
@@ -80,4 +95,4 @@ def run_release_runways(
     with publishing(spark, data_dir, output_dir) as warehouse:
         merge_stored_updates(warehouse, radius_km)
         release_pending_runways(warehouse)
-    return warehouse.read(RELEASES_TABLE).where(known("strip_id"))
+    return RELEASES.standing(warehouse)

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from airside.functions.columns import differs, first_label, is_true
 from airside.functions.geo import great_circle_km
 from airside.operators import running
+from airside.operators.running import Running
 from airside.operators.timeline import Timeline
-from airside.plans.feeds import REPORT_ORDER
+from airside.plans.feeds import REPORT_ORDER, is_airborne
 from airside.plans.operations.destinations import plane_destinations
-from airside.sources.tables import literal_table
 from airside.sources.warehouse import read_tables
-from airside.vocabulary import ARRIVAL_RADIUS_KM, PLANE_STATES, READY_FOR_INSPECTION
+from airside.vocabulary import ARRIVAL_RADIUS_KM, IN_FLIGHT, LANDING, PLANE_STATES, READY_FOR_INSPECTION, TAKEOFF
 
 APPLIED = "applied"
 LATE = "late"
@@ -31,56 +31,83 @@ def is_applied() -> Column:
     return F.col("outcome") == APPLIED
 
 
+def update_fault() -> Column:
+    """Why an update cannot be applied to any plane, or null."""
+    return first_label(
+        {"missing_coordinates": F.isnull("coordinates"), "invalid_state": ~F.col("set_state").isin(*PLANE_STATES)}
+    )
+
+
+def runway_exit() -> Column:
+    """Which runway an assessed update makes its plane leave, if any.
+
+    A plane that moves or changes altitude leaves the take-off runway when it enters "in flight" while
+    airborne, and the landing runway when it enters "ready for mechanic inspection".
+    """
+    under_way = F.col("moved") | F.col("altitude_changed")
+    entered = F.when(under_way & differs("old_state", "new_state"), F.col("new_state"))
+    return first_label({TAKEOFF: (entered == IN_FLIGHT) & is_airborne(), LANDING: entered == READY_FOR_INSPECTION})
+
+
 def assess_updates(
     plane_update: DataFrame,
     plane: DataFrame,
     destinations: DataFrame,
-    plane_progress: DataFrame,
     radius_km: float = ARRIVAL_RADIUS_KM,
-    *,
-    live: bool = False,
+    live_progress: DataFrame | None = None,
+    **tallies: Running,
 ) -> DataFrame:
     """Each distinct update with its ``outcome`` and, if it is applied, its ``EFFECTS``.
 
-    The other outcomes are ``unknown_plane``, ``missing_coordinates``, ``invalid_state``, and ``late``
-    for an update older than one that its plane has already applied. ``applied_so_far`` counts the
-    plane's applied updates up to this one, and ``superseded`` says that its very next one is applied.
+    The other outcomes are ``unknown_plane``, ``missing_coordinates``, ``invalid_state`` and ``late``.
+    ``before`` is the plane's position before the update, and ``previous_time`` the time of the last
+    update that it applied, as far as these arguments tell.
 
     Args:
         destinations: The result of ``plane_destinations``.
-        plane_progress: The ``last_event_time`` that each plane applied in earlier runs.
-        live: Take updates in order of arrival instead of by event time, so that the result does not
-            depend on how the feed is cut into batches.
+        live_progress: For a stream, the ``last_event_time`` that each plane applied in earlier batches.
+            Updates are then taken in order of arrival, and one that is older than its plane's last is
+            late. So the result does not depend on how the feed is cut into batches.
+        tallies: Further columns, of running values over each plane's updates and their outcomes.
     """
-    timeline = Timeline.of(plane_update, ["plane_id"], ["seq"] if live else REPORT_ORDER, copies_by="seq")
-    screened = _with_outcome(plane_update, plane_progress, timeline, live=live)
+    order = REPORT_ORDER if live_progress is None else ["seq"]
+    timeline = Timeline.of(plane_update, ["plane_id"], order, copies_by="seq")
     position = F.struct("coordinates", "altitude")
-    placed = timeline.scan(screened, last_position=running.latest_before(F.when(is_applied(), position)))
+    placed = timeline.scan(
+        _with_outcome(plane_update, live_progress, timeline),
+        last_position=running.latest_before(F.when(is_applied(), position)),
+        last_time=running.maximum_before(F.when(is_applied(), F.col("event_time"))),
+    )
 
     stored = plane.select("plane_id", position.alias("stored_position"), "plane_state")
     planes = stored.join(destinations.select("plane_id", "destination"), "plane_id", "left")
-    outcome = first_label({"unknown_plane": F.isnull("stored_position")}, otherwise=F.col("outcome"))
-    updates = timeline.join(timeline.drop_copies(placed), planes, "left").withColumn("outcome", outcome)
-
+    updates = timeline.join(timeline.drop_copies(placed), planes, "left").withColumns(
+        {
+            "outcome": first_label({"unknown_plane": F.isnull("stored_position")}, otherwise=F.col("outcome")),
+            "before": F.coalesce("last_position", "stored_position"),
+            "previous_time": F.greatest("last_time", "last_event_time"),
+        }
+    )
     effects = [F.when(is_applied(), F.col(name)).alias(name) for name in EFFECTS]
-    assessed = _with_effects(updates, timeline, radius_km)
-    return assessed.select(*plane_update.columns, "outcome", *effects, "applied_so_far", "superseded")
+    assessed = _with_effects(updates, timeline, radius_km, tallies)
+    return assessed.select(*plane_update.columns, "outcome", *effects, "before", "previous_time", *tallies)
 
 
-def _with_outcome(plane_update: DataFrame, plane_progress: DataFrame, timeline: Timeline, *, live: bool) -> DataFrame:
-    """Add the outcome that each update has if its plane exists."""
-    updates = timeline.join(plane_update, plane_progress.select("plane_id", "last_event_time"), "left")
-    faults = {"missing_coordinates": F.isnull("coordinates"), "invalid_state": ~F.col("set_state").isin(*PLANE_STATES)}
-    newest = F.col("last_event_time")
-    if live:
-        valid_time = F.when(first_label(faults).isNull(), F.col("event_time"))
-        updates = timeline.scan(updates, newest_in_batch=running.maximum_before(valid_time))
-        newest = F.greatest(newest, "newest_in_batch")
-    return updates.withColumn("outcome", first_label({**faults, LATE: F.col("event_time") < newest}, APPLIED))
+def _with_outcome(plane_update: DataFrame, live_progress: DataFrame | None, timeline: Timeline) -> DataFrame:
+    """Add the outcome that each update has if its plane exists, and the plane's ``last_event_time``."""
+    if live_progress is None:
+        updates, is_late = plane_update.withColumn("last_event_time", F.lit(None).cast("timestamp")), F.lit(False)
+    else:
+        updates = timeline.scan(
+            timeline.join(plane_update, live_progress.select("plane_id", "last_event_time"), "left"),
+            newest_in_batch=running.maximum_before(F.when(update_fault().isNull(), F.col("event_time"))),
+        )
+        is_late = F.col("event_time") < F.greatest("last_event_time", "newest_in_batch")
+    return updates.withColumn("outcome", F.coalesce(update_fault(), first_label({LATE: is_late}, otherwise=APPLIED)))
 
 
-def _with_effects(updates: DataFrame, timeline: Timeline, radius_km: float) -> DataFrame:
-    before = F.coalesce("last_position", "stored_position")
+def _with_effects(updates: DataFrame, timeline: Timeline, radius_km: float, tallies: dict[str, Running]) -> DataFrame:
+    before = F.col("before")
     placed = updates.withColumns(
         {
             "moved": differs("coordinates", before["coordinates"]),
@@ -92,14 +119,9 @@ def _with_effects(updates: DataFrame, timeline: Timeline, radius_km: float) -> D
     arrives = is_true(F.col("moved") & (F.col("distance_km") < radius_km))
     imposed = F.when(arrives, READY_FOR_INSPECTION).otherwise(F.col("set_state"))
     old_state = F.coalesce("last_imposed", "plane_state")
-    return timeline.scan(
-        placed,
-        last_imposed=running.latest_before(F.when(is_applied(), imposed)),
-        applied_so_far=running.count(is_applied()),
-        superseded=running.following(is_applied()),
-    ).withColumns(
+    traced = timeline.scan(placed, last_imposed=running.latest_before(F.when(is_applied(), imposed)), **tallies)
+    return traced.withColumns(
         {
-            "superseded": is_true("superseded"),
             "old_state": old_state,
             "new_state": F.coalesce(imposed, old_state),
             "fired": arrives & differs(F.coalesce("set_state", old_state), F.lit(READY_FOR_INSPECTION)),
@@ -115,8 +137,7 @@ def plane_update_transitions(
     radius_km: float = ARRIVAL_RADIUS_KM,
 ) -> DataFrame:
     """What each valid update changes when the feed is applied to the stored planes by event time."""
-    no_progress = literal_table(plane.sparkSession, "plane_progress")
-    assessed = assess_updates(plane_update, plane, plane_destinations(flight, airport), no_progress, radius_km)
+    assessed = assess_updates(plane_update, plane, plane_destinations(flight, airport), radius_km)
     return assessed.where(is_applied()).select("seq", "plane_id", "event_time", *EFFECTS)
 
 

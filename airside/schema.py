@@ -319,9 +319,27 @@ _MAINTAINED = (
         Field("late_updates", LONG),
         Field("arrivals", LONG),
         Field("last_event_time", TIME),
-        Field("first_coordinates", POINT),
-        Field("first_altitude", INT),
-        Field("first_plane_state", TEXT),
+        starts_empty=True,
+    ),
+    _table(
+        "released_runway",
+        Field("strip_id", LONG),
+        Field("releases", LONG),
+        Field("status_before", TEXT),
+        starts_empty=True,
+    ),
+    _table(
+        "delivery_decision",
+        Field("delivery", INT),
+        Field("seq", LONG),
+        Field("decision", TEXT),
+        Field("action", TEXT),
+        Field("plane_id", LONG),
+        Field("event_time", TIME),
+        Field("strip_id", LONG),
+        Field("note_id", LONG),
+        Field("merge", INT),
+        key=("seq", "decision", "merge"),
         starts_empty=True,
     ),
     _table(
@@ -371,6 +389,26 @@ _MAINTAINED = (
         key=("strip_id", "hour_start"),
         starts_empty=True,
     ),
+    _table(
+        "counted_movement",
+        Field("code_flight", LONG),
+        Field("runway_mode", TEXT),
+        Field("strip_id", LONG),
+        Field("time", TIME),
+        key=("code_flight", "runway_mode"),
+        starts_empty=True,
+    ),
+    _table("flight_version", Field("code_flight", LONG), Field("revision", LONG), starts_empty=True),
+    _table(
+        "flight_status_count",
+        Field("airport_id", LONG),
+        Field("flight_date", DATE),
+        Field("flight_status", TEXT),
+        Field("flights", LONG),
+        Field("last_movement", TIME),
+        key=("flight_date", "airport_id", "flight_status"),
+        starts_empty=True,
+    ),
     _table(
         "track_session",
         Field("plane_id", LONG),
@@ -402,6 +440,11 @@ _MAINTAINED = (
 
 TABLES = {table.name: table for table in (*_LOOKUPS, *_CORE, *_LOADED, *_FEEDS, *_MAINTAINED)}
 
+# A feed of whole flight records, of which each flight's highest revision is the current one.
+TABLES["flight_revision"] = _table(
+    "flight_revision", *TABLES["flight"].fields, Field("revision", LONG, required=True), key=("code_flight", "revision")
+)
+
 LOOKUP_TABLES = tuple(table.name for table in _LOOKUPS)
 CORE_TABLES = tuple(table.name for table in _CORE)
 DATABASE_TABLES = tuple(table.name for table in (*_LOOKUPS, *_CORE, *_LOADED))

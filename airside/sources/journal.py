@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from airside.sources.scratch import materialize
 from airside.sources.warehouse import Warehouse
 
+_CHECKSUM_HEADROOM_BITS = 22
+
 
 def not_yet_in(warehouse: Warehouse, name: str, feed: DataFrame, key: str) -> DataFrame:
     """The feed rows whose ``key`` the table ``name`` does not hold.
@@ -52,6 +54,28 @@ class Journal:
         """The feed rows that no earlier run or batch has dealt with."""
         return not_yet_in(warehouse, self.table, feed, self.key)
 
+    def beyond_mark(self, warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+        """``undecided`` for a very long feed, on the promise that all rows of ``feed`` are then recorded.
+
+        The highest number so far is noted as a mark, with a checksum of the last batch's numbers. Rows
+        above the mark are new. The journal is searched only if there are rows below it, and they are
+        not just that batch again. So neither a grown feed nor its next delivery is joined with history.
+        """
+        number, note = F.col(self.key), f"{self.name}_mark"
+        mark, checksum = warehouse.notes.get(note, (None, None))
+        digest = F.shiftright(F.xxhash64(number), _CHECKSUM_HEADROOM_BITS)
+        highest, whole, rows_below, below = feed.agg(
+            F.greatest(F.max(number), F.lit(mark)),
+            F.try_sum(digest),
+            F.count_if(number <= mark),
+            F.try_sum(F.when(number <= mark, digest)),
+        ).first()
+        warehouse.notes[note] = highest, whole
+        if mark is None:
+            return feed
+        nothing_new_below = not rows_below or (below is not None and below == checksum)
+        return feed.where(number > mark) if nothing_new_below else self.undecided(warehouse, feed)
+
     def record(self, warehouse: Warehouse, decisions: DataFrame) -> DataFrame:
         """Store decisions, set the rejected ones aside, and return them all as stored."""
         warehouse.append(self.table, decisions)

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from airside.functions.times import utc_hour
 from airside.plans.feeds import REPORT_ORDER, is_fix
-from airside.plans.flights import is_landing, is_takeoff, movements
 from airside.sources.scratch import materialize
 from airside.sources.warehouse import Warehouse
 from airside.streaming.replay import BATCHES, replay
@@ -28,34 +26,9 @@ def latest_position_stream(wiring: Wiring) -> DataStreamWriter:
     return _upsert_into(wiring, "latest_position", newest.select("plane_id", "fix.*"))
 
 
-def hourly_movement_stream(wiring: Wiring) -> DataStreamWriter:
-    """Keep ``hourly_movements`` per known runway and UTC hour. Each flight is to be delivered once, however late."""
-    counts = (
-        movements(wiring.feed("flight"))
-        .drop("airport_id")
-        .join(wiring.tables().read("runway").select("strip_id", "airport_id"), "strip_id")
-        .groupBy("strip_id", utc_hour("time").alias("hour_start"))
-        .agg(
-            F.max("airport_id").alias("airport_id"),
-            F.count_if(is_takeoff()).alias("takeoffs"),
-            F.count_if(is_landing()).alias("landings"),
-            F.max("time").alias("last_event"),
-        )
-    )
-    return _upsert_into(wiring, "hourly_movements", counts)
-
-
 def run_stream_latest_positions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Stream the plane updates, and return every plane's latest valid position."""
     tables = replay(spark, latest_position_stream, ["plane_update"], data_dir, output_dir, batches)
     return tables.read("latest_position")
-
-
-def run_stream_hourly_movements(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
-) -> DataFrame:
-    """Stream the flight records, and return the take-offs and landings per runway and hour."""
-    tables = replay(spark, hourly_movement_stream, ["flight"], data_dir, output_dir, batches)
-    return tables.read("hourly_movements")

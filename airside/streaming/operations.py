@@ -4,8 +4,6 @@ Each batch runs the same step as the batch job. The journals tell which rows wer
 redelivered rows and repeated batches have no effect, and no state outgrows the executors' memory.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,15 +14,14 @@ from airside.plans.loading.bookings import TICKET_COLUMNS, TICKET_JOURNAL, load_
 from airside.plans.operations import dispatcher_assignment as dispatchers
 from airside.plans.operations import runway_assignment as runways
 from airside.plans.operations.destinations import plane_destinations
-from airside.plans.operations.plane_updates import MANOEUVRES_TABLE, merge_updates, planes_with_progress
-from airside.plans.operations.runway_guard import GUARD_JOURNAL, screen_runway_updates
+from airside.plans.operations.plane_updates import merge_updates, planes_with_progress
 from airside.plans.operations.runway_queues import runway_loads
-from airside.plans.operations.runway_release import held_runways, release_pending_runways, release_runways, runway_exits
-from airside.sources.scratch import materialize
+from airside.plans.operations.runway_release import held_runways, release_pending_runways
+from airside.sources.layouts import lookup_copy
 from airside.sources.warehouse import Warehouse, publishing
 from airside.streaming.replay import BATCHES, replay
 from airside.streaming.wiring import Wiring
-from airside.vocabulary import DISPATCHER_REQUEST, RUNWAY_REQUEST, RUNWAY_UPDATE
+from airside.vocabulary import DISPATCHER_REQUEST, RUNWAY_REQUEST
 
 ARRIVAL_ORDER = ("request_id",)
 CALLERS_TABLE = "runway_caller"
@@ -47,27 +44,19 @@ def plane_update_stream(wiring: Wiring) -> DataStreamWriter:
     """Keep the plane table current, log arrivals and release runways.
 
     An update older than one its plane has applied is set aside as late. The flights are looked at
-    once, when the stream is built. So are the releases that a batch job may have left pending.
+    once, when the stream is built. Releases that a batch job has left pending are made with the next batch.
     """
     tables = wiring.tables()
-    if tables.find(MANOEUVRES_TABLE) is not None:
-        with publishing(wiring.spark, wiring.data_dir, wiring.output_dir) as tables:
-            release_pending_runways(tables)
-    destinations = materialize(plane_destinations(**tables.read_all("flight", "airport")))
-    held = materialize(held_runways(tables.read("flight")))
+    destinations = lookup_copy(plane_destinations(**tables.read_all("flight", "airport")), "plane_id")
+    held = lookup_copy(held_runways(tables.read("flight")), "plane_id")
 
     def step(warehouse: Warehouse, updates: DataFrame) -> None:
-        if not merge_updates(warehouse, updates, destinations, live=True).isEmpty():
-            release_runways(warehouse, runway_exits(warehouse.last_appended(MANOEUVRES_TABLE)), held)
+        merge_updates(warehouse, updates, destinations, live=True)
+        release_pending_runways(warehouse, held)
 
     return wiring.sink("plane_updates", wiring.feed("plane_update"), step)
 
 
-def runway_guard_stream(wiring: Wiring) -> DataStreamWriter:
-    """Store runway updates that keep the status apart from those that try to change it."""
-    return wiring.sink("runway_guard", _requests(wiring, RUNWAY_UPDATE), screen_runway_updates)
-
-
 def dispatcher_assignment_stream(wiring: Wiring) -> DataStreamWriter:
     """Give each request, in order of arrival, the least-loaded dispatcher.
 
@@ -89,12 +78,15 @@ def runway_assignment_stream(wiring: Wiring) -> DataStreamWriter:
     """Give each request, in order of arrival, the free runway with the shortest queue.
 
     The whole stream counts as one batch of requests: the queues are measured when it first starts and
-    only grow, and a plane is served once per mode.
+    only grow, and a plane is served once per mode. The flights are stored in their layout at that time,
+    so that a batch finds its own without reading the others.
     """
     with publishing(wiring.spark, wiring.data_dir, wiring.output_dir) as tables:
         if "runway_load" not in tables:
             tables.replace("runway_load", runway_loads(**tables.read_all("runway", "flight")))
-    pending = materialize(runways.pending_flights(tables.read("flight")))
+        if tables.is_plain_copy("flight"):
+            tables.replace("flight", tables.read("flight"))
+    pending = lookup_copy(runways.pending_flights(tables.read("flight")), "plane_id")
 
     def step(warehouse: Warehouse, requests: DataFrame) -> None:
         fresh = runways.JOURNAL.undecided(warehouse, requests)
@@ -109,8 +101,19 @@ def runway_assignment_stream(wiring: Wiring) -> DataStreamWriter:
 
 
 def ticket_stream(wiring: Wiring) -> DataStreamWriter:
-    """Insert each ticket code once, and set invalid and repeated lines aside."""
-    return wiring.sink("tickets", wiring.feed("booking").select(*TICKET_COLUMNS), partial(load_tickets, live=True))
+    """Insert each ticket code once, and set invalid and repeated lines aside.
+
+    A plain copy of the flights is sorted for lookups once, when the stream is built. Flights that jobs
+    have stored need no such step, and are read as they stand at each batch.
+    """
+    tables = wiring.tables()
+    is_copy = tables.is_plain_copy("flight")
+    codes = lookup_copy(tables.read("flight").select("code_flight"), "code_flight") if is_copy else None
+
+    def step(warehouse: Warehouse, lines: DataFrame) -> None:
+        load_tickets(warehouse, lines, codes if warehouse.is_plain_copy("flight") else None)
+
+    return wiring.sink("tickets", wiring.feed("booking").select(*TICKET_COLUMNS), step)
 
 
 def run_stream_plane_updates(
@@ -121,14 +124,6 @@ def run_stream_plane_updates(
     return planes_with_progress(tables, "updates_applied", "late_updates", "arrivals")
 
 
-def run_stream_runway_guard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
-) -> DataFrame:
-    """Stream the runway updates through the guard, and return its decisions."""
-    tables = replay(spark, runway_guard_stream, ["ops_request"], data_dir, output_dir, batches)
-    return GUARD_JOURNAL.read(tables).select("request_id", "requested_at", "strip_id", "proposed_status", "outcome")
-
-
 def run_stream_dispatcher_assignment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:

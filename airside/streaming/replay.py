@@ -1,14 +1,14 @@
 """Playing recorded feeds through a stream, to build its tables from history or to rehearse a change."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from airside.schema import TABLES
+from airside.schema import FEEDS, TABLES
 from airside.sources import files, scratch
 from airside.sources.warehouse import Warehouse, read_table
 from airside.streaming.wiring import Wiring
@@ -29,12 +29,25 @@ def replay(
     """Deliver the feeds in ``data_dir`` to a stream in order of arrival, and return the tables that it leaves.
 
     The stream stops after each delivery and resumes from its checkpoint for the next. Running it
-    again on the same output folder finishes what was left, and then delivers the rows that the feeds have gained.
+    again on the same output folder finishes what was left, and then delivers the rows that are new or changed.
     """
+    recorded = {feed: read_table(spark, data_dir, feed) for feed in feeds}
+    return replay_rows(spark, stream, recorded, data_dir, output_dir, batches)
+
+
+def replay_rows(
+    spark: SparkSession,
+    stream: Callable[[Wiring], DataStreamWriter],
+    feeds: Mapping[str, DataFrame],
+    data_dir: str | None = None,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+) -> Warehouse:
+    """``replay`` for the given rows of each feed. Rows with a ``delivery`` number come in just those batches."""
     output_dir = output_dir or scratch.new_folder(spark)
     pending, inbox = (f"{output_dir}/_replays/{stream.__name__}/{part}" for part in ("pending", "inbox"))
-    for feed in feeds:
-        _queue_new_rows(read_table(spark, data_dir, feed), feed, batches, pending, inbox)
+    for feed, rows in feeds.items():
+        _queue_new_rows(rows, feed, batches, pending, inbox)
 
     wiring = Wiring(spark, inbox, data_dir, output_dir)
     writer = stream(wiring).trigger(availableNow=True)
@@ -62,19 +75,32 @@ def _numbered(spark: SparkSession, folder: str, kind: str) -> list[str]:
 
 def _queue_new_rows(rows: DataFrame, feed: str, batches: int, pending: str, inbox: str) -> None:
     """Add the rows that are neither delivered nor waiting to the feed's pending deliveries, all or none."""
-    spark, (arrival,) = rows.sparkSession, TABLES[feed].key
+    spark = rows.sparkSession
     if intakes := _numbered(spark, f"{pending}/{feed}", "intake"):
         files.make_folder(spark, f"{inbox}/{feed}")
-        reader = spark.read.schema(rows.schema).option("recursiveFileLookup", "true")
-        queued = reader.parquet(f"{pending}/{feed}", f"{inbox}/{feed}").select(arrival).distinct()
-        rows = scratch.materialize(rows.join(queued, arrival, "left_anti"))
+        reader = spark.read.schema(TABLES[feed].struct).option("recursiveFileLookup", "true")
+        rows = scratch.materialize(_news(rows, feed, reader.parquet(f"{pending}/{feed}", f"{inbox}/{feed}")))
         if rows.isEmpty():
             return
     draft = f"{pending}/{feed}-{files.unique_name()}"
-    _cut_into_deliveries(rows, arrival, max(batches, math.ceil(rows.count() / ROWS_PER_BATCH)), draft)
+    if "delivery" in rows.columns:
+        rows.write.partitionBy("delivery").parquet(draft)
+    else:
+        _cut_into_deliveries(rows, TABLES[feed].key[0], max(batches, math.ceil(rows.count() / ROWS_PER_BATCH)), draft)
     files.move(spark, draft, f"{pending}/{feed}/intake={len(intakes)}")
 
 
+def _news(rows: DataFrame, feed: str, queued: DataFrame) -> DataFrame:
+    """The rows that differ from the last one queued under their key. Those of a numbered feed never change."""
+    table = TABLES[feed]
+    if feed in FEEDS:
+        return rows.join(queued.select(*table.key).distinct(), list(table.key), "left_anti")
+    record = F.struct(*table.columns)
+    intake = F.regexp_extract("_metadata.file_path", r"/intake=(\d+)/delivery=[^/]+/[^/]+$", 1).cast("int")
+    latest = queued.groupBy(*table.key).agg(F.max_by(record, intake).alias("_queued")).select("_queued")
+    return rows.join(latest, record == F.col("_queued"), "left_anti")
+
+
 def _cut_into_deliveries(rows: DataFrame, arrival: str, batches: int, folder: str) -> None:
     """Copy the rows, in one pass, into about equal folders of consecutive ``arrival`` numbers."""
     shares = [number / batches for number in range(1, batches + 1)]

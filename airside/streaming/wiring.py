@@ -5,7 +5,8 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airside.schema import TABLES
@@ -21,13 +22,18 @@ RETRY_PAUSES = (1, 2, 4, 8, 16, 32)
 _log = logging.getLogger(__name__)
 
 
+def order_of_receipt() -> Column:
+    """A sort key for the rows of a ``Wiring.feed`` that has no numbers: the age of the file, then the place in it."""
+    return F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+
+
 @dataclass(frozen=True)
 class Wiring:
     """Where a stream reads and writes.
 
     Attributes:
         inbox_dir: Holds one folder per feed, into which Parquet files are moved as they arrive.
-        data_dir: The stored tables that the stream starts from.
+        data_dir: The stored tables that the stream starts from, if any.
         output_dir: The tables that it changes, and its checkpoint.
         files_per_batch: The most files that one batch takes, to work off a backlog in steps.
         bytes_per_batch: The same bound by size, to be given instead. A batch always takes at least one file.
@@ -35,7 +41,7 @@ class Wiring:
 
     spark: SparkSession
     inbox_dir: str
-    data_dir: str
+    data_dir: str | None
     output_dir: str
     files_per_batch: int | None = None
     bytes_per_batch: int | None = None
@@ -71,8 +77,14 @@ class Wiring:
                 _log.info("%s: the tables changed during batch %d", name, number)
             raise ConcurrentChangeError(f"other jobs kept changing {self.output_dir} during batch {number} of {name}")
 
-        writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{self.output_dir}/_streams/{name}")
-        return writer.foreachBatch(process)
+        return self._writer(name, rows).outputMode(mode).foreachBatch(process)
+
+    def file_sink(self, name: str, rows: DataFrame) -> DataStreamWriter:
+        """Append the rows to the Parquet folder ``<output_dir>/<name>``. Spark commits each batch exactly once."""
+        return self._writer(name, rows).format("parquet").option("path", f"{self.output_dir}/{name}")
+
+    def _writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.option("checkpointLocation", f"{self.output_dir}/_streams/{name}")
 
     def _try_step(self, step: Step, batch: DataFrame) -> bool:
         try:

@@ -57,10 +57,8 @@ def test_updates_change_planes_log_and_runways_once_however_often_they_run(rerun
     assert reasons == {"unknown_plane", "missing_coordinates", "invalid_state"}
 
 
-@pytest.mark.parametrize(("first_row", "applied", "set_aside"), [(0, 3, []), (1, 2, [(3, "late")])])
-def test_an_overtaken_update_is_applied_if_the_feed_still_holds_the_others(
-    spark, tmp_path, output_dir, first_row, applied, set_aside
-):
+@pytest.mark.parametrize("first_row", [0, 1])
+def test_an_overtaken_update_is_applied_even_if_the_feed_has_lost_the_others(spark, tmp_path, output_dir, first_row):
     plane = [{"plane_id": 1, "coordinates": (0.0, 0.0), "plane_state": "in flight"}]
     feed = [
         {"seq": seq, "plane_id": 1, "event_time": at(hours=hours), "coordinates": (1.0, 1.0), "altitude": seq}
@@ -69,8 +67,8 @@ def test_an_overtaken_update_is_applied_if_the_feed_still_holds_the_others(
     for day, delivered in (("monday", feed[:1]), ("tuesday", feed[first_row:])):
         data_dir = write_folder(tmp_path / day, {"plane": plane, "plane_update": delivered})
         planes = run_apply_plane_updates(spark, data_dir, output_dir)
-    assert tuples(planes, "altitude", "updates_applied", "last_event_time") == [(2, applied, at(hours=6))]
-    assert [(row["seq"], row["outcome"]) for row in stored(spark, output_dir, "plane_update_quarantine")] == set_aside
+    assert tuples(planes, "altitude", "updates_applied", "last_event_time") == [(2, 3, at(hours=6))]
+    assert stored(spark, output_dir, "plane_update_quarantine") == []
 
 
 def test_runway_updates_keep_statuses_and_give_reasons_for_refusals(rerun, awkward):

@@ -1,5 +1,7 @@
 """Streams lose and repeat nothing, wherever batches end and whenever they stop."""
 
+import random
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import replace
 from itertools import count
@@ -10,8 +12,10 @@ from pyspark.errors import StreamingQueryException
 
 from airside.sources.warehouse import Warehouse
 from airside.streaming import operations
-from airside.streaming.aggregates import hourly_movement_stream, latest_position_stream
+from airside.streaming.aggregates import latest_position_stream
 from airside.streaming.confirmations import takeoff_confirmation_stream
+from airside.streaming.guard import read_guard_decisions, run_stream_runway_guard, runway_guard_stream
+from airside.streaming.revisions import flight_revision_stream, hourly_movement_stream, run_stream_hourly_movements
 from airside.streaming.sessions import track_session_stream
 from airside.streaming.wiring import Wiring
 from tests.support import one_at_a_time
@@ -101,28 +105,45 @@ def test_the_ticket_load_resumes_with_each_code_stored_once(spark, resumed, awkw
     assert_same_rows(stored(spark, output_dir, "flight_ticket"), tickets)
 
 
-def test_the_guard_stores_requests_apart_and_once_even_while_another_job_publishes(wiring, deliver, monkeypatch):
-    screen = operations.screen_runway_updates
+def test_the_guard_stores_requests_apart_and_once_across_restarts(spark, wiring, deliver, output_dir):
+    ((status,),) = tuples(wiring.tables().read("runway").where("strip_id = 1"), "status")
+    keeps = {"request_id": 9, "requested_at": NOON, "kind": "strip_update", "strip_id": 1, "status": status}
+    deliver(runway_guard_stream, ops_request=[keeps, keeps])
+    # As after a stop just before Spark notes the batch as done.
+    for note in Path(output_dir, "_streams").glob("*/commits/*"):
+        note.unlink()
+    deliver(runway_guard_stream, ops_request=[keeps, {**keeps, "request_id": 2, "status": None}])
+
+    decisions = read_guard_decisions(spark, output_dir)
+    assert sorted(tuples(decisions, "request_id", "verdict")) == [(2, "rejected"), (9, "accepted")]
+    assert {Path(path).parent.name for path in decisions.inputFiles()} == {"verdict=accepted", "verdict=rejected"}
+
+
+def test_the_guard_takes_an_empty_feed(spark, tmp_path):
+    assert records(run_stream_runway_guard(spark, write_folder(tmp_path, {}))) == []
+
+
+def test_a_batch_takes_effect_once_even_while_another_job_publishes(wiring, deliver, monkeypatch):
+    load = operations.load_tickets
 
-    def screen_while_overtaken(warehouse: Warehouse, batch) -> None:
-        screen(warehouse, batch)
+    def load_while_overtaken(warehouse: Warehouse, *batch) -> None:
+        load(warehouse, *batch)
         if warehouse.version == 0:
             wiring.tables().publish()
 
-    monkeypatch.setattr(operations, "screen_runway_updates", screen_while_overtaken)
-    ((status,),) = tuples(wiring.tables().read("runway").where("strip_id = 1"), "status")
-    keeps = {"request_id": 9, "requested_at": NOON, "kind": "strip_update", "strip_id": 1, "status": status}
-    deliver(operations.runway_guard_stream, ops_request=[keeps])
-    deliver(operations.runway_guard_stream, ops_request=[keeps, {**keeps, "request_id": 2, "status": None}])
-    assert tuples(wiring.tables().read("runway_guard_accepted"), "request_id") == [(9,)]
-    assert tuples(wiring.tables().read("runway_guard_quarantine"), "request_id") == [(2,)]
+    monkeypatch.setattr(operations, "load_tickets", load_while_overtaken)
+    line = {"line_id": 9, "ticket_code": 5}
+    deliver(operations.ticket_stream, booking=[line])
+    deliver(operations.ticket_stream, booking=[line, {**line, "line_id": 2}])
+    assert tuples(wiring.tables().read("flight_ticket"), "ticket_code") == [(5,)]
+    assert tuples(wiring.tables().read("ticket_line_quarantine"), "line_id") == [(2,)]
 
 
 def test_a_stream_that_is_always_overtaken_gives_up(wiring, deliver, monkeypatch):
     monkeypatch.setattr("airside.streaming.wiring.RETRY_PAUSES", (0.01, 0.02))
-    monkeypatch.setattr(operations, "screen_runway_updates", lambda *_: wiring.tables().publish())
+    monkeypatch.setattr(operations, "load_tickets", lambda *_: wiring.tables().publish())
     with pytest.raises(StreamingQueryException, match="other jobs kept changing"):
-        deliver(operations.runway_guard_stream, ops_request=[{"request_id": 1, "kind": "strip_update"}])
+        deliver(operations.ticket_stream, booking=[{"line_id": 1}])
     assert wiring.tables().version == 3
 
 
@@ -178,3 +199,73 @@ def test_hourly_counts_take_in_late_flights_and_survive_a_repeated_batch(wiring,
     deliver(hourly_movement_stream, flight=[takeoff(3, minutes=0)])
     counts = sorted(tuples(wiring.tables().read("hourly_movements"), "hour_start", "takeoffs", "last_event"))
     assert counts == [(NOON, 2, at(minutes=30)), (at(days=400), 1, at(days=400))]
+
+
+def test_a_revised_flight_counts_once_and_takes_its_old_movements_back(wiring, deliver):
+    def counts() -> list[tuple]:
+        hours = wiring.tables().read("hourly_movements")
+        return sorted(tuples(hours, "strip_id", "hour_start", "takeoffs", "landings", "last_event"))
+
+    early, late = (
+        {"code_flight": minutes, "strip_take_off_id": 1, "actual_take_off_time": at(minutes=minutes)}
+        for minutes in (10, 50)
+    )
+    landing = {"strip_landing_id": 2, "actual_landing_time": at(hours=3)}
+    write_folder(Path(wiring.inbox_dir, "flight", "-"), {"flight": [early, late]}, others=())
+    deliver(hourly_movement_stream, flight=[late | landing])
+    assert counts() == [(1, NOON, 2, 0, at(minutes=50)), (2, at(hours=3), 0, 1, at(hours=3))]
+
+    deliver(hourly_movement_stream, flight=[late | {"actual_take_off_time": at(minutes=5)}])
+    assert counts() == [(1, NOON, 2, 0, at(minutes=10))]
+
+
+def test_a_replay_delivers_the_flights_that_changed_or_changed_back(spark, awkward, awkward_dir, tmp_path, output_dir):
+    airborne = [row | {"actual_landing_time": None} if row["code_flight"] % 4 else row for row in awkward["flight"]]
+    earlier_dir = write_folder(tmp_path / "earlier", awkward | {"flight": airborne})
+    for data_dir in (earlier_dir, awkward_dir, earlier_dir):
+        counts = run_stream_hourly_movements(spark, data_dir, output_dir, batches=1)
+        assert_same_rows(records(counts), defined_rows(data_dir, "stream_hourly_movements"))
+
+
+def status_counts(flights: list[dict]) -> list[dict]:
+    statuses = {(0, 0): "cancelled", (0, 1): "scheduled", (1, 0): "in_flight", (1, 1): "completed"}
+    groups = defaultdict(list)
+    for row in flights:
+        times = row["actual_take_off_time"], row["actual_landing_time"]
+        if row["take_off_airport_id"] is not None and (planned := row["planed_take_off_time"]):
+            groups[row["take_off_airport_id"], planned.date(), statuses[tuple(map(bool, times))]].append(times)
+    return [
+        dict(zip(("airport_id", "flight_date", "flight_status"), group, strict=True))
+        | {"flights": len(members), "last_movement": max(filter(None, sum(members, ())), default=None)}
+        for group, members in groups.items()
+    ]
+
+
+@pytest.mark.parametrize("from_stored_flights", [False, True])
+def test_status_counts_follow_the_highest_revisions_after_every_batch(
+    splitting_spark, wiring, deliver, awkward, crash_after_publishing, from_stored_flights
+):
+    def stream(_):
+        data_dir = wiring.data_dir if from_stored_flights else None
+        return flight_revision_stream(replace(wiring, spark=splitting_spark, data_dir=data_dir))
+
+    def revised(code: int, revision: int) -> dict:
+        return random.Random(f"{code} {revision}").choice(awkward["flight"]) | {"code_flight": code}
+
+    draw, highest = random.Random(0), {}
+    current = one_at_a_time.by_key(awkward["flight"] if from_stored_flights else [], "code_flight")
+    crash_after_publishing(3)
+    for number in range(3):
+        batch = [(draw.randrange(-10, 300), draw.randint(1, 4)) for _ in range(400)]
+        feed = [revised(code, revision) | {"revision": revision} for code, revision in batch] + [{"code_flight": 1}]
+        if number == 1:
+            with pytest.raises(StreamingQueryException):
+                deliver(stream, flight_revision=feed)
+        else:
+            deliver(stream, flight_revision=feed)
+        for code, revision in batch:
+            highest[code] = max(revision, highest.get(code, 0))
+            current[code] = revised(code, highest[code])
+        tables = Warehouse(splitting_spark, wiring.output_dir)
+        assert_same_rows(records(tables.read("flight")), current.values())
+        assert_same_rows(records(tables.read("flight_status_count")), status_counts(list(current.values())))
