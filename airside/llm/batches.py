@@ -1,5 +1,6 @@
 """Running numpy and Arrow code over texts, a bounded number of bytes at a time."""
 
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 from pathlib import Path
@@ -16,6 +17,8 @@ from airside.llm.columns import text_or_empty, with_fields
 
 SLICE_BYTES = 2 * 2**20
 
+_ROWS_PER_STEP = 512
+
 
 def share_import_path(spark: SparkSession) -> None:
     """Let Python workers on this machine import the library from here. Other machines get it by ``--py-files``."""
@@ -24,9 +27,13 @@ def share_import_path(spark: SparkSession) -> None:
 
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, each of at most ``SLICE_BYTES`` plus one text."""
-    ends = np.cumsum(byte_lengths(texts))
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
-    return (texts[start:stop] for start, stop in pairwise([0, *cuts, len(texts)]) if stop > start)
+    return (texts[run] for run in bounded_runs(byte_lengths(texts), SLICE_BYTES))
+
+
+def bounded_runs(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Consecutive runs of items whose sizes add up to at most ``most`` plus one item."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // most)) + 1
+    return (slice(start, stop) for start, stop in pairwise([0, *cuts, len(sizes)]) if stop > start)
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:
@@ -54,3 +61,24 @@ def map_texts(docs: DataFrame, function: Callable[[pa.Array], Mapping[str, objec
 
     share_import_path(docs.sparkSession)
     return with_fields(docs, F.arrow_udf(apply, schema)(F.make_valid_utf8(text_or_empty())))
+
+
+def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """The rows of ``schema`` that ``function`` yields for those of each partition, for work such as file access.
+
+    They go back to Spark in batches of about ``SLICE_BYTES``, however large or many they are.
+    """
+    row_type = to_arrow_type(StructType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in pa.table(batch).to_batches(_ROWS_PER_STEP))
+        waiting, size = [], 0
+        for row in function(row for part in parts for row in zip(*part.to_pydict().values(), strict=True)):
+            waiting.append(tuple(row))
+            if (size := size + sum(map(sys.getsizeof, row))) >= SLICE_BYTES:
+                yield pa.RecordBatch.from_struct_array(pa.array(waiting, row_type))
+                waiting, size = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(waiting, row_type))
+
+    share_import_path(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)

@@ -22,6 +22,16 @@ def read_toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "labels", {"doc_id": "long", "toxic": "int"})
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``vec_id`` and ``embedding`` from the ``embeddings`` table."""
+    return _read(spark, data_dir, "embeddings", {"vec_id": "long", "embedding": "array<double>"})
+
+
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``pages`` table of raw web pages."""
+    return _read(spark, data_dir, "pages", {"page_id": "long", "url": "string", "html": "string"})
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the checksum of ``doc_id`` puts a row into the given fold. A row without an id is in none."""
     return is_true(F.crc32(F.col("doc_id").cast("string")) % folds == fold)

@@ -1,9 +1,18 @@
-"""The corpus jobs. Each applies one operator to the whole ``documents`` table of a data folder."""
+"""The corpus jobs. Each applies one operator to a whole table of a data folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.llm.corpus import in_fold, read_documents, read_toxicity_labels, tokenizer_file
+from airside.llm import clustering
+from airside.llm.alignment import DEFAULT_TOKENIZER_FILES, align_tokens
+from airside.llm.corpus import (
+    in_fold,
+    read_documents,
+    read_embeddings,
+    read_pages,
+    read_toxicity_labels,
+    tokenizer_file,
+)
 from airside.llm.credentials import STRONG_KINDS, find_secrets
 from airside.llm.language import fit_language_identifier, identify_languages
 from airside.llm.likelihood import score_likelihood
@@ -12,9 +21,12 @@ from airside.llm.multiset_hash import as_hex, with_fingerprints
 from airside.llm.pieces import DEFAULT_MODEL_FILE, encode_pieces
 from airside.llm.quality import BASE_RULES, RATIOS, apply_quality_rules
 from airside.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, near_duplicate_groups
+from airside.llm.spelling import load_speller
 from airside.llm.token_counts import DEFAULT_RANK_FILE, BytePairTokenizer, TokenLedger, count_tokens
+from airside.llm.token_links import score_links
 from airside.llm.toxicity import fit_toxicity_model, score_toxicity
 from airside.llm.transducer import PieceTransducer
+from airside.llm.web_archive import WebArchive
 from airside.sources.scratch import materialize, new_folder
 
 
@@ -114,3 +126,51 @@ def run_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_documents(spark, data_dir), in_fold(2, folds=4)
     identifier = fit_language_identifier(docs.where(~held_out))
     return identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), identifier).drop("text")
+
+
+def run_centroid_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    clusters: int = clustering.CLUSTERS,
+    rounds: int = clustering.ROUNDS,
+    dimensions: int = clustering.DIMENSIONS,
+) -> DataFrame:
+    """Each usable embedding's k-means cluster and squared distance, with the inertia of that cluster and of all."""
+    points = materialize(clustering.as_points(read_embeddings(spark, data_dir), dimensions).drop("embedding"))
+    centroids = clustering.fit_centroids(points, clusters, rounds)
+    assigned = materialize(clustering.assign_clusters(points, centroids).drop("point"))
+    summary = clustering.describe_clusters(assigned, centroids)
+    figures = summary.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        summary.agg(F.sum("inertia")).scalar().alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    joined = assigned.join(F.broadcast(figures), "cluster")
+    return joined.select("vec_id", "cluster", "distance", *figures.columns[1:])
+
+
+def run_token_alignment(
+    spark: SparkSession, data_dir: str, a_path: str | None = None, b_path: str | None = None
+) -> DataFrame:
+    """How two tokenizers' tokens group in each document, and how usual their links are in the corpus."""
+    paths = zip((a_path, b_path), DEFAULT_TOKENIZER_FILES, strict=True)
+    a, b = (load_speller(path or tokenizer_file(default)) for path, default in paths)
+    sizes = ("n_a", "n_b", "n_groups")
+    aligned = align_tokens(read_documents(spark, data_dir).select("doc_id", "text"), a, b, (*sizes, "groups", "links"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    scored = score_links(aligned.select("doc_id", *sizes, digest, "links"))
+    return scored.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def run_archived_pages(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None, min_revisit_bytes: int = 0
+) -> DataFrame:
+    """Add the pages to a web archive, and read all records for their URLs back through its index.
+
+    Without ``archive_dir`` this is a trial run on an empty archive.
+    """
+    pages, archive = read_pages(spark, data_dir), WebArchive(spark, archive_dir or new_folder(spark))
+    archive.add(pages, min_revisit_bytes=min_revisit_bytes)
+    size = F.length("payload").cast("long").alias("payload_bytes")
+    return archive.read(archive.find(pages)).select("page_id", size, "payload_digest", "record_type", "refers_to")

@@ -2,7 +2,7 @@
 
 The table of units grows with the corpus, so it is never broadcast whole. Its most frequent units,
 a bounded number, are looked up inside the tasks that read the texts. Only the rare rest goes through
-a join, which therefore is small and has no hot keys. Together they give exact sums.
+a join, which grows with the corpus but has no hot keys. Together they give exact sums.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -91,6 +91,15 @@ def sum_over_units(docs: DataFrame, models: Mapping[str, UnitModel], frequent_un
     return rows.drop("serial")
 
 
+def top_bands(table: DataFrame, frequency: str, most: int) -> DataFrame:
+    """Whole bands of frequency from the top, as many as hold at most ``most`` rows. There are at most 127 bands."""
+    band, lowest, taken = F.floor(2 * F.log2(frequency)), float("inf"), 0
+    for number, size in sorted(table.groupBy(band).count().collect(), reverse=True):
+        if (taken := taken + size) <= most:
+            lowest = number
+    return table.where(band >= lowest)
+
+
 def _release_memory() -> None:
     """Arrow keeps its freed hash tables, which in a reused worker would add to the peak of every later task."""
     pa.default_memory_pool().release_unused()
@@ -114,12 +123,7 @@ def _tally(units: pa.Array, trains: bool) -> pa.Table:
 
 
 def _most_frequent(table: DataFrame, most: int) -> pa.Table:
-    """Whole bands of frequency from the top, as many as hold at most ``most`` units. There are at most 127 bands."""
-    band, lowest, taken = F.floor(2 * F.log2("occurrences")), float("inf"), 0
-    for number, size in sorted(table.groupBy(band).count().collect(), reverse=True):
-        if (taken := taken + size) <= most:
-            lowest = number
-    frequent = table.where(band >= lowest).select("unit", "log10_p", (F.col("count") > 0).alias("known"))
+    frequent = top_bands(table, "occurrences", most).select("unit", "log10_p", (F.col("count") > 0).alias("known"))
     return frequent.toArrow().combine_chunks()
 
 

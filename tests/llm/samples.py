@@ -3,11 +3,16 @@
 import random
 import re
 from collections.abc import Iterable
+from pathlib import Path
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.sources.tables import literal_rows
+from airside.jobs import sql_definition
+from airside.sources.tables import copy_path, literal_rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -78,6 +83,13 @@ def assert_clashes_survive(rows: list[dict], *replaced: str) -> None:
     assert all(row[name] == "mine" for row in rows for name in kept)
 
 
+def defined_rows(folder: str | Path, table: str, job: str) -> list[dict]:
+    """What a job must return for one table of a folder, by its SQL definition."""
+    with duckdb.connect() as connection:
+        connection.register(table, pq.read_table(copy_path(str(folder), table)))
+        return pa.table(connection.sql(sql_definition(job))).to_pylist()
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan."""
     return rows._jdf.queryExecution().executedPlan().toString()
