@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from airside.llm.batches import bounded_runs, map_texts
+from airside.llm.batches import bounded_runs, map_texts, release_memory
 from airside.llm.ragged import as_lists, bounds_of, from_lists, joined, owners_of, ranges
 from airside.llm.spelling import Speller, WordEncoder
 
@@ -32,6 +32,7 @@ COLUMNS = {
 
 _ID_BITS = 22
 _ID_MASK = 2**_ID_BITS - 1
+_SLICE_BYTES = 2**20
 _TOKENS_PER_BLOCK = 2**16
 # What follows an id when groups are written out: the next of its side, the other side, or the next group.
 _SEPARATORS = (",", "|", ";")
@@ -118,12 +119,14 @@ def align_tokens(docs: DataFrame, a: Speller, b: Speller, columns: Sequence[str]
     shared = docs.sparkSession.sparkContext.broadcast((a, b))
 
     def align(texts: pa.Array) -> dict:
-        a_ids, b_ids = _encoder_of(shared.value).encode(texts)
+        encoder = _encoder_of(shared.value)
+        a_ids, b_ids = encoder.encode(texts)
+        release_memory()
         runs = bounded_runs(from_lists(a_ids)[1] + 1, _TOKENS_PER_BLOCK)
-        blocks = [Alignment.of(*shared.value, a_ids[run], b_ids[run]) for run in runs]
+        blocks = [Alignment.of(*encoder.spellers, a_ids[run], b_ids[run]) for run in runs]
         return {name: pa.concat_arrays([getattr(block, name) for block in blocks]) for name in columns}
 
-    return map_texts(docs, align, ", ".join(f"{name} {COLUMNS[name]}" for name in columns))
+    return map_texts(docs, align, ", ".join(f"{name} {COLUMNS[name]}" for name in columns), _SLICE_BYTES)
 
 
 def shared_cuts(a_ends: np.ndarray, b_ends: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,7 +156,7 @@ def shared_cuts(a_ends: np.ndarray, b_ends: np.ndarray, text_bounds: np.ndarray)
 
 @lru_cache(maxsize=1)
 def _encoder_of(spellers: tuple[Speller, Speller]) -> WordEncoder:
-    """One encoder per worker, so that its memory of words outlasts a task."""
+    """One encoder per worker, so that the tokenizers are loaded once and the memory of words outlasts a task."""
     return WordEncoder(spellers)
 
 

@@ -25,9 +25,14 @@ def share_import_path(spark: SparkSession) -> None:
     spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts, each of at most ``SLICE_BYTES`` plus one text."""
-    return (texts[run] for run in bounded_runs(byte_lengths(texts), SLICE_BYTES))
+def release_memory() -> None:
+    """Arrow keeps its freed buffers, which in a reused worker would add to the peak of every later task."""
+    pa.default_memory_pool().release_unused()
+
+
+def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive runs of whole texts, each of at most ``slice_bytes`` plus one text."""
+    return (texts[run] for run in bounded_runs(byte_lengths(texts), slice_bytes))
 
 
 def bounded_runs(sizes: np.ndarray, most: int) -> Iterator[slice]:
@@ -46,7 +51,9 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.binary()).to_pylist()
 
 
-def map_texts(docs: DataFrame, function: Callable[[pa.Array], Mapping[str, object]], schema: str) -> DataFrame:
+def map_texts(
+    docs: DataFrame, function: Callable[[pa.Array], Mapping[str, object]], schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Add the columns of ``schema``, which ``function`` returns by name for each slice of texts.
 
     Only the texts travel to Python. They arrive without nulls and as valid UTF-8.
@@ -55,7 +62,7 @@ def map_texts(docs: DataFrame, function: Callable[[pa.Array], Mapping[str, objec
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for columns in map(function, slices(texts)):
+            for columns in map(function, slices(texts, slice_bytes)):
                 arrays = [pa.array(columns[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 

@@ -23,7 +23,7 @@ from airside.llm.batches import as_bytes, byte_lengths
 from airside.llm.normaliser import SPACE_MARK
 from airside.llm.ragged import as_lists, bounds_of, from_lists, joined, ranges, sums_of
 
-REMEMBERED_BYTES = 2**23
+REMEMBERED_BYTES = 2**21
 
 # New words are encoded this many to a call, which halves the cost of a word.
 _WORDS_PER_CALL = 128
@@ -114,7 +114,7 @@ class WordEncoder:
     """Encodes texts word by word with several tokenizers, and remembers the latest ``REMEMBERED_BYTES`` of words."""
 
     def __init__(self, spellers: Sequence[Speller]) -> None:
-        self._spellers = spellers
+        self.spellers = spellers
         self._known = self._encoded(pa.array([], pa.binary()))
 
     def encode(self, texts: pa.Array) -> list[pa.ListArray]:
@@ -141,7 +141,7 @@ class WordEncoder:
         return current.take(np.argsort(np.concatenate([found, missing])))
 
     def _encoded(self, words: pa.Array) -> pa.RecordBatch:
-        ids = {f"ids_{number}": _word_ids(speller, words) for number, speller in enumerate(self._spellers)}
+        ids = {f"ids_{number}": _word_ids(speller, words) for number, speller in enumerate(self.spellers)}
         return pa.record_batch({"word": words, **ids})
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.functions.columns import is_true, or_zero
-from airside.llm.batches import map_texts, share_import_path, slices
+from airside.llm.batches import map_texts, release_memory, share_import_path, slices
 from airside.llm.columns import struct_of, text_or_empty
 from airside.sources.scratch import materialize
 
@@ -49,7 +49,7 @@ def count_units(docs: DataFrame, units: Units, training: Column) -> DataFrame:
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _tally_batch(batch, units).to_batches(2**16)
-            _release_memory()
+            release_memory()
 
     share_import_path(docs.sparkSession)
     texts = docs.select(F.make_valid_utf8(text_or_empty()).alias("text"), is_true(training).alias("trains"))
@@ -72,7 +72,7 @@ def sum_over_units(docs: DataFrame, models: Mapping[str, UnitModel], frequent_un
 
     def look_up(texts: pa.Array) -> dict:
         sums = {name: _partial_sums(*split(texts), len(texts), shared.value[name]) for name, split in splits.items()}
-        _release_memory()
+        release_memory()
         return sums
 
     schema = ", ".join(
@@ -100,18 +100,13 @@ def top_bands(table: DataFrame, frequency: str, most: int) -> DataFrame:
     return table.where(band >= lowest)
 
 
-def _release_memory() -> None:
-    """Arrow keeps its freed hash tables, which in a reused worker would add to the peak of every later task."""
-    pa.default_memory_pool().release_unused()
-
-
 def _tally_batch(batch: pa.RecordBatch, units: Units) -> pa.Table:
     counted = [
         _tally(units.split(texts)[0], trains)
         for trains in (True, False)
         for texts in slices(batch["text"].filter(pc.equal(batch["trains"], trains)))
     ]
-    _release_memory()
+    release_memory()
     grouped = pa.concat_tables(counted).group_by("unit", use_threads=False)
     merged = grouped.aggregate([("occurrences", "sum"), ("count", "sum")])
     return merged.rename_columns(["unit", "occurrences", "count"])
