@@ -77,13 +77,12 @@ def merge_updates(
     )
     warehouse.append(JOURNAL.table, update_history.journal_entries(assessed).withColumn("merge", F.lit(merge)))
     notable = warehouse.last_appended(JOURNAL.table).where(F.col("notable"))
-    arrivals = _arrival_entries(warehouse, notable)
 
+    warehouse.append(RUNWAY_EXITS.table, _exit_entries(notable))
     rejected = notable.where(~is_applied())
     warehouse.append(JOURNAL.quarantine, rejected.select(*TABLES["plane_update"].columns, "outcome"))
     _advance_planes(warehouse, notable, plane, progress)
-    warehouse.append(RUNWAY_EXITS.table, _exit_entries(notable))
-    _log_arrivals(warehouse, arrivals)
+    _log_arrivals(warehouse, _arrival_entries(warehouse, notable))
 
 
 def merge_stored_updates(warehouse: Warehouse, radius_km: float = ARRIVAL_RADIUS_KM) -> None:

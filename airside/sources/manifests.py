@@ -6,9 +6,10 @@ are safe. So jobs write to new folders and then publish one small manifest that
 
 import json
 from bisect import bisect_left
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from airside.sources import files
 
@@ -17,6 +18,34 @@ class ConcurrentChangeError(RuntimeError):
     """Another job published first. Nothing of this job became visible, and it can simply run again."""
 
 
+@dataclass(frozen=True)
+class Stored:
+    """A table in a manifest: the folders with its rows, and those with later upserts, oldest first.
+
+    Folders of a source have their full path. ``largest_ids`` notes the largest id in those searched for it.
+    """
+
+    schema: dict
+    rows: list[str]
+    upserts: list[str] = field(default_factory=list)
+    largest_ids: dict[str, int | None] = field(default_factory=dict)
+
+    @property
+    def struct(self) -> StructType:
+        """The table's schema."""
+        return StructType.fromJson(self.schema)
+
+    @property
+    def folders(self) -> list[str]:
+        """All folders that the table uses."""
+        return self.rows + self.upserts
+
+    def with_folders(self, rows: list[str], upserts: list[str]) -> "Stored":
+        """The table once it is made up of these folders."""
+        noted = {folder: id_ for folder, id_ in self.largest_ids.items() if folder in rows + upserts}
+        return Stored(self.schema, rows, upserts, noted)
+
+
 @dataclass(frozen=True)
 class Manifests:
     """The manifests in one folder, numbered from 1 without gaps."""

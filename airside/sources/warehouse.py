@@ -11,10 +11,9 @@ Nothing is overwritten or removed, so a job that stops half-way leaves the last
 """
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
-from functools import partial
+from dataclasses import asdict
 from itertools import chain, takewhile
 
 from pyspark import inheritable_thread_target
@@ -25,7 +24,7 @@ from pyspark.sql.types import StructType
 from airside.operators.keyed import DELETED, apply_changes, as_changes, merge_changes, named_by, union_all
 from airside.schema import TABLES
 from airside.sources import files, layouts, scratch
-from airside.sources.manifests import Manifests
+from airside.sources.manifests import Manifests, Stored
 from airside.sources.tables import conform_schema, copy_path, literal_table
 
 # Upserts store only the changed rows. When this many have piled up they are merged with each other, and into
@@ -37,36 +36,12 @@ REWRITE_SHARE = 0.25
 APPENDS_BEFORE_MERGE = 16
 
 
-@dataclass(frozen=True)
-class _Stored:
-    """A table in a manifest: the folders with its rows, and those with later upserts, oldest first.
-
-    Folders of a source have their full path. ``largest_ids`` notes the largest id in those searched for it.
-    """
-
-    schema: dict
-    rows: list[str]
-    upserts: list[str] = field(default_factory=list)
-    largest_ids: dict[str, int | None] = field(default_factory=dict)
-
-    @property
-    def struct(self) -> StructType:
-        return StructType.fromJson(self.schema)
-
-    @property
-    def folders(self) -> list[str]:
-        return self.rows + self.upserts
-
-    def with_folders(self, rows: list[str], upserts: list[str]) -> "_Stored":
-        noted = {folder: id_ for folder, id_ in self.largest_ids.items() if folder in rows + upserts}
-        return _Stored(self.schema, rows, upserts, noted)
-
-
 class Warehouse:
     """The tables under ``root``, as last published, plus the changes made through this object.
 
     Tables that were never written here are read from ``source``, which is remembered for later
-    readers. Changes are queued and run as concurrent Spark jobs when their result is first needed.
+    readers. A changed table goes on using the source's folders, unless they may not last, as with a plain
+    copy; then it is copied here once. Each change is written by a Spark job while the caller goes on.
 
     Attributes:
         notes: A few JSON values that are published with the tables.
@@ -76,7 +51,7 @@ class Warehouse:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self._manifests = Manifests(spark, f"{self.root}/_manifests")
-        self._queued: dict[str, Callable[[], _Stored]] = {}
+        self._writes: dict[str, Future[Stored]] = {}
         self.version, contents = self._manifests.latest()
         self.restore(contents)
         if source is not None:
@@ -93,7 +68,7 @@ class Warehouse:
 
     def __contains__(self, name: str) -> bool:
         """Whether the table was written to this warehouse itself."""
-        return name in self._tables or name in self._queued
+        return name in self._tables or name in self._writes
 
     def is_plain_copy(self, name: str) -> bool:
         """Whether the table's rows lie in a plain copy, which has no layout and may be exported anew."""
@@ -132,7 +107,8 @@ class Warehouse:
 
     def drop_all(self) -> None:
         """Forget every table that was written here. Their files stay, for readers of earlier versions."""
-        self._tables, self._queued, self.notes = {}, {}, {}
+        self.settle()
+        self._tables, self._writes, self.notes = {}, {}, {}
 
     def pin(self, **parameters: object) -> None:
         """Note parameters that the stored results depend on. Raises ``ValueError`` if an earlier run used others."""
@@ -142,13 +118,11 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame, buckets: int | None = None) -> None:
         """Drop the table, if it exists, and create it anew with these rows; in ``buckets`` if its layout has any."""
-        self._await(name)
-        self._queued[name] = partial(self._create, name, _declared(rows, name), buckets)
+        self._start(self._create, name, _declared(rows, name), buckets)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to the table."""
-        self._await(name)
-        self._queued[name] = partial(self._extend, name, _declared(rows, name))
+        self._start(self._extend, name, _declared(rows, name))
 
     def last_appended(self, name: str) -> DataFrame:
         """The latest append to a table that only grows, read from storage instead of being computed again."""
@@ -158,24 +132,29 @@ class Warehouse:
 
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Insert or replace rows of a declared table by key; those flagged ``DELETED`` remove their key."""
-        self._await(name)
-        self._queued[name] = partial(self._change, name, as_changes(rows, TABLES[name].struct))
+        self._start(self._change, name, as_changes(rows, TABLES[name].struct))
 
     def publish(self) -> None:
         """Make all changes visible at once. Fails if another job published since this one began."""
         self._manifests.publish(self.version + 1, self.snapshot())
         self.version += 1
 
+    def settle(self) -> None:
+        """Wait until no write is under way, whether or not they succeed."""
+        wait(self._writes.values())
+
     def snapshot(self) -> dict:
-        """Finish the queued writes and describe the tables as JSON, without publishing them."""
-        self._run_queued()
+        """Finish the writes and describe the tables as JSON, without publishing them."""
+        self.settle()
+        for name in list(self._writes):
+            self._await(name)
         tables = {name: asdict(stored) for name, stored in self._tables.items()}
         return {"sources": self._sources, "notes": self.notes, "tables": tables}
 
     def restore(self, snapshot: dict) -> None:
         """Continue from a snapshot."""
         self._sources, self.notes = snapshot.get("sources", []), snapshot.get("notes", {})
-        self._tables = {name: _Stored(**stored) for name, stored in snapshot.get("tables", {}).items()}
+        self._tables = {name: Stored(**stored) for name, stored in snapshot.get("tables", {}).items()}
 
     def superseded_folders(self) -> list[str]:
         """Data folders that this version does not use. Expire them only if no other warehouse builds on them."""
@@ -188,18 +167,16 @@ class Warehouse:
             if folder not in used
         ]
 
+    def _start(self, write: Callable[..., Stored], name: str, *arguments: object) -> None:
+        self._await(name)
+        thread = ThreadPoolExecutor(1)
+        self._writes[name] = thread.submit(inheritable_thread_target(self.spark)(write), name, *arguments)
+        thread.shutdown(wait=False)
+
     def _await(self, name: str) -> None:
-        if name in self._queued:
-            self._run_queued()
-
-    def _run_queued(self) -> None:
-        with ThreadPoolExecutor() as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(write))
-                for name, write in self._queued.items()
-            }
-        self._tables.update({name: write.result() for name, write in writes.items()})
-        self._queued = {}
+        if name in self._writes:
+            self._tables[name] = self._writes[name].result()
+            del self._writes[name]
 
     def _largest_ids(self, name: str, key: str) -> dict[str, int]:
         """The largest id in each of the table's folders that is not empty."""
@@ -211,20 +188,20 @@ class Warehouse:
             stored.largest_ids.update(dict.fromkeys(unknown) | dict(found))
         return {folder: id_ for folder, id_ in stored.largest_ids.items() if id_ is not None}
 
-    def _create(self, name: str, rows: DataFrame, buckets: int | None = None) -> _Stored:
+    def _create(self, name: str, rows: DataFrame, buckets: int | None = None) -> Stored:
         folder = f"{name}/{files.unique_name()}"
         layouts.layout_of(name).write_table(rows, f"{self.root}/{folder}", buckets)
-        return _Stored(rows.schema.jsonValue(), layouts.parts(self.spark, self.root, folder))
+        return Stored(rows.schema.jsonValue(), layouts.parts(self.spark, self.root, folder))
 
-    def _extend(self, name: str, rows: DataFrame) -> _Stored:
-        stored = self._current(name) or _Stored(rows.schema.jsonValue(), [])
+    def _extend(self, name: str, rows: DataFrame) -> Stored:
+        stored = self._current(name) or Stored(rows.schema.jsonValue(), [])
         if not self._may_build_on(name, stored):
             stored = self._create(name, self._rows(name, stored, stored.rows))
         if stored.upserts:
             return self._change(name, as_changes(rows, stored.struct))
         return stored.with_folders([*self._merge_appends(name, stored), self._save(name, rows)], [])
 
-    def _change(self, name: str, changes: DataFrame) -> _Stored:
+    def _change(self, name: str, changes: DataFrame) -> Stored:
         stored, key = self._current(name), TABLES[name].key
         if stored is None:
             return self._create(name, changes.where(~F.col(DELETED)).drop(DELETED))
@@ -241,12 +218,12 @@ class Warehouse:
         rewritten = self._create(name, self._rows(name, stored, touched)).rows
         return stored.with_folders([folder for folder in stored.rows if folder not in touched] + rewritten, [])
 
-    def _may_build_on(self, name: str, stored: _Stored) -> bool:
+    def _may_build_on(self, name: str, stored: Stored) -> bool:
         """Whether the folders stay as they are for as long as this warehouse lasts. If not, they must be copied."""
         is_passing = self.is_plain_copy(name) or any(map(scratch.is_temporary, stored.folders))
         return scratch.is_temporary(self.root) or not is_passing
 
-    def _merge_appends(self, name: str, stored: _Stored) -> list[str]:
+    def _merge_appends(self, name: str, stored: Stored) -> list[str]:
         """Merge the latest folders if none holds over half their bytes, so a row moves only when its folder doubles."""
         appends = [*takewhile(lambda folder: not layouts.is_part(folder), reversed(stored.rows))]
         sizes = [self._size([folder]) for folder in appends] if len(appends) >= APPENDS_BEFORE_MERGE else []
@@ -266,27 +243,27 @@ class Warehouse:
     def _load(self, schema: StructType, folders: list[str]) -> DataFrame:
         return layouts.scan(self.spark, schema, self._paths(folders))
 
-    def _labelled(self, stored: _Stored, folders: list[str]) -> DataFrame:
+    def _labelled(self, stored: Stored, folders: list[str]) -> DataFrame:
         return union_all(self._load(stored.struct, [folder]).withColumn("_folder", F.lit(folder)) for folder in folders)
 
-    def _upserts(self, stored: _Stored) -> list[DataFrame]:
+    def _upserts(self, stored: Stored) -> list[DataFrame]:
         return [self._load(stored.struct.add(DELETED, "boolean"), [folder]) for folder in stored.upserts]
 
-    def _rows(self, name: str, stored: _Stored, folders: list[str]) -> DataFrame:
+    def _rows(self, name: str, stored: Stored, folders: list[str]) -> DataFrame:
         rows = self._load(stored.struct, folders)
         return apply_changes(rows, self._upserts(stored), TABLES[name].key) if stored.upserts else rows
 
     def _size(self, folders: list[str]) -> int:
         return sum(files.size_in_bytes(self.spark, path) for path in self._paths(folders))
 
-    def _current(self, name: str) -> _Stored | None:
+    def _current(self, name: str) -> Stored | None:
         if name in self._tables:
             return self._tables[name]
         for place in chain([self], (Warehouse(self.spark, folder) for folder in self._sources)):
             if stored := place._tables.get(name):
-                return _Stored(stored.schema, place._paths(stored.rows), place._paths(stored.upserts))
+                return Stored(stored.schema, place._paths(stored.rows), place._paths(stored.upserts))
             if name in TABLES and files.exists(self.spark, copy_path(place.root, name)):
-                return _Stored(TABLES[name].struct.jsonValue(), [copy_path(place.root, name)])
+                return Stored(TABLES[name].struct.jsonValue(), [copy_path(place.root, name)])
         return None
 
 
@@ -312,5 +289,8 @@ def publishing(spark: SparkSession, data_dir: str | None, output_dir: str | None
     """
     warehouse = Warehouse(spark, output_dir or scratch.new_folder(spark), data_dir)
     with scratch.scope(spark):
-        yield warehouse
-        warehouse.publish()
+        try:
+            yield warehouse
+            warehouse.publish()
+        finally:
+            warehouse.settle()
