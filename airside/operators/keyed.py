@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from heapq import nlargest
-from itertools import pairwise
+from itertools import batched, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ DELETED = "_deleted"
 # The most keys of a batch that are handed to a scan one by one, and the most ranges that cover them.
 LISTED_KEYS = 4096
 KEY_RANGES = 64
+# Listed keys come in lists of this length, which Parquet tests key by key in a session that allows as many.
+KEYS_PER_LIST = 256
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -38,9 +40,10 @@ def named_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 def narrowing(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """``named_by`` for any number of tables, with one look at the batch.
 
-    Up to ``LISTED_KEYS`` whole numbers become a filter of the scan itself. Parquet tests their list against
-    the Bloom filter of each row group, and ranges around them against the bounds of each page. Other
-    batches are joined, and the scan skips what lies outside their lowest and highest key.
+    Up to ``LISTED_KEYS`` whole numbers become a filter of the scan itself. Parquet tests them against the
+    Bloom filter of each row group, and against the bounds of each page: one by one with the recommended
+    settings, and otherwise as a few ranges. Other batches are joined, and the scan skips what lies outside
+    their lowest and highest key.
     """
     keys = batch.select(key).where(known(key)).distinct()
     if isinstance(keys.schema[key].dataType, IntegralType) and len(listed := keys.take(LISTED_KEYS + 1)) <= LISTED_KEYS:
@@ -63,8 +66,9 @@ def _is_among(key: str, values: list[int]) -> Column:
     cuts = nlargest(KEY_RANGES - 1, range(1, len(values)), key=lambda at: values[at] - values[at - 1])
     runs = pairwise([0, *sorted(cuts), len(values)])
     ranges = " OR ".join(f"{key} >= {values[start]} AND {key} <= {values[stop - 1]}" for start, stop in runs)
+    lists = " OR ".join(f"{key} IN ({', '.join(map(str, some))})" for some in batched(values, KEYS_PER_LIST))
     # One piece of SQL, because every literal made in Python is a call into the JVM.
-    return F.expr(f"{key} IN ({', '.join(map(str, values))}) AND ({ranges})")
+    return F.expr(f"({lists}) AND ({ranges})")
 
 
 def flag_matches(rows: DataFrame, table: DataFrame, key: Sequence[str], flag: str) -> DataFrame:

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from airside.operators.keyed import KEYS_PER_LIST
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -12,7 +14,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so that time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Keep the state of streaming aggregates, one row per plane or runway hour, off the executors' heap.
+    # By default, pages are skipped only by the lowest and highest value of a list of more than ten.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(KEYS_PER_LIST),
+    # Keep the state of streams, one row per plane or request, off the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -40,5 +44,9 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
+        # On a local disk, the default manager starts several processes for every file of a checkpoint.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
     }
     return build_session(settings={**local, **(settings or {})})

@@ -71,6 +71,17 @@ def test_a_small_update_of_scattered_flights_reads_and_writes_little(spark, outp
     assert sorted(code for (code,) in tuples(changed, "code_flight")) == sorted(SCATTERED)
 
 
+@pytest.mark.parametrize(("keys", "longest_list"), [(1_000, keyed.KEYS_PER_LIST), (keyed.KEY_RANGES, 10)])
+def test_scattered_keys_cost_at_most_a_page_each(spark, keys, longest_list):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.pushdown.inFilterThreshold", str(longest_list))
+    rows = layouts.lookup_copy(session.range(2_000_000), "id")
+    batch = literal_rows(session, "id long", [[key] for key in random.Random(0).sample(range(2_000_000), keys)])
+    with metered(session) as meter:
+        assert named_by(rows, batch, "id").count() == keys
+    assert keys < meter.read("by_id") <= keys * layouts.PAGE_ROWS
+
+
 def test_bloom_filters_skip_appended_files_whose_key_ranges_all_overlap(spark, output_dir):
     with publishing(spark, None, output_dir) as tables:
         for remainder in range(8):
