@@ -5,6 +5,7 @@ sigmoid, which is several times cheaper than the smooth one. There are no bias t
 weights start out neutral, so bytes that training never saw leave all labels equally likely.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ _DIRECTIONS = (0, 1)
 _GATE_SLOPE = 0.25
 _SHUT = -1e4
 _MOMENTUM, _VARIANCE_MEMORY = 0.9, 0.99
+_SMALLEST_BATCH, _LARGEST_BATCH = 64, 256
 
 
 class _Step(NamedTuple):
@@ -57,12 +59,15 @@ class ByteNetwork(NamedTuple):
         """The probability of each label at each position, as (position, label, window); 0 on padding."""
         return self._read_out(windows, self._steps(windows))
 
-    def gradients(self, windows: np.ndarray, labels: np.ndarray) -> "ByteNetwork":
-        """The gradients of the mean cross-entropy per byte, by backpropagation through time."""
+    def gradients(self, windows: np.ndarray, labels: np.ndarray, emphasis: np.ndarray | float = 1.0) -> "ByteNetwork":
+        """The gradients of the mean cross-entropy per byte, by backpropagation through time.
+
+        ``emphasis`` is a factor on the loss of each window.
+        """
         steps = list(self._steps(windows))
         real = (windows != PADDING)[:, None]
         wanted = (np.arange(self.outputs.shape[1])[:, None] == labels) & real
-        errors = (self._read_out(windows, steps) - wanted) / int(real.sum())
+        errors = (self._read_out(windows, steps) - wanted) * (emphasis / int(real.sum()))
 
         recurrent, outputs = np.zeros_like(self.recurrent), np.zeros_like(self.outputs)
         d_inputs = np.zeros((2, 3, *windows.shape, self.inputs.shape[-1]), self.inputs.dtype)
@@ -103,19 +108,31 @@ class ByteNetwork(NamedTuple):
         return odds * ((windows != PADDING)[:, None] / odds.sum(axis=1, keepdims=True))
 
 
+def whole_epochs(count: int, steps: int, random: np.random.Generator) -> list[np.ndarray]:
+    """At least ``steps`` batches of bounded size, in which each of ``count`` windows occurs equally often."""
+    epochs = math.ceil(steps * _SMALLEST_BATCH / count)
+    order = np.concatenate([random.permutation(count) for _ in range(epochs)])
+    return np.array_split(order, max(steps, math.ceil(len(order) / _LARGEST_BATCH)))
+
+
 def train_network(
-    windows: np.ndarray, labels: np.ndarray, units: int, steps: int, seed: int, batch: int = 64, rate: float = 0.05
+    windows: np.ndarray, labels: np.ndarray, units: int, steps: int, seed: int, rate: float = 0.05
 ) -> ByteNetwork:
-    """Fit a network by Adam with a falling rate, on batches in which all labels (0, 1, ...) are equally likely."""
+    """Fit a network to all windows, by Adam with a falling rate. Labels are 0, 1 and so on.
+
+    A label counts by the square root of its windows. So a rare language is still learned, while a rare
+    second name for a common one does not draw level with the usual name.
+    """
     random, sizes = np.random.default_rng(seed), np.bincount(labels)
     network = ByteNetwork.untrained(len(sizes), units, random)
     means, variances = ([np.zeros_like(weights) for weights in network] for _ in range(2))
-    batches = random.choice(len(labels), (steps, batch), p=1 / (len(sizes) * sizes[labels]))
+    emphasis = (len(labels) / (np.sqrt(sizes).sum() * np.sqrt(sizes))).astype(np.float32)
+    batches = whole_epochs(len(labels), steps, random)
     for done, chosen in enumerate(batches):
         unbiased = (1 - _VARIANCE_MEMORY ** (done + 1)) ** 0.5 / (1 - _MOMENTUM ** (done + 1))
-        gradients = network.gradients(windows[:, chosen], labels[chosen])
+        gradients = network.gradients(windows[:, chosen], labels[chosen], emphasis[labels[chosen]])
         for weights, gradient, mean, variance in zip(network, gradients, means, variances, strict=True):
             mean += (1 - _MOMENTUM) * (gradient - mean)
             variance += (1 - _VARIANCE_MEMORY) * (gradient * gradient - variance)
-            weights -= rate * (1 - done / steps) * unbiased * mean / (np.sqrt(variance) + 1e-6)
+            weights -= rate * (1 - done / len(batches)) * unbiased * mean / (np.sqrt(variance) + 1e-6)
     return network

@@ -3,10 +3,15 @@
 A text is cut into consecutive windows, the network labels every byte of every window, and the
 text's probabilities are the means over all its bytes. Windows let one long text be read in
 parallel, and keep the network's memory independent of its length.
+
+A probability alone cannot say that a text is in no known language, because labels that mean the same,
+such as ``en`` and ``en-US``, share it. So a text is rejected only by comparison with the examples: if most
+of its characters are foreign to them, or if it scores far below those of its own label.
 """
 
+import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,26 +19,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.llm.batches import as_bytes, map_texts
-from airside.llm.columns import bind, text_or_empty
+from airside.llm.columns import text_or_empty
 from airside.llm.gru import PADDING, ByteNetwork, train_network
 from airside.sources.scratch import materialize
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
-WINDOWS_PER_EXAMPLE = 16
 
-# A little under one half, so that a text in two known languages stays.
-MIN_SCORE = 0.4
+# The reasons for rejecting a text.
+NO_LETTER = "no_letter"
+UNKNOWN_SCRIPT = "unknown_script"
+LOW_CONFIDENCE = "low_confidence"
+
+# The share of its label's usual score that a text needs. Under one half, so that a text in two known languages stays.
+MIN_CONFIDENCE = 0.4
 
 _WINDOWS_PER_BLOCK = 1024
+# A character is known by its first byte, which outside ASCII names its script. The other bytes say nothing.
+_SCRIPTLESS_BYTES = bytes({*range(0xC2)}.difference(string.ascii_lowercase.encode()))
+# The share of some language's examples in which a first byte must occur to be familiar.
+_FAMILIAR_SHARE = 0.05
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The learned languages, in the order of the network's labels. Without any there is no network."""
+    """The learned languages, in the order of the network's labels. Without any there is no network.
+
+    Attributes:
+        usual_scores: Per language, the median top probability of the examples labelled or predicted so.
+        familiar_bytes: The first bytes of the characters that the languages use.
+    """
 
     languages: tuple[str, ...]
     network: ByteNetwork | None
+    usual_scores: tuple[float, ...] = ()
+    familiar_bytes: bytes = b""
+
+    def objection(self, text: bytes, probabilities: np.ndarray, min_confidence: float) -> str | None:
+        """Why a text with these probabilities is in none of the languages, if it is not."""
+        characters = _first_bytes(text)
+        if 2 * len(characters.translate(None, self.familiar_bytes)) > len(characters):
+            return UNKNOWN_SCRIPT
+        is_unsure = probabilities.max() < min_confidence * self.usual_scores[probabilities.argmax()]
+        return LOW_CONFIDENCE if is_unsure else None
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """Each text's mean probability of each language; zeros for an empty text."""
@@ -46,75 +74,85 @@ class LanguageIdentifier:
 
 
 def fit_language_identifier(
-    docs: DataFrame, max_examples: int = 4000, units: int = 8, steps: int = 300, seed: int = 0
+    docs: DataFrame, max_examples: int = 600, units: int = 8, steps: int = 300, seed: int = 0
 ) -> LanguageIdentifier:
-    """Learn from the ``text`` and ``lang`` of a sample of the rows that have both. Copies of a text count once.
+    """Learn from the whole ``text`` and the ``lang`` of a sample of the rows that have both.
+
+    Copies of a text count once. Without such rows, as in an empty table, no language is learned.
 
     Args:
-        max_examples: The bound on the sample, which is shared evenly among the languages. Each
-            example gives at most ``WINDOWS_PER_EXAMPLE`` windows, spread over its whole text.
-        units: The size of the state in each direction. Many languages need more, and more ``steps``.
+        max_examples: The bound on the sample, which is shared evenly among the languages and gathered
+            on the driver. Allow a hundred or more per language.
+        units: The size of the state in each direction. Many languages need more.
+        steps: The fewest steps of training, which always reads every byte of the sample in whole epochs.
     """
-    sample = _sample_windows(docs, max_examples, seed).toArrow().sort_by([("lang", "ascending"), ("part", "ascending")])
+    sample = _sample(docs, max_examples, seed).toArrow().sort_by([("lang", "ascending"), ("bytes", "ascending")])
     if not sample.num_rows:
         return LanguageIdentifier((), None)
-    labels = sample["lang"].combine_chunks().dictionary_encode()
-    windows, _ = _windows(sample["part"].to_pylist())
-    network = train_network(windows, labels.indices.to_numpy(), units, steps, seed)
-    return LanguageIdentifier(tuple(labels.dictionary.to_pylist()), network)
-
-
-def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
-    """Add ``lang_pred``, the likeliest language of the whole text, and ``score``, its probability.
-
-    The result is ``und`` with score 0 for a null text or one without a letter, and for all texts if
-    no language was learned. Ties go to the first language in code-point order. Only the text is
-    looked at, so repeated rows agree.
+    named, texts = sample["lang"].combine_chunks().dictionary_encode(), sample["bytes"].to_pylist()
+    labels, (windows, owners) = named.indices.to_numpy(), _windows(texts)
+    network = train_network(windows, labels[owners], units, steps, seed)
+    return _calibrated(LanguageIdentifier(tuple(named.dictionary.to_pylist()), network), texts, labels)
+
+
+def identify_languages(
+    docs: DataFrame, identifier: LanguageIdentifier, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
+    """Add ``lang_pred``, the likeliest language of the whole text, its probability as ``score``, and ``rejection``.
+
+    ``rejection`` is null for a text in a known language, and else ``no_letter``, ``unknown_script`` or
+    ``low_confidence``. The language is ``und`` with score 0 for a null text or one without a letter. If
+    no language was learned, it is so for all texts, and only those are rejected. Ties go to the first
+    language in code-point order. Only the text is looked at, so repeated rows agree. An empty table
+    gives no rows, and input columns with these three names are replaced.
     """
-    if not identifier.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
 
-    def predict(texts: pa.Array) -> dict:
-        probabilities = identifier.probabilities(as_bytes(texts))
-        likeliest = [identifier.languages[label] for label in probabilities.argmax(axis=1)]
-        return {"lang_pred": likeliest, "score": probabilities.max(axis=1).round(5)}
-
-    return map_texts(docs, predict, "lang_pred string, score double").withColumns(
-        {
-            "lang_pred": F.when(_has_letter(), F.col("lang_pred")).otherwise(UNDETERMINED),
-            "score": F.when(_has_letter(), F.col("score")).otherwise(0.0),
+    def predict(batch: pa.Array) -> dict:
+        probabilities = identifier.probabilities(texts := as_bytes(batch))
+        cases = zip(texts, probabilities, strict=True)
+        return {
+            "lang_pred": [identifier.languages[label] for label in probabilities.argmax(axis=1)],
+            "score": probabilities.max(axis=1).round(5),
+            "rejection": [identifier.objection(*case, min_confidence) for case in cases],
         }
-    )
 
+    unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "rejection": F.when(~_has_letter(), NO_LETTER)}
+    if not identifier.languages:
+        return docs.withColumns(unknown)
+    judged = map_texts(docs, predict, "lang_pred string, score double, rejection string")
+    return judged.withColumns({name: F.when(_has_letter(), F.col(name)).otherwise(unknown[name]) for name in unknown})
 
-def drop_unidentified(docs: DataFrame, identifier: LanguageIdentifier, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows of ``identify_languages`` whose text has a letter and a ``score`` of at least ``min_score``.
 
-    If no language was learned there is nothing to judge by, and every text with a letter stays.
-    """
-    identified = identify_languages(docs.where(_has_letter()), identifier)
-    return identified.where(F.col("score") >= min_score) if identifier.languages else identified
+def drop_unidentified(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+    """The rows of ``identify_languages`` that it does not reject."""
+    return identify_languages(docs, identifier).where(F.isnull("rejection")).drop("rejection")
 
 
 def _has_letter() -> Column:
     return text_or_empty().rlike(r"\p{L}")
 
 
-def _sample_windows(docs: DataFrame, max_examples: int, seed: int) -> DataFrame:
-    """``lang`` and ``part`` for the windows of the examples that come first within their language, in hash order."""
+def _sample(docs: DataFrame, max_examples: int, seed: int) -> DataFrame:
+    """``lang`` and the ``bytes`` of the examples that come first within their language, in hash order."""
     labelled = docs.where(F.isnotnull("lang")).select("lang", F.col("text").cast("binary").alias("bytes"))
     sizes = materialize(labelled.groupBy("lang").count())
     place = (F.xxhash64(F.lit(seed), "bytes") / 2.0**64 + 0.5) * F.col("count")
     likely = labelled.join(sizes, "lang").where((F.length("bytes") > 0) & (place <= max_examples))
-    examples = likely.select(place.alias("place"), "lang", bind(F.col("bytes"), _spread_windows).alias("parts"))
-    chosen = examples.distinct().orderBy("place", "lang").limit(max_examples)
-    return chosen.select("lang", F.explode("parts").alias("part"))
+    examples = likely.select(place.alias("place"), "lang", "bytes").distinct()
+    return examples.orderBy("place", "lang").limit(max_examples).drop("place")
+
+
+def _calibrated(identifier: LanguageIdentifier, texts: list[bytes], labels: np.ndarray) -> LanguageIdentifier:
+    probabilities, languages = identifier.probabilities(texts), range(len(identifier.languages))
+    scores, predicted = probabilities.max(axis=1), probabilities.argmax(axis=1)
+    usual = tuple(float(np.median(scores[(labels == label) | (predicted == label)])) for label in languages)
+    occurs = np.array([np.bincount(np.frombuffer(_first_bytes(text), np.uint8), minlength=256) > 0 for text in texts])
+    is_familiar = np.any([occurs[labels == label].mean(axis=0) >= _FAMILIAR_SHARE for label in languages], axis=0)
+    return replace(identifier, usual_scores=usual, familiar_bytes=bytes(np.flatnonzero(is_familiar).tolist()))
 
 
-def _spread_windows(text: Column) -> Column:
-    stride = F.greatest(F.ceil(F.length(text) / WINDOWS_PER_EXAMPLE), F.lit(WINDOW_BYTES)).cast("int")
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)), stride)
-    return F.transform(starts, lambda start: F.substring(text, start, WINDOW_BYTES))
+def _first_bytes(text: bytes) -> bytes:
+    return text.lower().translate(None, _SCRIPTLESS_BYTES)
 
 
 def _windows(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -1,16 +1,19 @@
 """The network's gradients, held-out accuracy, and pooling over whole texts."""
 
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from airside.llm.corpus import read_documents
-from airside.llm.gru import PADDING, ByteNetwork
+from airside.llm.corpus import in_fold, read_documents
+from airside.llm.gru import PADDING, ByteNetwork, whole_epochs
 from airside.llm.jobs import run_languages
-from airside.llm.language import LanguageIdentifier, fit_language_identifier, identify_languages
+from airside.llm.language import WINDOW_BYTES, LanguageIdentifier, fit_language_identifier, identify_languages
+from airside.sources.tables import copy_path, write_copy
 from tests.llm.samples import assert_clashes_survive, documents, odd_rows, prose, texts
-from tests.support.tables import records, tuples
+from tests.support.tables import assert_same_rows, records, tuples
 
 LOPSIDED = [(n, prose(n, 40, lang), lang, None, None) for n, lang in enumerate(["north"] * 300 + ["south"] * 6)]
 
@@ -34,11 +37,67 @@ def test_backpropagation_agrees_with_finite_differences():
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
-def test_held_out_documents_are_identified(spark, corpus_dir):
-    rows = records(run_languages(spark, corpus_dir).join(read_documents(spark, corpus_dir), "doc_id"))
+def test_pooled_probabilities_equal_a_loop_over_bytes(identifier):
+    inputs, recurrent, outputs = identifier.network
+
+    def states(window: bytes, direction: int) -> list[np.ndarray]:
+        found = [np.zeros(inputs.shape[-1])]
+        for byte in window:
+            fed, recalled = inputs[direction, :, byte], [found[-1] @ weights for weights in recurrent[direction]]
+            update, reset = (np.clip(0.5 + (fed[gate] + recalled[gate]) / 4, 0, 1) for gate in (0, 1))
+            found.append((1 - update) * found[-1] + update * np.tanh(fed[2] + reset * recalled[2]))
+        return found[1:]
+
+    def pooled(text: bytes) -> np.ndarray:
+        odds = [
+            np.exp(outputs[0] @ forwards + outputs[1] @ backwards)
+            for window in (text[start : start + WINDOW_BYTES].lower() for start in range(0, len(text), WINDOW_BYTES))
+            for forwards, backwards in zip(states(window, 0), states(window[::-1], 1)[::-1], strict=True)
+        ]
+        return np.mean([row / row.sum() for row in odds], axis=0)
+
+    corpus = [f"{prose(1, 20).title()} {prose(2, 9, 'south')}".encode(), b"x", b"k" * WINDOW_BYTES]
+    assert identifier.probabilities(corpus) == pytest.approx(np.array([*map(pooled, corpus)]), abs=1e-5)
+
+
+@pytest.mark.parametrize("count", [1, 700, 30_000])
+def test_training_reads_every_window_equally_often(count):
+    batches = whole_epochs(count, 40, np.random.default_rng(0))
+    assert len(batches) >= 40
+    assert max(map(len, batches)) <= 256
+    assert len(set(np.bincount(np.concatenate(batches), minlength=count))) == 1
+
+
+def test_held_out_documents_are_identified_without_their_labels(spark, corpus_dir, tmp_path):
+    docs, predictions = read_documents(spark, corpus_dir), run_languages(spark, corpus_dir)
+    rows = records(predictions.join(docs, "doc_id"))
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2) for row in rows)
     assert np.mean([row["lang_pred"] == row["lang"] for row in rows if row["held_out"]]) > 0.98
 
+    hidden = docs.withColumn("lang", F.when(in_fold(2, folds=4), "other").otherwise(F.col("lang")))
+    write_copy(hidden, str(tmp_path), "documents")
+    assert_same_rows(records(run_languages(spark, str(tmp_path))), records(predictions))
+
+
+@pytest.mark.parametrize("every", [100, 3], ids=["rare variants", "equal variants"])
+def test_several_names_for_a_language_reject_none_of_it(spark, corpus_dir, every):
+    variant = F.when(F.col("lang") == "en", F.get(F.lit(["EN", "en-US"]), (F.col("doc_id") % every).cast("int")))
+    docs = read_documents(spark, corpus_dir)
+    identifier = fit_language_identifier(docs.withColumn("lang", F.coalesce(variant, "lang")), steps=150)
+    quality = spark.read.parquet(copy_path(corpus_dir, "labels"))
+    english = records(identify_languages(docs.where("lang = 'en'"), identifier).join(quality, "doc_id", "left"))
+    assert np.mean([row["rejection"] is None for row in english]) >= 0.99
+    assert every == 3 or np.mean([row["lang_pred"] == "en" for row in english if row["quality"]]) > 0.95
+
+    others = identify_languages(texts(spark, "日本語の文章です", "Это не латиница, OK?", "123 !!!"), identifier)
+    assert tuples(others, "rejection") == [("unknown_script",), ("unknown_script",), ("no_letter",)]
+
+
+def test_a_score_is_low_only_beside_the_usual_one_of_its_language(identifier):
+    calibrated = replace(identifier, usual_scores=(0.95, 0.3))
+    assert calibrated.objection(b"kator", np.array([0.3, 0.2]), 0.4) == "low_confidence"
+    assert calibrated.objection(b"kator", np.array([0.2, 0.3]), 0.4) is None
+
 
 def test_every_part_of_a_long_text_counts(spark, identifier):
     opening, rest = prose(0, 10_000, "north"), prose(0, 40_000, "south")
@@ -47,8 +106,9 @@ def test_every_part_of_a_long_text_counts(spark, identifier):
     assert score == pytest.approx(len(rest.encode()) / len((opening + rest).encode()), abs=0.05)
 
 
-def test_an_unseen_script_is_a_tie(spark, identifier):
-    assert tuples(identify_languages(texts(spark, "日本語"), identifier), "lang_pred", "score") == [("north", 0.5)]
+def test_an_unseen_script_is_a_tie_and_is_rejected(spark, identifier):
+    identified = identify_languages(texts(spark, "日本語"), identifier)
+    assert tuples(identified, "lang_pred", "score", "rejection") == [("north", 0.5, "unknown_script")]
 
 
 def test_training_does_not_depend_on_row_order(spark, identifier):
