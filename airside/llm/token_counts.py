@@ -6,12 +6,12 @@ a narrow log and taken back, so a batch needs neither the old texts nor a recoun
 
 import base64
 import hashlib
+import re
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
 
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +28,10 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern that the byte-level BPE rank files were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# tiktoken's own splitter overflows its stack on about a million blanks in a row.
-_SAFE_TEXT_CHARS = 500_000
+# What that pattern counts as white space.
+_BLANK = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+# tiktoken's splitter overflows its stack on about a million blanks in a row, so it never sees runs this long.
+_LONG_BLANKS = re.compile(f"(?<!{_BLANK}){_BLANK}{{20000,}}")
 
 _GROUP = ("source", "lang", "tokenizer")
 _TOTALS = "source string, lang string, tokenizer string, n_documents long, n_tokens long"
@@ -42,24 +44,31 @@ class BytePairTokenizer:
 
     version: str
     ranks: dict[bytes, int]
-    pattern: str
 
     @classmethod
-    def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "BytePairTokenizer":
+    def from_file(cls, path: str | Path) -> "BytePairTokenizer":
         """Read a rank file, whose lines each hold a token in base 64 and its rank."""
         contents = Path(path).read_bytes()
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, contents.splitlines())}
-        return cls(f"{Path(path).stem}@{hashlib.sha256(contents + pattern.encode()).hexdigest()[:8]}", ranks, pattern)
+        return cls(f"{Path(path).stem}@{hashlib.sha256(contents + SPLIT_PATTERN.encode()).hexdigest()[:8]}", ranks)
 
     def count(self, text: str) -> int:
-        """The number of tokens. The names of special tokens are ordinary text."""
-        if len(text) <= _SAFE_TEXT_CHARS:
-            return len(self._splitting.encode_ordinary(text))
-        return sum(len(self._unsplit.encode_ordinary(part[0])) for part in regex.finditer(self.pattern, text))
+        """The number of tokens, by the same splitter at every length. Names of special tokens are ordinary text.
+
+        The pattern always makes one part of a run of blanks, less its last if anything follows. So a
+        long run is cut out at just those places, and encoded as that part.
+        """
+        total = done = 0
+        for run in _LONG_BLANKS.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            total += len(self._splitting.encode_ordinary(text[done : run.start()]))
+            total += len(self._unsplit.encode_ordinary(text[run.start() : end]))
+            done = end
+        return total + len(self._splitting.encode_ordinary(text[done:]))
 
     @cached_property
     def _splitting(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding(self.version, pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={})
+        return tiktoken.Encoding(self.version, pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
 
     @cached_property
     def _unsplit(self) -> tiktoken.Encoding:
@@ -67,7 +76,11 @@ class BytePairTokenizer:
 
 
 def count_tokens(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
-    """Add ``n_tokens``, which is 0 for a null or empty text, and ``tokenizer``, the version that counted."""
+    """Add ``n_tokens``, which is 0 for a null or empty text, and ``tokenizer``, the version that counted.
+
+    Texts of any length are counted whole, and repeated rows agree. An empty table gives no rows, and
+    input columns with these two names are replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def count(texts: pa.Array) -> dict:

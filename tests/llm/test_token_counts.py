@@ -3,11 +3,12 @@
 from collections import Counter
 
 import pytest
+import tiktoken
 from tokenizers import Tokenizer
 
 from airside.llm.corpus import tokenizer_file
 from airside.llm.jobs import run_token_totals
-from airside.llm.token_counts import DEFAULT_RANK_FILE, BytePairTokenizer, TokenLedger, count_tokens
+from airside.llm.token_counts import DEFAULT_RANK_FILE, SPLIT_PATTERN, BytePairTokenizer, TokenLedger, count_tokens
 from airside.sources.tables import literal_rows, write_copy
 from airside.sources.warehouse import Warehouse
 from tests.llm.samples import assert_clashes_survive
@@ -42,6 +43,16 @@ def test_a_huge_run_of_blanks_is_counted():
     assert BytePairTokenizer.from_file(tokenizer_file(DEFAULT_RANK_FILE)).count(" " * 1_100_000 + "x") == 1_100_000
 
 
+def test_long_texts_are_counted_as_the_library_counts_them(tokenizer):
+    library = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={})
+    # Regex engines disagree on whether these rare code points are letters.
+    corpus = ["a\u0558's b\u088f'll " * repeats for repeats in (5, 50_000)]
+    blanks = [chr(point) for point in range(0x3001) if chr(point).isspace()] + ["\u180e", "\u200b"]
+    run = "\n\n \xa0" * 5_000
+    corpus += [f"'{blank}{run}{blank}{after}" for blank in blanks for after in ("", "'s", "the")]
+    assert [tokenizer.count(text) for text in corpus] == [len(library.encode_ordinary(text)) for text in corpus]
+
+
 def test_inserts_revisions_and_deletes_count_once(spark, output_dir):
     ledger = TokenLedger(spark, output_dir)
     load = counts(spark, (1, "web", "en", "v1", 10), (1, "web", "en", "v2", 8), (2, "web", "en", "v1", 5))
