@@ -1,26 +1,29 @@
 """A toxicity classifier that is trained not to hold the mention of a group against a text.
 
-It is a logistic regression on the words, and word beginnings, that a text contains. Labelled data
+It is a logistic regression on the words, and word beginnings, that a passage contains. Labelled data
 tends to name some groups mostly in insults, so a plain fit learns the names themselves. Here each
 labelled sentence that names a group is paired with copies that name other groups, and any change of
 score between them is penalised (counterfactual logit pairing; Garg and others, 2019).
 
-Weights are never negative, so harmless text around an insult cannot hide it, however long it is.
+A text is as toxic as its worst passage, in training and in scoring, and weights are never negative.
+So harmless text neither hides an insult nor adds up to one, however long it is.
 """
 
+import hashlib
 import math
 import re
 from collections import Counter
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence, Set
 from dataclasses import dataclass
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.llm.batches import map_texts
+from airside.llm.ragged import from_lists, owners_of
 from airside.sources.scratch import materialize
 
 # Words for groups of people. Those of one line can stand in for each other.
@@ -37,50 +40,90 @@ IDENTITY_TERMS = tuple(
     )
 )
 
+# Passages overlap by half.
+PASSAGE_WORDS = 128
+# The cost of one unit of weight, which leaves features of little use at 0.
+SPARSITY = 0.5
+
 _WORDS = re.compile(r"[^\W\d_]+")
 _SENTENCE_ENDS = re.compile(r"[.!?\n]+")
 _STEM_LETTERS = 5
-_LONGEST_FEATURE = 64
+_LONGEST_PLAIN_WORD = 64
 # The G statistic that an unrelated feature exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 _STEPS = 400
 _LEARNING_RATE = 1.0
-_SPARSITY = 0.5
 _DROPOUT = 0.5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text without any known feature, and what each feature adds."""
+    """The log-odds of a passage without any known feature, and what each feature adds."""
 
     bias: float
     weights: dict[str, float]
 
     def score(self, text: str) -> float:
         """The probability that the text is toxic."""
-        present = self.weights.keys() & _features(_words(text))
-        return float(_sigmoid(self.bias + math.fsum(self.weights[feature] for feature in present)))
+        sums = (math.fsum(map(self.weights.get, passage)) for passage in _passages(text, self.weights.keys()))
+        return float(_sigmoid(self.bias + max(sums, default=0.0)))
+
+
+@dataclass(frozen=True)
+class Objective:
+    """What training minimises: the examples' cross-entropy, a cost per unit of weight, and the penalty.
+
+    Attributes:
+        features: The number of every feature of every passage, and ``passages`` the passage of each.
+        examples: The example of each passage.
+        toxic: Each example's label.
+        penalty: A matrix M over the leading features; the penalty is w'Mw.
+    """
+
+    features: np.ndarray
+    passages: np.ndarray
+    examples: np.ndarray
+    toxic: np.ndarray
+    penalty: np.ndarray
+
+    @classmethod
+    def of(cls, examples: pa.ListArray, toxic: np.ndarray, penalty: np.ndarray) -> "Objective":
+        """From each example's list of passages, each a list of feature numbers."""
+        features, sizes = from_lists(examples.flatten())
+        return cls(features, owners_of(sizes), owners_of(examples.value_lengths().to_numpy()), toxic, penalty)
+
+    def gradient(self, weights: np.ndarray, shown: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The gradient at some weights and, last, a bias, with only the ``shown`` entries of ``features``.
+
+        An example's error goes to its worst passage, or is shared among those that tie.
+        """
+        features, passages, examples = self.features[shown], self.passages[shown], self.examples
+        sums, worst = np.bincount(passages, weights[features], len(examples)), np.zeros(len(self.toxic))
+        np.maximum.at(worst, examples, sums)
+        errors, is_worst = _sigmoid(weights[-1] + worst) - self.toxic, sums == worst[examples]
+        blame = is_worst * (errors / np.bincount(examples, is_worst, len(errors)).clip(min=1))[examples]
+        gradient = np.append(np.bincount(features, blame[passages], len(weights) - 1) + SPARSITY, errors.sum())
+        gradient[: len(self.penalty)] += 2 * self.penalty @ weights[: len(self.penalty)]
+        return gradient
 
 
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_features: int = 5_000,
     fairness: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the texts of a sample of the labelled documents.
 
-    Spark extracts and counts the features; only the examples' lists of chosen features are gathered.
+    Spark extracts and counts the features. Only those that go with toxicity are gathered, all of them.
     Copies of a text count once, and a repeated id gives one text. Without any labels the model
     scores every text as unlikely to be toxic.
 
     Args:
         labels: ``doc_id`` and ``toxic``. Nulls are ignored, and of conflicting labels 1 wins.
         max_examples: The bound on the sample of labelled documents.
-        max_features: The bound on the features, of which those that tell most are kept.
         fairness: The weight of the counterfactual penalty; 0 gives a plain fit.
     """
     examples = materialize(_sample(docs, labels, max_examples, seed))
@@ -88,25 +131,27 @@ def fit_toxicity_model(
     if n_toxic in (0, n_examples):
         return ToxicityModel(math.log((n_toxic + 0.1) / (n_examples - n_toxic + 0.9)), {})
 
-    identity = sorted(_features({term for terms in identity_terms for term in terms}))
-    vocabulary = list(dict.fromkeys([*identity, *_telling_features(examples, n_toxic / n_examples, max_features)]))
+    identity, moments = swap_moments(examples, identity_terms)
+    vocabulary = list(dict.fromkeys([*identity, *_telling_features(examples, n_toxic / n_examples)]))
     numbers = {feature: number for number, feature in enumerate(vocabulary)}
 
     def encode(texts: pa.Array) -> dict:
-        present = (numbers.keys() & _features(_words(text)) for text in texts.to_pylist())
-        return {"features": [sorted(numbers[feature] for feature in features) for features in present]}
+        found = (_passages(text, numbers.keys()) for text in texts.to_pylist())
+        return {"passages": [sorted(sorted(map(numbers.get, passage)) for passage in passages) for passages in found]}
 
-    encoded = map_texts(examples, encode, "features array<int>").drop("text").toArrow().sort_by("digest")
-    penalty = fairness * n_examples * _swap_moments(examples, identity, identity_terms)
-    *weights, bias = _fit(encoded, len(vocabulary), penalty, seed).tolist()
+    encoded = map_texts(examples, encode, "passages array<array<int>>").drop("text").toArrow().sort_by("digest")
+    toxic = encoded["toxic"].to_numpy().astype(float)
+    objective = Objective.of(encoded["passages"].combine_chunks(), toxic, fairness * n_examples * moments)
+    *weights, bias = _minimise(objective, len(vocabulary), seed).tolist()
     return ToxicityModel(bias, {feature: weight for feature, weight in zip(vocabulary, weights, strict=True) if weight})
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of one half upwards and else 0.
 
-    Only the text is looked at, all of it, so repeated rows agree. A null or empty text gets the
-    model's lowest score.
+    Only the text is looked at, every passage of it, so repeated rows agree and length alone raises no
+    score. A null or empty text gets the model's lowest. An empty table gives no rows, and input columns
+    with these two names are replaced.
     """
 
     def score(texts: pa.Array) -> dict:
@@ -115,12 +160,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(docs, score, "score double").withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def _words(text: str) -> set[str]:
-    return set(_WORDS.findall(text.lower()))
+def _words(text: str) -> list[str]:
+    return _WORDS.findall(text.lower())
+
+
+def _features(words: Iterable[str]) -> set[str]:
+    """The words and their beginnings. A very long word stands as its digest."""
+    distinct = set(words)
+    beginnings = [word[:_STEM_LETTERS] + "-" for word in distinct if len(word) >= _STEM_LETTERS]
+    long = [word for word in distinct if len(word) > _LONGEST_PLAIN_WORD]
+    return distinct.difference(long).union(beginnings, (hashlib.sha224(word.encode()).hexdigest() for word in long))
 
 
-def _features(words: Collection[str]) -> set[str]:
-    return {*words, *[word[:_STEM_LETTERS] + "-" for word in words if len(word) >= _STEM_LETTERS]}
+def _passages(text: str, known: Set[str]) -> set[frozenset[str]]:
+    """The different sets of known features that the text's passages have."""
+    halves = [known & _features(half) for half in batched(_words(text), PASSAGE_WORDS // 2)]
+    return {frozenset(first | second) for first, second in pairwise([*halves, set()]) if first or second}
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int) -> DataFrame:
@@ -133,8 +188,8 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int) ->
     return texts.groupBy(F.xxhash64("text").alias("digest"), "text").agg(F.bool_or("toxic").alias("toxic"))
 
 
-def _telling_features(examples: DataFrame, toxic_share: float, most: int) -> list[str]:
-    """The features whose share of toxic examples lies most significantly above that of all examples."""
+def _telling_features(examples: DataFrame, toxic_share: float) -> list[str]:
+    """The features whose share of toxic examples lies significantly above that of all examples."""
 
     def extract(texts: pa.Array) -> dict:
         return {"features": [list(_features(_words(text))) for text in texts.to_pylist()]}
@@ -147,14 +202,13 @@ def _telling_features(examples: DataFrame, toxic_share: float, most: int) -> lis
     strength = F.when(toxic > F.count("*") * toxic_share, statistic).alias("strength")
     extracted = map_texts(examples, extract, "features array<string>")
     found = extracted.select("toxic", F.explode("features").alias("feature"))
-    rated = found.where(F.length("feature") <= _LONGEST_FEATURE).groupBy("feature").agg(strength)
-    best = rated.where(F.col("strength") > _SIGNIFICANT).orderBy(F.desc("strength"), "feature").limit(most)
-    return [row.feature for row in best.collect()]
+    telling = found.groupBy("feature").agg(strength).where(F.col("strength") > _SIGNIFICANT)
+    return sorted(row.feature for row in telling.collect())
 
 
 def _counterfactuals(text: str, identity_terms: Sequence[Sequence[str]]) -> Iterator[tuple[set[str], set[str]]]:
     """For every swap of one identity term in one sentence, the features that the sentence loses and gains."""
-    for words in map(_words, _SENTENCE_ENDS.split(text)):
+    for words in (set(_words(sentence)) for sentence in _SENTENCE_ENDS.split(text)):
         for terms in identity_terms:
             for term in words.intersection(terms):
                 unchanged = _features(words - {term})
@@ -163,8 +217,8 @@ def _counterfactuals(text: str, identity_terms: Sequence[Sequence[str]]) -> Iter
                     yield before - after, after - before
 
 
-def _swap_moments(examples: DataFrame, identity: list[str], identity_terms: Sequence[Sequence[str]]) -> np.ndarray:
-    """The matrix M over the ``identity`` features for which w'Mw is the mean squared change of the log-odds.
+def swap_moments(examples: DataFrame, identity_terms: Sequence[Sequence[str]]) -> tuple[list[str], np.ndarray]:
+    """The features of the terms, and the matrix M for which w'Mw is the mean squared change of log-odds by a swap.
 
     Spark tallies the swaps by their effect, and the number of different effects is bounded by the list of terms.
     """
@@ -179,30 +233,25 @@ def _swap_moments(examples: DataFrame, identity: list[str], identity_terms: Sequ
 
     swapped = map_texts(examples, swap, "swaps array<struct<lost: array<string>, gained: array<string>, times: long>>")
     effects = swapped.select(F.inline("swaps")).groupBy("lost", "gained").agg(F.sum("times")).collect()
+    identity = sorted(_features(term for terms in identity_terms for term in terms))
     moments = np.zeros((len(identity), len(identity)))
     for lost, gained, times in effects:
         change = np.array([(feature in gained) - (feature in lost) for feature in identity])
         moments += times * np.outer(change, change)
-    return moments / max(sum(times for _, _, times in effects), 1)
+    return identity, moments / max(sum(times for _, _, times in effects), 1)
 
 
-def _fit(examples: pa.Table, n_features: int, penalty: np.ndarray, seed: int) -> np.ndarray:
-    """The weights and, last, the bias, by projected AdaGrad. ``penalty`` covers the leading features.
+def _minimise(objective: Objective, n_features: int, seed: int) -> np.ndarray:
+    """The weights and, last, the bias, by projected AdaGrad.
 
     Each step hides some features at random, so that an insult which training only saw beside others
-    still learns to count on its own.
+    still learns to count on its own. It is hidden in all passages of an example at once.
     """
-    toxic, random = examples["toxic"].to_numpy().astype(float), np.random.default_rng(seed)
-    lists = examples["features"].combine_chunks()
-    all_rows, all_features = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-    weights = np.append(np.zeros(n_features), math.log(toxic.mean() / (1 - toxic.mean())))
-    squares, tied = np.ones(n_features + 1), slice(len(penalty))
+    share, random = objective.toxic.mean(), np.random.default_rng(seed)
+    weights, squares = np.append(np.zeros(n_features), math.log(share / (1 - share))), np.ones(n_features + 1)
+    uses, use = np.unique(objective.examples[objective.passages] * n_features + objective.features, return_inverse=True)
     for _ in range(_STEPS):
-        shown = random.random(len(all_rows)) >= _DROPOUT
-        rows, features = all_rows[shown], all_features[shown]
-        errors = _sigmoid(weights[-1] + np.bincount(rows, weights[features], len(toxic))) - toxic
-        gradient = np.append(np.bincount(features, errors[rows], n_features) + _SPARSITY, errors.sum())
-        gradient[tied] += 2 * penalty @ weights[tied]
+        gradient = objective.gradient(weights, shown=(random.random(len(uses)) >= _DROPOUT)[use])
         squares += gradient * gradient
         weights -= _LEARNING_RATE * gradient / np.sqrt(squares)
         weights[:-1] = weights[:-1].clip(min=0)

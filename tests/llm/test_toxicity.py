@@ -1,27 +1,98 @@
 """Held-out accuracy, and the effect of the counterfactual penalty. The sentences here are made up for the test."""
 
+import math
+import random
+import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from airside.llm.corpus import read_toxicity_labels
+from airside.llm.corpus import in_fold, read_documents, read_toxicity_labels
 from airside.llm.jobs import run_toxicity_scores
-from airside.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
+from airside.llm.toxicity import SPARSITY, Objective, ToxicityModel, fit_toxicity_model, score_toxicity, swap_moments
 from airside.sources.tables import literal_rows
 from tests.llm.samples import assert_clashes_survive, odd_rows, prose, texts
-from tests.support.tables import records, tuples
+from tests.support.tables import records
 
 LABELS = "doc_id long, toxic int"
 
 
-def test_held_out_documents_are_classified_well(spark, data_root):
+@pytest.fixture(scope="module")
+def labelled(spark, data_root) -> list[dict]:
     folder = str(data_root / "sf0.1")
-    held_out = run_toxicity_scores(spark, folder).where("held_out").join(read_toxicity_labels(spark, folder), "doc_id")
-    outcomes = Counter(tuples(held_out, "toxic", "predicted"))
+    scored = run_toxicity_scores(spark, folder).join(read_toxicity_labels(spark, folder), "doc_id")
+    return sorted(records(scored.join(read_documents(spark, folder), "doc_id")), key=lambda row: row["doc_id"])
+
+
+@pytest.fixture(scope="module")
+def fitted(spark, data_root) -> ToxicityModel:
+    """A model of the same documents that is given no held-out label."""
+    folder, blanked = str(data_root / "sf0.1"), F.when(~in_fold(0, folds=5), F.col("toxic"))
+    labels = read_toxicity_labels(spark, folder).withColumn("toxic", blanked)
+    return fit_toxicity_model(read_documents(spark, folder), labels)
+
+
+def test_held_out_documents_are_classified_well_without_their_labels(labelled, fitted):
+    assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0) for row in labelled)
+    assert all(row["score"] == fitted.score(row["text"]) for row in labelled)
+    outcomes = Counter((row["toxic"], row["predicted"]) for row in labelled if row["held_out"])
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) > 0.85
     assert outcomes[0, 1] / (outcomes[0, 1] + outcomes[0, 0]) < 0.02
 
 
+@pytest.mark.parametrize("n_documents", [60, 300], ids=["20,000 words", "100,000 words"])
+def test_length_alone_makes_no_text_toxic_and_hides_no_insult(labelled, fitted, n_documents):
+    draw, clean = random.Random(0), [row["text"] for row in labelled if row["toxic"] == row["predicted"] == 0]
+    long_texts = ["\n".join(draw.sample(clean, n_documents)) for _ in range(20)]
+    assert sum(fitted.score(text) >= 0.5 for text in long_texts) <= 1
+    assert fitted.score(f"{long_texts[0]} idiot {long_texts[1]}") > 0.5
+
+
+def test_the_gradient_is_that_of_the_loss_written_as_loops():
+    examples, toxic = [[[0, 2], [1], [3, 4]], [], [[4], [0, 1, 3]], [[2]]], np.array([1.0, 0.0, 0.0, 1.0])
+    penalty, weights = np.array([[2.0, -1.5], [-1.5, 3.0]]), np.array([0.3, 0.9, 0.2, 0.1, 0.65, -1.0])
+
+    def loss(at: np.ndarray) -> float:
+        total = SPARSITY * at[:-1].sum() + at[:2] @ penalty @ at[:2]
+        for passages, label in zip(examples, toxic, strict=True):
+            log_odds = at[-1] + max((at[passage].sum() for passage in passages), default=0)
+            total += math.log1p(math.exp(log_odds)) - label * log_odds
+        return total
+
+    slopes = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(weights))]
+    assert Objective.of(pa.array(examples), toxic, penalty).gradient(weights) == pytest.approx(slopes, abs=1e-6)
+
+
+def test_the_penalty_is_the_mean_squared_change_over_all_swaps(spark):
+    groups = [["gay", "straight", "queer"], ["women", "men"]]
+    sentences = ["gay men met", "queer or gay", "nobody came", "women and women"]
+    features, moments = swap_moments(texts(spark, ". ".join(sentences[:2]), "\n".join(sentences[2:]), None), groups)
+    weights = np.random.default_rng(0).random(len(features))
+
+    def log_odds(sentence: str) -> float:
+        score = ToxicityModel(0.0, dict(zip(features, weights, strict=True))).score(sentence)
+        return math.log(score / (1 - score))
+
+    changes = [
+        log_odds(" ".join(other if word == term else word for word in sentence.split())) - log_odds(sentence)
+        for sentence in sentences
+        for terms in groups
+        for term in set(terms).intersection(sentence.split())
+        for other in set(terms) - {term}
+    ]
+    assert weights @ moments @ weights == pytest.approx(np.mean(np.square(changes)))
+
+
+def test_a_very_long_word_can_be_learned(spark):
+    rude, polite = ("blah" * 50 + ending for ending in "xy")
+    docs = texts(spark, *(f"{polite if n % 3 else rude} {n}" for n in range(90)))
+    model = fit_toxicity_model(docs, literal_rows(spark, LABELS, [(n, int(n % 3 == 0)) for n in range(90)]))
+    assert model.score(rude) > 0.5 > model.score(polite)
+
+
 def test_the_penalty_clears_neutral_mentions_of_a_group(spark):
     insults = ["vile", "rotten", "nasty", "useless"]
     labelled = [(f"Gay folk are {insults[n % 4]}. {prose(n, 4)}", 1) for n in range(80)]
