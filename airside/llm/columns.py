@@ -49,6 +49,11 @@ def struct_of(**fields: Column) -> Column:
     return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
 
 
+def digest_of(struct: Column) -> Column:
+    """A hash of a struct of any types, to put rows that otherwise tie into a repeatable order."""
+    return F.xxhash64(struct.cast("string"))
+
+
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
     """The caller's columns put away in the struct ``row``, beside working columns that cannot clash with them."""
     return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))

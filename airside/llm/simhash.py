@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from airside.llm.batches import as_bytes, map_texts
-from airside.llm.columns import packed, struct_of, unpacked
+from airside.llm.columns import digest_of, packed, struct_of, unpacked
 from airside.llm.vantage import link_fingerprints
 from airside.operators.crowds import salted_lookup
 from airside.operators.graphs import connected_components
@@ -63,9 +63,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group of ``near_duplicate_groups``: the one with the smallest ``doc_id``.
 
-    Rows without an id come last, a hash of the text decides between equal ids, and of repeated rows one stays.
+    Rows without an id come last, a hash of all columns decides between equal ids, and of repeated rows one stays.
     """
-    rank = struct_of(no_id=F.isnull("doc_id"), doc_id=F.col("doc_id"), digest=F.xxhash64("text"))
+    rank = struct_of(no_id=F.isnull("doc_id"), doc_id=F.col("doc_id"), digest=digest_of(F.struct("*")))
     signed = with_simhash(docs.select(rank.alias("rank"), "text"), shingle_words)
     winners = _classes(signed, max_distance).groupBy("component").agg(F.min("rank").cast("string").alias("key"))
     # Spark would shuffle the texts again to join on the struct itself; a plain key serves both steps with one shuffle.

@@ -13,7 +13,9 @@ affects only the balance: wherever the splits fall, no link is lost.
 
 Unrelated fingerprints all lie about 32 bits apart, so a split spares only about a sixth of the
 comparisons, and one tree costs n to the power 1.75. Beyond ``tree_size`` fingerprints a forest of
-smaller trees is grown instead (see ``_forest_masks``), which gives the same links in near-linear time.
+small trees is grown instead (see ``_forest_masks``), which gives the same links. At a radius of 4 it
+holds each fingerprint 5 times up to 2²⁴ of them, 15 times up to 2³², and then 35 times; its trees
+stay small up to 2³⁹.
 """
 
 import math
@@ -147,7 +149,8 @@ def _plant(fingerprints: DataFrame, radius: int, tree_size: int) -> tuple[DataFr
     size = fingerprints.count()
     if size <= tree_size:
         return fingerprints.select(F.lit(0).cast("long").alias("tree"), "fingerprint"), size
-    masks, per_mask = _forest_masks(size, radius, tree_size), math.ceil(size / min(tree_size, _FOREST_TREE_SIZE))
+    small = min(tree_size, _FOREST_TREE_SIZE)
+    masks, per_mask = _forest_masks(size, radius, small), math.ceil(size / small)
     masked = fingerprints.select("fingerprint", F.posexplode(F.lit(masks)).alias("place", "mask"))
     within = F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("mask"))), F.lit(per_mask))
     tree = F.col("place").cast("long") * per_mask + within

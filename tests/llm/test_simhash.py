@@ -13,7 +13,7 @@ from airside.llm.jobs import run_near_duplicates
 from airside.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from airside.llm.vantage import link_fingerprints
 from airside.sources.tables import literal_rows, write_copy
-from tests.llm.samples import ascii_lower, assert_clashes_survive, odd_rows, prose, texts, words_of
+from tests.llm.samples import ascii_lower, assert_clashes_survive, documents, odd_rows, prose, texts, words_of
 from tests.support.tables import assert_same_rows, records, tuples
 
 
@@ -90,6 +90,13 @@ def test_odd_rows_are_grouped_like_any_others(odd_docs):
     assert_same_rows([{"doc_id": row["doc_id"]} for row in kept], winners)
 
 
+def test_the_same_one_stays_of_rows_that_differ_only_in_other_columns(spark):
+    rows = [(1, "one text", f"lang {n}", None, None) for n in range(5)]
+    forwards, backwards = (tuples(drop_near_duplicates(documents(spark, rows[::way]).coalesce(1))) for way in (1, -1))
+    assert forwards == backwards
+    assert len(forwards) == 1
+
+
 def test_dropping_shuffles_the_texts_once(spark, corpus_dir, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
