@@ -98,7 +98,8 @@ def find_secrets(docs: DataFrame, kinds: Sequence[PartKind] = DEFAULT_KINDS, rea
 
     They are ordered by start and then as in ``kinds``, and those of different kinds may overlap.
     Parts are near each other if at most ``reach`` characters lie between them. A null or empty text
-    has none, and every row is scanned whole and on its own, repeated or not.
+    has none, and every row is scanned whole and on its own, repeated or not. An empty table gives no
+    rows, and an input ``secrets`` is replaced.
     """
     return with_fields(docs, struct_of(secrets=_secrets(text_or_empty(), kinds, reach)))
 

@@ -44,6 +44,7 @@ def with_fingerprints(docs: DataFrame) -> DataFrame:
     """Add the ``fingerprint`` of each text, of whatever length.
 
     Null and empty texts get all zeros. Equal texts, repeated rows among them, get equal fingerprints.
+    An empty table gives no rows, and an input ``fingerprint`` is replaced.
     """
     return with_fields(docs, struct_of(fingerprint=multiset_hash(paragraphs(text_or_empty()))))
 

@@ -95,7 +95,8 @@ def apply_quality_rules(
     Only lines with a word count, and a duplicate line equals an earlier one. ``n_repeat_words``
     counts the words in five-word windows that occur more than once, first occurrences included.
     A null or empty text has counts of 0, and a ratio is 0 where its denominator is. Every row is
-    judged whole and on its own, so repeated rows get the same verdict.
+    judged whole and on its own, so repeated rows get the same verdict. An empty table gives no rows,
+    and input columns with any of these names are replaced.
     """
 
     def judge(counts: Column) -> Column:

@@ -100,7 +100,8 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
 def test_a_huge_group_is_tallied_and_not_expanded():
     a_ids, b_ids = [7] + [3] * 200_000, [5] * 300_000
     sides = (pa.array([values], pa.list_(pa.int32())) for values in (a_ids, b_ids, [len(a_ids)], [len(b_ids)]))
-    assert [tuple(link.values()) for link in Alignment(*sides).links[0].as_py()] == [(3, 5, 6 * 10**10), (7, 5, 300_000)]
+    (links,) = Alignment(*sides).links.to_pylist()
+    assert [tuple(link.values()) for link in links] == [(3, 5, 6 * 10**10), (7, 5, 300_000)]
 
 
 def test_the_job_matches_plain_loops(spark, corpus_dir, tmp_path):

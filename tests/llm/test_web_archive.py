@@ -63,7 +63,8 @@ def test_url_keys_reverse_the_host_and_ignore_what_makes_no_difference(spark):
 
 
 def test_the_job_matches_its_definition(spark, corpus_dir):
-    assert_same_rows(records(run_archived_pages(spark, corpus_dir)), defined_rows(corpus_dir, "pages", "archived_pages"))
+    expected = defined_rows(corpus_dir, "pages", "archived_pages")
+    assert_same_rows(records(run_archived_pages(spark, corpus_dir)), expected)
 
 
 @pytest.mark.parametrize("rows", [ODD + SITE, []], ids=["odd", "empty"])
