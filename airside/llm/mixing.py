@@ -11,8 +11,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airside.functions.columns import or_zero
-from airside.llm.columns import WORD, packed, struct_of, text_or_empty, unpacked, with_fields
+from airside.functions.exact import quotient
+from airside.llm.columns import WORD, digest_of, packed, struct_of, text_or_empty, unpacked, with_fields
+from airside.operators import running
 from airside.operators.hot_keys import shuffle_partitions
+from airside.operators.timeline import scan
 from airside.sources.scratch import materialize
 
 _KEY_BITS = 62
@@ -43,9 +46,7 @@ class Recipe:
 
 def with_sizes(docs: DataFrame, seed: int = 0) -> DataFrame:
     """Add ``size``, the number of words, and ``shuffle_key``, a hash of the seed, ``doc_id`` and the text."""
-    key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _KEY_BITS)
-    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
-    return with_fields(docs, struct_of(size=size, shuffle_key=key))
+    return with_fields(docs, struct_of(size=_size(text_or_empty()), shuffle_key=_shuffle_key(seed)))
 
 
 def allot_words(sized: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
@@ -55,7 +56,7 @@ def allot_words(sized: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     A row's place is the total of the earlier ranges plus a running sum within its own.
 
     A null source is a source of its own, and a null or empty text has size 0. Repeated rows count
-    separately; as they are alike, it does not matter which of them a budget ends in.
+    separately. Rows with equal id and text are read in the order of a hash of their other columns.
 
     Returns:
         The rows with ``source_size`` and ``target``, both of their source, and ``taken``, which
@@ -74,10 +75,10 @@ def allot_words(sized: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     earlier_ranges = _sum_before("size", Window.partitionBy("origin").orderBy("key_range"))
     starts = ranges.select("origin", "key_range", earlier_ranges.alias("range_start")).join(targets, "origin")
 
-    start = F.col("range_start") + _sum_before("size", Window.partitionBy("origin", "key_range").orderBy("key"))
-    budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
-    in_last_epoch = F.least("size", F.greatest(budget % epoch - start, F.lit(0)))
-    taken = F.call_function("div", budget, epoch) * F.col("size") + in_last_epoch
+    in_order = Window.partitionBy("origin", "key_range").orderBy("key", digest_of(F.col("row")))
+    start = F.col("range_start") + _sum_before("size", in_order)
+    left_over = _budget() - _whole_epochs() * F.col("source_size")
+    taken = _whole_epochs() * F.col("size") + F.least("size", F.greatest(left_over - start, F.lit(0)))
     allotted = rows.join(starts, ["origin", "key_range"]).withColumn("taken", taken)
     return unpacked(allotted, "source_size", "target", "taken")
 
@@ -86,16 +87,62 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe(), seed: int = 0) -> Da
     """The mix itself: each document once for every ``epoch`` (from 0) that takes it.
 
     The one document in which a source's budget ends is cut after the last word taken. Documents
-    without words are in no epoch, and an empty table gives an empty mix.
+    without words are in no epoch, an empty table gives an empty mix, and an input ``epoch`` is replaced.
+
+    The words are allotted on sizes alone. That leaves one row per source, saying at which key its last
+    epoch stops, and each text is compared with that where it lies. Only repeats of that one row are shuffled.
     """
-    named = packed(docs, doc_id=F.col("doc_id"), source=F.col("source"), text=F.col("text"))
-    allotted = allot_words(with_sizes(named, seed).drop("text"), recipe).where(F.col("taken") > 0)
-    epochs = F.sequence(F.lit(0), (F.ceil(F.try_divide("taken", "size")) - 1).cast("int"))
-    text, wanted = F.col("row.text"), F.col("taken") - F.col("epoch") * F.col("size")
-    shortened = F.array_join(F.slice(F.split(text, _WORD_END), 1, wanted.cast("int")), "")
-    repeated = allotted.withColumn("epoch", F.explode(epochs))
-    cut = repeated.withColumn("text", F.when(wanted < F.col("size"), shortened).otherwise(text))
-    return unpacked(cut, "text", "epoch")
+    sizes = with_sizes(docs.select("doc_id", "source", "text"), seed).drop("doc_id", "text")
+    stops = materialize(_stops(allot_words(materialize(sizes), recipe)))
+    rows = packed(docs.where(text_or_empty().rlike(WORD)), origin=F.struct("source"), key=_shuffle_key(seed))
+    is_stop, has_repeats = F.col("key") == F.col("stop_key"), F.col("stop_rows") > 1
+    placed = rows.join(stops, "origin").where(~(is_stop & has_repeats))
+    if not stops.where(has_repeats).isEmpty():
+        placed = placed.unionByName(_share_stop(rows.join(stops.where(has_repeats), "origin").where(is_stop)))
+
+    epochs = F.col("whole_epochs") + (F.col("key") <= F.col("stop_key")).cast("int")
+    repeated = placed.where(epochs > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), (epochs - 1).cast("int"))))
+    text, is_last = F.col("row.text"), is_stop & (F.col("epoch") == F.col("whole_epochs"))
+    shortened = F.array_join(F.slice(F.split(text, _WORD_END), 1, F.col("stop_words").cast("int")), "")
+    cut = F.when(is_last & (F.col("stop_words") < _size(text)), shortened).otherwise(text)
+    return unpacked(repeated.where(~is_last | (F.col("stop_words") > 0)).withColumn("text", cut), "text", "epoch")
+
+
+def _size(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(WORD)).cast("long")
+
+
+def _shuffle_key(seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _KEY_BITS)
+
+
+def _budget() -> Column:
+    return F.round("target").cast("long")
+
+
+def _whole_epochs() -> Column:
+    return quotient(_budget(), F.greatest("source_size", F.lit(1)))
+
+
+def _stops(allotted: DataFrame) -> DataFrame:
+    """Each source's ``whole_epochs``, and the last key that a further one reaches, with its rows and words; or -1."""
+    beyond = F.col("taken") - _whole_epochs() * F.col("size")
+    source = F.struct("source").alias("origin"), _whole_epochs().alias("whole_epochs")
+    per_key = allotted.groupBy(*source, "shuffle_key").agg(F.count("*").alias("rows"), F.sum(beyond).alias("words"))
+    reached = F.when(F.col("words") > 0, F.col("shuffle_key"))
+    return per_key.groupBy("origin", "whole_epochs").agg(
+        F.coalesce(F.max(reached), F.lit(-1)).alias("stop_key"),
+        *(or_zero(F.max_by(name, reached)).alias(f"stop_{name}") for name in ("rows", "words")),
+    )
+
+
+def _share_stop(repeats: DataFrame) -> DataFrame:
+    """Leave each row that shares a source's last key only the ``stop_words`` that those before it do not take."""
+    order = {"digest": digest_of(F.col("row")), "serial": F.monotonically_increasing_id()}
+    stored = materialize(repeats.withColumns(order | {"size": _size(F.col("row.text"))}))
+    summed = scan(stored, ["origin"], list(order), end=running.total("size"))
+    left = F.col("stop_words") - (F.col("end") - F.col("size"))
+    return summed.withColumn("stop_words", left).select(*repeats.columns)
 
 
 def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:

@@ -5,8 +5,10 @@ from itertools import cycle
 
 import pytest
 
+from airside.llm.jobs import run_source_mix
 from airside.llm.mixing import Recipe, allot_words, mix_sources, with_sizes
-from tests.llm.samples import assert_clashes_survive, assert_no_python, documents, odd_rows, prose, words_of
+from airside.sources.tables import write_copy
+from tests.llm.samples import assert_clashes_survive, assert_no_python, documents, odd_rows, plan_of, prose, words_of
 from tests.support.tables import assert_same_rows, records
 
 UNEVEN = [(n, prose(n, 5 + n % 40), None, "hot" if n % 3 else f"s{n % 21}", None) for n in range(300)]
@@ -46,6 +48,31 @@ def test_each_source_is_read_in_key_order_until_its_budget(spark):
     assert {row["source"]: row["target"] for row in rows} == pytest.approx(targets)
 
 
+def test_the_job_reports_what_the_mix_takes_and_the_mix_moves_no_text(spark, tmp_path):
+    write_copy(documents(spark, UNEVEN), str(tmp_path), "documents")
+    mixed, taken = mix_sources(documents(spark, UNEVEN)), Counter()
+    assert_no_python(mixed)
+    assert "Exchange hashpartitioning" not in plan_of(mixed)
+    for row in records(mixed):
+        taken[row["doc_id"]] += len(words_of(row["text"]))
+
+    sizes = [{"doc_id": row[0], "size": len(words_of(row[1])), "source": row[3]} for row in UNEVEN]
+    source_sizes = totals(sizes, "size")
+    targets = reshared_targets(source_sizes)
+    for row in sizes:
+        source = row.pop("source")
+        row.update(source_size=source_sizes[source], target=targets[source], taken=taken[row["doc_id"]], source=source)
+    assert_same_rows(records(run_source_mix(spark, str(tmp_path))), sizes)
+
+
+def test_a_budget_that_ends_among_rows_of_equal_id_and_text_always_cuts_the_same_one(spark, splitting_spark):
+    rows = [(1, "a b c d ", f"lang {n % 20}", "web", None) for n in range(25)]
+    first = records(mix_sources(documents(spark, rows)))
+    copies = Counter((row["epoch"], row["text"]) for row in first)
+    assert copies == {(0, "a b c d "): 25, (1, "a b c d "): 12, (1, "a b"): 1}
+    assert_same_rows(records(mix_sources(documents(splitting_spark, rows[::-1]).repartition(3))), first)
+
+
 def test_the_mix_depends_on_the_seed_but_not_on_partitions(spark, splitting_spark):
     first = records(mix_sources(documents(spark, UNEVEN)))
     assert_same_rows(records(mix_sources(documents(splitting_spark, UNEVEN[::-1]).repartition(5))), first)
