@@ -14,12 +14,13 @@ from airside.llm.transducer import PieceTransducer
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
 
-def encode_pieces(docs: DataFrame, transducer: PieceTransducer) -> DataFrame:
-    """Add ``piece_ids``, ``n_pieces`` and ``reversible``: whether decoding the ids gives the text back.
+def encode_pieces(docs: DataFrame, transducer: PieceTransducer, *, verify: bool = True) -> DataFrame:
+    """Add ``piece_ids``, ``n_pieces`` and, with ``verify``, ``reversible``: whether the ids decode to the text.
 
     A null or empty text has no pieces, texts of any length are encoded whole, and repeated rows
     agree. No start or end piece is added. A text is irreversible only if the model's normaliser
-    loses something of it, as when the text itself holds the space mark U+2581.
+    loses something of it, as when the text itself holds the space mark U+2581. An empty table gives
+    no rows, and input columns with these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(transducer)
 
@@ -30,10 +31,10 @@ def encode_pieces(docs: DataFrame, transducer: PieceTransducer) -> DataFrame:
         return {
             "piece_ids": pa.ListArray.from_arrays(np.cumsum([0, *sizes]), np.concatenate(encoded)),
             "n_pieces": sizes,
-            "reversible": [shared.value.decode(ids) == text for ids, text in zip(encoded, texts, strict=True)],
+            "reversible": (shared.value.decode(ids) == text for ids, text in zip(encoded, texts, strict=True)),
         }
 
-    return map_texts(docs, encode, "piece_ids array<int>, n_pieces long, reversible boolean")
+    return map_texts(docs, encode, "piece_ids array<int>, n_pieces long" + (", reversible boolean" if verify else ""))
 
 
 def decode_pieces(rows: DataFrame, transducer: PieceTransducer) -> DataFrame:

@@ -36,7 +36,11 @@ def test_each_stage_takes_odd_rows(spark, odd_docs):
     assert all(list(rows[0]) == list(DOCUMENT_COLUMNS) for rows in cleaned)
     identified, deduplicated, redacted, mixed = cleaned
     assert (len(identified), len(deduplicated)) == (10, 10)
-    assert len(redacted) == len(encoded) == len(odd_rows())
+    library = SentencePieceProcessor(model_file=str(tokenizer_file(DEFAULT_MODEL_FILE)))
+    remeasured = Counter((*row[:4], None if row[1] is None else len(row[1])) for row in odd_rows())
+    assert Counter(tuple(row.values()) for row in redacted) == remeasured
+    pieces = Counter((row[0], *library.encode(row[1] or "")) for row in odd_rows())
+    assert Counter((row["doc_id"], *row["piece_ids"]) for row in encoded) == pieces
     assert all(words_of(row["text"]) for row in mixed)
 
 
