@@ -15,12 +15,13 @@ from airside.llm.mixing import mix_sources
 from airside.llm.pieces import DEFAULT_MODEL_FILE, encode_pieces
 from airside.llm.simhash import drop_near_duplicates
 from airside.llm.transducer import PieceTransducer
-from airside.sources.scratch import materialize
+from airside.sources.scratch import Passes
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or resemble none of the languages that ``lang`` names.
 
+    Several names for one language do no harm. ``identify_languages`` tells why a text goes.
     A document that stays and has no ``lang`` gets the predicted one. If none has a ``lang``, all texts
     with a letter stay, as ``und``. Repeated rows share their fate.
     """
@@ -50,9 +51,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every row's text by its SentencePiece ids, and say whether they decode to it. A null text has none."""
+    """Replace every row's text by its SentencePiece ids. A null or empty text has none, and repeated rows agree."""
     transducer = PieceTransducer.from_file(tokenizer_file(DEFAULT_MODEL_FILE))
-    return encode_pieces(docs.select(*DOCUMENT_COLUMNS), transducer).drop("text")
+    return encode_pieces(docs.select(*DOCUMENT_COLUMNS), transducer, verify=False).drop("text")
 
 
 STAGES = [
@@ -65,10 +66,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a data folder. Each reads its predecessor's result from Parquet."""
-    docs = read_documents(spark, sf_dir)
+    """Apply the stages to the ``documents`` of a data folder.
+
+    Each reads its predecessor's result from Parquet, which goes once its own is stored.
+    """
+    docs, results = read_documents(spark, sf_dir), Passes()
     for position, (_, stage) in enumerate(STAGES):
-        docs = stage(spark, materialize(docs) if position else docs, sf_dir)
+        docs = stage(spark, results.store(docs) if position else docs, sf_dir)
     return docs
 
 
