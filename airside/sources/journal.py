@@ -71,10 +71,10 @@ class Journal:
             F.try_sum(F.when(number <= mark, digest)),
         ).first()
         warehouse.notes[note] = highest, whole
-        if mark is None:
+        if not rows_below:
             return feed
-        nothing_new_below = not rows_below or (below is not None and below == checksum)
-        return feed.where(number > mark) if nothing_new_below else self.undecided(warehouse, feed)
+        is_last_batch = below is not None and below == checksum
+        return materialize(feed.where(number > mark)) if is_last_batch else self.undecided(warehouse, feed)
 
     def record(self, warehouse: Warehouse, decisions: DataFrame) -> DataFrame:
         """Store decisions, set the rejected ones aside, and return them all as stored."""
