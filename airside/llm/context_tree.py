@@ -17,11 +17,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airside.llm.batches import as_bytes, byte_lengths
-from airside.llm.units import UnitModel, Units, count_units
+from airside.llm.units import UnitModel, Units
 from airside.operators.hot_keys import shuffle_partitions
 from airside.sources.scratch import materialize
 
@@ -36,19 +36,23 @@ _GRAMS_PER_GROUP = 2**16
 _GROUPS_PER_PARTITION = 4
 
 
-def fit_context_tree(docs: DataFrame, training: Column, depth: int = DEPTH) -> UnitModel:
-    """Learn from all rows that meet ``training``, and price every n-gram of ``docs``, whether seen there or not.
+def byte_grams(depth: int = DEPTH) -> Units:
+    """The units of a tree whose longest context is ``depth`` bytes."""
+    if not 0 <= depth <= MAX_DEPTH:
+        raise ValueError(f"the depth must be between 0 and {MAX_DEPTH}")
+    return Units(lambda texts: _grams(texts, depth), "long")
+
+
+def fit_context_tree(counts: DataFrame, depth: int = DEPTH) -> UnitModel:
+    """Learn from the training counts, and price every n-gram, whether training saw it or not.
 
     Args:
-        depth: The longest context, in bytes.
+        counts: The result of ``count_units`` for the ``byte_grams`` of this depth.
     """
-    if not 0 <= depth <= MAX_DEPTH:
-        raise ValueError(f"the depth must be between 0 and {MAX_DEPTH}")
-    units = Units(lambda texts: _grams(texts, depth), "long")
-    counts = materialize(count_units(docs, units, training))
-    groups = max(counts.count() // _GRAMS_PER_GROUP, _GROUPS_PER_PARTITION * shuffle_partitions(docs.sparkSession))
+    groups = max(counts.count() // _GRAMS_PER_GROUP, _GROUPS_PER_PARTITION * shuffle_partitions(counts.sparkSession))
     log10_p = sum(F.log10(f"mixed_{bit}") for bit in _BITS).alias("log10_p")
-    return UnitModel(units, materialize(_mix(counts, depth, groups).select("unit", "occurrences", "count", log10_p)))
+    priced = _mix(counts, depth, groups).select("unit", "occurrences", "count", log10_p)
+    return UnitModel(byte_grams(depth), materialize(priced))
 
 
 def _grams(texts: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.columns import or_zero
 from airside.llm.columns import packed, unpacked
-from airside.llm.context_tree import DEPTH, fit_context_tree
+from airside.llm.context_tree import DEPTH, byte_grams, fit_context_tree
 from airside.llm.units import FREQUENT_UNITS, UnitModel, Units, count_units, sum_over_units
 from airside.sources.scratch import materialize
 
@@ -30,6 +30,7 @@ def score_likelihood(
 
     A null text is empty, and still has an end to predict. Repeated rows each count in training and
     are each scored. Without training rows every bit is a toss-up; an empty table gives no rows.
+    The texts are read twice, to count and to score, and are never shuffled.
 
     Returns:
         The rows without their text, and with
@@ -40,8 +41,10 @@ def score_likelihood(
         * ``score``: the log10 probability of the bytes and the end by the context tree;
         * ``bits_per_byte``: that as a code length, comparable between long and short texts.
     """
-    word_model, train_tokens = _fit_word_frequencies(docs, training)
-    models = {"by_word": word_model, "by_byte": fit_context_tree(docs, training, depth)}
+    words = Units(_tokens, "binary")
+    word_counts, gram_counts = count_units(docs, [words, byte_grams(depth)], training)
+    word_prices, train_tokens = _fit_word_frequencies(word_counts)
+    models = {"by_word": UnitModel(words, word_prices), "by_byte": fit_context_tree(gram_counts, depth)}
     scores = {
         "n_tokens": F.col("by_word.n_units"),
         "n_known": F.col("by_word.n_known"),
@@ -54,13 +57,11 @@ def score_likelihood(
     return unpacked(sum_over_units(rows, models, frequent_units).withColumns(scores), *scores).drop("text")
 
 
-def _fit_word_frequencies(docs: DataFrame, training: Column) -> tuple[UnitModel, int]:
+def _fit_word_frequencies(counts: DataFrame) -> tuple[DataFrame, int]:
     """The baseline, in which all unseen words count as one more word, and its number of training tokens."""
-    units = Units(_tokens, "binary")
-    counts = materialize(count_units(docs, units, training))
     total, distinct = counts.agg(or_zero(F.sum("count")), F.count_if(F.col("count") > 0)).first()
     log10_p = F.log10((F.col("count") + _SMOOTHING) / (total + _SMOOTHING * (distinct + 1)))
-    return UnitModel(units, counts.withColumn("log10_p", log10_p)), total
+    return counts.withColumn("log10_p", log10_p), total
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

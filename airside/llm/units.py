@@ -2,10 +2,10 @@
 
 The table of units grows with the corpus, so it is never broadcast whole. Its most frequent units,
 a bounded number, are looked up inside the tasks that read the texts. Only the rare rest goes through
-a join, which grows with the corpus but has no hot keys. Together they give exact sums.
+a join, once per text that holds them. It grows with the corpus but has no hot keys. Together they give exact sums.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,14 +13,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from airside.functions.columns import is_true, or_zero
+from airside.functions.columns import is_true, known, or_zero
 from airside.llm.batches import map_texts, release_memory, share_import_path, slices
 from airside.llm.columns import struct_of, text_or_empty
+from airside.llm.ragged import as_lists
 from airside.sources.scratch import materialize
 
 FREQUENT_UNITS = 2**19
 
+_TALLIES = ("occurrences", "count")
+_ROWS_PER_BATCH = 2**16
+
 
 @dataclass(frozen=True)
 class Units:
@@ -43,18 +49,28 @@ class UnitModel:
     table: DataFrame
 
 
-def count_units(docs: DataFrame, units: Units, training: Column) -> DataFrame:
-    """Every ``unit`` with its ``occurrences`` in all rows and its ``count`` in those that meet ``training``."""
+def count_units(docs: DataFrame, kinds: Sequence[Units], training: Column) -> list[DataFrame]:
+    """Per kind, every ``unit`` with its ``occurrences`` in all rows and its ``count`` in those that meet ``training``.
+
+    The texts are read once for all kinds, and the counts are stored.
+    """
+    # Each kind has a column of its own type, which is null in the rows of the others.
+    columns = {f"unit_{number}": units for number, units in enumerate(kinds)}
+    declared = (f"{name} {units.data_type}" for name, units in columns.items())
+    schema = StructType.fromDDL(", ".join([*declared, "occurrences long, count long"]))
+    fields = to_arrow_schema(schema)
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _tally_batch(batch, units).to_batches(2**16)
-            release_memory()
+            for name, units in columns.items():
+                yield from _widened(_tally_batch(batch, units).rename_columns({"unit": name}), fields)
+                release_memory()
 
     share_import_path(docs.sparkSession)
     texts = docs.select(F.make_valid_utf8(text_or_empty()).alias("text"), is_true(training).alias("trains"))
-    partial = texts.mapInArrow(count_batches, f"unit {units.data_type}, occurrences long, count long")
-    return partial.groupBy("unit").agg(F.sum("occurrences").alias("occurrences"), F.sum("count").alias("count"))
+    sums = (F.sum(name).alias(name) for name in _TALLIES)
+    counts = materialize(texts.mapInArrow(count_batches, schema).groupBy(*columns).agg(*sums))
+    return [counts.where(known(name)).select(F.col(name).alias("unit"), *_TALLIES) for name in columns]
 
 
 def sum_over_units(docs: DataFrame, models: Mapping[str, UnitModel], frequent_units: int = FREQUENT_UNITS) -> DataFrame:
@@ -76,15 +92,16 @@ def sum_over_units(docs: DataFrame, models: Mapping[str, UnitModel], frequent_un
         return sums
 
     schema = ", ".join(
-        f"{name} struct<n_units: long, n_known: long, log10_p: double, rare: array<{model.units.data_type}>>"
+        f"{name} struct<n_units: long, n_known: long, log10_p: double, "
+        f"rare: array<struct<unit: {model.units.data_type}, times: long>>>"
         for name, model in models.items()
     )
     summed = map_texts(docs, look_up, schema).drop("text")
     # Stored with the rows, the serial numbers tell repeated rows apart and cannot change on a retry.
     rows = partial = materialize(summed.withColumn("serial", F.monotonically_increasing_id()))
     for name, model in models.items():
-        rare = partial.select("serial", F.explode(f"{name}.rare").alias("unit")).join(model.table, "unit")
-        rest = struct_of(n_known=F.count_if(F.col("count") > 0), log10_p=F.sum("log10_p"))
+        rare, times = partial.select("serial", F.inline(f"{name}.rare")).join(model.table, "unit"), F.col("times")
+        rest = struct_of(n_known=F.sum(F.when(F.col("count") > 0, times)), log10_p=F.sum(times * F.col("log10_p")))
         totals = {part: F.col(f"{name}.{part}") + or_zero(f"rest.{part}") for part in ("n_known", "log10_p")}
         joined = rows.join(rare.groupBy("serial").agg(rest.alias("rest")), "serial", "left")
         rows = joined.withColumn(name, struct_of(n_units=F.col(f"{name}.n_units"), **totals)).drop("rest")
@@ -117,16 +134,22 @@ def _tally(units: pa.Array, trains: bool) -> pa.Table:
     return pa.table({"unit": unit, "occurrences": occurrences, "count": pc.multiply(occurrences, int(trains))})
 
 
+def _widened(table: pa.Table, fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The rows in batches, with nulls in the fields that the table lacks."""
+    for rows in table.to_batches(_ROWS_PER_BATCH):
+        nulls = {field.name: pa.nulls(rows.num_rows, field.type) for field in fields}
+        yield pa.record_batch(nulls | dict(zip(rows.column_names, rows.columns, strict=True)))
+
+
 def _most_frequent(table: DataFrame, most: int) -> pa.Table:
     frequent = top_bands(table, "occurrences", most).select("unit", "log10_p", (F.col("count") > 0).alias("known"))
     return frequent.toArrow().combine_chunks()
 
 
 def _partial_sums(units: pa.Array, owners: np.ndarray, n_texts: int, head: pa.Table) -> pa.StructArray:
-    """Per text, the sums over the units that ``head`` holds, and the list of the others."""
+    """Per text, the sums over the units that ``head`` holds, and a tally of the others."""
     places = pc.index_in(units, value_set=head["unit"]).fill_null(head.num_rows).to_numpy()
     rare = np.flatnonzero(places == head.num_rows)
-    rare = rare[np.argsort(owners[rare], kind="stable")]
 
     def total(column: str) -> np.ndarray:
         return np.bincount(owners, np.append(head[column].to_numpy(), 0.0)[places], n_texts)
@@ -135,6 +158,15 @@ def _partial_sums(units: pa.Array, owners: np.ndarray, n_texts: int, head: pa.Ta
         "n_units": np.bincount(owners, minlength=n_texts),
         "n_known": total("known").astype(np.int64),
         "log10_p": total("log10_p"),
-        "rare": pa.ListArray.from_arrays(np.searchsorted(owners[rare], np.arange(n_texts + 1)), units.take(rare)),
+        "rare": _tally_per_text(units.take(rare), owners[rare], n_texts),
     }
     return pa.StructArray.from_arrays(list(sums.values()), list(sums))
+
+
+def _tally_per_text(units: pa.Array, owners: np.ndarray, n_texts: int) -> pa.ListArray:
+    """Each text's distinct units, and how many ``times`` it holds each."""
+    distinct = units.dictionary_encode()
+    keys, times = np.unique(owners * len(units) + distinct.indices.to_numpy(), return_counts=True)
+    text, place = np.divmod(keys, len(units))
+    tallies = pa.StructArray.from_arrays([distinct.dictionary.take(place), times], ["unit", "times"])
+    return as_lists(tallies, np.bincount(text, minlength=n_texts))
