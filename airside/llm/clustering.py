@@ -58,6 +58,8 @@ def assign_clusters(points: DataFrame, centroids: np.ndarray) -> DataFrame:
     """Add the nearest centroid's number as ``cluster``, the squared ``distance`` to it, and ``n_measured``.
 
     The smallest number wins a tie, so repeated rows agree. Without centroids all three are null.
+    An empty table gives no rows, and input columns with these names are replaced. Points so far apart that
+    a squared distance might not fit into 64 bits fail the job rather than get a wrong cluster.
     """
     schema = "cluster int, distance long, n_measured int"
     if not len(centroids):

@@ -109,7 +109,8 @@ def redact_secrets(
 ) -> DataFrame:
     """Replace what ``find_secrets`` finds by one placeholder per run of overlapping spans.
 
-    All rows stay, and texts without secrets, null ones included, are unchanged.
+    All rows stay, and texts without secrets, null and empty ones included, are unchanged. Texts of any length
+    are scanned whole, repeated rows agree, an empty table gives no rows, and no column but ``text`` changes.
     """
 
     def redacted(spans: Column) -> Column:

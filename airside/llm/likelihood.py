@@ -33,7 +33,7 @@ def score_likelihood(
     The texts are read twice, to count and to score, and are never shuffled.
 
     Returns:
-        The rows without their text, and with
+        The rows without their text, and with these columns in place of any of the same name:
 
         * ``n_tokens``: the words and one end; ``n_known``: those of them that training saw;
         * ``train_tokens``: the tokens of all training rows;

@@ -38,7 +38,11 @@ def encode_pieces(docs: DataFrame, transducer: PieceTransducer, *, verify: bool
 
 
 def decode_pieces(rows: DataFrame, transducer: PieceTransducer) -> DataFrame:
-    """Add the ``text`` that ``piece_ids`` spell. A null list is the empty text, and a null id the unknown piece."""
+    """Add the ``text`` that ``piece_ids`` spell. A null list is the empty text, and a null id the unknown piece.
+
+    Lists of any length are decoded whole, and repeated rows agree. An empty table gives no rows, and an
+    input ``text`` is replaced.
+    """
     shared = rows.sparkSession.sparkContext.broadcast(transducer)
 
     def decode(lists: pa.Array) -> pa.Array:

@@ -64,6 +64,7 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of ``near_duplicate_groups``: the one with the smallest ``doc_id``.
 
     Rows without an id come last, a hash of all columns decides between equal ids, and of repeated rows one stays.
+    Null and empty texts are copies of each other. An empty table gives no rows, and all columns pass through.
     """
     rank = struct_of(no_id=F.isnull("doc_id"), doc_id=F.col("doc_id"), digest=digest_of(F.struct("*")))
     signed = with_simhash(docs.select(rank.alias("rank"), "text"), shingle_words)
