@@ -22,13 +22,13 @@ class ConcurrentChangeError(RuntimeError):
 class Stored:
     """A table in a manifest: the folders with its rows, and those with later upserts, oldest first.
 
-    Folders of a source have their full path. ``largest_ids`` notes the largest id in those searched for it.
+    Folders of a source have their full path. ``largest_ids`` notes, by column, the largest id in those searched.
     """
 
     schema: dict
     rows: list[str]
     upserts: list[str] = field(default_factory=list)
-    largest_ids: dict[str, int | None] = field(default_factory=dict)
+    largest_ids: dict[str, dict[str, int | None]] = field(default_factory=dict)
 
     @property
     def struct(self) -> StructType:
@@ -42,7 +42,10 @@ class Stored:
 
     def with_folders(self, rows: list[str], upserts: list[str]) -> "Stored":
         """The table once it is made up of these folders."""
-        noted = {folder: id_ for folder, id_ in self.largest_ids.items() if folder in rows + upserts}
+        # Older manifests noted ids without their column. Those are dropped, and searched for again.
+        by_column = {key: ids for key, ids in self.largest_ids.items() if isinstance(ids, dict)}
+        kept = {*rows, *upserts}
+        noted = {key: {folder: ids[folder] for folder in ids if folder in kept} for key, ids in by_column.items()}
         return Stored(self.schema, rows, upserts, noted)
 
 

@@ -183,10 +183,11 @@ class Warehouse:
         self._await(name)
         if (stored := self._current(name)) is None:
             return {}
-        if unknown := [folder for folder in stored.folders if folder not in stored.largest_ids]:
+        noted = stored.largest_ids.setdefault(key, {})
+        if unknown := [folder for folder in stored.folders if folder not in noted]:
             found = self._labelled(stored, unknown).groupBy("_folder").agg(F.max(key)).collect()
-            stored.largest_ids.update(dict.fromkeys(unknown) | dict(found))
-        return {folder: id_ for folder, id_ in stored.largest_ids.items() if id_ is not None}
+            noted.update(dict.fromkeys(unknown) | dict(found))
+        return {folder: id_ for folder, id_ in noted.items() if id_ is not None}
 
     def _create(self, name: str, rows: DataFrame, buckets: int | None = None) -> Stored:
         folder = f"{name}/{files.unique_name()}"

@@ -13,7 +13,7 @@ from airside.operators.keyed import DELETED, named_by
 from airside.sources import scratch, warehouse
 from airside.sources.archive import FlightArchive
 from airside.sources.changes import append_with_identity
-from airside.sources.manifests import ConcurrentChangeError, Manifests
+from airside.sources.manifests import ConcurrentChangeError, Manifests, Stored
 from airside.sources.tables import conform_schema, write_copy
 from airside.sources.warehouse import Warehouse, publishing, read_table
 from tests.support.tables import NOON, table, tuples, write_folder
@@ -145,6 +145,15 @@ def test_recent_ids_are_looked_for_only_in_folders_that_can_hold_them(spark, out
     assert tables.rows_from("seen", "id", 30) is None
 
 
+def test_each_column_has_its_own_largest_id(spark, output_dir):
+    with publishing(spark, None, output_dir) as tables:
+        tables.append("seen", spark.range(10).selectExpr("id", "id + 100 AS note_id"))
+        assert tables.largest_id("seen", "id") == 9
+    assert Warehouse(spark, output_dir).largest_id("seen", "note_id") == 109
+    older = Stored({}, ["seen/a"], largest_ids={"seen/a": 9})
+    assert older.with_folders(["seen/a", "seen/b"], []).largest_ids == {}
+
+
 def test_small_appends_merge_with_each_other_and_leave_a_large_one_alone(spark, output_dir, monkeypatch):
     monkeypatch.setattr(warehouse, "APPENDS_BEFORE_MERGE", 3)
     with publishing(spark, None, output_dir) as tables:
