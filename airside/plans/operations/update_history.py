@@ -9,12 +9,12 @@ Every entry also says whether its update ``fired`` the arrival rule, and its run
 update brings these along as ``was_fired`` and ``was_exit``, so what has changed shows on the row itself.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from airside.functions.columns import differs, first_by, is_true, known
 from airside.functions.times import HOUR, period_number
-from airside.operators.keyed import last_per_key, union_all
+from airside.operators.keyed import KEYS_PER_LIST, last_per_key, union_all
 from airside.plans.feeds import REPORT_ORDER
 from airside.plans.operations.transitions import is_applied, runway_exit, update_fault
 from airside.sources.scratch import materialize
@@ -25,6 +25,9 @@ _REPLAYED = ("seq", "plane_id", "event_time", "coordinates", "altitude", "set_st
 # What only the other tables need, and so only notable entries keep.
 _DETAILS = ("direction", "pitch", "speed", "new_state", "distance_km", "new_so_far")
 
+# The planes that go back furthest are named to the scan, so that they do not drag the whole fleet's hours along.
+NAMED_PLANES = KEYS_PER_LIST
+
 
 def unreplayed(fresh: DataFrame) -> DataFrame:
     """New updates, marked as having had no effect before."""
@@ -36,7 +39,7 @@ def rewind(applied: DataFrame, fresh: DataFrame, plane: DataFrame, progress: Dat
     """The new updates together with those that they overtake, and the planes as they stood before all of these.
 
     Args:
-        applied: The journal's entries of applied updates. Only the hours from the earliest late one are read.
+        applied: The journal's entries of applied updates. Parquet skips those of other hours and planes.
         fresh: The result of ``unreplayed``.
         progress: Each plane's ``last_event_time``.
     """
@@ -44,10 +47,10 @@ def rewind(applied: DataFrame, fresh: DataFrame, plane: DataFrame, progress: Dat
     behind = earliest.join(progress, "plane_id").where(F.col("earliest") <= F.col("last_event_time"))
     existing = behind.join(plane, "plane_id", "left_semi")
     overtaken = materialize(existing.select("plane_id", _hour("earliest").alias("from_hour")))
-    if (since := overtaken.agg(F.min("from_hour")).first()[0]) is None:
+    if not (furthest := overtaken.orderBy("from_hour").take(NAMED_PLANES + 1)):
         return fresh, plane
 
-    entries = applied.where(F.col("hour") >= since).join(overtaken, "plane_id").where("hour >= from_hour")
+    entries = applied.where(_may_be_overtaken(furthest)).join(overtaken, "plane_id").where("hour >= from_hour")
     past = [F.col(name).alias(f"was_{name}") for name in ("fired", "exit", "snapshot")]
     history = materialize(last_per_key(entries.select(*_REPLAYED, *past, "merge"), ["seq"], ["merge"]).drop("merge"))
 
@@ -81,6 +84,13 @@ def journal_entries(assessed: DataFrame) -> DataFrame:
     )
 
 
+def _may_be_overtaken(furthest: list[Row]) -> Column:
+    """A filter for the journal's scan, given the planes with the earliest ``from_hour``, in that order."""
+    named, others = furthest[:NAMED_PLANES], furthest[NAMED_PLANES:]
+    is_named = F.col("plane_id").isin([row.plane_id for row in named]) & (F.col("hour") >= named[0].from_hour)
+    return is_named | (F.col("hour") >= others[0].from_hour) if others else is_named
+
+
 def _hour(time: str) -> Column:
     """Hours since 1970. Unlike a timestamp, a number has statistics in Parquet whatever the session's settings."""
     return period_number(time, HOUR)

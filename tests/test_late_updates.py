@@ -7,35 +7,17 @@ from pathlib import Path
 import pytest
 
 from airside.jobs import all_jobs, sql_definition
-from airside.plans.operations import corrections
+from airside.plans.operations import corrections, update_history
 from airside.plans.operations.corrections import run_correct_late_decisions
 from airside.plans.operations.plane_updates import ARRIVALS, JOURNAL, run_detect_arrivals
 from airside.plans.operations.runway_release import RELEASES, run_release_runways
 from airside.sources.warehouse import Warehouse
 from tests.support import one_at_a_time
+from tests.support.approaches import FAR, NEAR, approach, report
 from tests.support.metering import metered
 from tests.support.tables import assert_same_rows, at, defined_rows, query, records, stored, table, tuples, write_folder
 
 DUE = "ready for mechanic inspection"
-FAR, NEAR = 1.0, 9.99
-
-
-def report(seq: int, minutes: float, latitude: float, state: str | None = None) -> dict:
-    place = {"coordinates": (latitude, 0.0), "altitude": 0}
-    return {"seq": seq, "plane_id": 1, "event_time": at(minutes=minutes), **place, "set_state": state}
-
-
-def approach(folder: Path, *updates: dict) -> str:
-    """One plane, bound for an airport at latitude 10, where it holds the busy runway 5."""
-    tables = {
-        "airport": [{"airport_id": 2, "coordinates": (10.0, 0.0)}],
-        "runway": [{"strip_id": 5, "airport_id": 2, "status": "busy"}],
-        "plane": [{"plane_id": 1, "coordinates": (0.0, 0.0), "plane_state": "in flight"}],
-        "flight": [{"code_flight": 100, "plane_id": 1, "landing_airport_id": 2, "strip_landing_id": 5}],
-        "status_log": [{"note_id": 40}],
-        "plane_update": list(updates),
-    }
-    return write_folder(folder, tables)
 
 
 def assert_tables_of_a_single_run(spark, awkward: dict, awkward_dir: str, output_dir: str) -> None:
@@ -91,6 +73,21 @@ def test_the_work_for_a_late_update_depends_on_its_lateness_and_not_on_history(s
     assert read < history / 4
 
 
+def test_one_very_late_update_does_not_read_the_history_of_other_planes(spark, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr(update_history, "NAMED_PLANES", 1)
+    planes = [{"plane_id": id_, "coordinates": (0.0, 0.0), "plane_state": "in flight"} for id_ in (1, 2)]
+    chatter = [report(minutes, minutes, FAR) | {"plane_id": 2} for minutes in range(-200_000, 0, 10)]
+    late = [report(1, -300_100, NEAR), report(2, -95, FAR, DUE) | {"plane_id": 2}]
+    for number, delivery in enumerate([[report(-300_000, -300_000, NEAR)], chatter, late]):
+        data_dir = approach(tmp_path / str(number), *delivery)
+        write_folder(Path(data_dir), {"plane": planes}, others=())
+        with metered(spark) as meter:
+            arrivals = run_detect_arrivals(spark, data_dir, output_dir)
+    assert 0 < meter.read(JOURNAL.table) < len(chatter) / 10
+    assert tuples(arrivals, "seq") == [(1,)]
+    assert [row["plane_state"] for row in stored(spark, output_dir, "plane")] == [DUE, DUE]
+
+
 def test_a_disproved_arrival_gives_back_its_runway_and_never_its_id(spark, tmp_path, output_dir):
     # The plane arrives. Then it turns out to have been due for inspection already, and then to have taken off since.
     feed = [report(1, 200, NEAR), report(2, 300, NEAR), report(3, 10, 0.0, DUE) | {"altitude": None}]
