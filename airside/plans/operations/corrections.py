@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from airside.functions.times import as_utc, instant
 from airside.operators.keyed import union_all
-from airside.plans.operations.destinations import plane_destinations
 from airside.plans.operations.plane_updates import ARRIVALS, merge_updates, merges_done
 from airside.plans.operations.runway_release import release_pending_runways
 from airside.sources.decisions import net_entries
@@ -41,7 +40,7 @@ def deliveries(plane_update: DataFrame, cuts: Sequence[datetime]) -> Iterator[tu
 def take_delivery(warehouse: Warehouse, number: int, updates: DataFrame, radius_km: float = ARRIVAL_RADIUS_KM) -> None:
     """Apply one delivery to the stored tables, and journal its decisions. Rows that were seen before do nothing."""
     earlier = merges_done(warehouse)
-    merge_updates(warehouse, updates, plane_destinations(**warehouse.read_all("flight", "airport")), radius_km)
+    merge_updates(warehouse, updates, radius_km)
     if merges_done(warehouse) > earlier:
         arrivals = warehouse.last_appended(ARRIVALS.table).withColumnRenamed("change_time", "event_time")
         releases = release_pending_runways(warehouse).withColumnRenamed("reason", "decision")

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.functions.columns import known
 from airside.functions.geo import great_circle_km, register_sql_functions
-from airside.plans.flights import earliest_flights
-from airside.sources.warehouse import read_tables
+from airside.plans.operations.first_flights import FIRST_LANDINGS
+from airside.sources.warehouse import Warehouse, read_tables
 
 
 def plane_destinations(flight: DataFrame, airport: DataFrame) -> DataFrame:
@@ -15,10 +14,17 @@ def plane_destinations(flight: DataFrame, airport: DataFrame) -> DataFrame:
     Finished flights count too; filter ``flight`` first to leave them out. The point is null if the
     airport is unknown.
     """
-    bound = flight.where(known("landing_airport_id"))
-    earliest = earliest_flights(bound, ["plane_id"], "planed_landing_time", "landing_airport_id")
+    return _with_destination(FIRST_LANDINGS.among(flight), airport)
+
+
+def current_destinations(warehouse: Warehouse) -> DataFrame:
+    """``plane_destinations`` for a warehouse's tables, without reading the flights that it has seen before."""
+    return _with_destination(FIRST_LANDINGS.current(warehouse), warehouse.read("airport"))
+
+
+def _with_destination(landings: DataFrame, airport: DataFrame) -> DataFrame:
     points = airport.select(F.col("airport_id").alias("landing_airport_id"), F.col("coordinates").alias("destination"))
-    return earliest.join(points, "landing_airport_id", "left")
+    return landings.join(points, "landing_airport_id", "left")
 
 
 def distance_to_destination(plane: DataFrame, flight: DataFrame, airport: DataFrame) -> DataFrame:

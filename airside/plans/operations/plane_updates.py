@@ -16,7 +16,7 @@ from airside.operators import running
 from airside.operators.keyed import DELETED, narrowing, union_all, updated_rows, with_new_ids
 from airside.plans.feeds import REPORT_ORDER
 from airside.plans.operations import update_history
-from airside.plans.operations.destinations import plane_destinations
+from airside.plans.operations.destinations import current_destinations
 from airside.plans.operations.transitions import APPLIED, LATE, assess_updates, is_applied
 from airside.schema import TABLES
 from airside.sources.decisions import ADDED, WITHDRAWN, DecisionLog, is_withdrawn
@@ -40,9 +40,9 @@ def merges_done(warehouse: Warehouse) -> int:
 def merge_updates(
     warehouse: Warehouse,
     plane_update: DataFrame,
-    destinations: DataFrame,
     radius_km: float = ARRIVAL_RADIUS_KM,
     *,
+    destinations: DataFrame | None = None,
     live: bool = False,
 ) -> None:
     """Apply the updates not seen before to the plane table and the status log.
@@ -51,6 +51,7 @@ def merge_updates(
 
     Args:
         plane_update: The whole feed so far, or only its next delivery.
+        destinations: The result of ``plane_destinations``, if not for the warehouse's flights.
         live: Set late updates aside instead of rewinding their planes.
     """
     warehouse.pin(radius_km=radius_km)
@@ -60,6 +61,7 @@ def merge_updates(
     warehouse.notes[_MERGES_NOTE] = merge
 
     plane, progress = warehouse.read("plane"), warehouse.read("plane_progress")
+    destinations = current_destinations(warehouse) if destinations is None else destinations
     if merge > 1:
         plane, progress, destinations = map(narrowing(fresh, "plane_id"), (plane, progress, destinations))
     updates, start = update_history.unreplayed(fresh), plane
@@ -87,8 +89,7 @@ def merge_updates(
 
 def merge_stored_updates(warehouse: Warehouse, radius_km: float = ARRIVAL_RADIUS_KM) -> None:
     """``merge_updates`` for the whole ``plane_update`` table."""
-    destinations = plane_destinations(**warehouse.read_all("flight", "airport"))
-    merge_updates(warehouse, warehouse.read("plane_update"), destinations, radius_km)
+    merge_updates(warehouse, warehouse.read("plane_update"), radius_km)
 
 
 def outcomes_after(warehouse: Warehouse, merge: int) -> DataFrame:

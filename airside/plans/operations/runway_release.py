@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airside.functions.columns import differs, known, or_zero
 from airside.operators.keyed import named_by, union_all
 from airside.operators.timeline import join_salted
-from airside.plans.flights import earliest_flights
+from airside.plans.operations.first_flights import FIRST_TAKEOFFS
 from airside.plans.operations.plane_updates import RUNWAY_EXITS, merge_stored_updates, merges_done
 from airside.sources.decisions import DecisionLog, is_withdrawn, net_entries
 from airside.sources.scratch import materialize
@@ -29,11 +29,6 @@ def merges_released(warehouse: Warehouse) -> int:
     return warehouse.notes.get(_OFFSET_NOTE, 0)
 
 
-def held_runways(flight: DataFrame) -> DataFrame:
-    """Per plane, the two runways of its flight with the earliest planned take-off."""
-    return earliest_flights(flight, ["plane_id"], "planed_take_off_time", "strip_take_off_id", "strip_landing_id")
-
-
 def with_runway(exits: DataFrame, held: DataFrame) -> DataFrame:
     """The entries of the exits whose plane holds a runway for that ``reason``, with its ``strip_id``."""
     strip = F.when(F.col("reason") == TAKEOFF, F.col("strip_take_off_id")).otherwise(F.col("strip_landing_id"))
@@ -45,7 +40,7 @@ def release_pending_runways(warehouse: Warehouse, held: DataFrame | None = None)
     """Bring the releases in line with all updates applied so far, and return the entries that this logs.
 
     Args:
-        held: The result of ``held_runways``, if not for the stored flights.
+        held: Each plane's row of ``FIRST_TAKEOFFS``, if not for the warehouse's flights.
     """
     offset, latest = merges_released(warehouse), merges_done(warehouse)
     if offset == latest:
@@ -55,7 +50,7 @@ def release_pending_runways(warehouse: Warehouse, held: DataFrame | None = None)
     exits = RUNWAY_EXITS.after(warehouse, offset)
     if latest > offset + 1:
         exits = materialize(net_entries(exits, RUNWAY_EXITS.key))
-    added, held = exits.where(~is_withdrawn()), held_runways(warehouse.read("flight")) if held is None else held
+    added, held = exits.where(~is_withdrawn()), FIRST_TAKEOFFS.current(warehouse) if held is None else held
     if offset:
         withdrawals = RELEASES.withdrawals(warehouse, exits.where(is_withdrawn()))
         entries = union_all([with_runway(added, named_by(held, added, "plane_id")), withdrawals])

@@ -321,6 +321,21 @@ _MAINTAINED = (
         Field("last_event_time", TIME),
         starts_empty=True,
     ),
+    _table(
+        "first_landing",
+        Field("plane_id", LONG),
+        Field("code_flight", LONG),
+        Field("planed_landing_time", TIME),
+        Field("landing_airport_id", LONG),
+    ),
+    _table(
+        "first_takeoff",
+        Field("plane_id", LONG),
+        Field("code_flight", LONG),
+        Field("planed_take_off_time", TIME),
+        Field("strip_take_off_id", LONG),
+        Field("strip_landing_id", LONG),
+    ),
     _table(
         "released_runway",
         Field("strip_id", LONG),

@@ -99,6 +99,8 @@ LAYOUTS = {
     "plane": Layout("plane_id"),
     "plane_progress": Layout("plane_id"),
     "runway_caller": Layout("plane_id"),
+    "first_landing": Layout("plane_id"),
+    "first_takeoff": Layout("plane_id"),
     "dispatcher_responsibility": Layout(month_of="start_time"),
     "status_log": Layout(bucketed_by="note_id"),
     "mechanical_check": Layout(bucketed_by="note_id"),

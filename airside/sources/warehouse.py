@@ -70,6 +70,11 @@ class Warehouse:
         """Whether the table was written to this warehouse itself."""
         return name in self._tables or name in self._writes
 
+    def folders(self, name: str) -> list[str]:
+        """The paths that hold the table's current rows and changes."""
+        self._await(name)
+        return self._paths(stored.folders) if (stored := self._current(name)) else []
+
     def is_plain_copy(self, name: str) -> bool:
         """Whether the table's rows lie in a plain copy, which has no layout and may be exported anew."""
         stored = self._current(name)

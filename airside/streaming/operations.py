@@ -14,9 +14,10 @@ from airside.plans.loading.bookings import TICKET_COLUMNS, TICKET_JOURNAL, load_
 from airside.plans.operations import dispatcher_assignment as dispatchers
 from airside.plans.operations import runway_assignment as runways
 from airside.plans.operations.destinations import plane_destinations
+from airside.plans.operations.first_flights import FIRST_TAKEOFFS
 from airside.plans.operations.plane_updates import merge_updates, planes_with_progress
 from airside.plans.operations.runway_queues import runway_loads
-from airside.plans.operations.runway_release import held_runways, release_pending_runways
+from airside.plans.operations.runway_release import release_pending_runways
 from airside.sources.layouts import lookup_copy
 from airside.sources.warehouse import Warehouse, publishing
 from airside.streaming.replay import BATCHES, replay
@@ -43,16 +44,19 @@ def _note_new_callers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 def plane_update_stream(wiring: Wiring) -> DataStreamWriter:
     """Keep the plane table current, log arrivals and release runways.
 
-    An update older than one its plane has applied is set aside as late. The flights are looked at
-    once, when the stream is built. Releases that a batch job has left pending are made with the next batch.
+    An update older than one its plane has applied is set aside as late. Releases that a batch job has left
+    pending are made with the next batch. A plain copy of the flights is looked at once, when the stream is
+    built. Flights that jobs have stored count as they stand at each batch, with their revisions and new runways.
     """
-    tables = wiring.tables()
-    destinations = lookup_copy(plane_destinations(**tables.read_all("flight", "airport")), "plane_id")
-    held = lookup_copy(held_runways(tables.read("flight")), "plane_id")
+    tables, destinations, held = wiring.tables(), None, None
+    if tables.is_plain_copy("flight"):
+        destinations = lookup_copy(plane_destinations(**tables.read_all("flight", "airport")), "plane_id")
+        held = lookup_copy(FIRST_TAKEOFFS.among(tables.read("flight")), "plane_id")
 
     def step(warehouse: Warehouse, updates: DataFrame) -> None:
-        merge_updates(warehouse, updates, destinations, live=True)
-        release_pending_runways(warehouse, held)
+        is_copy = warehouse.is_plain_copy("flight")
+        merge_updates(warehouse, updates, destinations=destinations if is_copy else None, live=True)
+        release_pending_runways(warehouse, held if is_copy else None)
 
     return wiring.sink("plane_updates", wiring.feed("plane_update"), step)
 
