@@ -6,8 +6,9 @@ dimension, at least as far away as that list's frontier. So the walk stops once
 distances add up to more than the best distance found. An equal sum is not enough, because a centroid with a
 smaller number could still tie.
 
-All arithmetic is on integers. The walk spares most centroids if there are many and few dimensions; with
-few centroids and many dimensions, its first step meets nearly all of them.
+All arithmetic is on integers, and a step touches only the centroids that it meets. The walk spares most
+centroids if there are many and few dimensions; with few centroids and many dimensions, its first step meets
+nearly all of them.
 """
 
 from typing import NamedTuple
@@ -15,8 +16,9 @@ from typing import NamedTuple
 import numpy as np
 
 _FAR = np.iinfo(np.int64).max
-# The most (point, centroid or dimension) cells that are worked on at once.
-_BLOCK_CELLS = 2**15
+# The points that walk together compare at most this many components in a step, and flag at most that many centroids.
+_BLOCK_COMPONENTS = 2**19
+_BLOCK_FLAGS = 2**24
 
 
 class Nearest(NamedTuple):
@@ -26,6 +28,13 @@ class Nearest(NamedTuple):
     distance: np.ndarray
     n_measured: np.ndarray
 
+    def take_nearer(self, rows: np.ndarray, found: "Nearest") -> None:
+        """Take over what was found for some points among further centroids, where that is nearer or wins a tie."""
+        wins_tie = (found.distance == self.distance[rows]) & (found.cluster < self.cluster[rows])
+        wins = (found.distance < self.distance[rows]) | wins_tie
+        self.cluster[rows[wins]], self.distance[rows[wins]] = found.cluster[wins], found.distance[wins]
+        self.n_measured[rows] += found.n_measured
+
 
 class CentroidLists:
     """At least one centroid, sorted along every dimension."""
@@ -43,23 +52,27 @@ class CentroidLists:
         reach = max(int(points.max()), int(self._values.max())) - min(int(points.min()), int(self._values.min()))
         if reach**2 * points.shape[1] >= _FAR:
             raise OverflowError("the vectors are too far apart for exact distances; use a smaller scale")
-        step = max(1, _BLOCK_CELLS // max(self._centroids.shape))
+        count, dimensions = self._centroids.shape
+        step = max(1, min(_BLOCK_COMPONENTS // (dimensions * min(count, dimensions)), _BLOCK_FLAGS // count))
         blocks = [self._walk(points[start : start + step]) for start in range(0, len(points), step)]
         return Nearest(*map(np.concatenate, zip(*blocks, strict=True)))
 
     def _walk(self, points: np.ndarray) -> Nearest:
-        distances = np.full((len(points), len(self._centroids)), _FAR)
-        walking = np.arange(len(points))
+        count, walking = len(self._centroids), np.arange(len(points))
+        best = Nearest(np.zeros_like(walking), np.full(len(points), _FAR), np.zeros_like(walking))
+        met = np.zeros((len(points), count), bool)
         above = np.column_stack([*map(np.searchsorted, self._values, points.T)])
-        for depth in range(len(self._centroids)):
+        for depth in range(count):
             numbers, gaps, upwards = self._frontier(points[walking], above - 1 - depth, above)
-            known = distances[walking]
-            may_improve = ((gaps * gaps).sum(axis=1) <= known.min(axis=1)) & (known == _FAR).any(axis=1)
+            may_improve = ((gaps * gaps).sum(axis=1) <= best.distance[walking]) & (best.n_measured[walking] < count)
             walking, above = walking[may_improve], (above + upwards)[may_improve]
             if not len(walking):
                 break
-            self._measure(points, distances, walking, numbers[may_improve])
-        return Nearest(distances.argmin(axis=1), distances.min(axis=1), (distances < _FAR).sum(axis=1))
+            numbers = np.sort(numbers[may_improve], axis=1)
+            is_new = ~met[walking[:, None], numbers] & (np.diff(numbers, axis=1, prepend=-1) > 0)
+            met[walking[:, None], numbers] = True
+            best.take_nearer(walking, self._measure(points[walking], numbers, is_new))
+        return best
 
     def _frontier(self, points: np.ndarray, below: np.ndarray, above: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per point and dimension, the nearer of the next two entries: its centroid, its gap, whether it is up."""
@@ -68,9 +81,10 @@ class CentroidLists:
         up = np.where(above <= last, self._values[dimensions, above.clip(max=last)] - points, _FAR)
         return self._numbers[dimensions, np.where(up < down, above, below)], np.minimum(down, up), up < down
 
-    def _measure(self, points: np.ndarray, distances: np.ndarray, walking: np.ndarray, numbers: np.ndarray) -> None:
-        met = np.zeros(distances.shape, bool)
-        met[walking[:, None], numbers] = True
-        rows, centroids = np.nonzero(met & (distances == _FAR))
-        differences = points[rows] - self._centroids[centroids]
-        distances[rows, centroids] = np.einsum("ij,ij->i", differences, differences)
+    def _measure(self, points: np.ndarray, numbers: np.ndarray, wanted: np.ndarray) -> Nearest:
+        """The nearest of the ``wanted`` centroids among each point's ascending ``numbers``."""
+        differences = points[np.nonzero(wanted)[0]] - self._centroids[numbers[wanted]]
+        distances = np.full(numbers.shape, _FAR)
+        distances[wanted] = np.einsum("ij,ij->i", differences, differences)
+        nearest = np.arange(len(points)), distances.argmin(axis=1)
+        return Nearest(numbers[nearest], distances[nearest], wanted.sum(axis=1))

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from airside.llm import threshold_search
 from airside.llm.clustering import as_points, assign_clusters, describe_clusters, fit_centroids
 from airside.llm.jobs import run_centroid_clusters
 from airside.llm.threshold_search import CentroidLists
@@ -41,6 +42,14 @@ def test_most_of_many_centroids_are_never_measured():
     assert found.n_measured.mean() < 100
 
 
+def test_points_get_the_same_answers_in_blocks_of_any_size(monkeypatch):
+    draw = np.random.default_rng(0)
+    lists, points = CentroidLists(draw.integers(0, 20, (300, 3))), draw.integers(0, 20, (50, 3))
+    together = lists.nearest(points)
+    monkeypatch.setattr(threshold_search, "_BLOCK_FLAGS", 1)
+    assert np.array_equal(lists.nearest(points), together)
+
+
 def test_distances_that_would_overflow_are_refused():
     with pytest.raises(OverflowError):
         CentroidLists(np.array([[0]])).nearest(np.array([[2**32]]))
