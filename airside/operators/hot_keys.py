@@ -7,6 +7,7 @@ partition, whatever the size of the table, and tables with a row per hot key or
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -81,17 +82,24 @@ class HotKeys:
         return rows.join(F.broadcast(bounded.withColumnsRenamed(renamed)), same_key, how).drop(*renamed.values())
 
 
-def find_hot_keys(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> HotKeys | None:
+def bucket_sizes(rows: DataFrame, by: Sequence[str]) -> list[int]:
+    """The rows counted in a few hash buckets of their key per shuffle partition."""
+    bucket = F.pmod(F.xxhash64(F.lit(0), *by), F.lit(_BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
+    return [size for _, size in rows.groupBy(bucket).count().collect()]
+
+
+def find_hot_keys(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], sizes: Sequence[int], partitions: int | None = None
+) -> HotKeys | None:
     """The hot keys as a sample shows them, or ``None`` if there are none.
 
-    The rows are first counted in a few hash buckets per shuffle partition. No key is larger than its
-    bucket, so an evenly spread table of any size needs no second pass for the sample.
+    Args:
+        sizes: The result of ``bucket_sizes``. No key is larger than its bucket, so small buckets spare the sample.
+        partitions: How many partitions the rows are dealt over, if not the session's number.
     """
-    spark, partitions = rows.sparkSession, shuffle_partitions(rows.sparkSession)
-    bucket = F.pmod(F.xxhash64(F.lit(0), *by), F.lit(_BUCKETS_PER_PARTITION * partitions))
-    sizes = [size for _, size in rows.groupBy(bucket).count().collect()]
+    spark = rows.sparkSession
     floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    hot_rows = max(floor, sum(sizes) // partitions)
+    hot_rows = max(floor, sum(sizes) // max(partitions or 0, shuffle_partitions(spark)))
     if max(sizes, default=0) <= hot_rows:
         return None
 
@@ -118,6 +126,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, row_count: int, task_rows: int) -> int | None:
+    """Enough partitions for about ``task_rows`` rows in each and work for every core; ``None`` if one would do."""
+    if row_count <= task_rows:
+        return None
+    return max(ceil(row_count / task_rows), min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+
+
 def _sample_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str], hot_rows: int) -> DataFrame:
     """Evenly spaced sort keys of each key that seems to have more than ``hot_rows`` rows."""
     block_rows = max(1, hot_rows // _BLOCKS_PER_PARTITION)

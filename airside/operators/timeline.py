@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airside.functions.columns import is_true
-from airside.operators.hot_keys import HotKeys, find_hot_keys
+from airside.operators.hot_keys import HotKeys, bucket_sizes, find_hot_keys, partitions_for
 from airside.operators.running import Running
 from airside.sources.scratch import materialize
 
@@ -24,15 +24,25 @@ class Timeline:
 
     Get an instance from ``Timeline.of``. Successive calls on one instance share one shuffle; they
     may leave a helper column behind for that purpose, which ``tidy`` drops.
+
+    Attributes:
+        partitions: The size of that shuffle, or ``None`` to leave it to the session and adaptive execution.
     """
 
     by: Sequence[str]
     order: Sequence[str]
     hot: HotKeys | None = None
     copies_by: str | None = None
+    partitions: int | None = None
 
     @staticmethod
-    def of(rows: DataFrame, by: Sequence[str], order: Sequence[str], copies_by: str | None = None) -> "Timeline":
+    def of(
+        rows: DataFrame,
+        by: Sequence[str],
+        order: Sequence[str],
+        copies_by: str | None = None,
+        task_rows: int | None = None,
+    ) -> "Timeline":
         """Look for hot keys in ``rows`` and choose where to cut them.
 
         This counts the rows and, if they are many, samples their ``by`` and ``order`` columns. So
@@ -41,8 +51,12 @@ class Timeline:
         Args:
             order: Rows that tie in it stay in one block, so end it with a unique column.
             copies_by: For a feed, the id that identical rows share, and that the order ends with.
+            task_rows: About how many rows one task should take. Adaptive execution fills tasks by compressed
+                bytes, which is too much where the rows then grow wide and are sorted several times.
         """
-        return Timeline(by, order, find_hot_keys(rows, by, order), copies_by)
+        sizes = bucket_sizes(rows, by)
+        partitions = partitions_for(rows.sparkSession, sum(sizes), task_rows) if task_rows else None
+        return Timeline(by, order, find_hot_keys(rows, by, order, sizes, partitions), copies_by, partitions)
 
     def drop_copies(self, rows: DataFrame) -> DataFrame:
         """Keep the first of each feed row's copies, which lie next to each other.
@@ -58,10 +72,12 @@ class Timeline:
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Inner or left join to a lookup with few rows per key, which are repeated for each block of a hot key."""
-        if not self.hot:
-            return rows.join(lookup, list(self.by), how)
-        rows, _ = self._in_blocks(rows)
-        return rows.join(self.hot.once_per_block(lookup), [*self.by, self.hot.block], how)
+        if self.hot:
+            (rows, _), lookup = self._in_blocks(rows), self.hot.once_per_block(lookup)
+        if self.partitions:
+            # Both sides, or Spark may shuffle the rows again to match the lookup's partitions.
+            rows, lookup = self._dealt(rows), self._dealt(lookup)
+        return rows.join(lookup, self._shuffle_key, how)
 
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add or replace columns with running values over each key's rows.
@@ -71,8 +87,9 @@ class Timeline:
         rows, window = self._in_blocks(rows)
         if self.hot:
             # Shuffling first keeps the carried values out of the shuffle.
-            blocks = rows.repartition(*self.by, self.hot.block)
-            rows = self.hot.join_per_block(blocks, self._carried(rows, columns))
+            rows = self.hot.join_per_block(self._dealt(rows), self._carried(rows, columns))
+        elif self.partitions:
+            rows = self._dealt(rows)
         values = {
             name: column.combine(column.within(window), F.col(f"_carried_{name}") if self.hot else F.lit(None))
             for name, column in columns.items()
@@ -83,6 +100,16 @@ class Timeline:
         """Drop the helper column."""
         return rows.drop(self.hot.block) if self.hot else rows
 
+    @property
+    def _shuffle_key(self) -> list[str]:
+        return [*self.by, self.hot.block] if self.hot else list(self.by)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """The rows by key and block. Spark drops this shuffle where they already lie that way."""
+        if self.partitions:
+            return rows.repartition(self.partitions, *self._shuffle_key)
+        return rows.repartition(*self._shuffle_key)
+
     def _in_blocks(self, rows: DataFrame) -> tuple[DataFrame, WindowSpec]:
         if not self.hot:
             return rows, Window.partitionBy(*self.by).orderBy(*self.order)

@@ -25,6 +25,10 @@ APPLIED = "applied"
 LATE = "late"
 EFFECTS = ("old_state", "new_state", "moved", "altitude_changed", "distance_km", "fired")
 
+# A task holds its updates in several sorts at once, about a kilobyte for each. So a longer feed gets more tasks.
+UPDATES_PER_TASK_SETTING = "spark.airside.updatesPerTask"
+DEFAULT_UPDATES_PER_TASK = 250_000
+
 
 def is_applied() -> Column:
     """Whether an assessed update takes effect."""
@@ -71,7 +75,8 @@ def assess_updates(
         tallies: Further columns, of running values over each plane's updates and their outcomes.
     """
     order = REPORT_ORDER if live_progress is None else ["seq"]
-    timeline = Timeline.of(plane_update, ["plane_id"], order, copies_by="seq")
+    task_rows = int(plane_update.sparkSession.conf.get(UPDATES_PER_TASK_SETTING, str(DEFAULT_UPDATES_PER_TASK)))
+    timeline = Timeline.of(plane_update, ["plane_id"], order, copies_by="seq", task_rows=task_rows)
     position = F.struct("coordinates", "altitude")
     placed = timeline.scan(
         _with_outcome(plane_update, live_progress, timeline),
