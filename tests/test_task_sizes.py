@@ -72,6 +72,7 @@ def journaled(monkeypatch) -> list[int]:
     ("job", "feed"),
     [
         ("correct_late_decisions", "skewed"),
+        ("apply_plane_updates", "even"),
     ],
 )
 def test_no_task_takes_much_more_than_its_share_of_updates(session, feeds, journaled, job, feed):
