@@ -73,6 +73,7 @@ def journaled(monkeypatch) -> list[int]:
     [
         ("correct_late_decisions", "skewed"),
         ("apply_plane_updates", "even"),
+        ("detect_arrivals", "skewed"),
     ],
 )
 def test_no_task_takes_much_more_than_its_share_of_updates(session, feeds, journaled, job, feed):
