@@ -91,3 +91,10 @@ def test_a_long_feed_is_still_shuffled_once(session, feeds, capsys, shuffle_part
     plan = capsys.readouterr().out
     (exchange,) = [line for line in plan[: plan.index("FileScan")].splitlines() if "Exchange" in line]
     assert "REPARTITION_BY_NUM" in exchange
+
+
+def test_a_rehearsal_spreads_its_updates_like_a_real_run(session, feeds, journaled):
+    changes = records(all_jobs()["rehearse_operations"](session, feeds["even"]))
+    assert sorted(row["table_name"] for row in changes) == ["plane"] * PLANES + ["runway"] + ["status_log"] * PLANES
+    assert sum(journaled) == UPDATES
+    assert max(journaled) <= 2 * UPDATES_PER_TASK
