@@ -75,6 +75,7 @@ def journaled(monkeypatch) -> list[int]:
         ("apply_plane_updates", "even"),
         ("detect_arrivals", "skewed"),
         ("release_runways", "even"),
+        ("operations_cycle", "even"),
     ],
 )
 def test_no_task_takes_much_more_than_its_share_of_updates(session, feeds, journaled, job, feed):
