@@ -27,6 +27,7 @@ class Timeline:
 
     Attributes:
         partitions: The size of that shuffle, or ``None`` to leave it to the session and adaptive execution.
+        lookups_fit: Whether the partitions are known to be so many that a task can hash its part of a lookup.
     """
 
     by: Sequence[str]
@@ -34,6 +35,7 @@ class Timeline:
     hot: HotKeys | None = None
     copies_by: str | None = None
     partitions: int | None = None
+    lookups_fit: bool = False
 
     @staticmethod
     def of(
@@ -42,6 +44,7 @@ class Timeline:
         order: Sequence[str],
         copies_by: str | None = None,
         task_rows: int | None = None,
+        lookup: DataFrame | None = None,
     ) -> "Timeline":
         """Look for hot keys in ``rows`` and choose where to cut them.
 
@@ -53,10 +56,15 @@ class Timeline:
             copies_by: For a feed, the id that identical rows share, and that the order ends with.
             task_rows: About how many rows one task should take. Adaptive execution fills tasks by compressed
                 bytes, which is too much where the rows then grow wide and are sorted several times.
+            lookup: As many rows as the largest table that will be joined. If ``rows`` need several tasks, every
+                ``task_rows`` of these add another, so that ``join`` can hold a task's share of them in memory.
         """
         sizes = bucket_sizes(rows, by)
         partitions = partitions_for(rows.sparkSession, sum(sizes), task_rows) if task_rows else None
-        return Timeline(by, order, find_hot_keys(rows, by, order, sizes, partitions), copies_by, partitions)
+        if lookups_fit := partitions is not None and lookup is not None:
+            partitions += lookup.count() // task_rows
+        hot = find_hot_keys(rows, by, order, sizes, partitions)
+        return Timeline(by, order, hot, copies_by, partitions, lookups_fit)
 
     def drop_copies(self, rows: DataFrame) -> DataFrame:
         """Keep the first of each feed row's copies, which lie next to each other.
@@ -77,6 +85,9 @@ class Timeline:
         if self.partitions:
             # Both sides, or Spark may shuffle the rows again to match the lookup's partitions.
             rows, lookup = self._dealt(rows), self._dealt(lookup)
+        if self.lookups_fit:
+            # A hash join keeps the rows' order. After a merge join, the next scan would sort them all again.
+            lookup = lookup.hint("shuffle_hash")
         return rows.join(lookup, self._shuffle_key, how)
 
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:

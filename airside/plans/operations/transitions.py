@@ -76,7 +76,7 @@ def assess_updates(
     """
     order = REPORT_ORDER if live_progress is None else ["seq"]
     task_rows = int(plane_update.sparkSession.conf.get(UPDATES_PER_TASK_SETTING, str(DEFAULT_UPDATES_PER_TASK)))
-    timeline = Timeline.of(plane_update, ["plane_id"], order, copies_by="seq", task_rows=task_rows)
+    timeline = Timeline.of(plane_update, ["plane_id"], order, copies_by="seq", task_rows=task_rows, lookup=plane)
     position = F.struct("coordinates", "altitude")
     placed = timeline.scan(
         _with_outcome(plane_update, live_progress, timeline),

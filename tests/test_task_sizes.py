@@ -17,9 +17,9 @@ from tests.support.tables import assert_same_rows, defined_rows, records, write_
 UPDATES, PLANES, UPDATES_PER_TASK = 3000, 200, 250
 
 
-def fleet(folder: Path, plane_ids: list[int]) -> str:
+def fleet(folder: Path, plane_ids: list[int], size: int = PLANES) -> str:
     """A made-up fleet bound for one airport, with an update for each of ``plane_ids``. The last ones arrive there."""
-    planes, route = range(PLANES), {"landing_airport_id": 2, "strip_landing_id": 5}
+    planes, route = range(size), {"landing_airport_id": 2, "strip_landing_id": 5}
     tables = {
         "airport": [{"airport_id": 2, "coordinates": (10.0, 0.0)}],
         "runway": [{"strip_id": 5, "airport_id": 2, "status": "busy"}],
@@ -95,6 +95,21 @@ def test_a_long_feed_is_still_shuffled_once(session, feeds, capsys, shuffle_part
     assert "REPARTITION_BY_NUM" in exchange
 
 
+@pytest.mark.parametrize("feed", ["even", "skewed"])
+def test_a_long_feed_is_sorted_once_although_the_planes_are_not_broadcast(session, feeds, capsys, feed):
+    all_jobs()["plane_update_transitions"](session, feeds[feed]).explain()
+    sorts = [line for line in capsys.readouterr().out.splitlines() if "- Sort [" in line and "event_time" in line]
+    assert len(sorts) == 1
+
+
+def test_planes_that_never_report_count_towards_the_share_of_a_task(session, tmp_path):
+    size = 2 * UPDATES
+    folder = fleet(tmp_path, [seq % PLANES for seq in range(UPDATES)], size)
+    transitions = all_jobs()["plane_update_transitions"](session, folder)
+    assert transitions.rdd.getNumPartitions() * UPDATES_PER_TASK >= UPDATES + size
+    assert_same_rows(records(transitions), defined_rows(folder, "plane_update_transitions"))
+
+
 def test_a_rehearsal_spreads_its_updates_like_a_real_run(session, feeds, journaled):
     changes = records(all_jobs()["rehearse_operations"](session, feeds["even"]))
     assert sorted(row["table_name"] for row in changes) == ["plane"] * PLANES + ["runway"] + ["status_log"] * PLANES
