@@ -115,3 +115,19 @@ def test_a_rehearsal_spreads_its_updates_like_a_real_run(session, feeds, journal
     assert sorted(row["table_name"] for row in changes) == ["plane"] * PLANES + ["runway"] + ["status_log"] * PLANES
     assert sum(journaled) == UPDATES
     assert max(journaled) <= 2 * UPDATES_PER_TASK
+
+
+@pytest.fixture(scope="module")
+def large_fleet(tmp_path_factory) -> str:
+    """A folder with twice as many planes as updates, of which one sends a third of them."""
+    senders = [seq % PLANES if seq % 3 else 0 for seq in range(UPDATES)]
+    return fleet(tmp_path_factory.mktemp("large"), senders, 2 * UPDATES)
+
+
+@pytest.mark.parametrize("job", ["release_runways"])
+def test_a_large_fleet_takes_more_tasks_for_the_same_rows(session, large_fleet, journaled, job):
+    rows = records(all_jobs()[job](session, large_fleet))
+    assert rows
+    assert_same_rows(rows, defined_rows(large_fleet, job))
+    assert sum(journaled) == UPDATES
+    assert len(journaled) > 2 * UPDATES / UPDATES_PER_TASK
