@@ -131,3 +131,11 @@ def test_a_large_fleet_takes_more_tasks_for_the_same_rows(session, large_fleet,
     assert_same_rows(rows, defined_rows(large_fleet, job))
     assert sum(journaled) == UPDATES
     assert len(journaled) > 2 * UPDATES / UPDATES_PER_TASK
+
+
+def test_a_rehearsal_of_a_large_fleet_takes_more_tasks_for_the_same_changes(session, large_fleet, journaled):
+    changes = records(all_jobs()["rehearse_operations"](session, large_fleet))
+    logged = ["status_log"] * len(defined_rows(large_fleet, "detect_arrivals"))
+    assert sorted(row["table_name"] for row in changes) == ["plane"] * PLANES + ["runway"] + logged
+    assert sum(journaled) == UPDATES
+    assert len(journaled) > 2 * UPDATES / UPDATES_PER_TASK
