@@ -124,7 +124,7 @@ def large_fleet(tmp_path_factory) -> str:
     return fleet(tmp_path_factory.mktemp("large"), senders, 2 * UPDATES)
 
 
-@pytest.mark.parametrize("job", ["release_runways", "operations_cycle"])
+@pytest.mark.parametrize("job", ["release_runways", "detect_arrivals", "operations_cycle"])
 def test_a_large_fleet_takes_more_tasks_for_the_same_rows(session, large_fleet, journaled, job):
     rows = records(all_jobs()[job](session, large_fleet))
     assert rows
