@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.functions.columns import differs, first_label
+from airside.operators.hot_keys import partitions_for
 from airside.operators.keyed import union_all
 from airside.plans.operations.dispatcher_assignment import run_assign_dispatchers
 from airside.plans.operations.plane_updates import run_apply_plane_updates
 from airside.plans.operations.runway_assignment import run_assign_runways
 from airside.plans.operations.runway_guard import run_apply_runway_updates
 from airside.plans.operations.runway_release import run_release_runways
+from airside.plans.operations.transitions import updates_per_task
 from airside.schema import TABLES
 from airside.sources import scratch
 from airside.sources.warehouse import publishing, read_table
@@ -26,9 +28,15 @@ CHANGED_TABLES = ("plane", "runway", "flight", "status_log", "dispatcher_respons
 
 
 def table_changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows that are ``inserted`` or ``updated``, with the columns that differ and a few of their final values."""
-    table = TABLES[name]
+    """The rows that are ``inserted`` or ``updated``, with the columns that differ and a few of their final values.
+
+    Both versions are counted at once, so that a larger table is compared in more tasks and not in larger ones.
+    """
+    table, spark = TABLES[name], after.sparkSession
     (key,) = table.key
+    if partitions := partitions_for(spark, max(before.count(), after.count()), updates_per_task(spark)):
+        # A task sorts both versions of its rows in full, whereas adaptive execution fills it by compressed bytes.
+        before, after = before.repartition(partitions, key), after.repartition(partitions, key)
 
     def final(data_type: str, *candidates: str) -> Column:
         value = next((F.col(column) for column in candidates if column in table.columns), F.lit(None))

@@ -30,6 +30,11 @@ UPDATES_PER_TASK_SETTING = "spark.airside.updatesPerTask"
 DEFAULT_UPDATES_PER_TASK = 250_000
 
 
+def updates_per_task(spark: SparkSession) -> int:
+    """About how many rows the session lets one task update."""
+    return int(spark.conf.get(UPDATES_PER_TASK_SETTING, str(DEFAULT_UPDATES_PER_TASK)))
+
+
 def is_applied() -> Column:
     """Whether an assessed update takes effect."""
     return F.col("outcome") == APPLIED
@@ -75,7 +80,7 @@ def assess_updates(
         tallies: Further columns, of running values over each plane's updates and their outcomes.
     """
     order = REPORT_ORDER if live_progress is None else ["seq"]
-    task_rows = int(plane_update.sparkSession.conf.get(UPDATES_PER_TASK_SETTING, str(DEFAULT_UPDATES_PER_TASK)))
+    task_rows = updates_per_task(plane_update.sparkSession)
     timeline = Timeline.of(plane_update, ["plane_id"], order, copies_by="seq", task_rows=task_rows, lookup=plane)
     position = F.struct("coordinates", "altitude")
     placed = timeline.scan(

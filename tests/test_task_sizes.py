@@ -1,16 +1,20 @@
 """A long update feed is spread over more tasks, not larger ones, and gives the same rows."""
 
+from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from airside.jobs import all_jobs
 from airside.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from airside.plans.operations.plane_updates import JOURNAL
+from airside.plans.operations.rehearsal import table_changes
 from airside.plans.operations.transitions import UPDATES_PER_TASK_SETTING
 from airside.sources.layouts import Layout
+from airside.sources.tables import conform_schema
 from tests.support.approaches import FAR, NEAR, report
 from tests.support.tables import assert_same_rows, defined_rows, records, write_folder
 
@@ -139,3 +143,17 @@ def test_a_rehearsal_of_a_large_fleet_takes_more_tasks_for_the_same_changes(sess
     assert sorted(row["table_name"] for row in changes) == ["plane"] * PLANES + ["runway"] + logged
     assert sum(journaled) == UPDATES
     assert len(journaled) > 2 * UPDATES / UPDATES_PER_TASK
+
+
+@pytest.mark.parametrize("stored", [0, UPDATES - PLANES])
+def test_a_long_table_is_compared_in_tasks_of_bounded_size(session, stored):
+    def log(size: int, status: str):
+        entries = session.range(size).select(F.col("id").alias("note_id"), F.lit(status).alias("status"))
+        return conform_schema(entries.withColumn("change_time", F.timestamp_seconds("note_id")), "status_log")
+
+    changes = table_changes("status_log", log(stored, "in flight"), log(UPDATES, "malfunctioning"))
+    rows = changes.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.row_key, row.change_kind, row.changed_columns) for row in rows) == [
+        (id_, "updated", "status") if id_ < stored else (id_, "inserted", None) for id_ in range(UPDATES)
+    ]
+    assert max(Counter(row.task for row in rows).values()) <= 1.25 * UPDATES_PER_TASK
